@@ -31,6 +31,9 @@ class CalendarRange:
     end: date
     fiscal_start: date
 
+    def __str__(self) -> str:
+        return f"{self.start},{self.end},{self.fiscal_start}"
+
     @classmethod
     def for_run_year(cls, start: date, run_year: int, fiscal_start: date) -> CalendarRange:
         """A calendar that reaches to the end of the year after the one it is built in."""
