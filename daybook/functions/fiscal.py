@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import months_crossed
+from daybook.functions.dates import month_number, months_crossed
 
 ShiftUnit = Literal["months", "days"]
 
@@ -53,6 +53,10 @@ class FiscalCalendar:
         """The column ``fiscal_month``, 1 to 12."""
         return F.month(self.shifted(day)).alias("fiscal_month")
 
+    def month_number(self, day: Column | str) -> Column:
+        """The column ``month_number``: fiscal months since the start of fiscal year 0."""
+        return month_number(self.shifted(day)).alias("month_number")
+
     def year_start(self, day: Column | str) -> Column:
         """The calendar date on which the day's fiscal year began."""
         return self._move(F.trunc(self.shifted(day), "year"), -self.shift)

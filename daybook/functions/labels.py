@@ -1,7 +1,7 @@
 """Period labels for reports. The examples are those of 5 September 2020.
 
 Labels are put together from numbers, because ``date_format`` goes through the session's time
-zone and costs about ten times as much per row.
+zone and is slower.
 """
 
 from __future__ import annotations
@@ -13,30 +13,27 @@ from pyspark.sql import functions as F
 def zero_padded(number: Column, width: int) -> Column:
     """A non-negative number as text of at least ``width`` digits."""
     digits = number.cast("string")
-    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
+    return F.when(number < 10 ** (width - 1), F.lpad(digits, width, "0")).otherwise(digits)
 
 
 def _year(day: Column) -> Column:
     return zero_padded(F.year(day), 4)
 
 
-def _month(day: Column) -> Column:
-    return zero_padded(F.month(day), 2)
-
-
 def year_month(day: Column) -> Column:
     """'202009'."""
-    return F.concat(_year(day), _month(day))
+    return zero_padded(F.year(day) * 100 + F.month(day), 6)
 
 
 def year_month_day(day: Column) -> Column:
     """'20200905'."""
-    return F.concat(year_month(day), zero_padded(F.dayofmonth(day), 2))
+    month_and_day = F.month(day) * 100 + F.dayofmonth(day)
+    return zero_padded(F.year(day).cast("bigint") * 10_000 + month_and_day, 8)
 
 
 def month_year(day: Column) -> Column:
     """'09-2020'."""
-    return F.concat(_month(day), F.lit("-"), _year(day))
+    return F.concat(zero_padded(F.month(day), 2), F.lit("-"), _year(day))
 
 
 def named_month_year(day: Column, month_name: Column) -> Column:

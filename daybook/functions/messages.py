@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -17,16 +16,10 @@ MESSAGE_LABELS = {
     "error_line": " ; ErrorLine -",
     "error_message": " ; ErrorMessage - ",
 }
-NUMERIC_PARTS = ("error_number", "error_state", "error_line")
 
-_PART_PATTERNS = {
-    **dict.fromkeys(NUMERIC_PARTS, "[0-9]{0,9}"),
-    "error_procedure": ".*?",
-    "error_message": ".*",
-}
-_MESSAGE_PATTERN = r"(?s)\A" + "".join(
-    f"{re.escape(label)}({_PART_PATTERNS[part]})" for part, label in MESSAGE_LABELS.items()
-)
+_NUMBER, _STATE, _PROCEDURE, _LINE, _TEXT = MESSAGE_LABELS.values()
+_DIGITS = "[0-9]{0,9}"
+_HEAD = rf"(?s)\A{_NUMBER}{_DIGITS}{_STATE}{_DIGITS}{_PROCEDURE}.*?{_LINE}{_DIGITS}(?={_TEXT})"
 
 
 def format_message(severity: Column, parts: Mapping[str, Column]) -> Column:
@@ -37,25 +30,32 @@ def format_message(severity: Column, parts: Mapping[str, Column]) -> Column:
     return F.when(severity > 0, F.concat_ws("", *pieces))
 
 
-def is_standard_message(message: Column) -> Column:
-    """Whether the whole message has the standard form; false for null."""
-    return F.coalesce(message.rlike(_MESSAGE_PATTERN), F.lit(False))
-
-
-def message_part(message: Column, part: str) -> Column:
-    """One error field of a standard message; null if it is empty or the message has another form.
+def message_head(message: Column) -> Column:
+    """A standard message up to the end of its line number; null for any other message.
 
-    The procedure is the shortest text that fits, and the error text is all the rest, even if it
-    holds the separators again.
+    The procedure is the shortest text that fits, so the error text may hold the separators again.
     """
-    group = list(MESSAGE_LABELS).index(part) + 1
-    text = F.regexp_extract(message, _MESSAGE_PATTERN, group)
-    value = F.nullif(text, F.lit(""))
-    return value.cast("int") if part in NUMERIC_PARTS else value
+    return _null_if_empty(F.regexp_extract(message, _HEAD, 0))
 
 
-def error_text(message: Column) -> Column:
-    """What a message says went wrong: its error text, or all of it if it is not standard."""
-    return F.when(is_standard_message(message), message_part(message, "error_message")).otherwise(
-        message
-    )
+def message_parts(message: Column, head: Column) -> dict[str, Column]:
+    """The error fields of a message, cut out of it and its :func:`message_head`.
+
+    A field is null if it is empty or the message has no head.
+    """
+    numbers, line = F.substring_index(head, _PROCEDURE, 1), F.substring_index(head, _LINE, -1)
+    procedure_from = F.length(numbers) + len(_PROCEDURE)
+    procedure_to = F.length(head) - F.length(line) - len(_LINE)
+    number = F.substring_index(F.substring_index(head, _STATE, 1), _NUMBER, -1)
+    procedure = F.substr(head, procedure_from + 1, procedure_to - procedure_from)
+    return {
+        "error_number": _null_if_empty(number).cast("int"),
+        "error_state": _null_if_empty(F.substring_index(numbers, _STATE, -1)).cast("int"),
+        "error_procedure": _null_if_empty(procedure),
+        "error_line": _null_if_empty(line).cast("int"),
+        "error_message": _null_if_empty(F.substr(message, F.length(head) + len(_TEXT) + 1)),
+    }
+
+
+def _null_if_empty(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 from daybook.jobs.load_log import ORDINARY_SEVERITY, LoadLog
 from daybook.operators.extracts import DOCUMENT_LINE, FAILED_LINE, convert_lines
 from daybook.operators.keys import absent_from, within_range_of
-from daybook.operators.load_log import entry_columns
-from daybook.session import run_together, staged
-from daybook.sources.landing import read_table, read_table_or_empty
-from daybook.sources.tables import ETL_BATCH, ETL_ERROR, ETL_LOG, STAGE_EXTRACT
+from daybook.session import run_together
+from daybook.sources.landing import read_table
+from daybook.sources.tables import ETL_ERROR, STAGE_EXTRACT
 from daybook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,24 +22,30 @@ logger = logging.getLogger(__name__)
 SCRIPT_NAME = "stage.load_document_lines"
 
 
-class LineCounts(NamedTuple):
-    """How many lines a load converted, and how many it had to set aside."""
+class StoredLines(NamedTuple):
+    """The lines that a load converted, and those it had to set aside, as read back."""
 
-    loaded: int
-    failed: int
+    loaded: DataFrame
+    failed: DataFrame
 
+    def together(self) -> DataFrame:
+        """All lines, each with its typed values or else the first column that failed."""
+        both = self.loaded.unionByName(self.failed, allowMissingColumns=True)
+        return both.select(*DOCUMENT_LINE.columns, "failed_column")
 
-def store_lines(warehouse: Warehouse, converted: DataFrame, label: str | None = None) -> None:
-    """Append converted lines to ``document_line`` or, if they failed, ``document_line_failed``."""
-    is_good = F.isnull("failed_column")
-    run_together(
+
+def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> StoredLines:
+    """Convert lines, and append each to ``document_line`` or ``document_line_failed``."""
+    converted, is_good = convert_lines(lines), F.isnull("failed_column")
+    loaded, failed = run_together(
         warehouse.spark,
         lambda: warehouse.table(DOCUMENT_LINE).append(converted.filter(is_good), label),
         lambda: warehouse.table(FAILED_LINE).append(converted.filter(~is_good), label),
     )
+    return StoredLines(loaded.read_labelled(label), failed.read_labelled(label))
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> LineCounts:
+def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> StoredLines:
     """Convert and store the lines that neither table holds yet, and log the failures.
 
     Failures are logged from the stored table, so those of a run that stopped before logging are
@@ -48,15 +54,15 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> LineCoun
     unseen = lines
     for table in map(warehouse.table, (DOCUMENT_LINE, FAILED_LINE)):
         if table.exists():
-            unseen = absent_from(unseen, within_range_of(table.read(), lines, "line_id"), ["line_id"])
-    with staged(convert_lines(unseen)) as converted:
-        failed, total = converted.agg(F.count("failed_column"), F.count("*")).first()
-        store_lines(warehouse, converted)
-    _log_failures(warehouse.table(FAILED_LINE).read(), log)
-    return LineCounts(total - failed, failed)
+            stored = within_range_of(table.read(), lines, "line_id")
+            unseen = absent_from(unseen, stored, table.spec.key)
+    added = store_lines(warehouse, unseen, uuid.uuid4().hex)
+    failures = _as_errors(warehouse.table(FAILED_LINE).read())
+    log.write(failures, STAGE_EXTRACT.name, log.latest_batch())
+    return added
 
 
-def _log_failures(failed: DataFrame, log: LoadLog) -> None:
+def _as_errors(failed: DataFrame) -> DataFrame:
     errors = failed.select(
         F.col("line_id").alias("error_id"),
         F.col("received_at").alias("raised_at"),
@@ -66,12 +72,7 @@ def _log_failures(failed: DataFrame, log: LoadLog) -> None:
         F.lit(convert_lines.__name__).alias("error_procedure"),
         F.col("reason").alias("error_message"),
     )
-    entries = (
-        ETL_ERROR.project(errors)
-        .withColumns({"batch_id": log.latest_batch(), **entry_columns()})
-        .select(F.col("error_id").alias("origin_id"), *ETL_LOG.attributes)
-    )
-    log.write(entries, STAGE_EXTRACT.name, ["origin_id"])
+    return ETL_ERROR.project(errors)
 
 
 def extract_guarded_load(
@@ -82,9 +83,9 @@ def extract_guarded_load(
     Returns every stored line: its typed values, or the first column that failed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    log = LoadLog.create(warehouse, read_table_or_empty(spark, source_dir, ETL_BATCH))
-    counts = load_lines(warehouse, read_table(spark, source_dir, STAGE_EXTRACT), log)
-    logger.info("loaded %d lines; %d failed", *counts)
-    loaded, failed = (warehouse.table(spec).read() for spec in (DOCUMENT_LINE, FAILED_LINE))
-    both = loaded.unionByName(failed, allowMissingColumns=True)
-    return both.select(*DOCUMENT_LINE.columns, "failed_column")
+    log = LoadLog.adopt(warehouse, source_dir)
+    added = load_lines(warehouse, read_table(spark, source_dir, STAGE_EXTRACT), log)
+    failed, total = added.together().agg(F.count("failed_column"), F.count("*")).first()
+    logger.info("loaded %d lines; %d failed", total - failed, failed)
+    stored = (warehouse.table(spec).read() for spec in (DOCUMENT_LINE, FAILED_LINE))
+    return StoredLines(*stored).together()

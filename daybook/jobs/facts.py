@@ -11,10 +11,11 @@ from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import money_total
 from daybook.jobs.loads import append_new, append_numbered, upsert_latest
 from daybook.operators.holidays import with_day_flags
+from daybook.operators.keys import in_key_order
 from daybook.sources.landing import read_table
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import STAGE_RECORD
-from daybook.sources.warehouse import Table, Warehouse, in_key_order
+from daybook.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -26,13 +27,10 @@ PERIOD_FIELDS = (
 
 RECORD_ARCHIVE = STAGE_RECORD.derive("record_archive")
 
-# Records are partitioned by the quarter in which they were first stored, written as 20263. New
-# versions mostly follow soon, so a merge leaves the older quarters alone.
+# Records are partitioned by the quarter of loading, written as 20263. New versions mostly follow
+# soon, so a merge leaves the older quarters alone.
 CURRENT_RECORD = STAGE_RECORD.derive(
-    "current_record",
-    Field("load_quarter", "int", required=True),
-    key=("record_id",),
-    partition="load_quarter",
+    "current_record", key=("record_id",), partition="year(loaded_at) * 10 + quarter(loaded_at)"
 )
 FACT_RECORD = CURRENT_RECORD.derive("fact_record", *PERIOD_FIELDS)
 
@@ -73,8 +71,7 @@ def merge_records(
 ) -> Table:
     """Merge a load into a keyed table, so that the last loaded version of each record stands."""
     table = warehouse.table(spec)
-    quarter = F.year("loaded_at") * 10 + F.quarter("loaded_at")
-    upsert_latest(table, records.withColumn("load_quarter", quarter), "loaded_at", label)
+    upsert_latest(table, records, "loaded_at", label)
     return table
 
 
@@ -124,7 +121,9 @@ def current_record_load(
     return merge_records(Warehouse(spark, warehouse_dir), records).read()
 
 
-def member_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def member_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Number the members that the landed records bring for the first time."""
     records = read_table(spark, source_dir, STAGE_RECORD)
     return number_members(Warehouse(spark, warehouse_dir), records).read()

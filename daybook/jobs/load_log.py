@@ -5,30 +5,31 @@ from __future__ import annotations
 import logging
 import traceback
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import MILLISECOND, instant, units_since_midnight
 from daybook.jobs.loads import append_new
-from daybook.operators.keys import absent_from
+from daybook.operators.keys import absent_from, in_key_order, without_copies
 from daybook.operators.load_log import (
+    as_entries,
     entry_columns,
-    errors_as_entries,
     is_loggable,
     latest_batch_id,
     unarchived,
+    with_requested_batch,
 )
-from daybook.operators.numbering import last_number, number_rows
+from daybook.operators.numbering import last_number
 from daybook.session import run_together
 from daybook.sources.landing import read_table
-from daybook.sources.spec import Field
+from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import ETL_BATCH, ETL_ERROR, ETL_LOG, ETL_LOG_HISTORY
-from daybook.sources.warehouse import Warehouse, in_key_order
+from daybook.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -41,39 +42,41 @@ _ORIGIN = Field("origin", "string"), Field("origin_id", "bigint")
 LIVE_LOG = ETL_LOG.derive(ETL_LOG.name, *_ORIGIN)
 LOG_HISTORY = ETL_LOG_HISTORY.derive(ETL_LOG_HISTORY.name, *_ORIGIN)
 REFUSED_ERROR = ETL_ERROR.derive("etl_error_refused")
+REMOVED_COPIES = TableSpec(
+    "etl_log_history_removed", (ETL_LOG["log_id"], Field("copies", "bigint")), key=("log_id",)
+)
+
+_LOG_TABLES = ETL_BATCH, LIVE_LOG, LOG_HISTORY
 
 
+@dataclass(frozen=True)
 class LoadLog:
-    """The batches, the live log and the log history of a warehouse.
+    """The batches, the live log and the log history of a warehouse, and the errors it refused.
 
     Methods that take a ``run_id`` do their work once per run, however often they are called.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.batches = warehouse.table(ETL_BATCH)
-        self.live = warehouse.table(LIVE_LOG)
-        self.history = warehouse.table(LOG_HISTORY)
-        self.refused = warehouse.table(REFUSED_ERROR)
+    batches: Table
+    live: Table
+    history: Table
+    refused: Table
 
     @classmethod
-    def create(cls, warehouse: Warehouse, batches: DataFrame | None = None) -> LoadLog:
-        """The warehouse's log; missing tables start empty, or with the given batches."""
-        log = cls(warehouse)
-        run_together(
-            log.spark,
-            partial(log.batches.create_if_missing, batches),
-            log.live.create_if_missing,
-            log.history.create_if_missing,
-        )
-        return log
+    def create(cls, warehouse: Warehouse) -> LoadLog:
+        """The warehouse's log; missing tables are created empty."""
+        tables = (warehouse.table(spec).create_if_missing() for spec in _LOG_TABLES)
+        return cls(*tables, warehouse.table(REFUSED_ERROR))
 
     @classmethod
     def adopt(cls, warehouse: Warehouse, source_dir: str) -> LoadLog:
-        """The warehouse's log; missing tables start from the landed ones, or empty."""
-        specs = ETL_BATCH, LIVE_LOG, LOG_HISTORY
-        run_together(warehouse.spark, *(partial(warehouse.adopt, source_dir, s) for s in specs))
-        return cls(warehouse)
+        """The warehouse's log; missing tables start from the landed ones, or are created empty."""
+        tables = (warehouse.adopt(source_dir, spec) for spec in _LOG_TABLES)
+        return cls(*tables, warehouse.table(REFUSED_ERROR))
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads and writes the log."""
+        return self.live.spark
 
     def start_batch(self, run_id: str, started_at: datetime | None = None) -> str:
         """Register the run's batch and return its id, which a restarted run gets again."""
@@ -91,35 +94,51 @@ class LoadLog:
         return latest_batch_id(self.batches.read())
 
     def rotate(self, run_id: str | None = None) -> None:
-        """Move the live log to the history.
+        """Move the live log to the history, in order of ``log_id``.
 
-        The log is cleared only after its rows are in the history, and only ids that the history
-        lacks are copied, so a stop between the two steps loses and doubles nothing.
+        Entries leave the log only after they are in the history, and only ids that the history
+        lacks are copied, so a stop between the two steps loses and doubles nothing. An entry that
+        is logged while the copy runs stays in the log.
         """
         cleared = run_id and f"{run_id}-cleared"
-        if not self.live.has(cleared):
-            missing = unarchived(self.live.read(), self.history.read())
-            self.history.append(in_key_order(missing, LOG_HISTORY.key))
-            self.live.clear(cleared)
+        if self.live.has(cleared):
+            return
+        moved = self.live.read()
+        self.history.append(in_key_order(unarchived(moved, self.history.read()), LOG_HISTORY.key))
+        self.live.replace(absent_from(self.live.read(), moved, LIVE_LOG.key), cleared)
 
     def write(
-        self, entries: DataFrame, origin: str, order: Sequence[str], label: str | None = None
+        self,
+        errors: DataFrame,
+        origin: str,
+        batch_id: str | Column | None = None,
+        label: str | None = None,
     ) -> None:
-        """Number and append the entries whose ``origin_id`` is not yet logged for this origin."""
+        """Append an entry for each ``error_id`` that is not yet logged for this origin.
+
+        Without ``batch_id``, an error records the batch that was running, if it asks for one.
+        """
         stored = self._entries()
-        new = absent_from(entries, stored.filter(F.col("origin") == origin), ["origin_id"])
-        numbered = number_rows(new, order, "log_id", after=last_number(stored, "log_id"))
-        self.live.append(numbered.withColumn("origin", F.lit(origin)), label)
+        logged = stored.filter(F.col("origin") == origin).selectExpr("origin_id AS error_id")
+        new = absent_from(without_copies(errors, ETL_ERROR.key), logged, ETL_ERROR.key)
+        entries = as_entries(new, after=last_number(stored, "log_id")).withColumns(
+            {"origin": F.lit(origin), "origin_id": F.col("error_id")}
+        )
+        if batch_id is None:
+            self.live.append(with_requested_batch(entries, self.batches.read()), label)
+        else:
+            self.live.append(entries.withColumn("batch_id", F.lit(batch_id)), label)
 
     def write_errors(self, errors: DataFrame, run_id: str | None = None) -> None:
         """Log each caught error once, in the order raised; unloggable ones are kept apart."""
         written = run_id and f"{run_id}-errors"
-        if self.live.has(written):
+        if self.live.has(written) and self.refused.has(written):
             return
-        append_new(self.refused, errors.filter(~is_loggable()), "error_id")
-        entries = errors_as_entries(errors.filter(is_loggable()).distinct(), self.batches.read())
-        entries = entries.withColumnRenamed("error_id", "origin_id")
-        self.write(entries, ETL_ERROR.name, ["raised_at", "origin_id"], written)
+        run_together(
+            self.spark,
+            lambda: self.write(errors.filter(is_loggable()), ETL_ERROR.name, label=written),
+            lambda: append_new(self.refused, errors.filter(~is_loggable()), "error_id", written),
+        )
 
     def log_error(
         self,
@@ -174,7 +193,10 @@ def _error_fields(error: BaseException) -> dict[str, object]:
 
 
 def batch_start_log_rotate(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Open a batch, move the live log to the history, and return the history.
 
@@ -190,7 +212,11 @@ def batch_start_log_rotate(
 def error_log_write(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the caught errors to the live log, and return the entries made from them."""
+    """Append the caught errors to the live log, and return the entries made from them.
+
+    Each gets the next log id, the batch that was running and the standard message text. An error
+    whose script name doesn't fit the log goes to ``etl_error_refused``.
+    """
     log = LoadLog.adopt(Warehouse(spark, warehouse_dir), source_dir)
     log.write_errors(read_table(spark, source_dir, ETL_ERROR))
     entries = log.live.read().filter(F.col("origin") == ETL_ERROR.name)
@@ -204,12 +230,14 @@ def log_history_repair(
 
     Returns the repaired history, with the number of copies removed for each entry.
     """
-    history = Warehouse(spark, warehouse_dir).table(LOG_HISTORY)
-    before = history.read() if history.exists() else read_table(spark, source_dir, LOG_HISTORY)
-    history.replace(in_key_order(before.distinct(), LOG_HISTORY.key))
-    copies = before.groupBy("log_id").agg((F.count("*") - 1).alias("copies")).filter("copies > 0")
-    return (
-        history.read()
-        .join(copies, "log_id", "left")
-        .select(*ETL_LOG_HISTORY.columns, F.zeroifnull("copies").alias("copies_removed"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    history, removed = warehouse.adopt(source_dir, LOG_HISTORY), warehouse.table(REMOVED_COPIES)
+    before, key = history.read(), LOG_HISTORY.key
+    copies = before.groupBy(*key).agg((F.count("*") - 1).alias("copies")).filter("copies > 0")
+    run_together(
+        spark,
+        lambda: history.replace(in_key_order(without_copies(before, key), key)),
+        lambda: removed.replace(copies),
     )
+    repaired = history.read().join(removed.read(), list(key), "left")
+    return repaired.select(*ETL_LOG_HISTORY.columns, F.zeroifnull("copies").alias("copies_removed"))

@@ -5,38 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.operators.keys import absent_from, latest_rows, within_range_of
+from daybook.operators.keys import absent_from, latest_rows, within_range_of, without_copies
 from daybook.operators.numbering import last_number, number_rows
-from daybook.operators.skew import fits_broadcast
-from daybook.session import staged
 from daybook.sources.warehouse import PartitionedTable, Table
 
 
-def _candidates(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows among which are all that share a key with the load.
+def not_yet_stored(table: Table, load: DataFrame, rising: str) -> DataFrame:
+    """Each row of a load whose key the table lacks, once. Rows that share a key are copies.
 
-    The keys of a small load are broadcast, which spares the stored table a shuffle.
+    ``rising`` is a non-null column that mostly grows from load to load, such as an arrival time.
+    Only the stored rows in the load's range of it are compared.
     """
-    load_keys = load.select(*keys)
-    if fits_broadcast(load_keys):
-        return stored.join(F.broadcast(load_keys.distinct()), list(keys), "left_semi")
-    return stored
+    offered = without_copies(load, table.spec.key)
+    if not table.exists() or (stored := table.read()).isEmpty():
+        return offered
+    return absent_from(offered, within_range_of(stored, load, rising), table.spec.key)
 
 
 def append_new(table: Table, load: DataFrame, rising: str, label: str | None = None) -> None:
-    """Append each row whose key the table lacks, once. Rows that share a key are copies.
-
-    ``rising`` is a non-null column that mostly grows from load to load, such as an arrival time.
-    Only the stored rows in the load's range of it are compared.
-    """
-    keys = table.spec.key
-    new = table.spec.project(load).distinct()
-    if table.exists():
-        stored = within_range_of(table.read(), load, rising)
-        new = absent_from(new, _candidates(stored, load, keys), keys)
-    table.append(new, label)
+    """Append the rows of a load that are :func:`not_yet_stored`."""
+    table.append(not_yet_stored(table, table.spec.project(load), rising), label)
 
 
 def upsert_latest(
@@ -44,28 +33,25 @@ def upsert_latest(
 ) -> None:
     """Merge a load so that the row with the greatest ``version`` stands for each key.
 
-    A newer row replaces every column but the partition, so a key stays where it was first stored.
-    Only the partitions that gain a row or hold a superseded one are rewritten.
+    Only the partitions that the load falls in, or that hold one of its keys, are rewritten. Of the
+    others just the keys are read.
     """
-    keys, partition = list(table.spec.key), table.spec.partition
     if table.has(label):
         return
-    newest = latest_rows(load, keys, [version])
+    keys, load = list(table.spec.key), table.spec.project(load)
     if not table.exists():
-        table.replace(newest, label)
+        table.replace(latest_rows(load, keys, [version]), label)
         return
-    stored = _candidates(table.read(), load, keys).select(
-        *keys, F.col(version).alias("_stored_version"), F.col(partition).alias("_stored_in")
-    )
-    changes = (
-        newest.join(stored, keys, "left")
-        .filter(F.isnull("_stored_version") | (F.col(version) > F.col("_stored_version")))
-        .withColumn(partition, F.coalesce("_stored_in", partition))
-    )
-    with staged(table.spec.project(changes)) as changes:
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
-        unchanged = table.read_partitions(touched).join(changes, keys, "left_anti")
-        table.replace_partitions(unchanged.unionByName(changes), label)
+    touched = _partitions_of(table, load)
+    if others := table.partitions() - touched:
+        matched = table.read_partitions(others).join(load.select(keys).distinct(), keys, "semi")
+        touched |= _partitions_of(table, matched)
+    merged = latest_rows(table.read_partitions(touched).union(load), keys, [version])
+    table.replace_partitions(touched, merged, label)
+
+
+def _partitions_of(table: PartitionedTable, rows: DataFrame) -> set[int]:
+    return {row[0] for row in rows.select(table.partition_of_row()).distinct().collect()}
 
 
 def append_numbered(

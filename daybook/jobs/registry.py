@@ -38,12 +38,13 @@ def update_registry(warehouse: Warehouse, source_dir: str, rule: UpdateRule) ->
     """Apply the staged load to the registry; refused rows go to ``source_system_refused``."""
     spark = warehouse.spark
     load = check_load(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), SOURCE_SYSTEM)
-    registry, _ = run_together(
+    registry = warehouse.adopt(source_dir, SOURCE_SYSTEM)
+    run_together(
         spark,
-        lambda: warehouse.adopt(source_dir, SOURCE_SYSTEM),
+        lambda: registry.replace(merge(registry.read(), load.accepted, SOURCE_SYSTEM, rule)),
         lambda: warehouse.table(REFUSED_SYSTEM).replace(load.refused),
     )
-    return registry.replace(merge(registry.read(), load.accepted, SOURCE_SYSTEM, rule))
+    return registry
 
 
 def source_system_merge(

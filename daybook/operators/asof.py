@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import LANE, day_of_hot_keys, fits_broadcast, spread_hot_keys
+from daybook.operators.keys import latest_rows
+from daybook.operators.skew import LANE, slice_hot_timelines
+from daybook.session import fits_broadcast
 
 # A timeline with a denser day than this is merged by sorting instead of being probed row by row.
 MAX_PROBED_CHANGES_PER_DAY = 64
 
-_AT, _DAY, _STATE, _IS_ROW = "_at", "_day", "_state", "_is_row"
+_AT, _DAY, _SLICE, _STATE, _IS_ROW = "_at", "_day", "_slice", "_state", "_is_row"
 
 
 def as_of_join(
@@ -61,10 +63,9 @@ def _probe_by_day(rows: DataFrame, states: DataFrame, at: str, last_day: date) -
     """List each state under every day it was in force, and let rows probe their own day."""
     until, last = F.col("_until"), F.lit(last_day)
     days_in_force = F.sequence(F.to_date(_AT), F.coalesce(F.to_date(until), last))
-    spans = (
-        states.withColumn("_until", F.lead(_AT).over(Window.orderBy(_AT, _STATE)))
-        .withColumn(_DAY, F.explode(days_in_force))
-    )
+    # The size check that allows the broadcast bounds this window too.
+    ended = states.withColumn("_until", F.lead(_AT).over(Window.orderBy(_AT, _STATE)))
+    spans = ended.withColumn(_DAY, F.explode(days_in_force))
     moment = F.col(at)
     in_force = (
         (F.least(F.to_date(moment), last) == F.col(_DAY))
@@ -77,18 +78,19 @@ def _probe_by_day(rows: DataFrame, states: DataFrame, at: str, last_day: date) -
 def _merge_sorted(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Sort rows and states together by time, and carry each state forward onto the rows.
 
-    A hot key is cut into days, each opened by the state carried over from the days before; the
-    rows of a day that is still hot are dealt over lanes.
+    A hot key is cut into slices of time, each opened by the state carried over from those before;
+    the rows of a slice that is still hot are dealt over lanes.
     """
     rows = rows.withColumn(_AT, F.col(at))
-    day = day_of_hot_keys(rows.select(*keys, _AT).union(states.select(*keys, _AT)), keys, _AT)
-    rows = rows.withColumn(_DAY, day)
-    states = states.groupBy(*keys, _AT).agg(F.max(_STATE).alias(_STATE)).withColumn(_DAY, day)
+    moments = rows.select(*keys, _AT).union(states.select(*keys, _AT))
+    time_slice, hot_slices = slice_hot_timelines(moments, keys, _AT)
+    rows = rows.withColumn(_SLICE, time_slice)
+    states = latest_rows(states, [*keys, _AT], [_STATE]).withColumn(_SLICE, time_slice)
     states = states.unionByName(_carried_over(rows, states, keys), allowMissingColumns=True)
-    rows, states = spread_hot_keys(rows, states, [*keys, _DAY])
-    # Nulls sort first: a carried state opens its day, and a state precedes rows of the same time.
+    rows, states = hot_slices.spread(rows, states, [*keys, _SLICE])
+    # Nulls sort first: a carried state opens its slice, and a state precedes rows of the same time.
     so_far = (
-        Window.partitionBy(*keys, _DAY, LANE)
+        Window.partitionBy(*keys, _SLICE, LANE)
         .orderBy(_AT, _IS_ROW)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -101,13 +103,14 @@ def _merge_sorted(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: s
 
 
 def _carried_over(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each day of each hot key, the state that the days before it ended in."""
-    days_before = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    """For each slice of each hot key, the state that the slices before it ended in."""
+    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.select(*keys, _DAY)
+        rows.select(*keys, _SLICE)
+        .distinct()
         .unionByName(states.drop(_AT), allowMissingColumns=True)
-        .filter(F.isnotnull(_DAY))
-        .groupBy(*keys, _DAY)
+        .filter(F.isnotnull(_SLICE))
+        .groupBy(*keys, _SLICE)
         .agg(F.max(_STATE).alias(_STATE))
-        .withColumn(_STATE, F.last(_STATE, ignorenulls=True).over(days_before))
+        .withColumn(_STATE, F.last(_STATE, ignorenulls=True).over(before))
     )

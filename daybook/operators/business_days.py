@@ -6,12 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import SECOND, units_since_midnight
-from daybook.functions.dates import weekday_number, weekday_with_number
+from daybook.functions.dates import is_weekday, weekday_number, weekday_with_number
 
 # Working time runs from 09:00 up to 17:00 local time.
 OPENING_SECOND = 9 * 3600
 WORKING_SECONDS = 8 * 3600
 
+_NUMBER, _PASSED, _LAST_PASSED = "_number", "_steps_passed", "_last_step_passed"
+
+
+class _Steps:
+    """A sorted array of whole numbers, ``steps``, in which rows look up their place."""
+
+    def __init__(self, steps: DataFrame):
+        def numbers_until_next(step: Column, index: Column) -> Column:
+            following = F.coalesce(F.get("steps", index + 1), step + 1)
+            return F.when(following > step, F.sequence(step, following - 1))
+
+        self._last_step = steps.select(F.array_max("steps")).scalar()
+        self._places = steps.select(F.posexplode(F.transform("steps", numbers_until_next))).select(
+            F.explode("col").alias("_place"),
+            (F.col("pos") + 1).alias(_PASSED),
+            F.get("col", 0).alias(_LAST_PASSED),
+        )
+
+    def look_up(self, rows: DataFrame, number: Column, name: str, result: Column) -> DataFrame:
+        """Add ``result``: an expression of a number, the steps at or below it and their last."""
+        place = F.least(_NUMBER, self._last_step)
+        return (
+            rows.withColumn(_NUMBER, number)
+            .join(F.broadcast(self._places), place == F.col("_place"), "left")
+            .fillna({_PASSED: 0})
+            .select(*rows.columns, result.alias(name))
+        )
+
 
 class BusinessCalendar:
     """Mondays to Fridays on which no holiday is observed.
@@ -25,35 +53,37 @@ class BusinessCalendar:
 
     def __init__(self, holidays: DataFrame):
         day = F.to_date("observed_date")
-        closed = holidays.filter(F.weekday(day) < 5).agg(
+        self._closed = holidays.filter(is_weekday(day)).agg(
             F.sort_array(F.collect_set(weekday_number(day))).alias("steps")
         )
-        self._holidays_by_weekday = _StepCount(closed)
-        # The first business day after holiday number i (from 0) has that holiday's number less i.
-        self._holidays_by_business_day = _StepCount(
-            closed.select(F.transform("steps", lambda step, i: step - i).alias("steps"))
-        )
+        self._holidays = _Steps(self._closed)
 
     def with_number(self, rows: DataFrame, day: Column, name: str) -> DataFrame:
         """Add the running number of the last business day that is not after ``day``."""
-        counted = self._holidays_by_weekday.count(rows.withColumn(name, weekday_number(day)), name)
-        return counted.withColumn(name, F.col(name) - F.col(_PASSED)).drop(_PASSED)
+        number = F.col(_NUMBER) - F.col(_PASSED)
+        return self._holidays.look_up(rows, weekday_number(day), name, number)
 
     def with_day_after(self, rows: DataFrame, day: Column, days: int, name: str) -> DataFrame:
         """Add the date ``days`` business days after ``day``, which itself never counts.
 
         With ``days`` 0 this is the last business day that is not after ``day``.
         """
-        numbered = self.with_number(rows, day, name).withColumn(name, F.col(name) + days)
-        counted = self._holidays_by_business_day.count(numbered, name)
-        found = weekday_with_number(F.col(name) + F.col(_PASSED))
-        return counted.withColumn(name, found).drop(_PASSED)
+        # The first business day after holiday i (from 0) has that holiday's weekday number less i.
+        reopenings = F.transform("steps", lambda step, i: step - i).alias("steps")
+        found = weekday_with_number(F.col(_NUMBER) + F.col(_PASSED))
+        return (
+            _Steps(self._closed.select(reopenings))
+            .look_up(self.with_number(rows, day, "_start"), F.col("_start") + days, name, found)
+            .drop("_start")
+        )
 
     def with_rolled_forward(self, rows: DataFrame, day: Column, name: str) -> DataFrame:
         """Add the first business day on or after ``day``."""
         return self.with_day_after(rows, F.date_sub(day, 1), 1, name)
 
-    def with_days_between(self, rows: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
+    def with_days_between(
+        self, rows: DataFrame, start: Column, end: Column, name: str
+    ) -> DataFrame:
         """Add the business days after ``start`` up to and including ``end``, signed."""
         numbered = self.with_number(self.with_number(rows, start, "_start"), end, "_end")
         days = (F.col("_end") - F.col("_start")).cast("int")
@@ -68,37 +98,10 @@ class BusinessCalendar:
 
     def _with_work_clock(self, rows: DataFrame, local: Column, name: str) -> DataFrame:
         """Add the reading of a clock that runs in working time only."""
-        today = F.to_date(local)
-        rows = self.with_number(rows, today, "_today")
-        rows = self.with_number(rows, F.date_sub(today, 1), "_yesterday")
-        since_opening = units_since_midnight(local, SECOND) - OPENING_SECOND
-        worked_today = F.least(F.greatest(since_opening, F.lit(0)), F.lit(WORKING_SECONDS))
-        is_open_today = F.col("_today") - F.col("_yesterday")
-        clock = F.col("_yesterday") * WORKING_SECONDS + is_open_today * worked_today
-        return rows.withColumn(name, clock).drop("_today", "_yesterday")
-
-
-_PASSED = "_steps_passed"
-
-
-class _StepCount:
-    """How many of a sorted array of ``steps`` lie at or below a number."""
-
-    def __init__(self, steps: DataFrame):
-        def numbers_until_next(step: Column, index: Column) -> Column:
-            following = F.coalesce(F.get("steps", index + 1), step + 1)
-            return F.when(following > step, F.sequence(step, following - 1))
-
-        self._last_step = steps.select(F.array_max("steps")).scalar()
-        self._counts = steps.select(F.posexplode(F.transform("steps", numbers_until_next))).select(
-            F.explode("col").alias("_number"), (F.col("pos") + 1).alias(_PASSED)
-        )
-
-    def count(self, rows: DataFrame, number: str) -> DataFrame:
-        """Add the count for each row's ``number``."""
-        return (
-            rows.withColumn("_number", F.least(number, self._last_step))
-            .join(F.broadcast(self._counts), "_number", "left")
-            .withColumn(_PASSED, F.zeroifnull(_PASSED))
-            .drop("_number")
-        )
+        today, number = F.to_date(local), F.col(_NUMBER)
+        is_business_day = is_weekday(today) & ~number.eqNullSafe(F.col(_LAST_PASSED))
+        until_closing = OPENING_SECOND + WORKING_SECONDS - units_since_midnight(local, SECOND)
+        still_to_work = F.least(F.greatest(until_closing, F.lit(0)), F.lit(WORKING_SECONDS))
+        at_end_of_day = (number - F.col(_PASSED)) * WORKING_SECONDS
+        reading = at_end_of_day - F.when(is_business_day, still_to_work).otherwise(0)
+        return self._holidays.look_up(rows, weekday_number(today), name, reading)

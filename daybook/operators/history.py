@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keys import latest_rows
-from daybook.operators.skew import day_of_hot_keys
+from daybook.operators.skew import slice_hot_timelines
 
 
 def dated_versions(
@@ -20,49 +20,47 @@ def dated_versions(
     a version, and so does each that differs from the one before, nulls comparing equal.
     ``valid_to`` is exclusive, and null for the last version.
 
-    The changes of a hot key are worked on day by day, and the days are then stitched together
+    The changes of a hot key are worked on in slices of time, which are then stitched together
     from one summary row each.
     """
-    day = day_of_hot_keys(changes, keys, since)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(since)
-    is_first = F.row_number().over(in_day) == 1
-    differs = ~F.lag("_state").over(in_day).eqNullSafe(F.col("_state"))
+    time_slice, _ = slice_hot_timelines(changes, keys, since)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(since)
+    is_first = F.row_number().over(in_slice) == 1
+    differs = ~F.lag("_state").over(in_slice).eqNullSafe(F.col("_state"))
     marked = (
         latest_rows(changes, [*keys, since], [tiebreak])
-        .select(*keys, since, F.struct(*attributes).alias("_state"), day.alias("_day"))
+        .select(*keys, since, F.struct(*attributes).alias("_state"), time_slice.alias("_slice"))
         .withColumn("_opens", F.when(~is_first, differs))
     )
-    version_no = F.row_number().over(in_day) + F.zeroifnull("_versions_before")
+    version_no = F.row_number().over(in_slice) + F.zeroifnull("_versions_before")
     return (
-        marked.join(_day_edges(marked, keys, since), [*keys, "_day"], "left")
+        marked.join(_slice_edges(marked, keys, since), [*keys, "_slice"], "left")
         .filter(F.coalesce("_opens", "_first_opens", F.lit(True)))
         .select(
             *keys,
             version_no.cast("int").alias("version_no"),
             "_state.*",
             F.col(since).alias("valid_from"),
-            F.coalesce(F.lead(since).over(in_day), "_next_opening").alias("valid_to"),
+            F.coalesce(F.lead(since).over(in_slice), "_next_opening").alias("valid_to"),
         )
     )
 
 
-def _day_edges(marked: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
-    """What each day of a hot key must know of the others.
+def _slice_edges(marked: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
+    """What each slice of a hot key must know of the others.
 
-    That is whether its first change opens a version, how many versions came before the day, and
+    That is whether its first change opens a version, how many versions came before it, and
     when the first version after it opens.
     """
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_time = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("_slice"))
     first_opens = F.col("_first_opens")
     openings = F.col("inner_openings") + first_opens.cast("int")
     first_opening = F.when(first_opens, F.col("first_at")).otherwise(F.col("first_inner_opening"))
     return (
-        marked.filter(F.isnotnull("_day"))
-        .groupBy(*keys, "_day")
+        marked.filter(F.isnotnull("_slice"))
+        .groupBy(*keys, "_slice")
         .agg(
             F.min(since).alias("first_at"),
             F.min_by("_state", since).alias("first_state"),
@@ -71,11 +69,11 @@ def _day_edges(marked: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
             F.min(F.when(F.col("_opens"), F.col(since))).alias("first_inner_opening"),
         )
         .withColumn(
-            "_first_opens", ~F.lag("last_state").over(by_day).eqNullSafe(F.col("first_state"))
+            "_first_opens", ~F.lag("last_state").over(in_time).eqNullSafe(F.col("first_state"))
         )
         .select(
             *keys,
-            "_day",
+            "_slice",
             first_opens,
             F.sum(openings).over(earlier).alias("_versions_before"),
             F.min(first_opening).over(later).alias("_next_opening"),

@@ -1,7 +1,7 @@
 """Keys of large tables: picking a version, finding absent keys, and checking a primary key.
 
-Everything is reduced by aggregation before it is shuffled, so a key with any number of copies
-costs one row per input partition.
+Rows are reduced before they are shuffled, so a key with any number of copies costs one row per
+input partition.
 """
 
 from __future__ import annotations
@@ -10,43 +10,76 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import lookup
+from daybook.session import fits_broadcast
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], top: int, name: str
+) -> DataFrame:
+    """Per key, the first ``top`` rows in ``order``, with their rank from 1.
+
+    Spark applies a rank limit before the shuffle too (``WindowGroupLimit``), so a key's task gets
+    at most ``top`` rows from each input partition, however many the key has.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, rank).filter(F.col(name) <= top)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the one row that comes last in ``order``, nulls and all.
 
-    The order columns are not null, and rows that tie on them are copies. Each column is picked by
-    an aggregate of its own, so columns that the caller doesn't use are never read.
+    Null order values come first, and rows that tie are taken to be copies.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    return top_rows(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The last loaded version of each staged record."""
-    return latest_rows(records, ["record_id"], ["loaded_at"])
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows that share a key are copies.
 
+    Unlike ``distinct`` this shuffles by the key alone, so a join on it needs no second shuffle.
+    """
+    return latest_rows(rows, keys, keys)
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks. ``rows`` has each key once; ``stored`` need not."""
-    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort rows across files, so that readers can skip files by key.
+
+    The partition a row came from breaks ties, which lets a key that holds a large share of the
+    rows span several files instead of going to one task.
+    """
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin")
+    return ordered.drop("_origin")
 
 
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` lies between its least and greatest value in ``rows``.
 
-    Both bounds reach the Parquet scan, so comparing a small load with a large table that is
-    ordered by the column reads only the row groups that the load overlaps.
+    A Spark job fetches both bounds first, so that they reach the Parquet scan as constants. A small
+    load is then compared with only those row groups of a large table that it overlaps.
     """
-    least, greatest = (rows.select(bound(column)).scalar() for bound in (F.min, F.max))
+    # As text, the bounds pass through Python without being read in any time zone.
+    bounds = rows.select(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
     return stored.filter(F.col(column).between(least, greatest))
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``stored`` lacks. Each side has a key at most once.
+
+    If only the keys of ``rows`` pass the size check, they are broadcast to pick their matches out
+    of ``stored``, which spares a large table the shuffle.
+    """
+    keys = list(keys)
+    known, offered = stored.select(keys), rows.select(keys)
+    if not fits_broadcast(known) and fits_broadcast(offered):
+        known = known.join(F.broadcast(offered), keys, "left_semi")
+    return rows.join(known, keys, "left_anti").select(*rows.columns)
+
+
 def find_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key value that is repeated or has a null part.
 
@@ -80,8 +113,9 @@ def certainly_not_in(
     lists = listed.groupBy(group).agg(
         F.count("*").alias(length_name), F.bool_or(F.isnull(value)).alias("_holds_null")
     )
+    unlisted = absent_from(candidates, listed.select(group, value).distinct(), [group, value])
     return (
-        lookup(absent_from(candidates, listed, [group, value]), lists, [group])
+        lookup(unlisted, lists, [group])
         .filter(F.isnull(length_name) | (F.isnotnull(value) & ~F.col("_holds_null")))
         .select(*candidates.columns, F.zeroifnull(length_name).alias(length_name))
     )

@@ -36,7 +36,8 @@ def numbered_batches(batches: DataFrame) -> DataFrame:
 
 def latest_batch_id(batches: DataFrame) -> Column:
     """The batch that started last, as a scalar; equal starts go to the greatest id."""
-    return batch_starts(batches).select(F.max(F.struct("batch_start", "batch_id")).batch_id).scalar()
+    latest = F.max(F.struct("batch_start", "batch_id"))
+    return batch_starts(batches).select(latest.batch_id).scalar()
 
 
 def with_running_batch(rows: DataFrame, at: str, batches: DataFrame, name: str) -> DataFrame:
@@ -54,7 +55,8 @@ def all_entries(log: DataFrame, history: DataFrame) -> DataFrame:
 
 def unarchived(log: DataFrame, history: DataFrame) -> DataFrame:
     """The live entries whose id the history lacks; only the overlapping history is read."""
-    return absent_from(log, within_range_of(history, log, "log_id"), ["log_id"])
+    archived = within_range_of(history, log, "log_id").select("log_id").distinct()
+    return absent_from(log, archived, ["log_id"])
 
 
 def is_loggable() -> Column:
@@ -74,12 +76,16 @@ def entry_columns() -> dict[str, Column]:
     }
 
 
-def errors_as_entries(errors: DataFrame, batches: DataFrame) -> DataFrame:
-    """Caught errors as unnumbered log entries, keeping ``error_id`` and ``raised_at``.
+def as_entries(errors: DataFrame, after: int) -> DataFrame:
+    """Add the log's columns, but for the batch, to errors that have each ``error_id`` once.
 
-    An error records the batch that was running when it was raised, if it asks for one.
+    ``log_id`` goes on from ``after`` without gaps, in the order the errors were raised.
     """
-    entries = with_running_batch(errors, "raised_at", batches, "batch_id").withColumns(
-        {"batch_id": F.when(F.col("has_batch_id"), F.col("batch_id")), **entry_columns()}
-    )
-    return entries.select("error_id", "raised_at", *ETL_LOG.attributes)
+    numbered = number_rows(errors, ["raised_at", "error_id"], "log_id", after)
+    return numbered.withColumns(entry_columns())
+
+
+def with_requested_batch(errors: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add ``batch_id``: the batch that was running when an error was raised, if it asks for one."""
+    running = with_running_batch(errors, "raised_at", batches, "batch_id")
+    return running.withColumn("batch_id", F.when(F.col("has_batch_id"), F.col("batch_id")))

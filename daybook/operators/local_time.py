@@ -55,11 +55,9 @@ def utc_int(utc: Column) -> Column:
     return epoch_units(utc, 10 * SECOND)
 
 
-def opened_locally(records: DataFrame) -> DataFrame:
-    """The records whose opening converts to their own zone, with it as ``local_datetime``."""
-    opened, zone_name = F.col("opened_utc"), F.col("timezone_name")
-    local = zones.local_time(opened, zones.daylight_offset(zone_name))
-    return records.filter(is_convertible(opened, zone_name)).withColumn("local_datetime", local)
+def own_local_time(utc: Column, zone_name: Column) -> Column:
+    """An instant on the clocks of the named zone; null unless it :func:`is_convertible`."""
+    return zones.local_time(utc, F.when(is_covered(utc), zones.daylight_offset(zone_name)))
 
 
 def in_every_zone(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import months_crossed
-from daybook.functions.fiscal import FISCAL, FiscalCalendar
-from daybook.functions.numbers import divide_toward_zero
+from daybook.functions.numbers import divide_down, divide_toward_zero
 
 HIERARCHY = ("fiscal_year", "fiscal_quarter", "fiscal_month")
 
@@ -18,37 +17,53 @@ HIERARCHY = ("fiscal_year", "fiscal_quarter", "fiscal_month")
 LEVELS = {"month": HIERARCHY, "quarter": HIERARCHY[:2], "year": HIERARCHY[:1], "all": ()}
 
 
-def hierarchy_of(day: Column | str, fiscal: FiscalCalendar = FISCAL) -> list[Column]:
-    """The fiscal year, quarter and month of a date."""
-    return [fiscal.year(day), fiscal.quarter(day), fiscal.month(day)]
+def hierarchy_of(month_number: Column) -> dict[str, Column]:
+    """The fiscal year, quarter and month that have a running month number."""
+    months_in = F.pmod(month_number, F.lit(12))
+    periods = divide_down(month_number, 12), divide_toward_zero(months_in, 3) + 1, months_in + 1
+    return {name: period.cast("int") for name, period in zip(HIERARCHY, periods)}
 
 
 def roll_up(
     months: DataFrame, keys: Sequence[str], levels: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Aggregate monthly rows to each of ``levels``, named in ``period_level``."""
+    """Aggregate rows with a ``month_number`` to each of ``levels``, named in ``period_level``."""
     sets = [[*keys, *LEVELS[level]] for level in levels]
     dropped = sum(F.grouping(period) for period in HIERARCHY)
-    level = F.get(F.lit(list(LEVELS)), dropped).alias("period_level")
-    rolled = months.groupingSets(sets, *keys, *HIERARCHY).agg(level, *aggregates)
+    rolled = (
+        months.withColumns(hierarchy_of(F.col("month_number")))
+        .groupingSets(sets, *keys, *HIERARCHY)
+        .agg(F.get(F.lit(list(LEVELS)), dropped).alias("period_level"), *aggregates)
+    )
     front = [*keys, "period_level", *HIERARCHY]
     return rolled.select(*front, *(name for name in rolled.columns if name not in front))
 
 
-def with_first_appearances(months: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Add ``first_in_<level>``: whether a non-null member's month is its first in that period.
+def roll_up_members(
+    months: DataFrame, keys: Sequence[str], member: str, *sums: Column
+) -> DataFrame:
+    """:func:`roll_up` to all levels, with each period's distinct non-null ``member_count``.
 
-    ``months`` has one row per key, member and fiscal month, so a window holds one row per month.
-    Counting the flags gives exact distinct counts at every level by plain addition, without
-    shuffling the members once per level.
+    ``months`` has one row per key, member and month, so a member's window holds one row per month.
+    A member is counted in the first month it has in a period. Those counts simply add up, so the
+    members are not shuffled once per level. ``sums`` must add up too.
     """
-    in_time = Window.partitionBy(*keys, member).orderBy(*HIERARCHY)
-    flags = {}
-    for level, periods in LEVELS.items():
-        period = F.struct(member, *periods)
-        is_first = ~F.equal_null(F.lag(period).over(in_time), period)
-        flags[f"first_in_{level}"] = F.isnotnull(member) & is_first
-    return months.withColumns(flags)
+    month, before = F.col("month_number"), F.col("_month_before")
+
+    def first_within(length: int) -> Column:
+        return ~F.equal_null(divide_down(before, length), divide_down(month, length))
+
+    is_first = dict(zip(LEVELS, (F.lit(True), first_within(3), first_within(12), before.isNull())))
+    firsts = (F.count(F.when(is_first[level], F.col(member))).alias(level) for level in LEVELS)
+    in_time = Window.partitionBy(*keys, member).orderBy(month)
+    counted = (
+        months.withColumn("_month_before", F.lag(month).over(in_time))
+        .groupBy(*keys, month)
+        .agg(*sums, *firsts)
+    )
+    by_level = F.map_from_arrays(F.lit(list(LEVELS)), F.array(*map(F.sum, LEVELS)))
+    rolled = roll_up(counted, keys, list(LEVELS), *sums, by_level.alias("member_count"))
+    return rolled.withColumn("member_count", F.col("member_count")[F.col("period_level")])
 
 
 def split_by_month(rows: DataFrame, first: Column, last: Column) -> DataFrame:

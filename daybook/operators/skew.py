@@ -8,10 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.clock import DAY, SECOND, epoch_units
+from daybook.session import fits_broadcast, shuffle_partitions
+
+Keys = Sequence[Column | str]
+
 LANE = "_lane"
 
 SAMPLE_FRACTION = 0.01
@@ -22,48 +28,63 @@ MIN_SAMPLED_LANE_ROWS = 100
 MAX_HOT_KEYS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task: the lanes each needs, by its ``xxhash64``."""
 
+    lanes: dict[int, int]
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of lanes each hot key needs, by the key's ``xxhash64``. Runs a Spark job."""
-    busiest = (
-        rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=1)
-        .rollup(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    counts = {row.key_hash: row["count"] for row in busiest}
-    total = counts.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_rows = max(total / (partitions * LANES_PER_PARTITION), MIN_SAMPLED_LANE_ROWS)
-    return {key: math.ceil(count / lane_rows) for key, count in counts.items() if count > lane_rows}
+    def include(self, keys: Keys) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*keys).isin(list(self.lanes))
 
+    def spread(
+        self, rows: DataFrame, partners: DataFrame, keys: Keys
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add ``LANE`` to both sides, to be joined or partitioned on together with the keys.
 
-def spread_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``LANE`` to both sides, to be joined or partitioned on together with the keys.
+        The rows of a hot key are dealt over several lanes and its partners are copied to each; all
+        other keys stay in lane 0. A row's lane depends on its content and its input partition, so
+        identical rows spread too, and a retried task deals its rows the same way again.
+        """
+        if not self.lanes:
+            return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
+        by_hash = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        lanes = F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
+        lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes)
+        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+        return rows.withColumn(LANE, lane.cast("int")), partners.withColumn(LANE, every_lane)
 
-    The rows of a hot key are dealt over several lanes and its partners are copied to each; all
-    other keys stay in lane 0. A row's lane depends on its content and its input partition, so
-    identical rows spread too, and a retried task deals its rows the same way again.
-    """
-    hot = hot_key_lanes(rows, keys)
-    if not hot:
-        return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
-    key_hash = F.xxhash64(*keys)
-    lanes_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    lanes = F.when(key_hash.isin(list(hot)), lanes_by_key[key_hash]).otherwise(1)
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    return rows.withColumn(LANE, lane), partners.withColumn(LANE, every_lane)
+
+def find_hot_keys(rows: DataFrame, *groupings: Keys) -> list[HotKeys]:
+    """The hot keys under each way of grouping the rows. Runs one Spark job for all."""
+    hashes = F.array(*(F.xxhash64(*keys) for keys in groupings), F.lit(None))
+    busiest = (
+        rows.sample(SAMPLE_FRACTION, seed=1)
+        .select(F.posexplode(hashes).alias("grouping", "key_hash"))
+        .groupBy("grouping", "key_hash")
+        .agg(F.count("*").alias("size"))
+        .orderBy(F.desc("size"), "grouping", "key_hash")
+        .take(MAX_HOT_KEYS * len(groupings) + 1)
+    )
+    # Every row also counts under the null hash, so the largest group is the whole sample.
+    sampled = busiest[0].size if busiest else 0
+    even_lane = sampled / (shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION)
+    lane_rows = max(even_lane, MIN_SAMPLED_LANE_ROWS)
+    found = [HotKeys({}) for _ in groupings]
+    for grouping, key_hash, size in busiest:
+        if key_hash is not None and size > lane_rows:
+            found[grouping].lanes[key_hash] = math.ceil(size / lane_rows)
+    return found
+
+
+def spread_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which a key may have any number, to partners, of which it has few."""
+    (hot,) = find_hot_keys(rows, keys)
+    rows, partners = hot.spread(rows, partners, keys)
+    return rows.join(partners, [*keys, LANE], how).drop(LANE)
 
 
 def lookup(
@@ -76,16 +97,17 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    rows, dimension = spread_hot_keys(rows, dimension, keys)
-    return rows.join(dimension, [*keys, LANE], how).drop(LANE)
+    return spread_join(rows, dimension, keys, how)
 
 
-def day_of_hot_keys(rows: DataFrame, keys: Sequence[str], at: str) -> Column:
-    """The date of ``at`` for the rows of hot keys, and null for all others.
+def slice_hot_timelines(rows: DataFrame, keys: Sequence[str], at: str) -> tuple[Column, HotKeys]:
+    """Cut the timeline of each hot key into days, and each day that is still hot into seconds.
 
-    Partitioning a window by it as well cuts the timeline of a hot key into days.
+    Gives the epoch second at which a row's slice starts, null for keys that stay whole, and the
+    pairs of key and slice that are hot even so. Those hold at most a million distinct instants.
     """
-    hot = hot_key_lanes(rows, keys)
-    if not hot:
-        return F.lit(None).cast("date")
-    return F.when(F.xxhash64(*keys).isin(list(hot)), F.to_date(at))
+    second = epoch_units(F.col(at), SECOND)
+    day = F.unix_date(F.to_date(at)).cast("bigint") * (DAY // SECOND)
+    hot_keys, hot_days, hot_seconds = find_hot_keys(rows, keys, [*keys, day], [*keys, second])
+    finest = F.when(hot_days.include([*keys, day]), second).otherwise(day)
+    return F.when(hot_keys.include(keys), finest), hot_seconds

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import DAY, EPOCH, SECOND, from_epoch_units, time_attributes
+from daybook.session import shuffle_partitions
 
 # Ranges are dealt out in pieces of this many days before they are expanded.
 PIECE_DAYS = 128
@@ -38,13 +39,12 @@ def expand_days(rows: DataFrame, first: Column, last: Column, name: str) -> Data
     The output can be thousands of times the input, so ranges are cut into pieces and dealt over
     the cluster while they are still small.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_day, last_day, piece = F.unix_date(first), F.unix_date(last), F.col("_piece")
     days = F.sequence(piece, F.least(piece + (PIECE_DAYS - 1), last_day))
     return (
         rows.filter(first <= last)
         .withColumn("_piece", F.explode(F.sequence(first_day, last_day, F.lit(PIECE_DAYS))))
-        .repartition(partitions, *rows.columns, piece)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, piece)
         .select(*rows.columns, F.explode(days).alias(name))
         .withColumn(name, F.date_from_unix_date(name))
     )

@@ -1,19 +1,21 @@
 """Learning message templates from error texts.
 
-Values that can be told by their form are masked first, which turns a text into its shape. Column
-and table names look like any other word, so they are learned: a place in a shape is open if
-several shapes agree in everything but the word at that place, and a word that mostly stands in open
-places is a parameter. A template is a shape with its parameter words masked as well.
-
-Shapes are never compared in pairs. Each place gets a hash of all the other words, and equal hashes
-meet in an aggregation, so the work is linear in the number of words.
+1. Values that can be told by their form are masked, which turns a text into its shape.
+2. Column and table names look like any other word, so they are learned. A place in a shape is open
+   if several shapes agree in everything but the word at that place, and a word that mostly stands
+   in open places is a parameter. Both are masked as well, which gives the template.
+3. A rare template that only adds words before or after a common one, such as a call stack, is
+   counted under the common one.
+
+Texts are never compared in pairs. Each place gets a hash of the words around it, and equal hashes
+meet in an aggregation or a join, so the work is linear in the number of words.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import lookup
@@ -22,69 +24,101 @@ from daybook.session import checkpoint
 WILDCARD = "<*>"
 
 # Values by their form: quoted texts, words that hold a digit, and dotted names.
-_VALUE_PATTERN = r"""(?U)(?<!\w)(?:'[^']*+'|"[^"]*+"|-?(?=[\w-]*?(?:\d|\w\.\w))\w[\w.:/-]*(?<=\w))"""
+_QUOTED = r"""'[^']*+'|"[^"]*+\""""
+_CODED = r"(?<!-)[\p{L}_-]*+(?:\d|(?<=\w)\.\w)[\w.:/-]*(?<=\w)"
+_VALUE_PATTERN = rf"(?U)(?<!\w)(?:{_QUOTED}|{_CODED})"
 
-# A place is open once this many different words were seen in it, amid at least this many others.
+# A place is open once this many different words were seen in it.
 MIN_WORDS_IN_PLACE = 4
-MIN_OTHER_WORDS = 2
+# Shorter texts say too little to be compared.
+MIN_WORDS = 3
+# A template takes in its extensions only if it is this many times as frequent.
+MIN_STEM_RATIO = 10
 
 
 def shape_of(text: Column) -> Column:
     """The whole text with its evident values masked and its white space made single blanks."""
     masked = F.regexp_replace(text, _VALUE_PATTERN, WILDCARD)
-    return _without_repeated_wildcards(F.trim(F.regexp_replace(masked, r"(?U)\s+", " ")))
+    return _without_repeated_wildcards(F.trim(F.regexp_replace(masked, r"\s+", " ")))
 
 
 def _without_repeated_wildcards(text: Column) -> Column:
-    """Lists of values, such as call stacks, read alike whatever their length."""
+    """Lists of values read alike whatever their length."""
     wildcard = re.escape(WILDCARD)
-    return F.regexp_replace(text, f"(?<={wildcard}),? {wildcard}", "")
-
-
-def with_template(shapes: DataFrame, shape: str, name: str) -> DataFrame:
-    """Add the learned template to rows that have each non-null ``shape`` once."""
-    shapes = checkpoint(shapes.withColumn("_shape_id", F.monotonically_increasing_id()))
-    places = _places(shapes, shape)
-    parameters = checkpoint(_parameter_words(places))
-    found = (
-        lookup(places.select("_shape_id", "word"), parameters, ["word"], "left_semi")
-        .groupBy("_shape_id")
-        .agg(F.collect_set("word").alias("_parameters"))
-    )
-    words = F.transform(
-        F.split(shape, " "),
-        lambda word: F.when(F.array_contains("_parameters", word), WILDCARD).otherwise(word),
+    return F.regexp_replace(text, f"{wildcard},? (?={wildcard})", "")
+
+
+def with_template(shapes: DataFrame, shape: str, weight: str, name: str) -> DataFrame:
+    """Add the learned template to rows that have each non-null ``shape`` once, with its count."""
+    shapes = checkpoint(shapes.withColumn("_id", F.monotonically_increasing_id()))
+    texts = shapes.select("_id", F.col(shape).alias("text"), F.col(weight).alias("weight"))
+    masked = checkpoint(_mask_parameters(texts))
+    templates = masked.groupBy("text").agg(
+        F.min("_id").alias("_id"), F.sum("weight").alias("weight")
     )
-    template = _without_repeated_wildcards(F.array_join(words, " "))
-    templated = shapes.join(found, "_shape_id", "left").withColumn(name, template)
-    return templated.drop("_shape_id", "_parameters")
+    folded = lookup(masked, _stems(templates), ["text"])
+    found = folded.select("_id", F.coalesce("stem", "text").alias(name))
+    return shapes.join(found, "_id").drop("_id")
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """Replace the array ``words`` by one row per ``position`` and ``word``, with its ``length``."""
+    word = F.posexplode("words").alias("position", "word")
+    return rows.withColumn("length", F.size("words")).select("*", word).drop("words")
+
+
+def _place_hash() -> Column:
+    return F.xxhash64("position", "word")
 
 
-def _places(shapes: DataFrame, shape: str) -> DataFrame:
-    """One row per word of each shape, with ``context``: a hash of all its other words."""
-    words = F.split(shape, " ")
-    hashes = F.transform(words, lambda word, position: F.xxhash64(position, word))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, own: total.bitwiseXOR(own))
-    context = F.col("whole").bitwiseXOR(F.xxhash64("position", "word"))
+def _mask_parameters(texts: DataFrame) -> DataFrame:
+    """The same texts with their open places and parameter words masked."""
+    other_words = F.bit_xor(_place_hash()).over(Window.partitionBy("_id")).bitwiseXOR(_place_hash())
+    split = texts.select("_id", "weight", F.split("text", " ").alias("words"))
+    places = _places(split).withColumn("context", other_words)
+    open_places = (
+        places.filter(F.col("length") >= MIN_WORDS)
+        .groupBy("context")
+        .agg((F.count("*") >= MIN_WORDS_IN_PLACE).alias("is_open"))
+        .filter("is_open")
+    )
+    places = checkpoint(lookup(places, open_places, ["context"]))
+    in_open_places = F.sum(F.when(F.col("is_open"), F.col("weight")))
+    parameters = (
+        places.groupBy("word")
+        .agg((in_open_places * 2 >= F.sum("weight")).alias("is_parameter"))
+        .filter("is_parameter")
+    )
+    word = F.when(F.col("is_open") | F.col("is_parameter"), WILDCARD).otherwise(F.col("word"))
+    # A list holds the words of one text.
+    in_order = F.sort_array(F.collect_list(F.struct("position", word.alias("word"))))["word"]
     return (
-        shapes.select("_shape_id", words.alias("words"), whole.alias("whole"))
-        .filter(F.size("words") > MIN_OTHER_WORDS)
-        .select("_shape_id", "whole", F.posexplode("words").alias("position", "word"))
-        .select("_shape_id", "word", context.alias("context"))
+        lookup(places, parameters, ["word"])
+        .groupBy("_id", "weight")
+        .agg(_without_repeated_wildcards(F.array_join(in_order, " ")).alias("text"))
     )
 
 
-def _parameter_words(places: DataFrame) -> DataFrame:
-    open_places = (
-        places.groupBy("context")
-        .count()
-        .filter(F.col("count") >= MIN_WORDS_IN_PLACE)
-        .select("context", F.lit(True).alias("is_open"))
+def _stems(templates: DataFrame) -> DataFrame:
+    """Each ``text`` that begins or ends with a far more common template, and that ``stem``."""
+    words = F.split("text", " ")
+    so_far = Window.partitionBy("_id", "direction").orderBy("position")
+    both_ways = F.posexplode(F.array(words, F.reverse(words))).alias("direction", "words")
+    parts = (
+        _places(templates.select("_id", both_ways))
+        .withColumn("part", F.xxhash64("direction", F.bit_xor(_place_hash()).over(so_far)))
+        .filter(F.col("position") + 1 >= MIN_WORDS)
+    )
+    wholes = (
+        parts.filter(F.col("position") + 1 == F.col("length"))
+        .join(templates, "_id")
+        .select("part", F.struct("weight", "text").alias("stem"))
     )
     return (
-        lookup(places.select("word", "context"), open_places, ["context"])
-        .groupBy("word")
-        .agg((F.count("is_open") * 2 >= F.count("*")).alias("is_parameter"))
-        .filter("is_parameter")
-        .select("word")
+        lookup(parts.select("_id", "part"), wholes, ["part"], "inner")
+        .groupBy("_id")
+        .agg(F.max("stem").alias("stem"))
+        .join(templates, "_id")
+        .filter(F.col("stem.weight") >= F.col("weight") * MIN_STEM_RATIO)
+        .select("text", F.col("stem.text").alias("stem"))
     )

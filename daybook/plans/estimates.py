@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import SECOND, whole_units_between
 from daybook.functions.fiscal import FISCAL
-from daybook.operators.periods import hierarchy_of, roll_up
+from daybook.operators.periods import roll_up
 from daybook.plans.inputs import read_postings
 from daybook.sources.landing import read_table
 from daybook.sources.tables import ETL_ERROR, STAGE_RECORD
@@ -33,12 +33,11 @@ def approx_accounts_per_fiscal_period(spark: SparkSession, source_dir: str) -> D
     """
     months = (
         read_postings(spark, source_dir)
-        .groupBy(F.trunc("posting_date", "month").alias("month"))
+        .groupBy(FISCAL.month_number("posting_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("account_id", THETA_LG_ENTRIES).alias("accounts"),
         )
-        .select(*hierarchy_of("month"), "row_count", "accounts")
     )
     accounts = F.theta_sketch_estimate(F.theta_union_agg("accounts", THETA_LG_ENTRIES))
     return roll_up(

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from daybook.functions.fiscal import FISCAL, FISCAL_BY_DAYS, FiscalCalendar
 from daybook.operators.calendars import CalendarRange
 from daybook.operators.holidays import with_day_flags
-from daybook.operators.periods import (
-    HIERARCHY,
-    LEVELS,
-    hierarchy_of,
-    prorate_by_month,
-    roll_up,
-    split_by_month,
-    with_first_appearances,
-)
+from daybook.operators.keys import top_rows
+from daybook.operators.periods import HIERARCHY, prorate_by_month, roll_up_members, split_by_month
 from daybook.operators.registry import with_system_type
+from daybook.operators.skew import spread_join
 from daybook.operators.spines import day_spine
 from daybook.operators.totals import combined_totals, rows_where, totals
 from daybook.plans.inputs import read_current_records, read_postings
@@ -73,37 +67,31 @@ def fiscal_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fiscal_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postings and distinct accounts per type of system: by fiscal month, quarter, year and ever."""
+    """Postings and distinct accounts per type of system, by fiscal month, quarter, year and all."""
     postings = read_postings(spark, source_dir).select(
-        "source_system_id", "account_id", F.trunc("posting_date", "month").alias("month"), "amount"
+        "source_system_id", "account_id", FISCAL.month_number("posting_date"), "amount"
     )
     typed = with_system_type(postings, read_table(spark, source_dir, SOURCE_SYSTEM))
-    accounts = totals(typed, "system_type", "account_id", "month").select("*", *hierarchy_of("month"))
-    new_accounts = [f"first_in_{level}" for level in LEVELS]
-    months = (
-        with_first_appearances(accounts, ["system_type"], "account_id")
-        .groupBy("system_type", *HIERARCHY)
-        .agg(*combined_totals(), *(F.count_if(name).alias(name) for name in new_accounts))
-    )
-    sums = [*combined_totals(), *(F.sum(name).alias(name) for name in new_accounts)]
-    accounts_by_level = F.map_from_arrays(F.lit(list(LEVELS)), F.array(*new_accounts))
-    return roll_up(months, ["system_type"], list(LEVELS), *sums).select(
+    accounts = totals(typed, "system_type", "account_id", "month_number")
+    return roll_up_members(accounts, ["system_type"], "account_id", *combined_totals()).select(
         "system_type",
         "period_level",
         *HIERARCHY,
         "row_count",
-        accounts_by_level[F.col("period_level")].alias("account_count"),
+        F.col("member_count").alias("account_count"),
         "total_amount",
     )
 
 
 def fiscal_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source system's daily amount, with fiscal quarter-to-date and year-to-date totals."""
-    day = "posting_date"
-    year = Window.partitionBy("source_system_id", "fiscal_year").orderBy(day)
-    quarter = Window.partitionBy("source_system_id", "fiscal_year", "fiscal_quarter").orderBy(day)
+    day, system_year = "posting_date", ("source_system_id", "fiscal_year")
+    # A window holds at most 366 daily totals. Both need the same order, so they share one shuffle
+    # and one sort.
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = so_far.partitionBy(*system_year).orderBy("fiscal_quarter", day)
+    quarter = so_far.partitionBy(*system_year, "fiscal_quarter").orderBy(day)
     keys = ("source_system_id", day, "fiscal_year", "fiscal_quarter")
-    # The year's window comes first, so that the quarter's can reuse its shuffle.
     return (
         totals(read_postings(spark, source_dir), "source_system_id", day)
         .select("*", FISCAL.year(day), FISCAL.quarter(day))
@@ -132,15 +120,16 @@ def fiscal_totals_per_request(spark: SparkSession, source_dir: str) -> DataFrame
     """Each source system's postings by fiscal quarter, under every calendar it has asked for.
 
     Postings are summed per system and day, and requests are cut into months. Joined on system and
-    month, a piece of a request meets at most 31 rows, and a busy system spreads over its months.
+    month, a piece of a request meets at most 31 rows.
     """
     start, end, day = F.col("start_date"), F.col("end_date"), F.col("posting_date")
     requests = read_table(spark, source_dir, CALENDAR_REQUEST).dropna().filter(start <= end)
     daily = totals(read_postings(spark, source_dir), "source_system_id", day)
+    daily = daily.withColumn("month_start", F.trunc(day, "month"))
     fiscal = FiscalCalendar.between(F.col("fiscal_start_date"), start)
+    pieces = split_by_month(requests, start, end)
     return (
-        daily.withColumn("month_start", F.trunc(day, "month"))
-        .join(split_by_month(requests, start, end), ["source_system_id", "month_start"])
+        spread_join(pieces, daily, ["source_system_id", "month_start"])
         .filter(day.between(start, end))
         .groupBy("request_id", fiscal.year(day), fiscal.quarter(day))
         .agg(*combined_totals())
@@ -148,7 +137,7 @@ def fiscal_totals_per_request(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def amount_proration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each closed record's amount spread by days over the fiscal months it was open, to the cent."""
+    """Each closed record's amount, spread by days over the months it was open, to the cent."""
     closed = (
         read_current_records(spark, source_dir)
         .filter((F.col("opened_utc") <= F.col("closed_utc")) & F.isnotnull("amount"))
@@ -163,19 +152,16 @@ def amount_proration(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_records_per_fiscal_quarter(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
-    """The largest records of every fiscal quarter, by their latest version.
-
-    Spark applies the rank limit before the shuffle too, so a quarter's task gets at most ``top``
-    rows from each partition.
-    """
+def top_records_per_fiscal_quarter(
+    spark: SparkSession, source_dir: str, top: int = 10
+) -> DataFrame:
+    """The largest records of every fiscal quarter, by their latest version."""
     quarter = ("fiscal_year", "fiscal_quarter")
-    largest_first = Window.partitionBy(*quarter).orderBy(F.desc("amount"), "record_id")
-    return (
+    records = (
         read_current_records(spark, source_dir)
         .dropna(subset=["posting_date", "amount"])
         .select("*", FISCAL.year("posting_date"), FISCAL.quarter("posting_date"))
-        .withColumn("rank_no", F.row_number().over(largest_first))
-        .filter(F.col("rank_no") <= top)
-        .select(*quarter, "rank_no", "record_id", "source_system_id", "posting_date", "amount")
+    )
+    return top_rows(records, quarter, [F.desc("amount"), "record_id"], top, "rank_no").select(
+        *quarter, "rank_no", "record_id", "source_system_id", "posting_date", "amount"
     )

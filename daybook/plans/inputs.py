@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.business_days import BusinessCalendar
-from daybook.operators.keys import current_records
+from daybook.operators.keys import latest_rows
 from daybook.operators.load_log import all_entries
+from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.sources.landing import read_table
 from daybook.sources.tables import ETL_LOG, ETL_LOG_HISTORY, HOLIDAY, STAGE_RECORD
 
@@ -19,7 +20,18 @@ def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_current_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last loaded version of each staged record."""
-    return current_records(read_table(spark, source_dir, STAGE_RECORD))
+    return latest_rows(read_table(spark, source_dir, STAGE_RECORD), ["record_id"], ["loaded_at"])
+
+
+def read_convertible_openings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged rows that have a :func:`local_opening`."""
+    records = read_table(spark, source_dir, STAGE_RECORD)
+    return records.filter(is_convertible(F.col("opened_utc"), F.col("timezone_name")))
+
+
+def local_opening() -> Column:
+    """A staged row's opening on the clocks of its own zone."""
+    return own_local_time(F.col("opened_utc"), F.col("timezone_name"))
 
 
 def read_business_calendar(spark: SparkSession, source_dir: str) -> BusinessCalendar:

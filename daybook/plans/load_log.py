@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.fiscal import FISCAL
-from daybook.functions.messages import MESSAGE_LABELS, is_standard_message, message_part
+from daybook.functions.messages import MESSAGE_LABELS, message_head, message_parts
 from daybook.operators.asof import as_of_join
-from daybook.operators.keys import latest_rows
+from daybook.operators.keys import latest_rows, top_rows, without_copies
 from daybook.operators.load_log import (
     batch_starts,
     is_error,
@@ -85,16 +85,13 @@ def batch_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_message_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each archived entry's message, split back into number, state, procedure, line and text."""
-    message = F.col("message")
+    message, head = F.col("message"), F.col("head")
+    history = read_table(spark, source_dir, ETL_LOG_HISTORY)
     return (
-        read_table(spark, source_dir, ETL_LOG_HISTORY)
-        .select("log_id", message)
-        .distinct()
-        .select(
-            "log_id",
-            is_standard_message(message).alias("is_parsed"),
-            *(message_part(message, part).alias(part) for part in MESSAGE_LABELS),
-        )
+        without_copies(history, ETL_LOG_HISTORY.key)
+        .withColumn("head", message_head(message))
+        .withColumns({"is_parsed": head.isNotNull(), **message_parts(message, head)})
+        .select("log_id", "is_parsed", *MESSAGE_LABELS)
     )
 
 
@@ -151,13 +148,11 @@ def script_failure_streaks(spark: SparkSession, source_dir: str, at_least: int =
 def top_failing_scripts(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """The scripts with the most errors in each fiscal quarter."""
     day, quarter = "log_created_date", ("fiscal_year", "fiscal_quarter")
-    worst_first = Window.partitionBy(*quarter).orderBy(F.desc("error_count"), "script_name")
-    return (
+    scripts = (
         read_log_entries(spark, source_dir)
         .filter(is_error() & F.isnotnull("script_name"))
         .groupBy(FISCAL.year(day), FISCAL.quarter(day), "script_name")
         .agg(F.count("*").alias("error_count"), F.count_distinct(day).alias("day_count"))
-        .withColumn("rank_no", F.row_number().over(worst_first))
-        .filter(F.col("rank_no") <= top)
-        .select(*quarter, "rank_no", "script_name", "error_count", "day_count")
     )
+    worst = top_rows(scripts, quarter, [F.desc("error_count"), "script_name"], top, "rank_no")
+    return worst.select(*quarter, "rank_no", "script_name", "error_count", "day_count")

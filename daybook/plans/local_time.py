@@ -9,6 +9,7 @@ from daybook.functions import clock, zones
 from daybook.operators import local_time
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.totals import combined_totals, rows_where, totals
+from daybook.plans.inputs import local_opening, read_convertible_openings
 from daybook.sources.landing import read_table
 from daybook.sources.tables import HOLIDAY, STAGE_RECORD
 
@@ -127,8 +128,8 @@ def daylight_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def local_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """When work comes in: openings by local hour, per zone, for business days and days off."""
     local, cell = F.col("local_datetime"), ["timezone_name", "is_business_day", "local_hour"]
-    records = read_table(spark, source_dir, STAGE_RECORD)
-    hours = local_time.opened_locally(_hourly_openings(records, "timezone_name"))
+    hours = _hourly_openings(read_convertible_openings(spark, source_dir), "timezone_name")
+    hours = hours.withColumn("local_datetime", local_opening())
     counts = (
         with_day_flags(hours, F.to_date(local), read_table(spark, source_dir, HOLIDAY))
         .withColumn("local_hour", F.hour(local))

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import sequential_day
-from daybook.functions.messages import error_text
+from daybook.functions.messages import message_head, message_parts
 from daybook.operators.calendar_effects import fit_linear, fit_multiplicative
 from daybook.operators.clustering import with_cluster
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.load_log import logged_at
-from daybook.operators.local_time import opened_locally
 from daybook.operators.spines import day_spine
 from daybook.operators.templates import shape_of, with_template
-from daybook.plans.inputs import read_log_entries
+from daybook.plans.inputs import local_opening, read_convertible_openings, read_log_entries
 from daybook.session import checkpoint
 from daybook.sources.landing import read_table
 from daybook.sources.tables import HOLIDAY, STAGE_RECORD
@@ -86,9 +85,9 @@ def source_load_profiles(
     hour, hourly, row_count = F.col("hour"), F.col("hourly"), F.col("row_count")
     shares = F.transform(hourly, lambda rows: F.rint(rows / row_count * SHARE_PARTS).cast("bigint"))
     profiles = (
-        opened_locally(read_table(spark, source_dir, STAGE_RECORD))
+        read_convertible_openings(spark, source_dir)
         .filter(F.isnotnull("source_system_id"))
-        .select("source_system_id", F.hour("local_datetime").alias("hour"))
+        .select("source_system_id", F.hour(local_opening()).alias("hour"))
         .groupBy("source_system_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -112,9 +111,12 @@ def error_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     ``<*>`` stands for values, columns and tables. Every entry that has an error text counts for
     exactly one template, and ``example`` is one of its texts.
     """
+    message, head = F.col("message"), F.col("head")
+    text = F.when(head.isNull(), message).otherwise(message_parts(message, head)["error_message"])
     shapes = (
         read_log_entries(spark, source_dir)
-        .select(error_text(F.col("message")).alias("text"), "error_level", logged_at())
+        .withColumn("head", message_head(message))
+        .select(text.alias("text"), "error_level", logged_at())
         .groupBy(shape_of(F.col("text")).alias("shape"))
         .agg(
             F.count("text").alias("entry_count"),
@@ -126,7 +128,7 @@ def error_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
         .filter(F.col("entry_count") > 0)
     )
     return (
-        with_template(shapes, "shape", "template")
+        with_template(shapes, "shape", "entry_count", "template")
         .groupBy("template")
         .agg(
             F.sum("entry_count").alias("entry_count"),

@@ -15,6 +15,7 @@ from daybook.operators.local_time import MINUTE_TABLE, with_minute_attributes
 from daybook.operators.spines import day_spine, expand_days, expand_steps, time_dimension
 from daybook.operators.totals import combined_totals, totals
 from daybook.plans.inputs import read_current_records, read_postings
+from daybook.session import checkpoint
 from daybook.sources.landing import read_table
 from daybook.sources.tables import EVENTS, HOLIDAY, STAGE_RECORD
 
@@ -42,50 +43,40 @@ def daily_volume_gap_filled(
     )
 
 
-def _every_step(series: DataFrame, events: DataFrame, step: timedelta) -> DataFrame:
-    """Repeat each row of ``series`` once per ``step`` of the days that the events span."""
-    first, last = (events.select(F.to_date(bound("ts"))).scalar() for bound in (F.min, F.max))
-    spans = series.withColumns({"first_day": first, "last_day": last})
-    days = expand_days(spans, F.col("first_day"), F.col("last_day"), "day")
-    return expand_steps(days.select(*series.columns, "day"), "day", step, "step")
+def _timed_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, EVENTS).filter(F.isnotnull("ts"))
 
 
 def _events_per_step(events: DataFrame, step: timedelta, *keys: str) -> DataFrame:
-    number = clock.epoch_units(F.col("ts"), step).alias("step")
-    return events.groupBy(*keys, number).agg(F.count("*").alias("event_count"))
-
-
-def _with_empty_steps(counts: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per row of ``steps``. A union, unlike a join, lets null keys meet."""
-    both = counts.unionByName(steps, allowMissingColumns=True)
-    return both.groupBy(*steps.columns).agg(F.zeroifnull(F.sum("event_count")).alias("event_count"))
-
-
-def _timed_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, EVENTS).filter(F.isnotnull("ts"))
+    """``event_count`` per key for every ``step`` of the days that the events span."""
+    number, start = F.col("step"), clock.from_epoch_units(F.col("step"), step)
+    # The counts are saved, so that the keys and the days need no further scan of the events.
+    counts = checkpoint(
+        events.groupBy(*keys, clock.epoch_units(F.col("ts"), step).alias("step")).count()
+    )
+    first, last = (counts.select(F.to_date(bound(start))).scalar() for bound in (F.min, F.max))
+    spans = counts.select(*keys, first.alias("first_day"), last.alias("last_day")).distinct()
+    days = expand_days(spans, F.col("first_day"), F.col("last_day"), "day").select(*keys, "day")
+    # A union, unlike a join, lets null keys meet.
+    return (
+        counts.unionByName(expand_steps(days, "day", step, "step"), allowMissingColumns=True)
+        .groupBy(*keys, number)
+        .agg(F.zeroifnull(F.sum("count")).alias("event_count"))
+        .select(start.alias("utc_datetime"), *keys, "event_count")
+    )
 
 
 def hourly_volume_gap_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per type for every UTC hour of the observed days."""
-    events = _timed_events(spark, source_dir)
-    hours = _every_step(events.select("event_type").distinct(), events, clock.HOUR)
-    hour = clock.from_epoch_units(F.col("step"), clock.HOUR)
-    return _with_empty_steps(_events_per_step(events, clock.HOUR, "event_type"), hours).select(
-        hour.alias("utc_datetime"),
-        "event_type",
-        F.year(hour).cast("smallint").alias("utc_year"),
-        "event_count",
-    )
+    hours = _events_per_step(_timed_events(spark, source_dir), clock.HOUR, "event_type")
+    year = F.year("utc_datetime").cast("smallint").alias("utc_year")
+    return hours.select("utc_datetime", "event_type", year, "event_count")
 
 
 def minute_volume_local_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events for every UTC minute of the observed days, with that minute's time in each US zone."""
-    events = _timed_events(spark, source_dir)
-    minutes = _every_step(spark.range(1).select(), events, clock.MINUTE)
-    counted = _with_empty_steps(_events_per_step(events, clock.MINUTE), minutes)
-    minute = clock.from_epoch_units(F.col("step"), clock.MINUTE)
-    described = with_minute_attributes(counted.withColumn("utc_datetime", minute))
-    return described.select(*MINUTE_TABLE.columns, "event_count")
+    minutes = _events_per_step(_timed_events(spark, source_dir), clock.MINUTE)
+    return with_minute_attributes(minutes).select(*MINUTE_TABLE.columns, "event_count")
 
 
 def second_of_day_volume(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Session settings, the cluster's shared folder, and running independent steps side by side."""
+"""Session settings and limits, the cluster's shared folder, and running steps side by side."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -54,16 +65,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the statements of a block. Lost partitions are recomputed."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

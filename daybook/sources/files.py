@@ -1,12 +1,22 @@
-"""Listing paths on whatever file system the session reads from."""
+"""Folders on whatever file system the session reads from."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a Hadoop glob pattern, as full paths in sorted order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)

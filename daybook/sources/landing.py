@@ -26,13 +26,6 @@ def read_table(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.ddl).parquet(table_path(source_dir, spec))
 
 
-def read_table_or_empty(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
-    """A landed table, or no rows if the source folder lacks it."""
-    if has_landed(spark, source_dir, spec):
-        return read_table(spark, source_dir, spec)
-    return spec.empty(spark)
-
-
 def read_stream(
     spark: SparkSession, source_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:

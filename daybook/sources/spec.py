@@ -27,7 +27,10 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: its name, its columns in order, its key and its partition column."""
+    """A declared table: its name, its columns in order and its key.
+
+    A large table may have a ``partition``: a SQL expression that gives each row a whole number.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -62,16 +65,15 @@ class TableSpec:
         A column that ``rows`` lacks gets its default; if it is required and has none, that is
         an error.
         """
-        present = set(rows.columns)
-        picked = []
+        defaults = {}
         for field in self.fields:
-            if field.name in present:
-                picked.append(F.expr(f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`"))
-            elif field.required and field.default is None:
+            if field.name in rows.columns:
+                continue
+            if field.required and field.default is None:
                 raise ValueError(f"{self.name} requires the column {field.name}")
-            else:
-                picked.append(field.literal(field.default))
-        return rows.select(*picked)
+            defaults[field.name] = F.lit(field.default)
+        casts = (f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in self.fields)
+        return rows.withColumns(defaults).selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, under the declared schema."""

@@ -17,16 +17,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import shared_folder
-from daybook.sources.files import matching_paths
-from daybook.sources.landing import read_table_or_empty
+from daybook.sources.files import make_folder, matching_paths
+from daybook.sources.landing import has_landed, read_table
 from daybook.sources.spec import TableSpec
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
@@ -42,27 +42,29 @@ class _Write(NamedTuple):
     path: str
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort rows across files, so that readers can skip files by key.
-
-    The partition a row came from breaks ties, which lets a key that holds a large share of the
-    rows span several files instead of going to one task.
-    """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin")
-    return ordered.drop("_origin")
+def _writes(folders: Sequence[str]) -> list[_Write]:
+    names = ((path, _FOLDER_NAME.fullmatch(path.rsplit("/", 1)[1])) for path in folders)
+    return [_Write(int(name[1]), name[2], name[3], path) for path, name in names if name]
 
 
 class Table:
-    """One table of a warehouse, written and read under its declaration."""
+    """One table of a warehouse, written and read under its declaration.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    A table with ``initial`` rows reads as those until it is first written. They are copied only if
+    that write is an append.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
+    ):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._initial = initial
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._finished())
+        """Whether the table can be read."""
+        return self._initial is not None or bool(self._finished())
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
@@ -70,6 +72,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned rows."""
+        if self._initial is not None and not self._finished():
+            return self._initial
         return self._scan(self._data_folders())
 
     def read_labelled(self, label: str) -> DataFrame:
@@ -80,10 +84,10 @@ class Table:
         """The number of stored rows, read back from the files."""
         return self.read().count()
 
-    def create_if_missing(self, rows: DataFrame | None = None) -> Table:
-        """Create the table, empty or holding ``rows``, unless it exists."""
-        if not self.exists():
-            self.replace(self.spec.empty(self.spark) if rows is None else rows)
+    def create_if_missing(self) -> Table:
+        """Store the table, with its initial rows or empty, unless it is stored already."""
+        if not self._finished():
+            self.replace(self.spec.empty(self.spark) if self._initial is None else self._initial)
         return self
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Table:
@@ -92,14 +96,12 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add ``rows`` to the table, creating it if need be. Columns are matched by name."""
+        if self._initial is not None:
+            self.create_if_missing()
         return self._write("append", rows, label)
 
-    def clear(self, label: str | None = None) -> Table:
-        """Leave the table without rows."""
-        return self.replace(self.spec.empty(self.spark), label)
-
     def publish(self, view_name: str) -> None:
-        """Point a catalog view at the table as it stands now, for readers that use SQL."""
+        """Point a catalog view at the stored table as it stands now, for readers that use SQL."""
         root = self._current()[0].path.rsplit("/", 1)[0]
         folders = ",".join(path.removeprefix(f"{root}/") for path in self._data_folders())
         location = f"{root}/{{{folders}}}".replace("`", "``")
@@ -107,22 +109,26 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which a retention policy may delete."""
-        used = [f"{path}/" for path in self._data_folders()]
+        """Superseded and unfinished writes, which a retention policy may delete between runs."""
+        used = [f"{path}/" for path in (*self._data_folders(), self._current()[-1].path)]
         return [
             write.path
             for write in self._started()
             if not any(path.startswith(f"{write.path}/") for path in used)
         ]
 
-    def _write(self, kind: str, rows: DataFrame, label: str | None) -> Table:
+    def _write(
+        self, kind: str, rows: DataFrame, label: str | None, subfolders: Collection[str] = ()
+    ) -> Table:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '.', '_' and '-': {label!r}")
         if not self.has(label):
             number = max((write.number for write in self._started()), default=0) + 1
             folder = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            writer = self._writer(self.spec.project(rows))
-            writer.option(_MARK_SUCCESS, True).parquet(folder, mode="errorifexists")
+            for name in subfolders:
+                make_folder(self.spark, f"{folder}/{name}")
+            writer = self._writer(self.spec.project(rows)).option(_MARK_SUCCESS, True)
+            writer.parquet(folder, mode="append" if subfolders else "errorifexists")
         return self
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -131,7 +137,7 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders)
+        return self.spark.read.schema(self.spec.ddl).parquet(*folders, recursiveFileLookup=True)
 
     def _data_folders(self) -> list[str]:
         return [write.path for write in self._current()]
@@ -151,41 +157,49 @@ class Table:
         return _writes([marker.removesuffix("/_SUCCESS") for marker in markers])
 
 
-def _writes(folders: Sequence[str]) -> list[_Write]:
-    names = ((path, _FOLDER_NAME.fullmatch(path.rsplit("/", 1)[1])) for path in folders)
-    return sorted(_Write(int(name[1]), name[2], name[3], path) for path, name in names if name)
-
-
 class PartitionedTable(Table):
     """A large table of which a change rewrites only the partitions it touches.
 
     This is Spark's dynamic partition overwrite, but all or nothing: a finished patch supersedes
-    the earlier folders of the partitions it holds. The partition column is a non-null integer.
+    the earlier folders of the partitions it holds.
     """
 
-    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.expr(self.spec.partition)
+
+    def partitions(self) -> set[int]:
+        """The partitions that the table has."""
+        return {_partition_in(path) for path in self._data_folders()}
+
+    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
         """The rows of the given partitions; the files of the others are not opened."""
-        wanted = tuple(f"/{_PARTITION}={partition}" for partition in partitions)
-        return self._scan([path for path in self._data_folders() if path.endswith(wanted)])
+        folders = self._data_folders()
+        return self._scan([path for path in folders if _partition_in(path) in partitions])
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Make ``rows`` the whole content of the partitions they fall in."""
-        return self._write("patch", rows, label)
+    def replace_partitions(
+        self, partitions: Collection[int], rows: DataFrame, label: str | None = None
+    ) -> Table:
+        """Make ``rows`` the whole content of the partitions; one that gets no rows is emptied."""
+        return self._write("patch", rows, label, [f"{_PARTITION}={own}" for own in partitions])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = rows.withColumn(_PARTITION, F.col(self.spec.partition))
-        return placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        return rows.withColumn(_PARTITION, self.partition_of_row()).write.partitionBy(_PARTITION)
 
     def _data_folders(self) -> list[str]:
-        folders: dict[str, list[str]] = {}
+        folders: dict[int, list[str]] = {}
         for write in self._current():
             for path in matching_paths(self.spark, f"{write.path}/{_PARTITION}=*"):
-                partition = path.rsplit("/", 1)[1]
+                partition = _partition_in(path)
                 earlier = [] if write.kind == "patch" else folders.get(partition, [])
                 folders[partition] = [*earlier, path]
         return [path for paths in folders.values() for path in paths]
 
 
+def _partition_in(folder: str) -> int:
+    return int(folder.rsplit("=", 1)[1])
+
+
 class Warehouse:
     """A folder of tables. Without ``root`` it is a new one in the cluster's shared folder."""
 
@@ -203,9 +217,11 @@ class Warehouse:
         return kind(self.spark, self.path(spec.name), spec)
 
     def adopt(self, source_dir: str, spec: TableSpec) -> Table:
-        """The declared table, created if it is missing: from its landed namesake, else empty."""
-        landed = read_table_or_empty(self.spark, source_dir, spec)
-        return self.table(spec).create_if_missing(landed)
+        """The declared table. If missing it starts from its landed namesake, or else empty."""
+        if not has_landed(self.spark, source_dir, spec):
+            return self.table(spec).create_if_missing()
+        landed = read_table(self.spark, source_dir, spec)
+        return Table(self.spark, self.path(spec.name), spec, initial=landed)
 
 
 def row_counts(*tables: Table) -> DataFrame:

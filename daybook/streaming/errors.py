@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.jobs.load_log import REFUSED_ERROR
-from daybook.jobs.loads import append_new
-from daybook.operators.keys import absent_from, within_range_of
-from daybook.operators.load_log import errors_as_entries, is_loggable
-from daybook.operators.numbering import number_rows
+from daybook.jobs.loads import append_new, not_yet_stored
+from daybook.operators.load_log import as_entries, is_loggable, with_requested_batch
 from daybook.operators.runs import merge_bursts
 from daybook.session import run_together
 from daybook.sources.landing import read_stream, read_table
@@ -69,11 +67,9 @@ def stream_error_log(
     batches = read_table(spark, source_dir, ETL_BATCH)
 
     def append_entries(errors: DataFrame, label: str) -> None:
-        logged = within_range_of(log.read(), errors, "error_id")
-        entries = errors_as_entries(absent_from(errors.distinct(), logged, ERROR_LOG.key), batches)
         # Ids run from 1 without gaps, so the last is the row count, which the file footers hold.
-        order = ["raised_at", "error_id"]
-        log.append(number_rows(entries, order, "log_id", after=log.row_count()), label)
+        entries = as_entries(not_yet_stored(log, errors, "error_id"), after=log.row_count())
+        log.append(with_requested_batch(entries, batches), label)
 
     def write(errors: DataFrame, label: str) -> None:
         refused = warehouse.table(REFUSED_ERROR)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numbers import MONEY
 from daybook.jobs.extracts import store_lines
-from daybook.operators.extracts import convert_lines
-from daybook.session import staged
 from daybook.sources.landing import read_stream
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import STAGE_EXTRACT
@@ -48,16 +46,15 @@ def stream_guarded_load(
     counts = warehouse.table(LINE_OUTCOME).create_if_missing()
 
     def write(batch: DataFrame, label: str) -> None:
-        with staged(batch) as lines:
-            store_lines(warehouse, lines, label)
-            outcomes = lines.select(
-                "source_system_id",
-                F.coalesce("failed_column", F.lit(LOADED)).alias("outcome"),
-                F.lit(1).alias("line_count"),
-                F.col("amount").alias("total_amount"),
-            )
-            fold_into(counts, outcomes, _add_up, label)
-
-    lines = convert_lines(read_stream(spark, source_dir, STAGE_EXTRACT, files_per_batch))
+        stored = store_lines(warehouse, batch, label).together()
+        outcomes = stored.select(
+            "source_system_id",
+            F.coalesce("failed_column", F.lit(LOADED)).alias("outcome"),
+            F.lit(1).alias("line_count"),
+            F.col("amount").alias("total_amount"),
+        )
+        fold_into(counts, outcomes, _add_up, label)
+
+    lines = read_stream(spark, source_dir, STAGE_EXTRACT, files_per_batch)
     for_each_batch(lines, warehouse, LINE_OUTCOME.name, write)
     return counts.read()

@@ -10,7 +10,7 @@ from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import MONEY
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.keys import latest_rows
-from daybook.operators.local_time import is_convertible, is_covered
+from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.operators.registry import with_system_type
 from daybook.operators.totals import combined_totals, totals
 from daybook.sources.landing import read_stream, read_table
@@ -62,10 +62,10 @@ def stream_record_enrich(
 ) -> DataFrame:
     """Append arriving records with their local opening, its fiscal period and business-day flag."""
     warehouse, name = Warehouse(spark, warehouse_dir), "stamped_record"
-    opened, day = F.col("opened_utc"), F.to_date("local_datetime")
-    zone = F.when(is_covered(opened), zones.daylight_offset(F.col("timezone_name")))
+    local = own_local_time(F.col("opened_utc"), F.col("timezone_name"))
+    day = F.to_date("local_datetime")
     records = read_stream(spark, source_dir, STAGE_RECORD, files_per_batch).select(
-        "record_id", "loaded_at", zones.local_time(opened, zone).alias("local_datetime")
+        "record_id", "loaded_at", local.alias("local_datetime")
     )
     stamped = with_day_flags(records, day, read_table(spark, source_dir, HOLIDAY)).select(
         *records.columns, FISCAL.year(day), FISCAL.quarter(day), "is_business_day"

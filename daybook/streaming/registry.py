@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.keys import latest_rows
-from daybook.sources.landing import read_stream, read_table_or_empty
+from daybook.sources.landing import read_stream
 from daybook.sources.spec import Field
 from daybook.sources.tables import SOURCE_SYSTEM, SOURCE_SYSTEM_FEED
 from daybook.sources.warehouse import Warehouse
@@ -31,7 +31,8 @@ def stream_source_system_merge(
     """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer."""
     warehouse = Warehouse(spark, warehouse_dir)
     registry = warehouse.table(CURRENT_SYSTEM)
-    registry.create_if_missing(read_table_or_empty(spark, source_dir, SOURCE_SYSTEM))
+    if not registry.exists():
+        registry.replace(warehouse.adopt(source_dir, SOURCE_SYSTEM).read())
     feed = read_stream(spark, source_dir, SOURCE_SYSTEM_FEED, files_per_batch)
     for_each_batch(
         feed.withColumnRenamed("change_id", "last_change_id"),
