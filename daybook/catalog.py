@@ -3,48 +3,38 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from daybook.jobs import calendars, extracts, facts, load_log, load_run, registry, setup
-from daybook.plans import (
-    business_days,
-    estimates,
-    fact_rows,
-    fiscal,
-    holidays,
-    local_time,
-    patterns,
-    volumes,
-)
-from daybook.plans import load_log as log_reports
-from daybook.plans import registry as registry_reports
-from daybook.streaming import errors as error_streams
-from daybook.streaming import extracts as extract_streams
-from daybook.streaming import records as record_streams
-from daybook.streaming import registry as registry_streams
+from daybook import jobs, plans, streaming
 
 EntryPoint = Callable[..., DataFrame]
 
-_MODULES = (
-    *(calendars, extracts, facts, load_log, load_run, registry, setup),
-    *(business_days, estimates, fact_rows, fiscal, holidays, local_time, patterns, volumes),
-    *(log_reports, registry_reports),
-    *(error_streams, extract_streams, record_streams, registry_streams),
-)
+
+def _modules() -> Iterator[ModuleType]:
+    for package in (jobs, plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield import_module(module.name)
 
 
 def entry_points() -> dict[str, EntryPoint]:
-    """The jobs, reports and streams: the functions that take a session and the source folder."""
+    """The jobs, reports and streams by name.
+
+    They are the public functions that start with the parameters ``spark`` and ``source_dir``, but
+    for the ``read_`` helpers that fetch their inputs.
+    """
     return {
         name: function
-        for module in _MODULES
+        for module in _modules()
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and not name.startswith("_")
+        and not name.startswith(("_", "read_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
     }
 

@@ -1,17 +1,24 @@
-"""Strict conversions of landed text. Each gives null for a text it refuses, and never raises.
+"""The forms that landed text may take: which texts each accepts, and how they are converted.
 
-A bare cast would also take exponents, plus signs, tabs, partial dates and excess decimals, so
-every conversion first matches the whole text against the one form it allows.
+A bare cast would also take exponents, plus signs, tabs, partial dates and excess decimals, so a
+text is first matched as a whole against the one form that is allowed. Nothing here raises.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+class TextForm(NamedTuple):
+    """A way of writing values. ``convert`` is meant only for the texts that ``accepts`` passes."""
+
+    description: str
+    accepts: Callable[[Column], Column]
+    convert: Callable[[Column], Column]
 
 
 def blank_as_null(text: Column) -> Column:
@@ -19,27 +26,32 @@ def blank_as_null(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
-def parse_digits(text: Column) -> Column:
-    """1 to 18 ASCII digits, as a bigint."""
-    return _matching(text, "[0-9]{1,18}").cast("bigint")
+def _number(description: str, pattern: str, data_type: str) -> TextForm:
+    return TextForm(
+        description,
+        accepts=lambda text: text.rlike(rf"\A{pattern}\z"),
+        convert=lambda text: text.try_cast(data_type),
+    )
 
 
-def parse_integer(text: Column) -> Column:
-    """An optional minus and 1 to 18 ASCII digits, as a bigint."""
-    return _matching(text, "-?[0-9]{1,18}").cast("bigint")
+def _to_date(text: Column) -> Column:
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(F.length(text) == 8, dashed).otherwise(text).try_cast("date")
 
 
-def parse_amount(text: Column) -> Column:
-    """An optional minus, 1 to 10 digits and up to two decimals, as a decimal(12,2)."""
-    return _matching(text, r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?").cast("decimal(12,2)")
+def _is_date(text: Column) -> Column:
+    return text.rlike(r"\A(?!0000)[0-9]{4}(-?)[0-9]{2}\1[0-9]{2}\z") & _to_date(text).isNotNull()
 
 
-def parse_date(text: Column) -> Column:
-    """A real date from year 1 on, written yyyy-MM-dd or yyyyMMdd."""
-    written = _matching(text, r"(?!0000)[0-9]{4}(-?)[0-9]{2}\1[0-9]{2}")
-    return F.regexp_replace(written, r"\A(....)(..)(..)\z", "$1-$2-$3").try_cast("date")
+DIGITS = _number("1 to 18 digits", "[0-9]{1,18}", "bigint")
+INTEGER = _number("a whole number of up to 18 digits", "-?[0-9]{1,18}", "bigint")
+AMOUNT = _number(
+    "an amount of up to 10 digits and 2 decimals", r"-?[0-9]{1,10}(\.[0-9]{1,2})?", "decimal(12,2)"
+)
+DATE = TextForm("a date from year 1 on, written yyyy-MM-dd or yyyyMMdd", _is_date, _to_date)
 
 
-def parse_text(text: Column, max_length: int) -> Column:
-    """A text of at most ``max_length`` code points."""
-    return F.when(F.length(text) <= max_length, text)
+def text_up_to(max_length: int) -> TextForm:
+    """Any text of at most ``max_length`` code points."""
+    description = f"at most {max_length} characters"
+    return TextForm(description, lambda text: F.length(text) <= max_length, lambda text: text)

@@ -106,7 +106,8 @@ def refill_calendar(
 ) -> int:
     """Replace the rows of ``calendar`` by a day-shifted calendar, and return their number."""
     table = warehouse.table(DAY_SHIFTED_CALENDAR).create_if_missing()
-    return table.replace(calendars.date_dimension(holidays, span, calendars.DAY_SHIFTED)).row_count()
+    table.replace(calendars.date_dimension(holidays, span, calendars.DAY_SHIFTED))
+    return table.row_count()
 
 
 def _reported(table: Table) -> DataFrame:
@@ -179,10 +180,13 @@ def calendar_build_per_request(
     days = calendars.requested_calendars(requests, read_holidays(warehouse, source_dir))
     table = warehouse.table(REQUEST_CALENDAR)
     run_together(
-        spark, lambda: table.replace(days), lambda: warehouse.table(REFUSED_REQUEST).replace(refused)
+        spark,
+        lambda: table.replace(days),
+        lambda: warehouse.table(REFUSED_REQUEST).replace(refused),
     )
-    counts = requests.join(table.read().groupBy("request_id").count(), "request_id", "left")
-    warehouse.table(REQUEST_ROW_COUNT).replace(counts.withColumn("row_count", F.zeroifnull("count")))
+    stored = table.read().groupBy("request_id").agg(F.count("*").alias("row_count"))
+    counts = requests.join(stored, "request_id", "left").fillna({"row_count": 0})
+    warehouse.table(REQUEST_ROW_COUNT).replace(counts)
     return table.read()
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.jobs.load_log import ORDINARY_SEVERITY, LoadLog
-from daybook.operators.extracts import DOCUMENT_LINE, FAILED_LINE, convert_lines
+from daybook.operators.extracts import DOCUMENT_LINE, FAILED_LINE, failed_lines, typed_lines
 from daybook.operators.keys import absent_from, within_range_of
 from daybook.session import run_together
 from daybook.sources.landing import read_table
 from daybook.sources.tables import ETL_ERROR, STAGE_EXTRACT
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -35,28 +35,27 @@ class StoredLines(NamedTuple):
 
 
 def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> StoredLines:
-    """Convert lines, and append each to ``document_line`` or ``document_line_failed``."""
-    converted, is_good = convert_lines(lines), F.isnull("failed_column")
-    loaded, failed = run_together(
+    """Append the lines that neither holds yet to ``document_line`` or ``document_line_failed``."""
+    loaded, failed = warehouse.table(DOCUMENT_LINE), warehouse.table(FAILED_LINE)
+    unseen = lines
+    for table in filter(Table.exists, (loaded, failed)):
+        stored = within_range_of(table.read(), lines, "line_id")
+        unseen = absent_from(unseen, stored, table.spec.key)
+    run_together(
         warehouse.spark,
-        lambda: warehouse.table(DOCUMENT_LINE).append(converted.filter(is_good), label),
-        lambda: warehouse.table(FAILED_LINE).append(converted.filter(~is_good), label),
+        lambda: loaded.append(typed_lines(unseen), label),
+        lambda: failed.append(failed_lines(unseen), label),
     )
     return StoredLines(loaded.read_labelled(label), failed.read_labelled(label))
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> StoredLines:
-    """Convert and store the lines that neither table holds yet, and log the failures.
+    """:func:`store_lines`, with a log entry under the latest batch for each line that failed.
 
     Failures are logged from the stored table, so those of a run that stopped before logging are
     caught up on.
     """
-    unseen = lines
-    for table in map(warehouse.table, (DOCUMENT_LINE, FAILED_LINE)):
-        if table.exists():
-            stored = within_range_of(table.read(), lines, "line_id")
-            unseen = absent_from(unseen, stored, table.spec.key)
-    added = store_lines(warehouse, unseen, uuid.uuid4().hex)
+    added = store_lines(warehouse, lines, uuid.uuid4().hex)
     failures = _as_errors(warehouse.table(FAILED_LINE).read())
     log.write(failures, STAGE_EXTRACT.name, log.latest_batch())
     return added
@@ -69,7 +68,7 @@ def _as_errors(failed: DataFrame) -> DataFrame:
         F.lit(SCRIPT_NAME).alias("script_name"),
         F.format_string("Line %d was not loaded", "line_id").alias("custom_message"),
         F.lit(ORDINARY_SEVERITY).alias("error_severity"),
-        F.lit(convert_lines.__name__).alias("error_procedure"),
+        F.lit(load_lines.__name__).alias("error_procedure"),
         F.col("reason").alias("error_message"),
     )
     return ETL_ERROR.project(errors)

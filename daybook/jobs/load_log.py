@@ -200,10 +200,11 @@ def batch_start_log_rotate(
 ) -> DataFrame:
     """Open a batch, move the live log to the history, and return the history.
 
-    Each call opens a new batch, unless it repeats the ``run_id`` of an earlier one.
+    A call keeps the batch of an attempt that stopped before the log was cleared, or of an earlier
+    call with the same ``run_id``. Any other opens a new one.
     """
-    run_id = run_id or uuid.uuid4().hex
     log = LoadLog.adopt(Warehouse(spark, warehouse_dir), source_dir)
+    run_id = run_id or f"rotation-{log.live.generation()}"
     log.start_batch(run_id)
     log.rotate(run_id)
     return log.history.read().select(*ETL_LOG_HISTORY.columns)

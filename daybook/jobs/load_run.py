@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.jobs.calendars import read_holidays, rebuild_date_table
 from daybook.jobs.facts import FACT_RECORD, merge_records, with_posting_period
 from daybook.jobs.load_log import LoadLog
 from daybook.operators.calendars import LAKEHOUSE, REPORTING_RANGE, CalendarRange
 from daybook.sources.landing import read_table
+from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import ETL_ERROR, STAGE_RECORD
-from daybook.sources.warehouse import Warehouse, row_counts
+from daybook.sources.warehouse import Table, Warehouse, row_counts
 
 logger = logging.getLogger(__name__)
 
+FINISHED_RUN = TableSpec(
+    "load_run",
+    (
+        Field("run_id", "string", required=True),
+        Field("batch_id", "string", required=True),
+        Field("table_name", "string", required=True),
+        Field("row_count", "bigint", required=True),
+    ),
+    key=("run_id", "table_name"),
+)
+
+
+def _next_run_id(runs: Table) -> str:
+    """The same id until a run has finished, so that a stopped run is taken up again."""
+    finished = runs.read().select("run_id").distinct().count() if runs.exists() else 0
+    return f"run-{finished + 1}"
+
 
 def warehouse_load_run(
     spark: SparkSession,
@@ -27,12 +45,13 @@ def warehouse_load_run(
 ) -> DataFrame:
     """Open a batch, rotate the log, rebuild the calendar, merge the facts and log caught errors.
 
-    A stage that fails is logged under the run's batch and ends the run. Started again with the same
-    ``run_id``, the run keeps its batch and repeats no finished write; without one, it is a new run.
-    Returns the row count of each table.
+    A stage that fails is logged under the run's batch and ends the run. Started again, the run
+    keeps its batch and repeats no finished write. A finished run is followed by a new one, unless
+    its ``run_id`` is given again. Returns each table's row count, as kept in ``load_run``.
     """
-    run_id = run_id or uuid.uuid4().hex
     warehouse = Warehouse(spark, warehouse_dir)
+    runs = warehouse.table(FINISHED_RUN)
+    run_id = run_id or _next_run_id(runs)
     log = LoadLog.adopt(warehouse, source_dir)
     batch_id = log.start_batch(run_id)
     logger.info("run %s loads batch %s into %s", run_id, batch_id, warehouse.root)
@@ -49,4 +68,6 @@ def warehouse_load_run(
     with log.guard("load_run.log_errors", failure, batch_id):
         log.write_errors(read_table(spark, source_dir, ETL_ERROR), run_id)
 
-    return row_counts(log.batches, log.history, dates, facts, log.live)
+    counts = row_counts(log.batches, log.history, dates, facts, log.live)
+    runs.append(counts.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id)}), run_id)
+    return runs.read_labelled(run_id).select(*counts.columns)

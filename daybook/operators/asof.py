@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keys import latest_rows
@@ -42,7 +41,7 @@ def as_of_join(
     )
     if keys:
         joined = _merge_sorted(rows, states, keys, at)
-    elif last_day := _last_day_if_small(states):
+    elif (last_day := _last_day_if_small(states)) is not None:
         joined = _probe_by_day(rows, states, at, last_day)
     else:
         one_key = {"_key": F.lit(0)}
@@ -50,25 +49,29 @@ def as_of_join(
     return joined.select(*rows.columns, f"{_STATE}.*")
 
 
-def _last_day_if_small(states: DataFrame) -> date | None:
+def _day_of(at: Column | str) -> Column:
+    return F.unix_date(F.to_date(at))
+
+
+def _last_day_if_small(states: DataFrame) -> int | None:
     """The timeline's last day if it has rows, can be broadcast and has no dense day."""
     if not fits_broadcast(states):
         return None
-    days = states.groupBy(F.to_date(_AT).alias(_DAY)).count()
+    days = states.groupBy(_day_of(_AT).alias(_DAY)).count()
     last_day, densest = days.agg(F.max(_DAY), F.max("count")).first()
     return last_day if densest and densest <= MAX_PROBED_CHANGES_PER_DAY else None
 
 
-def _probe_by_day(rows: DataFrame, states: DataFrame, at: str, last_day: date) -> DataFrame:
+def _probe_by_day(rows: DataFrame, states: DataFrame, at: str, last_day: int) -> DataFrame:
     """List each state under every day it was in force, and let rows probe their own day."""
     until, last = F.col("_until"), F.lit(last_day)
-    days_in_force = F.sequence(F.to_date(_AT), F.coalesce(F.to_date(until), last))
+    days_in_force = F.sequence(_day_of(_AT), F.coalesce(_day_of(until), last))
     # The size check that allows the broadcast bounds this window too.
     ended = states.withColumn("_until", F.lead(_AT).over(Window.orderBy(_AT, _STATE)))
     spans = ended.withColumn(_DAY, F.explode(days_in_force))
     moment = F.col(at)
     in_force = (
-        (F.least(F.to_date(moment), last) == F.col(_DAY))
+        (F.least(_day_of(moment), last) == F.col(_DAY))
         & (F.col(_AT) <= moment)
         & (until.isNull() | (moment < until))
     )

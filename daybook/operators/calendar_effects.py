@@ -40,7 +40,8 @@ def fit_linear(days: DataFrame, volume: str, trend: Column, factors: Sequence[Co
     """
     values, day_counts, totals = _cells(days, volume, [trend, *factors])
     levels = [np.unique(column)[1:] for column in values.T[1:]]
-    design = np.column_stack([np.ones(len(values)), values[:, 0], _indicators(values[:, 1:], levels)])
+    indicators = _indicators(values[:, 1:], levels)
+    design = np.column_stack([np.ones(len(values)), values[:, 0], indicators])
     constant, slope, *effects = _weighted_fit(design, totals / day_counts, day_counts).tolist()
     return constant + slope * trend + _summed_effects(factors, levels, effects, otherwise=0.0)
 
@@ -56,7 +57,8 @@ def _cells(
 
 
 def _indicators(values: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
-    return np.hstack([column[:, None] == own for column, own in zip(values.T, levels)]).astype(float)
+    matches = [column[:, None] == own for column, own in zip(values.T, levels)]
+    return np.hstack(matches, dtype=float)
 
 
 def _weighted_fit(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:

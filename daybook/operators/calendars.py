@@ -185,7 +185,8 @@ def with_calendar_attributes(
 ) -> DataFrame:
     """Add every number, name and label of a date, in any year, without a join or a shuffle."""
     fiscal_day = F.col("_fiscal_day")
-    attributes = numeric_attributes(day, fiscal_day, style) | text_attributes(day, fiscal_day, style)
+    attributes = numeric_attributes(day, fiscal_day, style)
+    attributes |= text_attributes(day, fiscal_day, style)
     shifted = rows.withColumn("_fiscal_day", fiscal.shifted(day))
     return shifted.withColumns(attributes).drop("_fiscal_day")
 

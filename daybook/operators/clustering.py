@@ -67,7 +67,8 @@ def _group_means(points: DataFrame, vector: str, centres: np.ndarray) -> np.ndar
 def _seed_centres(sample: np.ndarray, groups: int) -> np.ndarray:
     """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007) on the sample."""
     random = np.random.default_rng(0)
-    attempts = [_settle(sample, _spread_start(sample, groups, random)) for _ in range(SEED_ATTEMPTS)]
+    starts = (_spread_start(sample, groups, random) for _ in range(SEED_ATTEMPTS))
+    attempts = [_settle(sample, start) for start in starts]
     return min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
 
 

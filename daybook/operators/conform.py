@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.keys import find_key_violations
 from daybook.sources.spec import Field, TableSpec
 
 
@@ -53,13 +52,39 @@ def _fitted(field: Field) -> Column:
     return F.rpad(value, field.max_length, " ") if field.fixed_width else value
 
 
-def check_constraints(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`ConstraintError` for a null in a required column or a repeated key."""
-    nulls = F.expr(" OR ".join(f"`{f.name}` IS NULL" for f in spec.fields if f.required) or "false")
-    broken = rows.filter(nulls).select(F.lit("null_value").alias("violation"), *spec.key)
+def constraint_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per declared constraint, with the number of rows that break it, from one scan.
+
+    ``rule`` is 'required' or 'max_length' of a column, or 'unique' of the key. Every row that
+    shares its key with another breaks that; null keys count as equal.
+    """
+    counts = {"row_count": "count(*)"}
+    for field in spec.fields:
+        name = field.name
+        if field.required:
+            counts[f"required {name}"] = f"count_if(`{name}` IS NULL)"
+        if field.max_length is not None:
+            counts[f"max_length {name}"] = f"count_if(length(`{name}`) > {field.max_length})"
     if spec.key:
-        keys = find_key_violations(rows.select(*spec.key), spec.key)
-        broken = broken.union(keys.select(*broken.columns))
-    count, example = broken.agg(F.count("*"), F.min(F.struct("*"))).first()
-    if count:
-        raise ConstraintError(f"{spec.name}: {count} violations, such as {example.asDict()}")
+        counts[f"unique {','.join(spec.key)}"] = "if(count(*) > 1, count(*), 0)"
+    return (
+        rows.groupBy(*spec.key)
+        .agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in counts.items()))
+        .selectExpr(*(f"zeroifnull(sum(`{name}`)) AS `{name}`" for name in counts))
+        .unpivot("row_count", None, "constraint", "violating_rows")
+        .select(
+            F.lit(spec.name).alias("table_name"),
+            F.substring_index("constraint", " ", 1).alias("rule"),
+            F.substring_index("constraint", " ", -1).alias("column_names"),
+            "row_count",
+            "violating_rows",
+        )
+    )
+
+
+def check_constraints(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise :class:`ConstraintError` if any row breaks a constraint. Runs a Spark job."""
+    broken = constraint_counts(rows, spec).filter(F.col("violating_rows") > 0).collect()
+    if broken:
+        found = (f"{row.violating_rows} rows break {row.rule} {row.column_names}" for row in broken)
+        raise ConstraintError(f"{spec.name}: {'; '.join(found)}")

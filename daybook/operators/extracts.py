@@ -1,11 +1,12 @@
-"""Converting landed text lines, so that a bad line is reported and never stops the others."""
+"""Converting landed text lines, so that a bad line is reported and never stops the others.
+
+Texts lose their outer spaces first, and an empty one is null. Everything works on streams too.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from decimal import Decimal
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,54 +16,27 @@ from daybook.operators.calendars import DEFAULT_DATE
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import STAGE_EXTRACT
 
-MAX_NOTE_LENGTH = 256
+# Each typed column with the form of its text, in the order in which they are checked.
+Layout = Mapping[Field, parsing.TextForm]
 
+MAX_NOTE_LENGTH = 256
 
-class Conversion(NamedTuple):
-    """A typed column, the parser of its text, and what the parser expects, in words."""
+DOCUMENT_LAYOUT = {
+    Field("document_no", "bigint", required=True): parsing.DIGITS,
+    Field("modified_ms", "bigint"): parsing.INTEGER,
+    Field("posting_date", "date", default=DEFAULT_DATE): parsing.DATE,
+    Field("amount", "decimal(12,2)", default=Decimal(0)): parsing.AMOUNT,
+    Field("note", "string", default=""): parsing.text_up_to(MAX_NOTE_LENGTH),
+}
 
-    field: Field
-    parse: Callable[[Column], Column]
-    expected: str
+_LINE = STAGE_EXTRACT["line_id"], STAGE_EXTRACT["source_system_id"]
 
-
-DOCUMENT_CONVERSIONS = (
-    Conversion(
-        Field("document_no", "bigint", required=True), parsing.parse_digits, "1 to 18 digits"
-    ),
-    Conversion(Field("modified_ms", "bigint"), parsing.parse_integer, "a whole number"),
-    Conversion(
-        Field("posting_date", "date", default=DEFAULT_DATE),
-        parsing.parse_date,
-        "a date written yyyy-MM-dd or yyyyMMdd",
-    ),
-    Conversion(
-        Field("amount", "decimal(12,2)", default=Decimal(0)),
-        parsing.parse_amount,
-        "an amount of up to 10 digits and 2 decimals",
-    ),
-    Conversion(
-        Field("note", "string", default="", max_length=MAX_NOTE_LENGTH),
-        partial(parsing.parse_text, max_length=MAX_NOTE_LENGTH),
-        f"at most {MAX_NOTE_LENGTH} characters",
-    ),
-)
-
-DOCUMENT_LINE = TableSpec(
-    "document_line",
-    (
-        STAGE_EXTRACT["line_id"],
-        STAGE_EXTRACT["source_system_id"],
-        *(conversion.field for conversion in DOCUMENT_CONVERSIONS),
-    ),
-    key=("line_id",),
-)
+DOCUMENT_LINE = TableSpec("document_line", (*_LINE, *DOCUMENT_LAYOUT), key=("line_id",))
 
 FAILED_LINE = TableSpec(
     "document_line_failed",
     (
-        STAGE_EXTRACT["line_id"],
-        STAGE_EXTRACT["source_system_id"],
+        *_LINE,
         STAGE_EXTRACT["received_at"],
         Field("failed_column", "string", required=True),
         Field("reason", "string", required=True),
@@ -71,29 +45,39 @@ FAILED_LINE = TableSpec(
 )
 
 
-def convert_lines(
-    lines: DataFrame, conversions: tuple[Conversion, ...] = DOCUMENT_CONVERSIONS
-) -> DataFrame:
-    """Replace the text columns by typed ones, and add ``failed_column`` and ``reason``.
+def _text(field: Field) -> Column:
+    return parsing.blank_as_null(F.col(field.name))
+
+
+def _first_failure(layout: Layout) -> Column:
+    """The first column whose text is refused, or required and null; null in a good line."""
+    failures = []
+    for field, form in layout.items():
+        text = _text(field)
+        fails = F.when(text.isNull(), field.required).otherwise(~form.accepts(text))
+        failures.append(F.when(fails, field.name))
+    return F.coalesce(*failures)
 
-    Texts lose their outer spaces, and an empty one is null. ``failed_column`` names the first
-    column that is refused, or required and null; the line's typed values are then all null, and
-    ``reason`` quotes the whole text. In other lines nulls take their defaults. Works on streams.
-    """
-    parsed, failures, reasons, typed = {}, [], [], {}
+
+def typed_lines(lines: DataFrame, layout: Layout = DOCUMENT_LAYOUT) -> DataFrame:
+    """The good lines, with typed values in place of the texts and defaults in place of nulls."""
+    typed = {
+        field.name: F.coalesce(form.convert(_text(field)), field.literal(field.default))
+        for field, form in layout.items()
+    }
+    return lines.filter(_first_failure(layout).isNull()).withColumns(typed)
+
+
+def failed_lines(lines: DataFrame, layout: Layout = DOCUMENT_LAYOUT) -> DataFrame:
+    """All other lines, with the first ``failed_column`` and a ``reason`` that quotes its text."""
     failed_column = F.col("failed_column")
-    for field, parse, expected in conversions:
-        text, value = parsing.blank_as_null(F.col(field.name)), f"_parsed_{field.name}"
-        parsed[value] = parse(text)
-        is_refused = F.isnull(value) if field.required else F.isnull(value) & text.isNotNull()
-        failures.append(F.when(is_refused, field.name))
-        complaint = F.lit(f"Column {field.name} takes {expected} but got: ")
-        reasons.append(F.when(failed_column == field.name, F.concat_ws("", complaint, field.name)))
-        filled = F.coalesce(value, field.literal(field.default))
-        typed[field.name] = F.when(failed_column.isNull(), filled)
+
+    def reason(field: Field, form: parsing.TextForm) -> Column:
+        complaint = F.lit(f"Column {field.name} takes {form.description} but got: ")
+        return F.when(failed_column == field.name, F.concat_ws("", complaint, field.name))
+
     return (
-        lines.withColumns(parsed)
-        .withColumn("failed_column", F.coalesce(*failures))
-        .withColumns({"reason": F.coalesce(*reasons), **typed})
-        .drop(*parsed)
+        lines.withColumn("failed_column", _first_failure(layout))
+        .filter(failed_column.isNotNull())
+        .withColumn("reason", F.coalesce(*(reason(*column) for column in layout.items())))
     )

@@ -35,7 +35,8 @@ def check_load(load: DataFrame, spec: TableSpec) -> CheckedLoad:
     checked = load.select(*spec.columns, violations(spec).alias("reason"))
     valid = checked.filter(F.isnull("reason")).drop("reason")
     content = F.struct(*spec.attributes)
-    by_key = valid.groupBy(*spec.key).agg(F.min(content).alias("least"), F.max(content).alias("most"))
+    extremes = F.min(content).alias("least"), F.max(content).alias("most")
+    by_key = valid.groupBy(*spec.key).agg(*extremes)
     agrees = F.col("least") == F.col("most")
     conflicts = lookup(valid, by_key.filter(~agrees).select(*spec.key), spec.key, "left_semi")
     return CheckedLoad(
@@ -84,7 +85,8 @@ def merge(
             .alias(name)
         )
 
-    return _side_by_side(target, load, spec, "full").select(*spec.key, *map(merged, spec.attributes))
+    both = _side_by_side(target, load, spec, "full")
+    return both.select(*spec.key, *map(merged, spec.attributes))
 
 
 def preview_merge(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import epoch_units, interval
@@ -29,13 +29,13 @@ def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     return reduce(DataFrame.union, gaps)
 
 
-def _gaps_between(spans: DataFrame, neighbours: Window) -> DataFrame:
-    first, last = F.col("first_missing"), F.col("last_missing")
+def _gaps_between(spans: DataFrame, neighbours: WindowSpec) -> DataFrame:
+    first, last = F.col("high") + 1, F.col("next_low") - 1
     return (
         spans.withColumn("next_low", F.lead("low").over(neighbours.orderBy("low")))
-        .filter(F.col("next_low") - 1 > F.col("high"))
-        .select((F.col("high") + 1).alias("first_missing"), (F.col("next_low") - 1).alias("last_missing"))
-        .withColumn("missing_count", last - first + 1)
+        .filter(last > F.col("high"))
+        .select(first, last, last - first + 1)
+        .toDF("first_missing", "last_missing", "missing_count")
     )
 
 

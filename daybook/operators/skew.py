@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from daybook.functions.clock import DAY, SECOND, epoch_units
 from daybook.session import fits_broadcast, shuffle_partitions
@@ -30,13 +31,19 @@ MAX_HOT_KEYS = 1000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task: the lanes each needs, by its ``xxhash64``."""
+    """The keys with too many rows for one task: the lanes each needs, by the key's hash."""
 
+    types: Sequence[DataType]
     lanes: dict[int, int]
 
+    def _hash(self, keys: Keys) -> Column:
+        # Equal values hash alike only in one type, and a join's other side may have another.
+        columns = (F.col(key) if isinstance(key, str) else key for key in keys)
+        return F.xxhash64(*(column.try_cast(own) for column, own in zip(columns, self.types)))
+
     def include(self, keys: Keys) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*keys).isin(list(self.lanes))
+        return self._hash(keys).isin(list(self.lanes))
 
     def spread(
         self, rows: DataFrame, partners: DataFrame, keys: Keys
@@ -50,7 +57,7 @@ class HotKeys:
         if not self.lanes:
             return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
         by_hash = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        lanes = F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
+        lanes = F.when(self.include(keys), by_hash[self._hash(keys)]).otherwise(1)
         lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         return rows.withColumn(LANE, lane.cast("int")), partners.withColumn(LANE, every_lane)
@@ -71,7 +78,8 @@ def find_hot_keys(rows: DataFrame, *groupings: Keys) -> list[HotKeys]:
     sampled = busiest[0].size if busiest else 0
     even_lane = sampled / (shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION)
     lane_rows = max(even_lane, MIN_SAMPLED_LANE_ROWS)
-    found = [HotKeys({}) for _ in groupings]
+    schemas = (rows.select(*keys).schema for keys in groupings)
+    found = [HotKeys([field.dataType for field in schema], {}) for schema in schemas]
     for grouping, key_hash, size in busiest:
         if key_hash is not None and size > lane_rows:
             found[grouping].lanes[key_hash] = math.ceil(size / lane_rows)

@@ -14,16 +14,19 @@ from daybook.session import shuffle_partitions
 PIECE_DAYS = 128
 
 
+def _epoch_range(first: date, last: date, step: timedelta) -> tuple[int, int]:
+    return (first - EPOCH.date()) // step, (last - EPOCH.date() + DAY) // step
+
+
 def day_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per day from ``first`` to ``last``, both included, as ``full_date``."""
-    offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), offsets.id.cast("int")).alias("full_date"))
+    numbers = spark.range(*_epoch_range(first, last, DAY), numPartitions=1)
+    return numbers.select(F.date_from_unix_date(numbers.id.cast("int")).alias("full_date"))
 
 
 def time_spine(spark: SparkSession, first: date, last: date, step: timedelta) -> DataFrame:
     """One row per ``step`` of the days ``first`` to ``last``, as ``utc_datetime``, in order."""
-    start, stop = ((day - EPOCH.date()) // step for day in (first, last + DAY))
-    numbers = spark.range(start, stop)
+    numbers = spark.range(*_epoch_range(first, last, step))
     return numbers.select(from_epoch_units(numbers.id, step).alias("utc_datetime"))
 
 

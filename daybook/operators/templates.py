@@ -48,34 +48,15 @@ def _without_repeated_wildcards(text: Column) -> Column:
     return F.regexp_replace(text, f"{wildcard},? (?={wildcard})", "")
 
 
-def with_template(shapes: DataFrame, shape: str, weight: str, name: str) -> DataFrame:
-    """Add the learned template to rows that have each non-null ``shape`` once, with its count."""
-    shapes = checkpoint(shapes.withColumn("_id", F.monotonically_increasing_id()))
-    texts = shapes.select("_id", F.col(shape).alias("text"), F.col(weight).alias("weight"))
-    masked = checkpoint(_mask_parameters(texts))
-    templates = masked.groupBy("text").agg(
-        F.min("_id").alias("_id"), F.sum("weight").alias("weight")
-    )
-    folded = lookup(masked, _stems(templates), ["text"])
-    found = folded.select("_id", F.coalesce("stem", "text").alias(name))
-    return shapes.join(found, "_id").drop("_id")
-
-
-def _places(rows: DataFrame) -> DataFrame:
-    """Replace the array ``words`` by one row per ``position`` and ``word``, with its ``length``."""
-    word = F.posexplode("words").alias("position", "word")
-    return rows.withColumn("length", F.size("words")).select("*", word).drop("words")
-
-
-def _place_hash() -> Column:
-    return F.xxhash64("position", "word")
-
-
-def _mask_parameters(texts: DataFrame) -> DataFrame:
-    """The same texts with their open places and parameter words masked."""
-    other_words = F.bit_xor(_place_hash()).over(Window.partitionBy("_id")).bitwiseXOR(_place_hash())
-    split = texts.select("_id", "weight", F.split("text", " ").alias("words"))
-    places = _places(split).withColumn("context", other_words)
+def mask_parameters(shapes: DataFrame, text: str, weight: str) -> DataFrame:
+    """Mask the open places and parameter words of ``text``, which is distinct and not null.
+
+    ``weight`` says how many messages a row stands for.
+    """
+    shapes = _with_ids(shapes)
+    split = shapes.select("_id", weight, F.split(text, " ").alias("words"))
+    all_words = F.bit_xor(_place_hash()).over(Window.partitionBy("_id"))
+    places = checkpoint(_places(split).withColumn("context", all_words.bitwiseXOR(_place_hash())))
     open_places = (
         places.filter(F.col("length") >= MIN_WORDS)
         .groupBy("context")
@@ -83,42 +64,55 @@ def _mask_parameters(texts: DataFrame) -> DataFrame:
         .filter("is_open")
     )
     places = checkpoint(lookup(places, open_places, ["context"]))
-    in_open_places = F.sum(F.when(F.col("is_open"), F.col("weight")))
+    in_open_places = F.sum(F.when(F.col("is_open"), F.col(weight)))
     parameters = (
         places.groupBy("word")
-        .agg((in_open_places * 2 >= F.sum("weight")).alias("is_parameter"))
+        .agg((in_open_places * 2 >= F.sum(weight)).alias("is_parameter"))
         .filter("is_parameter")
     )
     word = F.when(F.col("is_open") | F.col("is_parameter"), WILDCARD).otherwise(F.col("word"))
     # A list holds the words of one text.
     in_order = F.sort_array(F.collect_list(F.struct("position", word.alias("word"))))["word"]
-    return (
-        lookup(places, parameters, ["word"])
-        .groupBy("_id", "weight")
-        .agg(_without_repeated_wildcards(F.array_join(in_order, " ")).alias("text"))
-    )
+    masked = _without_repeated_wildcards(F.array_join(in_order, " ")).alias("_new")
+    return _rewritten(shapes, text, lookup(places, parameters, ["word"]).groupBy("_id").agg(masked))
 
 
-def _stems(templates: DataFrame) -> DataFrame:
-    """Each ``text`` that begins or ends with a far more common template, and that ``stem``."""
-    words = F.split("text", " ")
-    so_far = Window.partitionBy("_id", "direction").orderBy("position")
+def cut_extensions(templates: DataFrame, text: str, weight: str) -> DataFrame:
+    """Cut each distinct ``text`` that begins or ends with a far more common one down to that."""
+    templates, words = _with_ids(templates), F.split(text, " ")
     both_ways = F.posexplode(F.array(words, F.reverse(words))).alias("direction", "words")
-    parts = (
-        _places(templates.select("_id", both_ways))
+    is_last_word = F.col("position") + 1 == F.col("length")
+    so_far = Window.partitionBy("_id", "direction").orderBy("position")
+    parts = checkpoint(
+        _places(templates.select("_id", text, weight, both_ways))
+        .withColumn(text, F.when(is_last_word, F.col(text)))
         .withColumn("part", F.xxhash64("direction", F.bit_xor(_place_hash()).over(so_far)))
         .filter(F.col("position") + 1 >= MIN_WORDS)
     )
-    wholes = (
-        parts.filter(F.col("position") + 1 == F.col("length"))
-        .join(templates, "_id")
-        .select("part", F.struct("weight", "text").alias("stem"))
-    )
-    return (
-        lookup(parts.select("_id", "part"), wholes, ["part"], "inner")
+    wholes = parts.dropna(subset=text).select("part", F.struct(weight, text).alias("stem"))
+    stems = (
+        lookup(parts.select("_id", weight, "part"), wholes, ["part"], "inner")
+        .filter(F.col("stem")[weight] >= F.col(weight) * MIN_STEM_RATIO)
         .groupBy("_id")
-        .agg(F.max("stem").alias("stem"))
-        .join(templates, "_id")
-        .filter(F.col("stem.weight") >= F.col("weight") * MIN_STEM_RATIO)
-        .select("text", F.col("stem.text").alias("stem"))
+        .agg(F.max("stem")[text].alias("_new"))
     )
+    return _rewritten(templates, text, stems)
+
+
+def _with_ids(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+
+
+def _rewritten(rows: DataFrame, text: str, changes: DataFrame) -> DataFrame:
+    changed = rows.join(changes, "_id", "left").withColumn(text, F.coalesce("_new", text))
+    return changed.drop("_id", "_new")
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """Replace the array ``words`` by one row per ``position`` and ``word``, with its ``length``."""
+    word = F.posexplode("words").alias("position", "word")
+    return rows.withColumn("length", F.size("words")).select("*", word).drop("words")
+
+
+def _place_hash() -> Column:
+    return F.xxhash64("position", "word")

@@ -37,7 +37,7 @@ def business_days_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def business_day_due_dates(spark: SparkSession, source_dir: str, days: int = 5) -> DataFrame:
     """Each record's due date, ``days`` business days after opening, and whether it was met."""
-    records = read_current_records(spark, source_dir).select("record_id", "opened_utc", "closed_utc")
+    records = read_current_records(spark, source_dir)
     due, closed = F.col("due_date"), F.to_date("closed_utc")
     status = F.when(closed.isNull(), "open").when(closed <= due, "on_time").otherwise("late")
     return (

@@ -1,4 +1,4 @@
-"""Calendar attributes, dimension keys and key checks for the rows of large fact tables."""
+"""Calendar attributes, times of day and dimension keys for the rows of large fact tables."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions import clock, dates
 from daybook.functions.fiscal import FISCAL
-from daybook.operators.calendars import MASTER, MASTER_RANGE, calendar_spec, with_calendar_attributes
-from daybook.operators.keys import find_key_violations
+from daybook.operators.calendars import (
+    MASTER,
+    MASTER_RANGE,
+    calendar_spec,
+    with_calendar_attributes,
+)
 from daybook.operators.registry import with_system_member
 from daybook.operators.skew import lookup
 from daybook.sources.landing import read_table
-from daybook.sources.tables import LINEITEM, ORDERS, SOURCE_SYSTEM, STAGE_RECORD
+from daybook.sources.tables import EVENTS, LINEITEM, ORDERS, SOURCE_SYSTEM, STAGE_RECORD
 
 
 def record_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,6 +32,13 @@ def record_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFram
     return described.select("record_id", day, *names)
 
 
+def event_time_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event's member of the time dimension with all its attributes, without a join."""
+    second = clock.units_since_midnight(F.col("ts"), clock.SECOND).alias("second_of_day")
+    events = read_table(spark, source_dir, EVENTS).select("event_id", "ts", second)
+    return events.withColumns(clock.time_attributes(F.col("second_of_day")))
+
+
 def sequential_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running day, week and month numbers of each staged row, from the first posting date.
 
@@ -107,7 +118,9 @@ def prior_period_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_to_ship_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The second, day, month and quarter boundaries between ordering and shipping each line."""
-    lines = read_table(spark, source_dir, LINEITEM).select("l_orderkey", "l_linenumber", "l_shipdate")
+    lines = read_table(spark, source_dir, LINEITEM).select(
+        "l_orderkey", "l_linenumber", "l_shipdate"
+    )
     orders = read_table(spark, source_dir, ORDERS).select(
         F.col("o_orderkey").alias("l_orderkey"), "o_orderdate"
     )
@@ -121,8 +134,3 @@ def order_to_ship_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
         dates.months_crossed(order_day, ship_day).alias("months_crossed"),
         dates.quarters_crossed(order_day, ship_day).alias("quarters_crossed"),
     )
-
-
-def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The values that break the declared key of the order lines, by being repeated or null."""
-    return find_key_violations(read_table(spark, source_dir, LINEITEM), LINEITEM.key)

@@ -106,12 +106,13 @@ def fiscal_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = ("source_system_id", FISCAL.year("posting_date"), FISCAL.month("posting_date"))
     same_month = Window.partitionBy("source_system_id", "fiscal_month").orderBy("fiscal_year")
     follows_directly = F.lag("fiscal_year").over(same_month) == F.col("fiscal_year") - 1
+    year_before = F.when(follows_directly, F.lag("total_amount").over(same_month))
     prior = F.col("prior_amount")
     change = (F.col("total_amount") - prior).cast("double")
     return (
         totals(read_postings(spark, source_dir), *keys)
         .drop("row_count")
-        .withColumn("prior_amount", F.when(follows_directly, F.lag("total_amount").over(same_month)))
+        .withColumn("prior_amount", year_before)
         .withColumn("growth", F.try_divide(change, F.abs(prior).cast("double")))
     )
 

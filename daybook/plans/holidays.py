@@ -36,7 +36,9 @@ def holiday_impact(spark: SparkSession, source_dir: str, weeks: int = 4) -> Data
         )
     )
     posted = read_postings(spark, source_dir).groupBy(F.col("posting_date").alias("observed_day"))
-    before = Window.partitionBy(F.weekday(day)).orderBy(F.unix_date(day)).rangeBetween(-7 * weeks, -7)
+    # A window holds one row per day, which the calendar bounds.
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(F.unix_date(day))
+    before = same_weekday.rangeBetween(-7 * weeks, -7)
     usual_rows = F.zeroifnull(F.sum(F.when(~is_holiday, F.col("count"))).over(before))
     usual_days = weeks - F.count("holiday_rows").over(before)
     return (

@@ -133,20 +133,20 @@ def local_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = (
         with_day_flags(hours, F.to_date(local), read_table(spark, source_dir, HOLIDAY))
         .withColumn("local_hour", F.hour(local))
-        .groupBy(*cell)
-        .agg(F.sum("row_count").alias("row_count"))
+        .select(*cell, "row_count")
     )
     every_cell = (
         spark.range(24, numPartitions=1)
-        .select(F.col("id").cast("int").alias("local_hour"))
+        .select(F.col("id").cast("int").alias("local_hour"), F.lit(0).alias("row_count"))
         .withColumn("timezone_name", F.explode(F.lit(list(zones.DAYLIGHT_OFFSETS))))
         .withColumn("is_business_day", F.explode(F.lit([True, False])))
     )
-    row_count = F.zeroifnull("row_count")
+    # A join would have Spark test every record for a null local hour, at the cost of converting it.
+    cells = counts.unionByName(every_cell).groupBy(*cell).agg(F.sum("row_count").alias("row_count"))
     all_hours = F.sum("row_count").over(Window.partitionBy("timezone_name", "is_business_day"))
-    return every_cell.join(counts, cell, "left").select(
+    return cells.select(
         *cell,
         clock.period_of_day(F.col("local_hour")).alias("period_of_day"),
-        row_count.alias("row_count"),
-        (row_count / all_hours).alias("share"),
+        "row_count",
+        F.try_divide("row_count", all_hours).alias("share"),
     )

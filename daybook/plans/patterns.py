@@ -14,7 +14,7 @@ from daybook.operators.clustering import with_cluster
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.load_log import logged_at
 from daybook.operators.spines import day_spine
-from daybook.operators.templates import shape_of, with_template
+from daybook.operators.templates import cut_extensions, mask_parameters, shape_of
 from daybook.plans.inputs import local_opening, read_convertible_openings, read_log_entries
 from daybook.session import checkpoint
 from daybook.sources.landing import read_table
@@ -29,7 +29,7 @@ SHARE_PARTS = 10**7
 
 
 def _daily_openings(spark: SparkSession, source_dir: str, first: date, last: date) -> DataFrame:
-    """Each day's ``is_holiday`` and ``row_count``, saved so that the facts are scanned only once."""
+    """Each day's ``is_holiday`` and ``row_count``, saved so that the facts are scanned once."""
     records = read_table(spark, source_dir, STAGE_RECORD)
     counts = records.groupBy(F.to_date("opened_utc").alias("full_date")).count()
     holidays = read_table(spark, source_dir, HOLIDAY)
@@ -105,37 +105,38 @@ def source_load_profiles(
     return grouped.drop("shares")
 
 
+def _per_template(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("template").agg(
+        F.sum("entry_count").alias("entry_count"),
+        F.max("max_error_level").alias("max_error_level"),
+        F.min("first_logged_at").alias("first_logged_at"),
+        F.max("last_logged_at").alias("last_logged_at"),
+        F.min("example_log_id").alias("example_log_id"),
+    )
+
+
 def error_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     """The causes behind the logged error texts: one row per learned template.
 
-    ``<*>`` stands for values, columns and tables. Every entry that has an error text counts for
-    exactly one template, and ``example`` is one of its texts.
+    ``<*>`` stands for values, columns and tables. An entry's text is the error text of a standard
+    message, or all of any other. Every entry that has one counts for exactly one template.
     """
     message, head = F.col("message"), F.col("head")
     text = F.when(head.isNull(), message).otherwise(message_parts(message, head)["error_message"])
-    shapes = (
+    entries = (
         read_log_entries(spark, source_dir)
         .withColumn("head", message_head(message))
-        .select(text.alias("text"), "error_level", logged_at())
-        .groupBy(shape_of(F.col("text")).alias("shape"))
-        .agg(
-            F.count("text").alias("entry_count"),
-            F.max("error_level").alias("max_error_level"),
-            F.min("logged_at").alias("first_logged_at"),
-            F.max("logged_at").alias("last_logged_at"),
-            F.min("text").alias("example"),
-        )
-        .filter(F.col("entry_count") > 0)
-    )
-    return (
-        with_template(shapes, "shape", "entry_count", "template")
-        .groupBy("template")
-        .agg(
-            F.sum("entry_count").alias("entry_count"),
-            F.count("*").alias("variant_count"),
-            F.max("max_error_level").alias("max_error_level"),
-            F.min("first_logged_at").alias("first_logged_at"),
-            F.max("last_logged_at").alias("last_logged_at"),
-            F.min("example").alias("example"),
+        .withColumn("template", shape_of(text))
+        .select(
+            "template",
+            F.isnotnull("template").cast("int").alias("entry_count"),
+            F.col("error_level").alias("max_error_level"),
+            logged_at().alias("first_logged_at"),
+            logged_at().alias("last_logged_at"),
+            F.col("log_id").alias("example_log_id"),
         )
     )
+    # Entries without a text are dropped by their count; a filter on the shape would mask twice.
+    shapes = _per_template(entries).filter(F.col("entry_count") > 0)
+    templates = _per_template(mask_parameters(shapes, "template", "entry_count"))
+    return _per_template(cut_extensions(templates, "template", "entry_count"))

@@ -36,7 +36,9 @@ def schemas_provably_new(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("staged_rows"))
     )
     registered = read_table(spark, source_dir, SOURCE_SYSTEM)
-    return certainly_not_in(offered, registered, "system_name", "external_schema", "registered_rows")
+    return certainly_not_in(
+        offered, registered, "system_name", "external_schema", length_name="registered_rows"
+    )
 
 
 def merge_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,8 +51,13 @@ def merge_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def registry_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dated versions of each source system, from the feed of its changes."""
-    feed = read_table(spark, source_dir, SOURCE_SYSTEM_FEED)
-    return dated_versions(feed, SOURCE_SYSTEM.key, "staged_at", "change_id", SOURCE_SYSTEM.attributes)
+    return dated_versions(
+        read_table(spark, source_dir, SOURCE_SYSTEM_FEED),
+        keys=SOURCE_SYSTEM.key,
+        since="staged_at",
+        tiebreak="change_id",
+        attributes=SOURCE_SYSTEM.attributes,
+    )
 
 
 def registry_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def daily_volume_gap_filled(
     by_date = totals(read_table(spark, source_dir, STAGE_RECORD), "posting_date")
     key = span.key_of(F.col("posting_date")).alias("full_date")
     posted = by_date.groupBy(key).agg(*combined_totals())
-    days = day_spine(spark, span.start, span.end).union(day_spine(spark, DEFAULT_DATE, DEFAULT_DATE))
+    default_member = day_spine(spark, DEFAULT_DATE, DEFAULT_DATE)
+    days = day_spine(spark, span.start, span.end).union(default_member)
     running_day = dates.sequential_day(day, F.lit(span.start))
     return (
         with_day_flags(days, day, read_table(spark, source_dir, HOLIDAY))

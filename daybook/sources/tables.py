@@ -176,7 +176,7 @@ EVENTS = TableSpec(
     ),
 )
 
-LANDED_TABLES = (
+LOAD_TABLES = (
     HOLIDAY,
     CALENDAR_REQUEST,
     SOURCE_SYSTEM,
@@ -188,7 +188,6 @@ LANDED_TABLES = (
     ETL_ERROR,
     ETL_LOG,
     ETL_LOG_HISTORY,
-    ORDERS,
-    LINEITEM,
-    EVENTS,
 )
+
+LANDED_TABLES = (*LOAD_TABLES, ORDERS, LINEITEM, EVENTS)

@@ -47,6 +47,10 @@ def _writes(folders: Sequence[str]) -> list[_Write]:
     return [_Write(int(name[1]), name[2], name[3], path) for path, name in names if name]
 
 
+def _last_replace(writes: Sequence[_Write]) -> int:
+    return max((write.number for write in writes if write.kind == "replace"), default=0)
+
+
 class Table:
     """One table of a warehouse, written and read under its declaration.
 
@@ -70,6 +74,10 @@ class Table:
         """Whether a write with this label has finished."""
         return label is not None and any(write.label == label for write in self._finished())
 
+    def generation(self) -> int:
+        """A number that rises each time the table is replaced; 0 if it never was."""
+        return _last_replace(self._finished())
+
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned rows."""
         if self._initial is not None and not self._finished():
@@ -146,7 +154,7 @@ class Table:
         writes = self._finished()
         if not writes:
             raise FileNotFoundError(f"no table at {self.path}")
-        start = max((write.number for write in writes if write.kind == "replace"), default=0)
+        start = _last_replace(writes)
         return [write for write in writes if write.number >= start]
 
     def _started(self) -> list[_Write]:
@@ -184,7 +192,9 @@ class PartitionedTable(Table):
         return self._write("patch", rows, label, [f"{_PARTITION}={own}" for own in partitions])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn(_PARTITION, self.partition_of_row()).write.partitionBy(_PARTITION)
+        # Rebalancing gives files of even size: it splits large partitions and joins small ones.
+        placed = rows.withColumn(_PARTITION, self.partition_of_row())
+        return placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
 
     def _data_folders(self) -> list[str]:
         folders: dict[int, list[str]] = {}
