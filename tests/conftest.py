@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daybook.session import build_session
+from daybook.sources.tables import LANDED_TABLES
 from tests.odd_tables import land_odd_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run many short queries, which repay neither full compilation nor isolation.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with clock changes shows up any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -64,6 +70,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return land_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A source folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for spec in LANDED_TABLES:
+        land(folder, spec, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

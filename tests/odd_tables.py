@@ -29,6 +29,7 @@ EDGE_DAYS = [
     2024-07-04 2024-11-03 2025-12-31 2026-01-01 2027-12-31 2028-01-01 2028-12-31 2038-01-19
     """.split()
 ]
+PLACEHOLDER_DAYS = [date(1, 1, 1), date(1900, 1, 1), date(2099, 12, 31)]
 ZONES = ["Eastern", "Central", "Mountain", "Pacific"] * 3 + ["eastern", "Pacific ", "", None]
 AMOUNTS = [None, *map(Decimal, "0 0.01 -0.05 100 -100 33.33 9999999999.99 -9999999999.99".split())]
 SYSTEM_IDS = [None, -1, 0, 1, 2, 3, 3, 3, 3, 5, 8, 40, 2**62]
@@ -129,7 +130,7 @@ def _records(random: Random) -> list[dict]:
                 source_system_id=SYSTEM_IDS,
                 account_id=[None, -7, *range(30)],
                 timezone_name=ZONES,
-                posting_date=[None, date(1, 1, 1), date(1900, 1, 1), date(2099, 12, 31), *EDGE_DAYS],
+                posting_date=[None, *PLACEHOLDER_DAYS, *EDGE_DAYS],
                 amount=AMOUNTS,
                 modified_ms=epoch_ms,
             ),
@@ -178,7 +179,11 @@ def _errors(random: Random) -> list[dict]:
 
 
 def _registry_tables(random: Random) -> dict[TableSpec, list[dict]]:
-    too_long = {"system_name": ["x" * 33], "external_schema": ["y" * 16 + " "], "is_production": [None]}
+    too_long = {
+        "system_name": ["x" * 33],
+        "external_schema": ["y" * 16 + " "],
+        "is_production": [None],
+    }
     staged_pools = {name: pool * 2 + too_long.get(name, []) for name, pool in SYSTEM_POOLS.items()}
     systems = [{"source_system_id": i, **_draw(random, **SYSTEM_POOLS)} for i in range(-1, 40)]
     staged = [

@@ -1,19 +1,25 @@
-"""Building small tables, and comparing results with DuckDB."""
+"""Building small tables, stopping jobs half way, and comparing results with DuckDB."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.spec import TableSpec
 from daybook.sources.tables import LANDED_TABLES
+from daybook.sources.warehouse import Table
 
 Rows = Iterable[Mapping[str, object]]
 
@@ -51,7 +57,39 @@ def land(folder: Path, spec: TableSpec, rows: Rows | pa.Table) -> str:
 
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
-    return Counter(tuple(row) for row in rows.collect())
+    return Counter(tuple(row.values()) for row in records(rows))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with ``timestamp_ntz`` values exactly as they read."""
+    return rows.toArrow().to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a lost machine or a killed job."""
+
+
+@contextmanager
+def stopped_at_write(table_name: str, after_it: bool = False, skip: int = 0) -> Iterator[None]:
+    """Expect the block to stop at a write to a table, the first ``skip`` writes going through."""
+    write, seen = Table._write, count()
+
+    def failing_write(table: Table, *arguments: object) -> Table:
+        if table.spec.name != table_name or next(seen) != skip:
+            return write(table, *arguments)
+        if after_it:
+            write(table, *arguments)
+        raise Stopped(f"stopped at {table_name}")
+
+    with patch.object(Table, "_write", failing_write), pytest.raises(Exception, match="stopped at"):
+        yield
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:

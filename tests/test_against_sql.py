@@ -3,22 +3,13 @@
 import pytest
 
 from daybook.catalog import entry_points, expected_sql
-from daybook.sources.tables import LANDED_TABLES
-from tests.support import assert_matches_sql, land
+from tests.support import assert_matches_sql
 
 STATED = {name: run for name, run in entry_points().items() if expected_sql(run)}
 
 each_entry_point = pytest.mark.parametrize("run", STATED.values(), ids=STATED)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for spec in LANDED_TABLES:
-        land(folder, spec, [])
-    return str(folder)
-
-
 @each_entry_point
 def test_on_sample_tables(spark, sample_dir, run):
     assert_matches_sql(run(spark, sample_dir), expected_sql(run), sample_dir)
