@@ -25,8 +25,8 @@ def _modules() -> Iterator[ModuleType]:
 def entry_points() -> dict[str, EntryPoint]:
     """The jobs, reports and streams by name.
 
-    They are the public functions that start with the parameters ``spark`` and ``source_dir``, but
-    for the ``read_`` helpers that fetch their inputs.
+    They are the public functions whose first parameter is ``spark``, except the ``read_`` helpers
+    that fetch their inputs.
     """
     return {
         name: function
@@ -35,7 +35,7 @@ def entry_points() -> dict[str, EntryPoint]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
     }
 
 

@@ -30,7 +30,8 @@ _PARSERS = {
 def _add_options(parser: argparse.ArgumentParser, entry_point: EntryPoint) -> None:
     """One option per parameter of the entry point, after the session."""
     for parameter in list(inspect.signature(entry_point).parameters.values())[1:]:
-        required = parameter.default is parameter.empty
+        # Without a warehouse, a job would leave its tables in a scratch folder.
+        required = parameter.default is parameter.empty or parameter.name == "warehouse_dir"
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_PARSERS[parameter.annotation.removesuffix(" | None")],
@@ -48,7 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, entry_point in entry_points().items():
         about = inspect.getdoc(entry_point)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, entry_point)
     return parser
 

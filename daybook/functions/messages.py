@@ -17,6 +17,8 @@ MESSAGE_LABELS = {
     "error_message": " ; ErrorMessage - ",
 }
 
+DAMAGED = "(cut off before its error text)"
+
 _NUMBER, _STATE, _PROCEDURE, _LINE, _TEXT = MESSAGE_LABELS.values()
 _DIGITS = "[0-9]{0,9}"
 _HEAD = rf"(?s)\A{_NUMBER}{_DIGITS}{_STATE}{_DIGITS}{_PROCEDURE}.*?{_LINE}{_DIGITS}(?={_TEXT})"
@@ -57,5 +59,17 @@ def message_parts(message: Column, head: Column) -> dict[str, Column]:
     }
 
 
+def error_text(message: Column, head: Column) -> Column:
+    """What went wrong: the error text of a standard message, or all of any other.
+
+    A message that starts like a standard one but breaks off before its text gives ``DAMAGED``.
+    """
+    return (
+        F.when(head.isNotNull(), message_parts(message, head)["error_message"])
+        .when(message.startswith(_NUMBER) & ~message.contains(_TEXT), DAMAGED)
+        .otherwise(message)
+    )
+
+
 def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

@@ -41,6 +41,11 @@ def daylight_offset(zone_name: Column) -> Column:
     return _by_zone(zone_name, DAYLIGHT_OFFSETS).cast("smallint")
 
 
+def intended_zone(text: Column) -> Column:
+    """The known zone name that a text equals but for case and outer blanks; otherwise null."""
+    return _by_zone(F.lower(F.trim(text)), {name.lower(): name for name in DAYLIGHT_OFFSETS})
+
+
 def daylight_start_day(year: Column) -> Column:
     """March's second Sunday; three weeks later before 2007; null before 1966."""
     second_sunday = F.next_day(F.make_date(year, F.lit(3), F.lit(7)), "Sunday")
@@ -88,6 +93,11 @@ def local_time(utc: Column, zone: Column | int) -> Column:
     return add_hours(utc, current_offset(utc, zone))
 
 
+def local_hour(utc: Column, zone: Column | int) -> Column:
+    """The hour of :func:`local_time`, 0 to 23, in whole-number arithmetic."""
+    return F.pmod(epoch_units(utc, HOUR) + current_offset(utc, zone), F.lit(24)).cast("int")
+
+
 def civil_time(utc: Column, zone_name: Column) -> Column:
     """The zone's wall-clock time at an instant as it really was, by the IANA database."""
     return F.convert_timezone(F.lit("UTC"), _by_zone(zone_name, IANA_ZONES), utc)

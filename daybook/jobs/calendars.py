@@ -86,7 +86,8 @@ def rebuild_master_date_table(
     A day that several holiday rows match keeps one row, and is listed in ``holiday_clash``.
     """
     spec = calendar_spec("date", calendars.MASTER)
-    days = calendars.date_dimension(holidays, span, calendars.MASTER)
+    # One row per day fits one task, in which the key is checked without a shuffle.
+    days = calendars.date_dimension(holidays, span, calendars.MASTER).coalesce(1)
     clashes = (
         observed_days(holidays, midnight_only=True)
         .groupBy(F.col("observed_day").alias("full_date"))
@@ -190,9 +191,7 @@ def calendar_build_per_request(
     return table.read()
 
 
-def time_table_build(
-    spark: SparkSession, source_dir: str | None = None, warehouse_dir: str | None = None
-) -> DataFrame:
+def time_table_build(spark: SparkSession, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the table of the 86,400 seconds of a day. It needs nothing from the source folder."""
     table = Warehouse(spark, warehouse_dir).table(TIME_OF_DAY)
     return _reported(table.replace(time_dimension(spark)))
@@ -200,7 +199,6 @@ def time_table_build(
 
 def minute_table_build(
     spark: SparkSession,
-    source_dir: str | None = None,
     warehouse_dir: str | None = None,
     first: date = date(COVERED_YEARS[0], 1, 1),
     last: date = date(COVERED_YEARS[1], 12, 31),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import money_total
-from daybook.jobs.loads import append_new, append_numbered, upsert_latest
+from daybook.jobs.loads import append_new, append_numbered, upsert
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.keys import in_key_order
 from daybook.sources.landing import read_table
@@ -27,10 +27,11 @@ PERIOD_FIELDS = (
 
 RECORD_ARCHIVE = STAGE_RECORD.derive("record_archive")
 
-# Records are partitioned by the quarter of loading, written as 20263. New versions mostly follow
-# soon, so a merge leaves the older quarters alone.
+# Records are partitioned by blocks of a billion ids, about 45 GB each. Ids rise over time, so a
+# merge leaves the older blocks alone. Blocks are dealt in turn over 4096 partitions, which bounds
+# the number of folders whatever the ids are.
 CURRENT_RECORD = STAGE_RECORD.derive(
-    "current_record", key=("record_id",), partition="year(loaded_at) * 10 + quarter(loaded_at)"
+    "current_record", key=("record_id",), partition="pmod(record_id DIV 1000000000, 4096)"
 )
 FACT_RECORD = CURRENT_RECORD.derive("fact_record", *PERIOD_FIELDS)
 
@@ -71,7 +72,7 @@ def merge_records(
 ) -> Table:
     """Merge a load into a keyed table, so that the last loaded version of each record stands."""
     table = warehouse.table(spec)
-    upsert_latest(table, records, "loaded_at", label)
+    upsert(table, records, F.desc("loaded_at"), label)
     return table
 
 

@@ -9,13 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import MILLISECOND, instant, units_since_midnight
 from daybook.jobs.loads import append_new
-from daybook.operators.keys import absent_from, in_key_order, without_copies
+from daybook.operators.keys import absent_from, in_key_order, within_range_of, without_copies
 from daybook.operators.load_log import (
     as_entries,
     entry_columns,
@@ -24,7 +25,6 @@ from daybook.operators.load_log import (
     unarchived,
     with_requested_batch,
 )
-from daybook.operators.numbering import last_number
 from daybook.session import run_together
 from daybook.sources.landing import read_table
 from daybook.sources.spec import Field, TableSpec
@@ -36,6 +36,9 @@ logger = logging.getLogger(__name__)
 # The severity of an ordinary error, one that the owner of the load can correct.
 ORDINARY_SEVERITY = 16
 
+# An entry with more copies than this is thinned out before they all meet in one task.
+MAX_COPIES_PER_TASK = 1000
+
 # A stored entry also names the table and the row it was made from. Being part of the entry, that
 # is written in the same step, which is how a restart knows what is already logged.
 _ORIGIN = Field("origin", "string"), Field("origin_id", "bigint")
@@ -93,6 +96,12 @@ class LoadLog:
         """The id of the batch that started last, as a scalar."""
         return latest_batch_id(self.batches.read())
 
+    def last_log_id(self) -> int:
+        """The greatest id in the live log and the history, 0 if both are empty."""
+        searches = (partial(table.greatest, "log_id") for table in (self.live, self.history))
+        found = run_together(self.spark, *searches)
+        return max((log_id for log_id in found if log_id is not None), default=0)
+
     def rotate(self, run_id: str | None = None) -> None:
         """Move the live log to the history, in order of ``log_id``.
 
@@ -103,9 +112,9 @@ class LoadLog:
         cleared = run_id and f"{run_id}-cleared"
         if self.live.has(cleared):
             return
-        moved = self.live.read()
+        version, moved = self.live.version(), self.live.read()
         self.history.append(in_key_order(unarchived(moved, self.history.read()), LOG_HISTORY.key))
-        self.live.replace(absent_from(self.live.read(), moved, LIVE_LOG.key), cleared)
+        self.live.replace(self.live.read_since(version), cleared)
 
     def write(
         self,
@@ -118,10 +127,10 @@ class LoadLog:
 
         Without ``batch_id``, an error records the batch that was running, if it asks for one.
         """
-        stored = self._entries()
-        logged = stored.filter(F.col("origin") == origin).selectExpr("origin_id AS error_id")
-        new = absent_from(without_copies(errors, ETL_ERROR.key), logged, ETL_ERROR.key)
-        entries = as_entries(new, after=last_number(stored, "log_id")).withColumns(
+        new, last_id = run_together(
+            self.spark, lambda: self._unlogged(errors, origin), self.last_log_id
+        )
+        entries = as_entries(new, after=last_id).withColumns(
             {"origin": F.lit(origin), "origin_id": F.col("error_id")}
         )
         if batch_id is None:
@@ -159,7 +168,7 @@ class LoadLog:
             "custom_message": custom_message,
             **(_error_fields(error) if error is not None else {}),
         }
-        log_id = last_number(self._entries(), "log_id") + 1
+        log_id = self.last_log_id() + 1
         columns = {"log_id": F.lit(log_id), "batch_id": F.lit(batch_id), **entry_columns()}
         self.live.append(ETL_ERROR.inline_rows(self.spark, [caught]).withColumns(columns))
 
@@ -177,8 +186,12 @@ class LoadLog:
                 logger.exception("could not write the failure of %s to the load log", script_name)
             raise
 
-    def _entries(self) -> DataFrame:
-        return self.live.read().union(self.history.read())
+    def _unlogged(self, errors: DataFrame, origin: str) -> DataFrame:
+        """Each error that neither log has an entry for, once."""
+        entries = self.live.read().union(self.history.read())
+        logged = entries.filter(F.col("origin") == origin).selectExpr("origin_id AS error_id")
+        nearby = within_range_of(logged, errors, "error_id")
+        return absent_from(without_copies(errors, ETL_ERROR.key), nearby, ETL_ERROR.key)
 
 
 def _error_fields(error: BaseException) -> dict[str, object]:
@@ -235,10 +248,9 @@ def log_history_repair(
     history, removed = warehouse.adopt(source_dir, LOG_HISTORY), warehouse.table(REMOVED_COPIES)
     before, key = history.read(), LOG_HISTORY.key
     copies = before.groupBy(*key).agg((F.count("*") - 1).alias("copies")).filter("copies > 0")
-    run_together(
-        spark,
-        lambda: history.replace(in_key_order(without_copies(before, key), key)),
-        lambda: removed.replace(copies),
-    )
+    if (removed.replace(copies).greatest("copies") or 0) > MAX_COPIES_PER_TASK:
+        before = without_copies(before, key)
+    # Sorting into ranges brings the copies together, so one shuffle both orders and repairs.
+    history.replace(without_copies(before.repartitionByRange(*key), key).sortWithinPartitions(*key))
     repaired = history.read().join(removed.read(), list(key), "left")
     return repaired.select(*ETL_LOG_HISTORY.columns, F.zeroifnull("copies").alias("copies_removed"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from daybook.operators.keys import absent_from, latest_rows, within_range_of, without_copies
-from daybook.operators.numbering import last_number, number_rows
+from daybook.operators.keys import absent_from, first_rows, within_range_of, without_copies
+from daybook.operators.numbering import number_rows
 from daybook.sources.warehouse import PartitionedTable, Table
 
 
@@ -28,32 +29,24 @@ def append_new(table: Table, load: DataFrame, rising: str, label: str | None = N
     table.append(not_yet_stored(table, table.spec.project(load), rising), label)
 
 
-def upsert_latest(
-    table: PartitionedTable, load: DataFrame, version: str, label: str | None = None
+def upsert(
+    table: PartitionedTable, load: DataFrame, order: Column, label: str | None = None
 ) -> None:
-    """Merge a load so that the row with the greatest ``version`` stands for each key.
+    """Merge a load so that, of a key's stored and offered rows, the first in ``order`` stands.
 
-    Only the partitions that the load falls in, or that hold one of its keys, are rewritten. Of the
-    others just the keys are read.
+    An offered row wins a tie. The table is partitioned by an expression of its key, so a key never
+    changes partition, and the partitions that the load has no key for are not even read.
     """
     if table.has(label):
         return
-    keys, load = list(table.spec.key), table.spec.project(load)
-    if not table.exists():
-        table.replace(latest_rows(load, keys, [version]), label)
-        return
-    touched = _partitions_of(table, load)
-    if others := table.partitions() - touched:
-        matched = table.read_partitions(others).join(load.select(keys).distinct(), keys, "semi")
-        touched |= _partitions_of(table, matched)
-    merged = latest_rows(table.read_partitions(touched).union(load), keys, [version])
+    load = table.spec.project(load)
+    touched = table.partitions_of(load)
+    stored = table.read_partitions(touched).withColumn("_is_stored", F.lit(True))
+    candidates = load.withColumn("_is_stored", F.lit(False)).union(stored)
+    merged = first_rows(candidates, table.spec.key, [order, "_is_stored"])
     table.replace_partitions(touched, merged, label)
 
 
-def _partitions_of(table: PartitionedTable, rows: DataFrame) -> set[int]:
-    return {row[0] for row in rows.select(table.partition_of_row()).distinct().collect()}
-
-
 def append_numbered(
     table: Table, members: DataFrame, identity: Sequence[str], order: Sequence[str]
 ) -> None:
@@ -64,6 +57,5 @@ def append_numbered(
     (number,) = table.spec.key
     after = 0
     if table.exists():
-        stored = table.read()
-        members, after = absent_from(members, stored, identity), last_number(stored, number)
+        members, after = absent_from(members, table.read(), identity), table.greatest(number) or 0
     table.append(number_rows(members, order, number, after))

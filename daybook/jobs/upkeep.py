@@ -1,0 +1,77 @@
+"""Looking after a warehouse: what it holds, opening it to SQL, and gathering small files."""
+
+from __future__ import annotations
+
+import logging
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.operators.keys import in_key_order
+from daybook.sources.spec import Field, TableSpec
+from daybook.sources.warehouse import PartitionedTable, Table, Warehouse
+
+logger = logging.getLogger(__name__)
+
+TABLE_SIZE = TableSpec(
+    "table_size",
+    (
+        Field("table_name", "string"),
+        Field("row_count", "bigint"),
+        Field("write_count", "int"),
+        Field("file_count", "bigint"),
+        Field("stored_bytes", "bigint"),
+        Field("unused_folders", "array<string>"),
+    ),
+)
+
+
+def _size_of(table: Table) -> DataFrame:
+    size = table.files().select(
+        F.lit(table.spec.name).alias("table_name"),
+        F.lit(table.row_count()).alias("row_count"),
+        F.lit(table.write_count()).alias("write_count"),
+        F.count("*").alias("file_count"),
+        F.sum("length").alias("stored_bytes"),
+        F.lit(table.unused_folders()).alias("unused_folders"),
+    )
+    return TABLE_SIZE.project(size)
+
+
+def warehouse_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the tables of a warehouse with their rows, files and bytes.
+
+    A high ``write_count`` calls for ``table_compact``. ``unused_folders`` holds the superseded and
+    unfinished writes, which a retention policy may delete once every run has finished.
+    """
+    tables = Warehouse(spark, warehouse_dir).stored_tables().values()
+    return reduce(DataFrame.union, map(_size_of, tables), TABLE_SIZE.empty(spark))
+
+
+def warehouse_publish(spark: SparkSession, warehouse_dir: str, database: str = "dwh") -> DataFrame:
+    """Give each table of a warehouse a view in ``database``, and list that database's views.
+
+    The database is created if it is missing. A view shows its table as it stood when it was
+    published, so readers never see a load half done; publish again when the load has finished.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for name, table in Warehouse(spark, warehouse_dir).stored_tables().items():
+        table.publish(f"{database}.{name}")
+    views = spark.sql("SHOW VIEWS IN IDENTIFIER(:name)", {"name": database})
+    return views.filter("NOT isTemporary").selectExpr("namespace", "viewName AS view_name")
+
+
+def table_compact(
+    spark: SparkSession, warehouse_dir: str, table_name: str, order_by: str
+) -> DataFrame:
+    """Rewrite a table of many small appends as one write, and report its new size.
+
+    ``order_by`` names the column that loads and readers select by, such as ``loaded_at`` or
+    ``log_id``, so that they can go on skipping files. No other job may write the table meanwhile.
+    """
+    table = Warehouse(spark, warehouse_dir).stored_table(table_name)
+    if table is None or isinstance(table, PartitionedTable):
+        raise ValueError(f"{table_name} is partitioned, and every merge rewrites its partitions")
+    logger.info("gathering the %d writes of %s", table.write_count(), table.path)
+    return _size_of(table.replace(in_key_order(table.read(), [order_by])))

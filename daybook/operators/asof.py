@@ -57,7 +57,7 @@ def _last_day_if_small(states: DataFrame) -> int | None:
     """The timeline's last day if it has rows, can be broadcast and has no dense day."""
     if not fits_broadcast(states):
         return None
-    days = states.groupBy(_day_of(_AT).alias(_DAY)).count()
+    days = states.coalesce(1).groupBy(_day_of(_AT).alias(_DAY)).count()
     last_day, densest = days.agg(F.max(_DAY), F.max("count")).first()
     return last_day if densest and densest <= MAX_PROBED_CHANGES_PER_DAY else None
 
@@ -67,7 +67,7 @@ def _probe_by_day(rows: DataFrame, states: DataFrame, at: str, last_day: int) ->
     until, last = F.col("_until"), F.lit(last_day)
     days_in_force = F.sequence(_day_of(_AT), F.coalesce(_day_of(until), last))
     # The size check that allows the broadcast bounds this window too.
-    ended = states.withColumn("_until", F.lead(_AT).over(Window.orderBy(_AT, _STATE)))
+    ended = states.coalesce(1).withColumn("_until", F.lead(_AT).over(Window.orderBy(_AT, _STATE)))
     spans = ended.withColumn(_DAY, F.explode(days_in_force))
     moment = F.col(at)
     in_force = (

@@ -98,10 +98,12 @@ class BusinessCalendar:
 
     def _with_work_clock(self, rows: DataFrame, local: Column, name: str) -> DataFrame:
         """Add the reading of a clock that runs in working time only."""
-        today, number = F.to_date(local), F.col(_NUMBER)
+        today, second, number = F.col("_today"), F.col("_second"), F.col(_NUMBER)
         is_business_day = is_weekday(today) & ~number.eqNullSafe(F.col(_LAST_PASSED))
-        until_closing = OPENING_SECOND + WORKING_SECONDS - units_since_midnight(local, SECOND)
+        until_closing = OPENING_SECOND + WORKING_SECONDS - second
         still_to_work = F.least(F.greatest(until_closing, F.lit(0)), F.lit(WORKING_SECONDS))
         at_end_of_day = (number - F.col(_PASSED)) * WORKING_SECONDS
         reading = at_end_of_day - F.when(is_business_day, still_to_work).otherwise(0)
-        return self._holidays.look_up(rows, weekday_number(today), name, reading)
+        split = {"_today": F.to_date(local), "_second": units_since_midnight(local, SECOND)}
+        rows = self._holidays.look_up(rows.withColumns(split), weekday_number(today), name, reading)
+        return rows.drop(*split)

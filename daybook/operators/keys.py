@@ -29,12 +29,17 @@ def top_rows(
     return rows.withColumn(name, rank).filter(F.col(name) <= top)
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Per key, the one row that comes first in ``order``, nulls and all."""
+    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the one row that comes last in ``order``, nulls and all.
 
     Null order values come first, and rows that tie are taken to be copies.
     """
-    return top_rows(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+    return first_rows(rows, keys, [F.desc(name) for name in order])
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,17 +72,27 @@ def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
     return stored.filter(F.col(column).between(least, greatest))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, less those whose key ``wanted`` lacks if they can be dropped without a shuffle.
+
+    That is when the wanted keys pass the size check and can be broadcast. Use it ahead of a join
+    or an aggregation that would drop those rows anyway.
+    """
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Each side has a key at most once.
 
-    If only the keys of ``rows`` pass the size check, they are broadcast to pick their matches out
-    of ``stored``, which spares a large table the shuffle.
+    A small load spares a large table the shuffle, by picking its few matches out of it first.
     """
-    keys = list(keys)
-    known, offered = stored.select(keys), rows.select(keys)
-    if not fits_broadcast(known) and fits_broadcast(offered):
-        known = known.join(F.broadcast(offered), keys, "left_semi")
-    return rows.join(known, keys, "left_anti").select(*rows.columns)
+    known = stored.select(*keys)
+    if not fits_broadcast(known):
+        known = narrowed_to(known, rows, keys)
+    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
 
 def find_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

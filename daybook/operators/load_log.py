@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import MILLISECOND, at_time_of_day, units_since_midnight
@@ -10,6 +10,7 @@ from daybook.functions.messages import MESSAGE_LABELS, format_message
 from daybook.operators.asof import as_of_join
 from daybook.operators.keys import absent_from, latest_rows, within_range_of
 from daybook.operators.numbering import number_rows
+from daybook.session import fits_broadcast
 from daybook.sources.tables import ETL_LOG
 
 
@@ -31,7 +32,11 @@ def batch_starts(batches: DataFrame) -> DataFrame:
 
 def numbered_batches(batches: DataFrame) -> DataFrame:
     """:func:`batch_starts` with ``batch_no``, from 1 in order of start and then id."""
-    return number_rows(batch_starts(batches), ["batch_start", "batch_id"], "batch_no")
+    starts, order = batch_starts(batches), ["batch_start", "batch_id"]
+    if not fits_broadcast(starts):
+        return number_rows(starts, order, "batch_no")
+    batch_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return starts.coalesce(1).select(batch_no.alias("batch_no"), *starts.columns)
 
 
 def latest_batch_id(batches: DataFrame) -> Column:

@@ -29,12 +29,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     shifts = (
         ranges.groupBy("_range")
         .agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
+        .coalesce(1)
         .select("_range", (first_number - F.col("_first")).alias("_shift"))
     )
     number = (F.col("_position") + F.col("_shift")).alias(name)
     return ranges.join(F.broadcast(shifts), "_range").select(number, *rows.columns)
-
-
-def last_number(rows: DataFrame, name: str) -> int:
-    """The greatest number given out so far, 0 if none. Runs a Spark job."""
-    return rows.select(F.zeroifnull(F.max(name))).first()[0]

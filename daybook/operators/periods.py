@@ -1,4 +1,4 @@
-"""Spreading rows over months and summing them up the fiscal hierarchy."""
+"""Rows and periods: spreading over months, summing up the hierarchy, finding uncovered days."""
 
 from __future__ import annotations
 
@@ -97,3 +97,38 @@ def prorate_by_month(rows: DataFrame, first: Column, last: Column, amount: str)
     return split_by_month(rows, first, last).withColumns(
         {"day_count": days_through - days_before, "prorated_amount": prorated}
     )
+
+
+def uncovered_totals(
+    daily: DataFrame, ranges: DataFrame, keys: Sequence[str], *sums: Column
+) -> DataFrame:
+    """Add up the daily totals that lie in none of their key's ranges, per gap between the ranges.
+
+    ``daily`` has one row per key and ``day``; ``ranges`` run from ``start_date`` to ``end_date``
+    and may overlap. ``gap_start`` is null before a key's first range, ``gap_end`` after its last.
+
+    Days are never paired with ranges. A range is a step up and a step down, and a day is uncovered
+    where the running sum is 0, so a key's window holds at most two rows per calendar day.
+    """
+    step = F.stack(F.lit(2), "start_date", F.lit(1), F.date_add("end_date", 1), F.lit(-1))
+    steps = (
+        ranges.select(*keys, step.alias("day", "_step"))
+        .groupBy(*keys, "day")
+        .agg(F.sum("_step").alias("_step"))
+    )
+    is_step, so_far = F.isnotnull("_step"), Window.partitionBy(*keys).orderBy("day")
+    next_start = F.lead("gap_start").over(Window.partitionBy(*keys).orderBy("gap_start"))
+    return (
+        daily.unionByName(steps, allowMissingColumns=True)
+        .withColumns(
+            {
+                "gap_start": F.max(F.when(is_step, F.col("day"))).over(so_far),
+                "_covering": F.zeroifnull(F.sum("_step").over(so_far)),
+            }
+        )
+        .groupBy(*keys, "gap_start", "_covering")
+        .agg(F.count_if(~is_step).alias("day_count"), *sums)
+        .withColumn("gap_end", F.date_sub(next_start, 1))
+        .filter((F.col("_covering") == 0) & (F.col("day_count") > 0))
+        .drop("_covering")
+    )

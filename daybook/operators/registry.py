@@ -101,11 +101,17 @@ def numbered_schemas(systems: DataFrame) -> DataFrame:
     )
 
 
-def import_routines(systems: DataFrame) -> DataFrame:
-    """The ``name`` of each routine: one import per system but the catch-all, and the standard."""
+def with_import_routine(systems: DataFrame) -> DataFrame:
+    """The named systems but the catch-all, each with the ``routine_name`` that imports its data."""
     name = F.concat(F.lit(IMPORT_ROUTINE_PREFIX), F.replace("system_name", F.lit(" "), F.lit("_")))
-    imports = systems.filter(F.col("source_system_id") > UNKNOWN_ID).select(name.alias("name"))
-    return imports.union(_listed(systems, STANDARD_ROUTINES).select("name")).dropna().distinct()
+    has_routine = (F.col("source_system_id") > UNKNOWN_ID) & F.isnotnull("system_name")
+    return systems.filter(has_routine).withColumn("routine_name", name)
+
+
+def import_routines(systems: DataFrame) -> DataFrame:
+    """The ``name`` of each routine, once: the systems' imports and the standard ones."""
+    imports = with_import_routine(systems).select(F.col("routine_name").alias("name"))
+    return imports.union(_listed(systems, STANDARD_ROUTINES).select("name")).distinct()
 
 
 def namesake_routines(systems: DataFrame) -> DataFrame:

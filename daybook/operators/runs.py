@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import epoch_units, interval
 
-# Ids are compared within blocks of 2**18, those blocks within blocks of 2**41, and those with each
-# other, so no window holds more than 2**23 rows however the ids are spread.
+# Ids are first packed into words of 64 bits. Those are compared within blocks of 2**18 ids, the
+# blocks within blocks of 2**41, and those with each other, so no window holds more than 2**23 rows
+# however the ids are spread.
+_WORD = 64
 _BLOCK_BITS = (18, 41)
 
 
 def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     """The longest ranges of absent integers that lie between two present values of ``number``."""
-    spans = rows.select(number).dropna().distinct()
-    spans = spans.select(F.col(number).alias("low"), F.col(number).alias("high"))
-    gaps = []
+    spans, gaps = _present_spans(rows.select(F.col(number).alias("id")).dropna()), []
     for bits in _BLOCK_BITS:
         spans = spans.withColumn("block", F.shiftright("low", bits))
         gaps.append(_gaps_between(spans, Window.partitionBy("block")))
@@ -29,6 +29,26 @@ def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     return reduce(DataFrame.union, gaps)
 
 
+def _present_spans(ids: DataFrame) -> DataFrame:
+    """Disjoint ranges from ``low`` to ``high`` that hold exactly the ids.
+
+    Neighbouring ids share a word, so a dense log shuffles a 64th of its rows.
+    """
+    word, bit, bits = F.col("word"), F.col("bit"), F.col("bits")
+    position = F.pmod("id", F.lit(_WORD)).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    from_start = F.bin(F.call_function("shiftrightunsigned", bits, bit))
+    run_length = F.length(F.substring_index(from_start, "0", -1))
+    return (
+        ids.groupBy((F.col("id") - position).alias("word"))
+        .agg(F.bit_or(own_bit).alias("bits"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))))
+        .filter(F.bit_get(starts, bit) == 1)
+        .select((word + bit).alias("low"), (word + (bit + run_length - 1)).alias("high"))
+    )
+
+
 def _gaps_between(spans: DataFrame, neighbours: WindowSpec) -> DataFrame:
     first, last = F.col("high") + 1, F.col("next_low") - 1
     return (

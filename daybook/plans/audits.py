@@ -5,20 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions import zones
 from daybook.functions.clock import EPOCH, SECOND
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import money, money_total
-from daybook.operators.calendars import REPORTING_RANGE, CalendarRange
+from daybook.operators.calendars import REPORTING_RANGE, CalendarRange, request_problem
 from daybook.operators.conform import constraint_counts
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.keys import find_key_violations, without_copies
-from daybook.operators.totals import totals
+from daybook.operators.periods import uncovered_totals
+from daybook.operators.totals import combined_totals, totals
 from daybook.plans.inputs import read_current_records, read_postings
 from daybook.sources.landing import read_table
-from daybook.sources.tables import HOLIDAY, LINEITEM, LOAD_TABLES, STAGE_RECORD
+from daybook.sources.tables import CALENDAR_REQUEST, HOLIDAY, LINEITEM, LOAD_TABLES, STAGE_RECORD
 
 # A last change is believable in these years. They span less than a factor of a thousand from the
 # epoch, so a value fits at most one unit.
@@ -148,3 +150,48 @@ def calendar_fanout_audit(
             }
         )
     )
+
+
+def calendar_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The postings that none of their system's requested calendars has a day for.
+
+    Reports on those calendars silently lose them. One row per system and stretch of uncovered days
+    with postings, on ``day_count`` of its days. An end of the stretch is null if no calendar lies
+    on that side, so both are for a system without a usable request. Postings without a system or
+    a date are not looked at.
+    """
+    system, day = "source_system_id", F.col("posting_date").alias("day")
+    requests = read_table(spark, source_dir, CALENDAR_REQUEST).filter(request_problem().isNull())
+    daily = totals(read_postings(spark, source_dir).filter(F.isnotnull(system)), system, day)
+    return uncovered_totals(daily, requests, [system], *combined_totals()).select(
+        system, "gap_start", "gap_end", "day_count", "row_count", "total_amount"
+    )
+
+
+def zone_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows that get no local time because of their zone name, and the zone that was meant.
+
+    Rows are counted per system, ``problem`` and ``suggested_zone``. A 'misspelt' name is a known
+    one but for case or outer blanks. A 'missing' one gets the zone that its system names most
+    often, if any; ties go to the first by name. An 'unknown' one gets no suggestion.
+    """
+    name, zone, problem = F.col("timezone_name"), F.col("zone"), F.col("problem")
+    kind = (
+        F.when(name == zone, "none")
+        .when(zone.isNotNull(), "misspelt")
+        .when(F.trim(name) != "", "unknown")
+        .otherwise("missing")
+    )
+    # A system has at most ten groups, however many different names it sends.
+    ranked = F.when(problem == "none", F.struct(-F.col("row_count"), zone))
+    usual_zone = F.min(ranked).over(Window.partitionBy("source_system_id"))["zone"]
+    takes_usual = (problem == "missing") & F.isnotnull("source_system_id")
+    return (
+        read_table(spark, source_dir, STAGE_RECORD)
+        .withColumn("zone", zones.intended_zone(name))
+        .groupBy("source_system_id", kind.alias("problem"), zone)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("suggested_zone", F.when(takes_usual, usual_zone).otherwise(zone))
+        .filter(problem != "none")
+        .select("source_system_id", problem, "suggested_zone", "row_count")
+    )

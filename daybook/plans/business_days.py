@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import clock, zones
-from daybook.functions.fiscal import FiscalCalendar
+from daybook.functions.fiscal import FISCAL, FiscalCalendar
 from daybook.functions.numbers import money, money_total
 from daybook.operators.business_days import BusinessCalendar
 from daybook.operators.calendars import REPORTING_RANGE, CalendarRange
@@ -151,6 +151,37 @@ def month_end_close(
     )
 
 
+def posting_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete each fiscal month is on each business day after its end, to choose a close.
+
+    ``days_to_close`` is the earliest close, in business days after the month's end, for which a
+    posting was loaded in time; it is 0 for one loaded by that end. One row per month and such
+    number that has postings, with the month's ``amount_so_far`` and the ``share_so_far`` of rows.
+    """
+    month_end, loaded_on = F.col("month_end"), F.col("loaded_on")
+    loads = totals(
+        read_postings(spark, source_dir),
+        F.last_day("posting_date").alias("month_end"),
+        F.to_date("loaded_at").alias("loaded_on"),
+    )
+    needed = F.when(loaded_on > month_end, F.col("missed") + 1).otherwise(0)
+    # A window holds at most one row per business day.
+    month = Window.partitionBy("fiscal_year", "fiscal_month")
+    so_far = month.orderBy("days_to_close")
+    return (
+        read_business_calendar(spark, source_dir)
+        .with_days_between(loads, month_end, F.date_sub(loaded_on, 1), "missed")
+        .groupBy(FISCAL.year(month_end), FISCAL.month(month_end), needed.alias("days_to_close"))
+        .agg(*combined_totals())
+        .withColumns(
+            {
+                "amount_so_far": F.sum("total_amount").over(so_far),
+                "share_so_far": F.sum("row_count").over(so_far) / F.sum("row_count").over(month),
+            }
+        )
+    )
+
+
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """For how many business days each production system has been silent, as of the latest batch."""
     as_of = read_table(spark, source_dir, ETL_BATCH).select(F.max("batch_start_date")).scalar()

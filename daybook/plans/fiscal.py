@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.fiscal import FISCAL, FISCAL_BY_DAYS, FiscalCalendar
 from daybook.operators.calendars import CalendarRange
 from daybook.operators.holidays import with_day_flags
-from daybook.operators.keys import top_rows
+from daybook.operators.keys import narrowed_to, top_rows
 from daybook.operators.periods import HIERARCHY, prorate_by_month, roll_up_members, split_by_month
 from daybook.operators.registry import with_system_type
 from daybook.operators.skew import spread_join
@@ -125,7 +125,8 @@ def fiscal_totals_per_request(spark: SparkSession, source_dir: str) -> DataFrame
     """
     start, end, day = F.col("start_date"), F.col("end_date"), F.col("posting_date")
     requests = read_table(spark, source_dir, CALENDAR_REQUEST).dropna().filter(start <= end)
-    daily = totals(read_postings(spark, source_dir), "source_system_id", day)
+    postings = narrowed_to(read_postings(spark, source_dir), requests, ["source_system_id"])
+    daily = totals(postings, "source_system_id", day)
     daily = daily.withColumn("month_start", F.trunc(day, "month"))
     fiscal = FiscalCalendar.between(F.col("fiscal_start_date"), start)
     pieces = split_by_month(requests, start, end)

@@ -46,20 +46,21 @@ def batch_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Rows that were loaded before every batch, if there are any, form one row without a batch.
     """
-    batches = read_table(spark, source_dir, ETL_BATCH)
+    batches = numbered_batches(read_table(spark, source_dir, ETL_BATCH))
     records = read_table(spark, source_dir, STAGE_RECORD).select(
         "record_id", "source_system_id", "loaded_at"
     )
+    # Rows are shuffled with their batch's number, which is a fifth the size of its id.
     counts = (
-        with_running_batch(records, "loaded_at", batches, "batch_id")
-        .groupBy("batch_id")
+        as_of_join(records, batches.drop("batch_id"), "loaded_at", "batch_start", "batch_no")
+        .groupBy("batch_no")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_id").alias("record_count"),
             F.count_distinct("source_system_id").alias("system_count"),
         )
     )
-    return batch_starts(batches).join(counts, "batch_id", "full").fillna(0)
+    return batches.join(counts, "batch_no", "full").drop("batch_no").fillna(0)
 
 
 def batch_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:

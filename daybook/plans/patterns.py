@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions import zones
 from daybook.functions.dates import sequential_day
-from daybook.functions.messages import message_head, message_parts
+from daybook.functions.messages import error_text, message_head
 from daybook.operators.calendar_effects import fit_linear, fit_multiplicative
 from daybook.operators.clustering import with_cluster
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.load_log import logged_at
 from daybook.operators.spines import day_spine
 from daybook.operators.templates import cut_extensions, mask_parameters, shape_of
-from daybook.plans.inputs import local_opening, read_convertible_openings, read_log_entries
+from daybook.plans.inputs import read_convertible_openings, read_log_entries
 from daybook.session import checkpoint
 from daybook.sources.landing import read_table
 from daybook.sources.tables import HOLIDAY, STAGE_RECORD
@@ -87,7 +88,8 @@ def source_load_profiles(
     profiles = (
         read_convertible_openings(spark, source_dir)
         .filter(F.isnotnull("source_system_id"))
-        .select("source_system_id", F.hour(local_opening()).alias("hour"))
+        .withColumn("zone", zones.daylight_offset(F.col("timezone_name")))
+        .withColumn("hour", zones.local_hour(F.col("opened_utc"), F.col("zone")))
         .groupBy("source_system_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -121,12 +123,11 @@ def error_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     ``<*>`` stands for values, columns and tables. An entry's text is the error text of a standard
     message, or all of any other. Every entry that has one counts for exactly one template.
     """
-    message, head = F.col("message"), F.col("head")
-    text = F.when(head.isNull(), message).otherwise(message_parts(message, head)["error_message"])
+    message = F.col("message")
     entries = (
         read_log_entries(spark, source_dir)
         .withColumn("head", message_head(message))
-        .withColumn("template", shape_of(text))
+        .withColumn("template", shape_of(error_text(message, F.col("head"))))
         .select(
             "template",
             F.isnotnull("template").cast("int").alias("entry_count"),

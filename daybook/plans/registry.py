@@ -9,7 +9,7 @@ from daybook.operators.asof import as_of_join
 from daybook.operators.history import dated_versions
 from daybook.operators.keys import certainly_not_in
 from daybook.operators.merge import check_load, preview_merge
-from daybook.operators.registry import NAME_ONLY, numbered_schemas
+from daybook.operators.registry import NAME_ONLY, numbered_schemas, with_import_routine
 from daybook.sources.landing import read_table
 from daybook.sources.tables import (
     SOURCE_SYSTEM,
@@ -41,6 +41,27 @@ def schemas_provably_new(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def routine_name_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The import routines that several registered systems would have to share.
+
+    A routine is named after its system with blanks turned into underscores, so namesakes get the
+    same one, and so do 'A B' and 'A_B'. The setup lists it once; this shows whose data it must
+    fetch. One row per such routine, where a ``name_count`` above 1 means that the names differ.
+    """
+    return (
+        with_import_routine(read_table(spark, source_dir, SOURCE_SYSTEM))
+        .groupBy("routine_name")
+        .agg(
+            F.count("*").alias("system_count"),
+            F.count_distinct("system_name").alias("name_count"),
+            F.count_if("is_production").alias("production_count"),
+            F.min("source_system_id").alias("first_system_id"),
+            F.max("source_system_id").alias("last_system_id"),
+        )
+        .filter(F.col("system_count") > 1)
+    )
+
+
 def merge_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the staged load would insert or change, and what a name-only upsert would miss."""
     load = check_load(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), SOURCE_SYSTEM)

@@ -133,15 +133,16 @@ def rolling_13_weeks(spark: SparkSession, source_dir: str, weeks: int = 13) -> D
 def account_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many accounts of each first month are active in each later month."""
     month = dates.sequential_month(F.to_date("opened_utc"), F.lit(REPORTING_RANGE.start))
-    cohort = F.min("month").over(Window.partitionBy("account_id"))
     # Every account is active in its first month, so no month has more than the cohort.
     size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
     return (
         read_table(spark, source_dir, STAGE_RECORD)
         .filter(F.isnotnull("account_id") & F.isnotnull("opened_utc"))
-        .select("account_id", month.cast("int").alias("month"))
-        .distinct()
-        .withColumn("cohort_month", cohort)
+        .groupBy("account_id")
+        # A set holds each month once, so the calendar bounds it however many rows an account has.
+        .agg(F.collect_set(month.cast("int")).alias("months"))
+        .withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("cohort_month", (F.col("month") - F.col("cohort_month")).alias("months_since"))
         .agg(F.count("*").alias("active_accounts"))
         .withColumn("cohort_size", size)

@@ -21,19 +21,23 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import shared_folder
 from daybook.sources.files import make_folder, matching_paths
 from daybook.sources.landing import has_landed, read_table
-from daybook.sources.spec import TableSpec
+from daybook.sources.spec import Field, TableSpec
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _FOLDER_NAME = re.compile(rf"(\d+)-(replace|append|patch)(?:-({_LABEL.pattern}))?", re.ASCII)
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PARTITION = "part"
 
+# Up to this many partitions, every task writes its own file into each. For more, the rows are
+# first shuffled by partition, or the files would be too many and too small.
+FEW_PARTITIONS = 8
+
 
 class _Write(NamedTuple):
     number: int
@@ -74,6 +78,10 @@ class Table:
         """Whether a write with this label has finished."""
         return label is not None and any(write.label == label for write in self._finished())
 
+    def version(self) -> int:
+        """A number that rises with each finished write; 0 before the first."""
+        return max((write.number for write in self._finished()), default=0)
+
     def generation(self) -> int:
         """A number that rises each time the table is replaced; 0 if it never was."""
         return _last_replace(self._finished())
@@ -84,14 +92,47 @@ class Table:
             return self._initial
         return self._scan(self._data_folders())
 
+    def read_or_empty(self) -> DataFrame:
+        """:meth:`read`, with no rows for a table that doesn't exist yet."""
+        return self.read() if self.exists() else self.spec.empty(self.spark)
+
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the one write that carries the label."""
         return self._scan([write.path for write in self._finished() if write.label == label])
 
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that were written after the table had the given :meth:`version`."""
+        return self._scan([write.path for write in self._finished() if write.number > version])
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each file of the stored table."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self._data_folders()).select("path", "length")
+
     def row_count(self) -> int:
         """The number of stored rows, read back from the files."""
         return self.read().count()
 
+    def write_count(self) -> int:
+        """The number of writes that make up the stored table."""
+        return len(self._current())
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of a whole-number column; None if it has none.
+
+        The newest write is searched first. The earlier ones are only asked for greater values, so
+        for a column that rises over time just their footers are read.
+        """
+
+        def greatest_in(rows: DataFrame) -> int | None:
+            return rows.select(F.max(column)).first()[0]
+
+        folders = self._data_folders() if self._finished() else []
+        newest = greatest_in(self._scan(folders[-1:])) if len(folders) > 1 else None
+        if newest is None:
+            return greatest_in(self.read()) if self.exists() else None
+        return greatest_in(self.read().filter(F.col(column) >= newest))
+
     def create_if_missing(self) -> Table:
         """Store the table, with its initial rows or empty, unless it is stored already."""
         if not self._finished():
@@ -117,7 +158,7 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which a retention policy may delete between runs."""
+        """Superseded and unfinished writes, which may be deleted once every run has finished."""
         used = [f"{path}/" for path in (*self._data_folders(), self._current()[-1].path)]
         return [
             write.path
@@ -126,21 +167,18 @@ class Table:
         ]
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str | None, subfolders: Collection[str] = ()
+        self, kind: str, rows: DataFrame, label: str | None, partitions: Collection[int] = ()
     ) -> Table:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '.', '_' and '-': {label!r}")
         if not self.has(label):
             number = max((write.number for write in self._started()), default=0) + 1
             folder = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            for name in subfolders:
-                make_folder(self.spark, f"{folder}/{name}")
-            writer = self._writer(self.spec.project(rows)).option(_MARK_SUCCESS, True)
-            writer.parquet(folder, mode="append" if subfolders else "errorifexists")
+            self._save(self.spec.project(rows), folder, partitions)
         return self
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _save(self, rows: DataFrame, folder: str, partitions: Collection[int]) -> None:
+        rows.write.option(_MARK_SUCCESS, True).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -172,29 +210,29 @@ class PartitionedTable(Table):
     the earlier folders of the partitions it holds.
     """
 
-    def partition_of_row(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.expr(self.spec.partition)
-
-    def partitions(self) -> set[int]:
-        """The partitions that the table has."""
-        return {_partition_in(path) for path in self._data_folders()}
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` belong in, whose number the declaration bounds."""
+        return {row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()}
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        """The rows of the given partitions; the files of the others are not opened."""
-        folders = self._data_folders()
+        """The stored rows of the given partitions; the files of the others are not opened."""
+        folders = self._data_folders() if self.exists() else []
         return self._scan([path for path in folders if _partition_in(path) in partitions])
 
     def replace_partitions(
         self, partitions: Collection[int], rows: DataFrame, label: str | None = None
     ) -> Table:
         """Make ``rows`` the whole content of the partitions; one that gets no rows is emptied."""
-        return self._write("patch", rows, label, [f"{_PARTITION}={own}" for own in partitions])
+        return self._write("patch", rows, label, partitions)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives files of even size: it splits large partitions and joins small ones.
-        placed = rows.withColumn(_PARTITION, self.partition_of_row())
-        return placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+    def _save(self, rows: DataFrame, folder: str, partitions: Collection[int]) -> None:
+        for partition in partitions:
+            make_folder(self.spark, f"{folder}/{_PARTITION}={partition}")
+        placed = rows.withColumn(_PARTITION, F.expr(self.spec.partition))
+        if not 0 < len(partitions) <= FEW_PARTITIONS:
+            # Rebalancing gives files of even size: it splits large partitions and joins small ones.
+            placed = placed.hint("rebalance", _PARTITION)
+        placed.write.option(_MARK_SUCCESS, True).parquet(folder, "append", partitionBy=_PARTITION)
 
     def _data_folders(self) -> list[str]:
         folders: dict[int, list[str]] = {}
@@ -226,12 +264,32 @@ class Warehouse:
         kind = PartitionedTable if spec.partition else Table
         return kind(self.spark, self.path(spec.name), spec)
 
+    def starting_from(self, spec: TableSpec, rows: DataFrame) -> Table:
+        """The declared table, which reads as ``rows`` until it is first written."""
+        return Table(self.spark, self.path(spec.name), spec, initial=rows)
+
     def adopt(self, source_dir: str, spec: TableSpec) -> Table:
         """The declared table. If missing it starts from its landed namesake, or else empty."""
         if not has_landed(self.spark, source_dir, spec):
             return self.table(spec).create_if_missing()
-        landed = read_table(self.spark, source_dir, spec)
-        return Table(self.spark, self.path(spec.name), spec, initial=landed)
+        return self.starting_from(spec, read_table(self.spark, source_dir, spec))
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has files, by name, for work that needs no declaration."""
+        markers = matching_paths(self.spark, f"{self.root}/*/*/_SUCCESS")
+        writes = _writes([marker.removesuffix("/_SUCCESS") for marker in markers])
+        names = sorted({write.path.split("/")[-2] for write in writes})
+        return {name: table for name in names if (table := self.stored_table(name))}
+
+    def stored_table(self, name: str) -> Table | None:
+        """A table under the columns that its files have; None if it is stored without files."""
+        path = self.path(name)
+        kind = PartitionedTable if matching_paths(self.spark, f"{path}/*/{_PARTITION}=*") else Table
+        any_file = kind(self.spark, path, TableSpec(name, ())).files().first()
+        if any_file is None:
+            return None
+        fields = (Field(*column) for column in self.spark.read.parquet(any_file.path).dtypes)
+        return kind(self.spark, path, TableSpec(name, tuple(fields)))
 
 
 def row_counts(*tables: Table) -> DataFrame:

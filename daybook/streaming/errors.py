@@ -63,12 +63,12 @@ def stream_error_log(
     Errors whose script name doesn't fit the log go to ``etl_error_refused``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    log = warehouse.table(ERROR_LOG).create_if_missing()
+    log = warehouse.table(ERROR_LOG)
     batches = read_table(spark, source_dir, ETL_BATCH)
 
     def append_entries(errors: DataFrame, label: str) -> None:
-        # Ids run from 1 without gaps, so the last is the row count, which the file footers hold.
-        entries = as_entries(not_yet_stored(log, errors, "error_id"), after=log.row_count())
+        new = not_yet_stored(log, errors, "error_id")
+        entries = as_entries(new, after=log.greatest("log_id") or 0)
         log.append(with_requested_batch(entries, batches), label)
 
     def write(errors: DataFrame, label: str) -> None:
@@ -81,7 +81,7 @@ def stream_error_log(
 
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
     for_each_batch(errors, warehouse, ERROR_LOG.name, write)
-    return log.read()
+    return log.create_if_missing().read()
 
 
 def stream_error_bursts(
@@ -97,7 +97,7 @@ def stream_error_bursts(
     two bursts of any age, which a session window behind a watermark could not.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    bursts = warehouse.table(ERROR_BURST).create_if_missing()
+    bursts = warehouse.table(ERROR_BURST)
     unite = partial(merge_bursts, keys=["script_name"], max_gap=timedelta(minutes=gap_minutes))
 
     def update(errors: DataFrame, label: str) -> None:
@@ -114,4 +114,4 @@ def stream_error_bursts(
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
     real_errors = errors.filter(F.col("error_severity") > 0).select(*COUNTED_ERROR.columns)
     for_each_batch(real_errors, warehouse, ERROR_BURST.name, update)
-    return bursts.read()
+    return bursts.create_if_missing().read()

@@ -43,7 +43,7 @@ def stream_guarded_load(
     The outcome is 'loaded' or the first column that failed; only loaded lines have an amount.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    counts = warehouse.table(LINE_OUTCOME).create_if_missing()
+    counts = warehouse.table(LINE_OUTCOME)
 
     def write(batch: DataFrame, label: str) -> None:
         stored = store_lines(warehouse, batch, label).together()
@@ -57,4 +57,4 @@ def stream_guarded_load(
 
     lines = read_stream(spark, source_dir, STAGE_EXTRACT, files_per_batch)
     for_each_batch(lines, warehouse, LINE_OUTCOME.name, write)
-    return counts.read()
+    return counts.create_if_missing().read()

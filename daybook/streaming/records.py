@@ -98,9 +98,8 @@ def stream_fiscal_totals(
 
     records = read_stream(spark, source_dir, STAGE_RECORD, files_per_batch)
     postings = records.filter(F.isnotnull("posting_date")).select(*COUNTED_POSTING.columns)
-    table.create_if_missing()
     for_each_batch(postings, warehouse, FISCAL_TOTALS.name, count)
-    return table.read()
+    return table.create_if_missing().read()
 
 
 def stream_local_hour_counts(
@@ -115,7 +114,7 @@ def stream_local_hour_counts(
     hours of the covered years.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(HOUR_COUNTS).create_if_missing()
+    table = warehouse.table(HOUR_COUNTS)
     opened, zone_name, hour = F.col("opened_utc"), F.col("timezone_name"), F.col("utc_hour")
     records = read_stream(spark, source_dir, STAGE_RECORD, files_per_batch)
     hour_number = clock.epoch_units(opened, clock.HOUR).alias("hour")
@@ -137,4 +136,4 @@ def stream_local_hour_counts(
             fold_into(table, changed_hours, newest, label)
 
     for_each_batch(counts, warehouse, HOUR_COUNTS.name, update)
-    return table.read()
+    return table.create_if_missing().read()

@@ -30,9 +30,8 @@ def stream_source_system_merge(
 ) -> DataFrame:
     """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer."""
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = warehouse.table(CURRENT_SYSTEM)
-    if not registry.exists():
-        registry.replace(warehouse.adopt(source_dir, SOURCE_SYSTEM).read())
+    systems = warehouse.adopt(source_dir, SOURCE_SYSTEM).read()
+    registry = warehouse.starting_from(CURRENT_SYSTEM, CURRENT_SYSTEM.project(systems))
     feed = read_stream(spark, source_dir, SOURCE_SYSTEM_FEED, files_per_batch)
     for_each_batch(
         feed.withColumnRenamed("change_id", "last_change_id"),
@@ -40,4 +39,4 @@ def stream_source_system_merge(
         CURRENT_SYSTEM.name,
         lambda changes, label: fold_into(registry, changes, _winning_changes, label),
     )
-    return registry.read().drop("staged_at")
+    return registry.create_if_missing().read().drop("staged_at")

@@ -1,7 +1,9 @@
 """Running a stream into warehouse tables, with every row taking effect exactly once.
 
 After a stop, Spark hands the last micro-batch over again under the same epoch. Writes are labelled
-with the epoch, so those that had finished are skipped and the others are made up for.
+with the epoch, so those that had finished are skipped and the others are made up for. The label
+also holds the id that Spark keeps in the stream's checkpoint: a stream whose checkpoint was lost
+counts its epochs from 0 again, and must not take them for those it has written before.
 """
 
 from __future__ import annotations
@@ -29,15 +31,20 @@ def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], None]
 ) -> None:
     """Call ``write`` with each micro-batch and the label that its writes must carry."""
-    writer = rows.writeStream.foreachBatch(lambda batch, epoch: write(batch, f"{name}-{epoch}"))
-    run_available(writer.outputMode("update"), warehouse, name)
+
+    def write_labelled(batch: DataFrame, epoch: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{stream_id}-{epoch}")
+
+    writer = rows.writeStream.foreachBatch(write_labelled).outputMode("update")
+    run_available(writer, warehouse, name)
 
 
 def fold_into(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
     """Replace a summary table by ``combine`` of its rows and those of a micro-batch."""
-    table.replace(combine(table.read().union(table.spec.project(rows))), label)
+    table.replace(combine(table.read_or_empty().union(table.spec.project(rows))), label)
 
 
 def first_sightings(seen: Table, rows: DataFrame, rising: str, label: str) -> DataFrame:

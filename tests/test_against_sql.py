@@ -32,9 +32,11 @@ def test_on_empty_tables(spark, empty_dir, run):
         "error_log_write",
         "fact_dimension_keys",
         "fiscal_rollup",
+        "fiscal_totals_per_request",
         "log_batch_backfill",
         "order_to_ship_boundaries",
         "schemas_provably_new",
+        "script_failure_streaks",
         "script_last_error",
         "stream_fiscal_totals",
     ],

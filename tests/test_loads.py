@@ -2,7 +2,9 @@
 
 from datetime import datetime
 from itertools import pairwise
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -34,17 +36,41 @@ def test_the_last_loaded_version_stands_whatever_comes_first(spark, warehouse_di
     assert bag(table.read()) == bag(frame(spark, STAGE_RECORD, latest.values()))
 
 
-def test_a_merge_rewrites_only_the_quarters_it_touches(spark, warehouse_dir):
+def test_a_merge_opens_only_the_blocks_of_ids_it_touches(spark, warehouse_dir):
     def load(*versions):
         rows = [{"record_id": i, "loaded_at": datetime(2025, month, 1)} for i, month in versions]
         warehouse = Warehouse(spark, warehouse_dir)
         return facts.merge_records(warehouse, frame(spark, STAGE_RECORD, rows))
 
-    first_quarter = load((1, 1), (2, 4), (3, 7)).read_partitions({20251}).inputFiles()
-    table = load((2, 10), (3, 5))
-    assert table.read_partitions({20251}).inputFiles() == first_quarter
+    second, third = 10**9, -(2**63)
+    (untouched,) = load((1, 1), (second, 4), (third, 7)).read_partitions({0}).inputFiles()
+    file = Path(urlparse(untouched).path)
+    content = file.read_bytes()
+    # The file is made unreadable for the test, so a merge that opened it would fail.
+    file.write_bytes(bytes(len(content)))
+    table = load((second, 10), (third, 5))
+    file.write_bytes(content)
+    assert table.read_partitions({0}).inputFiles() == [untouched]
     months = table.read().select("record_id", F.month("loaded_at"))
-    assert sorted(months.collect()) == [(1, 1), (2, 10), (3, 7)]
+    assert sorted(months.collect()) == [(third, 7), (1, 1), (second, 10)]
+
+
+def test_a_merge_over_many_blocks_writes_one_file_for_each(spark, warehouse_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    load = spark.range(200).selectExpr("id * 100000000 AS record_id", "'2025-01-01' AS loaded_at")
+    table = facts.merge_records(Warehouse(spark, warehouse_dir), load)
+    assert (table.row_count(), table.files().count()) == (200, 20)
+
+
+def test_a_version_offered_again_takes_on_holidays_entered_since(spark, warehouse_dir):
+    day = datetime(2025, 3, 4)
+    rows = frame(spark, STAGE_RECORD, [{"record_id": 1, "loaded_at": day, "posting_date": day}])
+    flags = []
+    for holidays in [], [{"observed_date": day}]:
+        stamped = facts.with_posting_period(rows, frame(spark, HOLIDAY, holidays))
+        table = facts.merge_records(Warehouse(spark, warehouse_dir), stamped, facts.FACT_RECORD)
+        flags += [row.is_business_day for row in table.read().collect()]
+    assert flags == [True, False]
 
 
 def test_members_keep_their_numbers_and_new_ones_go_on(spark, tmp_path, warehouse_dir):

@@ -1,5 +1,6 @@
 """A job or stream that is stopped between its writes, and run again, loses and doubles nothing."""
 
+import shutil
 from contextlib import nullcontext
 from random import Random
 
@@ -33,10 +34,10 @@ JOB_STOPS = {
 
 # Each stream with its table and its stops: (table written, after the write, writes let through).
 STREAM_STOPS = {
-    "stream_error_log": (tables.ETL_ERROR, [("error_log", False, 1), ("error_log", True, 0)]),
+    "stream_error_log": (tables.ETL_ERROR, [("error_log", False, 0), ("error_log", True, 0)]),
     "stream_error_bursts": (
         tables.ETL_ERROR,
-        [("error_burst", False, 1), ("error_burst", True, 0)],
+        [("error_burst", False, 0), ("error_burst", True, 0)],
     ),
     "stream_fiscal_totals": (
         tables.STAGE_RECORD,
@@ -44,7 +45,7 @@ STREAM_STOPS = {
     ),
     "stream_local_hour_counts": (
         tables.STAGE_RECORD,
-        [("local_hour_counts", False, 1), ("local_hour_counts", True, 0)],
+        [("local_hour_counts", False, 0), ("local_hour_counts", True, 0)],
     ),
     "stream_guarded_load": (
         tables.STAGE_EXTRACT,
@@ -65,6 +66,15 @@ def shuffled_thirds(spec):
     return [rows[start::3] for start in range(3)]
 
 
+def assert_stream_matches_sql(result, stream, source_dir):
+    sql = expected_sql(stream)
+    if "log_id" in result.columns:
+        # Log ids follow the order of arrival, so only their set is fixed.
+        assert bag(result.select("log_id")) == bag(result.sparkSession.range(1, result.count() + 1))
+        result, sql = result.drop("log_id"), f"SELECT * EXCLUDE (log_id) FROM ({sql})"
+    assert_matches_sql(result, sql, source_dir)
+
+
 @pytest.mark.parametrize("name", JOB_STOPS)
 def test_a_job_gives_its_result_after_stops(spark, odd_dir, warehouse_dir, name):
     job = entry_points()[name]
@@ -149,12 +159,18 @@ def test_a_stream_in_pieces_with_stops(spark, tmp_path, warehouse_dir, name):
             stream(spark, source_dir, warehouse_dir, files_per_batch=1)
     land(tmp_path, spec, late)
     result = stream(spark, source_dir, warehouse_dir, files_per_batch=1)
-    sql = expected_sql(stream)
-    if "log_id" in result.columns:
-        # Log ids follow the order of arrival, so only their set is fixed.
-        assert bag(result.select("log_id")) == bag(spark.range(1, result.count() + 1))
-        result, sql = result.drop("log_id"), f"SELECT * EXCLUDE (log_id) FROM ({sql})"
-    assert_matches_sql(result, sql, source_dir)
+    assert_stream_matches_sql(result, stream, source_dir)
+
+
+@pytest.mark.parametrize("name", STREAM_STOPS)
+def test_a_stream_that_lost_its_checkpoint_still_takes_in_new_files(spark, tmp_path, name):
+    stream, (spec, _) = entry_points()[name], STREAM_STOPS[name]
+    source_dir, warehouse = land_static_tables(tmp_path), tmp_path / "warehouse"
+    early, *late = shuffled_thirds(spec)
+    stream(spark, land(tmp_path, spec, early), str(warehouse))
+    shutil.rmtree(warehouse / "checkpoints")
+    land(tmp_path, spec, [row for rows in late for row in rows])
+    assert_stream_matches_sql(stream(spark, source_dir, str(warehouse)), stream, source_dir)
 
 
 def test_the_appending_stream_replays_an_unconfirmed_batch_harmlessly(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.catalog import entry_points, expected_sql
 from daybook.functions.clock import from_epoch_units
+from daybook.jobs import load_log
 from daybook.operators import asof, skew
 from daybook.operators.keys import in_key_order
 from daybook.operators.numbering import number_rows
@@ -99,3 +100,9 @@ def test_a_dense_timeline_is_merged_by_sorting_and_not_probed(spark, odd_dir, mo
     result = report(spark, odd_dir)
     assert "_until" not in plan_of(result)
     assert_matches_sql(result, expected_sql(report), odd_dir)
+
+
+def test_a_repair_thins_out_an_entry_with_very_many_copies_first(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(load_log, "MAX_COPIES_PER_TASK", 2)
+    repair = load_log.log_history_repair
+    assert_matches_sql(repair(spark, odd_dir), expected_sql(repair), odd_dir)

@@ -1,0 +1,54 @@
+"""Listing, publishing and compacting the tables of a warehouse without their declarations."""
+
+import pytest
+
+from daybook.jobs.upkeep import table_compact, warehouse_publish, warehouse_tables
+from daybook.sources.spec import Field, TableSpec
+from daybook.sources.warehouse import Warehouse
+from tests.support import bag
+
+ITEM = TableSpec("item", (Field("id", "bigint"), Field("at", "timestamp_ntz")), key=("id",))
+ITEM_BY_TENS = ITEM.derive("item_by_tens", partition="id DIV 10")
+
+
+@pytest.fixture
+def warehouse(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    for start in 8, 0, 4:
+        warehouse.table(ITEM).append(spark.range(start, start + 4, numPartitions=2))
+    by_tens = warehouse.table(ITEM_BY_TENS).replace(spark.range(30))
+    by_tens.replace_partitions({1}, spark.range(10, 11))
+    warehouse.table(ITEM_BY_TENS.derive("without_files")).create_if_missing()
+    return warehouse
+
+
+def test_tables_are_listed_with_their_sizes(spark, warehouse, tmp_path):
+    sizes = sorted(row[:4] for row in warehouse_tables(spark, warehouse.root).collect())
+    assert sizes == [("item", 12, 3, 6), ("item_by_tens", 21, 2, 3)]
+    assert warehouse_tables(spark, str(tmp_path / "elsewhere")).collect() == []
+
+
+def test_a_view_shows_a_load_only_once_it_is_published(spark, warehouse):
+    views = warehouse_publish(spark, warehouse.root, "sales")
+    assert bag(views) == {("sales", "item"): 1, ("sales", "item_by_tens"): 1}
+    assert bag(spark.table("sales.item_by_tens")) == bag(warehouse.table(ITEM_BY_TENS).read())
+    warehouse.table(ITEM).append(spark.range(1))
+    assert spark.table("sales.item").count() == 12
+    warehouse_publish(spark, warehouse.root, "sales")
+    assert spark.table("sales.item").count() == 13
+
+
+def test_compacting_keeps_the_rows_and_frees_the_small_writes(spark, warehouse):
+    table = warehouse.table(ITEM)
+    before = bag(table.read())
+    size = table_compact(spark, warehouse.root, "item", order_by="id").first()
+    assert (size.write_count, size.file_count, len(size.unused_folders)) == (1, 1, 3)
+    assert bag(table.read()) == before
+    assert [row.id for row in table.read().collect()] == list(range(12))
+
+
+def test_only_a_stored_unpartitioned_table_is_compacted(spark, warehouse):
+    with pytest.raises(ValueError, match="is partitioned"):
+        table_compact(spark, warehouse.root, "item_by_tens", order_by="id")
+    with pytest.raises(FileNotFoundError):
+        table_compact(spark, warehouse.root, "missing", order_by="id")

@@ -60,7 +60,7 @@ def test_every_local_time_leads_back_to_its_instant(spark, zone):
 
 @pytest.mark.parametrize("day", [date(2024, 3, 10), date(2024, 11, 3), date(2038, 1, 19)])
 def test_the_minute_table_on_a_day_of_note(spark, warehouse_dir, day):
-    table = minute_table_build(spark, None, warehouse_dir, day, day)
+    table = minute_table_build(spark, warehouse_dir, day, day)
     rows = records(table.orderBy("utc_datetime"))
     assert table.columns == MINUTE_TABLE.columns
     assert len(rows) == 24 * 60
