@@ -1,5 +1,6 @@
 """Jobs: they read the source folder, write warehouse tables and return what they stored.
 
-Each takes a session, the source folder and ``warehouse_dir``; without the last it writes to a new
-warehouse in the cluster's shared folder. Any job can be stopped at any point and run again.
+Each takes a session, the source folder if it needs one, and ``warehouse_dir``. Without the last,
+a load writes to a new warehouse in the cluster's shared folder, which suits a trial run. Any job
+can be stopped at any point and run again.
 """

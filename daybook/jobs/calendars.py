@@ -124,7 +124,12 @@ def calendar_build(
     run_year: int = calendars.RUN_YEAR,
     fiscal_start: date = calendars.REPORTING_RANGE.fiscal_start,
 ) -> DataFrame:
-    """Rebuild the date table with running numbers and ISO weeks, through the year after the run."""
+    """Rebuild the date table with running numbers and ISO weeks, through the year after the run.
+
+    Each day from ``start`` gets one row, however many holiday rows it has. Fiscal attributes are
+    those of the day moved forward by the months from ``fiscal_start`` to ``start``. The table
+    ``date`` is replaced, rows and schema, and its row count is logged.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     span = CalendarRange.for_run_year(start, run_year, fiscal_start)
     holidays = read_holidays(warehouse, source_dir)
@@ -137,7 +142,11 @@ def calendar_build_us_weeks(
     warehouse_dir: str | None = None,
     span: CalendarRange = calendars.REPORTING_RANGE,
 ) -> DataFrame:
-    """Rebuild the date table with US weeks; a day appears once per holiday set at its midnight."""
+    """Rebuild the date table with US weeks; a day appears once per holiday set at its midnight.
+
+    This suits readers that expect weeks from Sunday and an exact match on the holiday's date. The
+    table ``date`` then has no key; ``calendar_fanout_audit`` shows what a join to it counts twice.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     holidays = read_holidays(warehouse, source_dir)
     return rebuild_date_table(warehouse, holidays, span, calendars.US_WEEKS).read()
@@ -149,7 +158,12 @@ def calendar_build_default_member(
     warehouse_dir: str | None = None,
     span: CalendarRange = calendars.MASTER_RANGE,
 ) -> DataFrame:
-    """Rebuild the master date table: US weeks, a unique key, no nulls, a row for unknown dates."""
+    """Rebuild the master date table: US weeks, a unique key, no nulls, a row for unknown dates.
+
+    Facts with a missing or unmatched date point at the row 1900-01-01, whose numbers are 0 and
+    texts empty, so that no inner join loses them. A holiday matches only if it was entered at
+    midnight, and days with several such rows are listed in ``holiday_clash``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return rebuild_master_date_table(warehouse, read_holidays(warehouse, source_dir), span).read()
 
@@ -160,7 +174,13 @@ def calendar_build_day_shift(
     warehouse_dir: str | None = None,
     span: CalendarRange = YEAR_2017,
 ) -> DataFrame:
-    """Refill the calendar table for a range, with fiscal attributes shifted by days."""
+    """Refill the calendar table for a range, with fiscal attributes shifted by days.
+
+    Unlike a shift by months, this never gives two days the same fiscal date. In the table
+    ``calendar`` Sunday is day 0, names are padded to nine characters, both quarter labels show the
+    calendar quarter, and a day appears once per holiday row. :func:`refill_calendar` returns the
+    number of rows to a caller that needs it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = refill_calendar(warehouse, read_holidays(warehouse, source_dir), span)
     logger.info("loaded %d calendar rows", loaded)
@@ -192,7 +212,10 @@ def calendar_build_per_request(
 
 
 def time_table_build(spark: SparkSession, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of the 86,400 seconds of a day. It needs nothing from the source folder."""
+    """Rebuild the table of the 86,400 seconds of a day.
+
+    Facts join to it on ``second_of_day`` to be grouped by hour, minute or half of the day.
+    """
     table = Warehouse(spark, warehouse_dir).table(TIME_OF_DAY)
     return _reported(table.replace(time_dimension(spark)))
 

@@ -79,7 +79,9 @@ def extract_guarded_load(
 ) -> DataFrame:
     """Load the landed text lines, logging each that fails conversion under the latest batch.
 
-    Returns every stored line: its typed values, or the first column that failed.
+    Good lines go to ``document_line`` and the others to ``document_line_failed``;
+    ``DOCUMENT_LAYOUT`` says what each column accepts. A line id that is already stored is passed
+    over. Returns every stored line: its typed values, or the first column that failed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     log = LoadLog.adopt(warehouse, source_dir)

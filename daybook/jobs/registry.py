@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.conform import conform
-from daybook.operators.merge import UpdateRule, check_load, merge, take_all
+from daybook.operators.merge import UpdateRule, accepted_rows, merge, refused_rows, take_all
 from daybook.operators.registry import NAME_ONLY, placeholder_systems
 from daybook.session import checkpoint, run_together
 from daybook.sources.landing import read_table
@@ -37,12 +37,13 @@ REJECTED_SYSTEM = CONFORMED_SYSTEM.derive("source_system_rejected", Field("viola
 def update_registry(warehouse: Warehouse, source_dir: str, rule: UpdateRule) -> Table:
     """Apply the staged load to the registry; refused rows go to ``source_system_refused``."""
     spark = warehouse.spark
-    load = check_load(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), SOURCE_SYSTEM)
+    load = read_table(spark, source_dir, SOURCE_SYSTEM_STAGE)
     registry = warehouse.adopt(source_dir, SOURCE_SYSTEM)
+    merged = merge(registry.read(), accepted_rows(load, SOURCE_SYSTEM), SOURCE_SYSTEM, rule)
     run_together(
         spark,
-        lambda: registry.replace(merge(registry.read(), load.accepted, SOURCE_SYSTEM, rule)),
-        lambda: warehouse.table(REFUSED_SYSTEM).replace(load.refused),
+        lambda: registry.replace(merged),
+        lambda: warehouse.table(REFUSED_SYSTEM).replace(refused_rows(load, SOURCE_SYSTEM)),
     )
     return registry
 
@@ -50,21 +51,36 @@ def update_registry(warehouse: Warehouse, source_dir: str, rule: UpdateRule) ->
 def source_system_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the staged load into the registry: known systems are replaced, new ones inserted."""
+    """Merge the staged load into the registry: known systems are replaced, new ones inserted.
+
+    An accepted row sets all attributes of its system, nulls too, and no system is deleted. Rows
+    that lack a required value, exceed a length or contradict another row of their id go to
+    ``source_system_refused``. Returns the whole registry.
+    """
     return update_registry(Warehouse(spark, warehouse_dir), source_dir, take_all).read()
 
 
 def source_system_upsert_name_only(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the staged load: known systems change only their name, new ones are inserted."""
+    """Upsert the staged load: known systems change only their name, new ones are inserted.
+
+    Use it where the other attributes are maintained in the warehouse. A name changes only if
+    neither the old nor the new one is null. Rows are refused as in ``source_system_merge``. Returns
+    the whole registry.
+    """
     return update_registry(Warehouse(spark, warehouse_dir), source_dir, NAME_ONLY).read()
 
 
 def staged_rows_conform(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fit the staged registry rows to a declared schema, storing good and rejected rows apart."""
+    """Fit the staged registry rows to a declared schema, storing good and rejected rows apart.
+
+    In a good row, null texts become empty and the schema name is padded to its width. A row with a
+    missing or overlong value is kept as it came, and ``violations`` names those columns. Keys are
+    not compared. Returns both kinds.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     rows = conform(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), CONFORMED_SYSTEM)
     good, rejected = run_together(
@@ -78,7 +94,12 @@ def staged_rows_conform(
 def insert_missing_systems(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Register a placeholder for each system that sends data unregistered; return those added."""
+    """Register a placeholder for each system that sends data unregistered; return those added.
+
+    Their facts then find a member in the registry, named 'Unknown' until a merge fills it in. Both
+    records and text lines are searched; the result also says when each system was first seen and
+    how many rows it sent.
+    """
     registry = Warehouse(spark, warehouse_dir).adopt(source_dir, SOURCE_SYSTEM)
     records = read_table(spark, source_dir, STAGE_RECORD).select("source_system_id", "loaded_at")
     lines = read_table(spark, source_dir, STAGE_EXTRACT).select("source_system_id", "received_at")

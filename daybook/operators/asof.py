@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keys import latest_rows
+from daybook.operators.sizes import fits_broadcast
 from daybook.operators.skew import LANE, slice_hot_timelines
-from daybook.session import fits_broadcast
 
 # A timeline with a denser day than this is merged by sorting instead of being probed row by row.
 MAX_PROBED_CHANGES_PER_DAY = 64

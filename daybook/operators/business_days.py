@@ -16,7 +16,16 @@ _NUMBER, _PASSED, _LAST_PASSED = "_number", "_steps_passed", "_last_step_passed"
 
 
 class _Steps:
-    """A sorted array of whole numbers, ``steps``, in which rows look up their place."""
+    """A lookup of how many of some whole numbers, the steps, lie at or below a given one.
+
+    It is built from one row with the sorted array ``steps``. For the steps 3 and 6 it holds::
+
+        place          3  4  5  6
+        steps passed   1  1  1  2
+
+    A number above the last step reads the last place, and one below the first finds none and has
+    passed 0. So a search by range becomes a join on equality.
+    """
 
     def __init__(self, steps: DataFrame):
         def numbers_until_next(step: Column, index: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARGIN_TOLERANCE = 1e-10
+ROUNDING_ERROR = 1e-14
 MAX_NEWTON_STEPS = 500
 
 
@@ -67,15 +68,20 @@ def _weighted_fit(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -
 
 
 def _poisson_fit(design: np.ndarray, exposure: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Log effects by Newton's method, damped so that no cell moves by more than a factor of e."""
+    """Log effects by Newton's method, damped so that no cell grows by more than a factor of e."""
     margins = design.T @ totals
+    # Each level is measured against its own total, or a huge day would drown the small levels.
+    scaled = design / np.sqrt(margins)
     effects = _weighted_fit(design, np.log((totals + 0.5) / exposure), totals + 0.5)
     for _ in range(MAX_NEWTON_STEPS):
-        expected = np.maximum(exposure * np.exp(design @ effects), np.finfo(float).tiny)
-        if np.allclose(design.T @ expected, margins, rtol=MARGIN_TOLERANCE, atol=0):
+        expected = exposure * np.exp(design @ effects)
+        shortfall = 1 - design.T @ expected / margins
+        shortfall[np.abs(shortfall) < ROUNDING_ERROR] = 0
+        if np.abs(shortfall).max() <= MARGIN_TOLERANCE:
             return effects
-        step = _weighted_fit(design, totals / expected - 1, expected)
-        effects = effects + step / max(1.0, (design @ step).max())
+        curvature = scaled.T @ (scaled * expected[:, None])
+        step = np.linalg.lstsq(curvature, shortfall * np.sqrt(margins), rcond=None)[0]
+        effects = effects + step / np.sqrt(margins) / max(1.0, (scaled @ step).max())
     raise ArithmeticError(f"calendar effects did not settle in {MAX_NEWTON_STEPS} steps")
 
 

@@ -13,8 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.sizes import fits_broadcast, looks_small
 from daybook.operators.skew import lookup
-from daybook.session import fits_broadcast
 
 
 def top_rows(
@@ -90,7 +90,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     A small load spares a large table the shuffle, by picking its few matches out of it first.
     """
     known = stored.select(*keys)
-    if not fits_broadcast(known):
+    if not looks_small(known):
         known = narrowed_to(known, rows, keys)
     return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 

@@ -10,7 +10,7 @@ from daybook.functions.messages import MESSAGE_LABELS, format_message
 from daybook.operators.asof import as_of_join
 from daybook.operators.keys import absent_from, latest_rows, within_range_of
 from daybook.operators.numbering import number_rows
-from daybook.session import fits_broadcast
+from daybook.operators.sizes import fits_broadcast
 from daybook.sources.tables import ETL_LOG
 
 

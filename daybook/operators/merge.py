@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.conform import names_where, violations
 from daybook.operators.skew import lookup
+from daybook.session import checkpoint
 from daybook.sources.spec import TableSpec
 
 CONFLICTING_KEY = "conflicting_key"
@@ -18,32 +18,34 @@ CONFLICTING_KEY = "conflicting_key"
 UpdateRule = Callable[[str, Column, Column], Column]
 
 
-class CheckedLoad(NamedTuple):
-    """A staged load, split into one accepted row per key and the refused rows with a reason."""
+def accepted_rows(load: DataFrame, spec: TableSpec) -> DataFrame:
+    """The staged rows that may be merged, one per key.
 
-    accepted: DataFrame
-    refused: DataFrame
+    A row that breaks the declaration is refused. Of the rest, identical rows count once, and a key
+    that is still left with differing rows is refused entirely, since no order says which is meant.
+    """
+    contents = _contents_per_key(load.filter(violations(spec).isNull()), spec)
+    return contents.filter("agrees").select(*spec.key, "content.*")
 
 
-def check_load(load: DataFrame, spec: TableSpec) -> CheckedLoad:
-    """Check staged rows against a declaration and its key.
+def refused_rows(load: DataFrame, spec: TableSpec) -> DataFrame:
+    """The staged rows that :func:`accepted_rows` refuses.
 
-    A row that breaks the declaration is refused, its reason being the broken columns. Of the rest,
-    identical rows count once, and a key that is still left with differing rows is refused entirely,
-    since no order says which one is meant.
+    ``reason`` lists the columns that break the declaration, or else is 'conflicting_key'.
     """
     checked = load.select(*spec.columns, violations(spec).alias("reason"))
-    valid = checked.filter(F.isnull("reason")).drop("reason")
+    valid = checked.filter(F.isnull("reason"))
+    in_conflict = _contents_per_key(valid, spec).filter("NOT agrees").select(*spec.key)
+    conflicts = lookup(valid, checkpoint(in_conflict), spec.key, "left_semi")
+    broken = checked.filter(F.isnotnull("reason"))
+    return broken.unionByName(conflicts.withColumn("reason", F.lit(CONFLICTING_KEY)))
+
+
+def _contents_per_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's least ``content``, and whether it ``agrees`` with all its others."""
     content = F.struct(*spec.attributes)
-    extremes = F.min(content).alias("least"), F.max(content).alias("most")
-    by_key = valid.groupBy(*spec.key).agg(*extremes)
-    agrees = F.col("least") == F.col("most")
-    conflicts = lookup(valid, by_key.filter(~agrees).select(*spec.key), spec.key, "left_semi")
-    return CheckedLoad(
-        accepted=by_key.filter(agrees).select(*spec.key, "least.*"),
-        refused=checked.filter(F.isnotnull("reason")).unionByName(
-            conflicts.withColumn("reason", F.lit(CONFLICTING_KEY))
-        ),
+    return rows.groupBy(*spec.key).agg(
+        F.min(content).alias("content"), (F.min(content) == F.max(content)).alias("agrees")
     )
 
 

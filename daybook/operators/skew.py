@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from daybook.functions.clock import DAY, SECOND, epoch_units
-from daybook.session import fits_broadcast, shuffle_partitions
+from daybook.operators.sizes import fits_broadcast
+from daybook.session import shuffle_partitions
 
 Keys = Sequence[Column | str]
 
@@ -105,7 +106,8 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    return spread_join(rows, dimension, keys, how)
+    # The hint keeps Spark from broadcasting a dimension that only looks small.
+    return spread_join(rows, dimension.hint("merge"), keys, how)
 
 
 def slice_hot_timelines(rows: DataFrame, keys: Sequence[str], at: str) -> tuple[Column, HotKeys]:

@@ -63,9 +63,9 @@ def mask_parameters(shapes: DataFrame, text: str, weight: str) -> DataFrame:
         .agg((F.count("*") >= MIN_WORDS_IN_PLACE).alias("is_open"))
         .filter("is_open")
     )
-    places = checkpoint(lookup(places, open_places, ["context"]))
+    places = checkpoint(lookup(places, checkpoint(open_places), ["context"]))
     in_open_places = F.sum(F.when(F.col("is_open"), F.col(weight)))
-    parameters = (
+    parameters = checkpoint(
         places.groupBy("word")
         .agg((in_open_places * 2 >= F.sum(weight)).alias("is_parameter"))
         .filter("is_parameter")

@@ -29,7 +29,11 @@ UNITS_PER_SECOND = {"seconds": 1, "milliseconds": 10**3, "microseconds": 10**6}
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The values that break the declared key of the order lines, by being repeated or null."""
+    """The values that break the declared key of the order lines, by being repeated or null.
+
+    Parquet enforces no key, and a repeated one multiplies the rows of every join. ``distinct_rows``
+    is 1 where a key's rows are plain copies, which can be dropped, and more where they conflict.
+    """
     return find_key_violations(read_table(spark, source_dir, LINEITEM), LINEITEM.key)
 
 

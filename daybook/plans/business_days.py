@@ -20,7 +20,12 @@ from daybook.sources.tables import ETL_BATCH, HOLIDAY, SOURCE_SYSTEM, STAGE_RECO
 
 
 def business_days_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar and business days from opening to closing of each record's latest version."""
+    """The calendar and business days from opening to closing of each record's latest version.
+
+    A turnaround time that weekends and holidays don't inflate. The opening day doesn't count and
+    the closing day does, both by UTC. Each record gets a row; its counts are null if a date is
+    missing or the closing comes first.
+    """
     opened, closed = F.col("opened_date"), F.col("closed_date")
     records = read_current_records(spark, source_dir).select(
         "record_id",
@@ -36,7 +41,11 @@ def business_days_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def business_day_due_dates(spark: SparkSession, source_dir: str, days: int = 5) -> DataFrame:
-    """Each record's due date, ``days`` business days after opening, and whether it was met."""
+    """Each record's due date, ``days`` business days after opening, and whether it was met.
+
+    The latest version of a record is judged, on UTC dates: 'open' while it has no closing, else
+    'on_time' or 'late'. Without an opening it has neither a due date nor a status.
+    """
     records = read_current_records(spark, source_dir)
     due, closed = F.col("due_date"), F.to_date("closed_utc")
     status = F.when(closed.isNull(), "open").when(closed <= due, "on_time").otherwise("late")
@@ -50,8 +59,9 @@ def business_day_due_dates(spark: SparkSession, source_dir: str, days: int = 5)
 def business_hours_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each record's time to close: all of it, and the part in local working hours.
 
-    Both are null for an unknown zone, an instant outside the covered years, or a closing that
-    comes before the opening.
+    This is the measure for service levels whose clock stops at night and on days off. It takes the
+    latest version of a record, in whole seconds. Both times are null for an unknown zone, an
+    instant outside the covered years, or a closing that comes before the opening.
     """
     opened, closed, zone_name = F.col("opened_utc"), F.col("closed_utc"), F.col("timezone_name")
     elapsed = clock.boundaries_crossed(opened, closed, clock.SECOND)
@@ -82,7 +92,12 @@ def _flagged_days(holidays: DataFrame, span: CalendarRange) -> DataFrame:
 def business_day_postings(
     spark: SparkSession, source_dir: str, span: CalendarRange = REPORTING_RANGE
 ) -> DataFrame:
-    """Bookings per business day with month-to-date totals; days off are booked on the next one."""
+    """Bookings per business day with month-to-date totals; days off are booked on the next one.
+
+    Months can then be compared at the same business day. Each business day of ``span`` gets a row,
+    even an empty one, and ``rolled_rows`` says how many of its bookings came from days off, which
+    may lie in the month before. Postings are summed per date before they are moved.
+    """
     holidays = read_table(spark, source_dir, HOLIDAY)
     day, posted = F.col("full_date"), F.col("posting_date")
     booked = (
@@ -113,7 +128,12 @@ def month_end_close(
     span: CalendarRange = REPORTING_RANGE,
     days_to_close: int = 3,
 ) -> DataFrame:
-    """Each fiscal month's closing dates, and the postings that were loaded after its close."""
+    """Each fiscal month's closing dates, and the postings that were loaded after its close.
+
+    The books close ``days_to_close`` business days after the month's last day, and a posting loaded
+    on a later date is missing from the closed figures. Each month of ``span`` gets a row, even an
+    empty one.
+    """
     holidays = read_table(spark, source_dir, HOLIDAY)
     business_day = F.when(F.col("is_business_day"), F.col("full_date"))
     months = (
@@ -183,7 +203,11 @@ def posting_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For how many business days each production system has been silent, as of the latest batch."""
+    """For how many business days each production system has been silent, as of the latest batch.
+
+    A high number points to a broken feed, and weekends and holidays raise no false alarm. It is
+    never negative, and is null for a system that has sent nothing or while there is no batch.
+    """
     as_of = read_table(spark, source_dir, ETL_BATCH).select(F.max("batch_start_date")).scalar()
     last_loads = (
         read_table(spark, source_dir, STAGE_RECORD)

@@ -50,7 +50,12 @@ def approx_accounts_per_fiscal_period(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_load_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated quantiles of the seconds from closing to loading, by fiscal quarter of loading."""
+    """Estimated quantiles of the seconds from closing to loading, by fiscal quarter of loading.
+
+    They say how stale the warehouse is. Open rows, and those that close after they were loaded,
+    have no delay. The count and the maximum are exact; each quantile is a real delay whose rank is
+    off by at most one part in 2000. Only sketches are shuffled.
+    """
     closed, loaded = F.col("closed_utc"), F.col("loaded_at")
     delay = whole_units_between(closed, loaded, SECOND)
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)

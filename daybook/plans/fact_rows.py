@@ -20,7 +20,12 @@ from daybook.sources.tables import EVENTS, LINEITEM, ORDERS, SOURCE_SYSTEM, STAG
 
 
 def record_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every calendar and fiscal attribute of each staged row's posting date, in any year."""
+    """Every calendar and fiscal attribute of each staged row's posting date, in any year.
+
+    A join to the date table would lose the dates outside its range, so the attributes are computed
+    in place, without a shuffle. ``week_of_year`` counts US weeks, with ``iso_week`` beside it. A
+    row without a date keeps null attributes.
+    """
     day = F.col("posting_date")
     records = read_table(spark, source_dir, STAGE_RECORD).select("record_id", day)
     described = with_calendar_attributes(records, day).withColumns(
@@ -42,7 +47,9 @@ def event_time_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def sequential_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running day, week and month numbers of each staged row, from the first posting date.
 
-    Only months that have postings take a number.
+    With these, 'three periods earlier' is a subtraction even across a year's end. The first date is
+    the least in the table, even if it is a placeholder. Only months that have postings take a
+    number, and a row without a date gets nulls.
     """
     records = read_table(spark, source_dir, STAGE_RECORD)
     day, start = F.col("posting_date"), F.col("start")
@@ -93,7 +100,9 @@ def fact_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def epoch_to_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged row's epoch milliseconds as a datetime of whole seconds.
 
-    The conversion stays registered in the session as the SQL function ``epoch_ms_to_datetime``.
+    The fraction is cut off toward zero and the unit is never guessed; ``epoch_unit_audit`` finds
+    the systems that send another. A value outside the years 1753 to 9999 gives null. The conversion
+    stays registered in the session as the SQL function ``epoch_ms_to_datetime``.
     """
     clock.register_sql_functions(spark)
     return read_table(spark, source_dir, STAGE_RECORD).selectExpr(
@@ -102,7 +111,11 @@ def epoch_to_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prior_period_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The comparison dates and period starts of each order, for period-over-period reports."""
+    """The comparison dates and period starts of each order, for period-over-period reports.
+
+    Going back by months keeps the day of the month where that month has it, and else takes its last
+    day: a month before 31 March is the end of February, and a month before 30 April is 30 March.
+    """
     day = F.to_date("o_orderdate")
     return read_table(spark, source_dir, ORDERS).select(
         "o_orderkey",
@@ -117,7 +130,12 @@ def prior_period_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_to_ship_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The second, day, month and quarter boundaries between ordering and shipping each line."""
+    """The second, day, month and quarter boundaries between ordering and shipping each line.
+
+    Boundaries tell whether two events fall in different reporting periods, which elapsed time does
+    not: one second across the end of March crosses one of each kind. They are negative if shipping
+    comes first, and null for a line that lacks its order or a date.
+    """
     lines = read_table(spark, source_dir, LINEITEM).select(
         "l_orderkey", "l_linenumber", "l_shipdate"
     )

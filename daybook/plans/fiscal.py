@@ -50,7 +50,12 @@ def fiscal_quarter_revenue(
 
 
 def fiscal_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The postings and money that change fiscal period if dates shift by days, not by months."""
+    """The postings and money that change fiscal period if dates shift by days, not by months.
+
+    The two styles of date table move a date by four months or by 122 days, so they disagree near
+    the ends of some months. There is one row per pair of fiscal months that postings get under the
+    two, including the pairs that agree.
+    """
     by_months, by_days = FISCAL.shifted("posting_date"), FISCAL_BY_DAYS.shifted("posting_date")
     row_count, total_amount = combined_totals()
     return (
@@ -67,7 +72,12 @@ def fiscal_shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fiscal_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postings and distinct accounts per type of system, by fiscal month, quarter, year and all."""
+    """Postings and distinct accounts per type of system, by fiscal month, quarter, year and all.
+
+    ``period_level`` names a row's level, and the periods below it are null. Rows and amounts add up
+    from level to level; accounts don't, and are counted exactly on each. A system without a
+    registered type counts as 'Unknown'.
+    """
     postings = read_postings(spark, source_dir).select(
         "source_system_id", "account_id", FISCAL.month_number("posting_date"), "amount"
     )
@@ -84,7 +94,11 @@ def fiscal_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fiscal_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each source system's daily amount, with fiscal quarter-to-date and year-to-date totals."""
+    """Each source system's daily amount, with fiscal quarter-to-date and year-to-date totals.
+
+    There is a row for each day on which a system posted, and the postings without a system form one
+    more. Days are summed first, so a busy system costs no more in the windows than a quiet one.
+    """
     day, system_year = "posting_date", ("source_system_id", "fiscal_year")
     # A window holds at most 366 daily totals. Both need the same order, so they share one shuffle
     # and one sort.
@@ -102,7 +116,12 @@ def fiscal_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fiscal_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each source system's fiscal month beside the same month a year earlier, with its growth."""
+    """Each source system's fiscal month beside the same month a year earlier, with its growth.
+
+    ``prior_amount`` is null unless the system posted in exactly that month; an older year never
+    stands in. ``growth`` is relative to the size of that amount, so a smaller loss is positive, and
+    is null if there is nothing to divide by.
+    """
     keys = ("source_system_id", FISCAL.year("posting_date"), FISCAL.month("posting_date"))
     same_month = Window.partitionBy("source_system_id", "fiscal_month").orderBy("fiscal_year")
     follows_directly = F.lag("fiscal_year").over(same_month) == F.col("fiscal_year") - 1
@@ -120,6 +139,10 @@ def fiscal_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def fiscal_totals_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source system's postings by fiscal quarter, under every calendar it has asked for.
 
+    A request covers its own system's postings within its dates, and shifts them by the months from
+    its fiscal start to its start. Overlapping requests each count a posting; a request with a
+    missing date counts none.
+
     Postings are summed per system and day, and requests are cut into months. Joined on system and
     month, a piece of a request meets at most 31 rows.
     """
@@ -139,7 +162,13 @@ def fiscal_totals_per_request(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def amount_proration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each closed record's amount, spread by days over the months it was open, to the cent."""
+    """Each closed record's amount, spread by days over the months it was open, to the cent.
+
+    This books revenue when the work was done and not when it was posted. The latest version of a
+    record counts, from its opening date through its closing date, and its parts add up to its
+    amount exactly. Records that lack an amount or a date, or close before they open, are not
+    spread.
+    """
     closed = (
         read_current_records(spark, source_dir)
         .filter((F.col("opened_utc") <= F.col("closed_utc")) & F.isnotnull("amount"))
@@ -157,7 +186,12 @@ def amount_proration(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_records_per_fiscal_quarter(
     spark: SparkSession, source_dir: str, top: int = 10
 ) -> DataFrame:
-    """The largest records of every fiscal quarter, by their latest version."""
+    """The largest records of every fiscal quarter, by their latest version.
+
+    These are the entries to check first at a quarter's end. The posting date decides the quarter,
+    and of equal amounts the smaller id ranks first. Records without a date or an amount are not
+    ranked.
+    """
     quarter = ("fiscal_year", "fiscal_quarter")
     records = (
         read_current_records(spark, source_dir)

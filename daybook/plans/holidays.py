@@ -13,7 +13,11 @@ from daybook.sources.tables import HOLIDAY, LINEITEM
 
 
 def shipment_holiday_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each shipment's weekday, holiday and business-day flags; holidays never multiply a row."""
+    """Each shipment's weekday, holiday and business-day flags; holidays never multiply a row.
+
+    A holiday counts on the day it is observed, whatever time was entered with it, and on weekends
+    too. A line without a shipping date keeps null flags. The lines are not shuffled.
+    """
     shipments = read_table(spark, source_dir, LINEITEM).select(
         "l_orderkey", "l_linenumber", F.to_date("l_shipdate").alias("ship_date")
     )
@@ -23,7 +27,10 @@ def shipment_holiday_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def holiday_impact(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
     """Each holiday's entries, and its postings against the same weekday of the weeks before.
 
-    Earlier days that are holidays themselves are left out of the mean; empty days count as 0.
+    This shows whether business really stops on a listed day. A day with several ``holiday_rows`` is
+    repeated by some date tables, and one without ``midnight_rows`` is missed by others.
+    ``usual_rows`` is the mean of the earlier days that are no holidays themselves, with empty days
+    as 0.
     """
     day, is_holiday = F.col("observed_day"), F.isnotnull("holiday_rows")
     days_off = (
@@ -54,7 +61,12 @@ def holiday_impact(spark: SparkSession, source_dir: str, weeks: int = 4) -> Data
 
 
 def holiday_restamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded rows whose posting date was entered as a holiday only after they arrived."""
+    """The loaded rows whose posting date was entered as a holiday only after they arrived.
+
+    Flags that were stamped on loading are wrong for them; ``was_business_day`` says whether that
+    flag is too. Each version of a record is judged by its own loading time, and copies are listed
+    once.
+    """
     day = F.col("posting_date")
     # One row per distinct day, which the calendar bounds.
     entered = (

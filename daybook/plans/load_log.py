@@ -26,7 +26,12 @@ from daybook.sources.tables import ETL_BATCH, ETL_LOG, ETL_LOG_HISTORY, STAGE_RE
 
 
 def log_batch_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The batch that was running for each archived entry, against the batch the entry records."""
+    """The batch that was running for each archived entry, against the batch the entry records.
+
+    A batch runs until the next starts. ``status`` is 'missing' if the entry records no batch,
+    'unknown' if it records one that was never registered, and else 'agrees' or 'differs'. An entry
+    that was archived twice is listed once.
+    """
     batches = read_table(spark, source_dir, ETL_BATCH)
     history = read_table(spark, source_dir, ETL_LOG_HISTORY)
     entries = history.select("log_id", logged_at(), "batch_id").distinct()
@@ -44,27 +49,32 @@ def log_batch_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows, records and source systems that each batch loaded.
 
-    Rows that were loaded before every batch, if there are any, form one row without a batch.
+    Each batch gets a row, so one that loaded nothing stands out. A staged row belongs to the batch
+    that had started last when it was loaded. Rows that were loaded before every batch, if there are
+    any, form one row without a batch.
     """
-    batches = numbered_batches(read_table(spark, source_dir, ETL_BATCH))
+    batches = read_table(spark, source_dir, ETL_BATCH)
     records = read_table(spark, source_dir, STAGE_RECORD).select(
         "record_id", "source_system_id", "loaded_at"
     )
-    # Rows are shuffled with their batch's number, which is a fifth the size of its id.
     counts = (
-        as_of_join(records, batches.drop("batch_id"), "loaded_at", "batch_start", "batch_no")
-        .groupBy("batch_no")
+        with_running_batch(records, "loaded_at", batches, "batch_id")
+        .groupBy("batch_id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_id").alias("record_count"),
             F.count_distinct("source_system_id").alias("system_count"),
         )
     )
-    return batches.join(counts, "batch_no", "full").drop("batch_no").fillna(0)
+    return batch_starts(batches).join(counts, "batch_id", "full").fillna(0)
 
 
 def batch_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The live and archived log summed up for each batch, including those that ran clean."""
+    """The live and archived log summed up for each batch, including those that ran clean.
+
+    An entry counts once, for the batch that it records, and as an error if its level is above 0.
+    Entries without a registered batch are left to ``log_batch_backfill``.
+    """
     counts = {
         "entry_count": F.count("*"),
         "error_count": F.count_if(is_error()),
@@ -85,7 +95,12 @@ def batch_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_message_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each archived entry's message, split back into number, state, procedure, line and text."""
+    """Each archived entry's message, split back into number, state, procedure, line and text.
+
+    The log keeps these fields only as one text, by which errors can't be grouped. A message must
+    have the standard form exactly; otherwise ``is_parsed`` is false and all parts are null. An
+    empty part is null as well.
+    """
     message, head = F.col("message"), F.col("head")
     history = read_table(spark, source_dir, ETL_LOG_HISTORY)
     return (
@@ -97,13 +112,22 @@ def log_message_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_id_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ranges of log numbers that neither log holds: signs of entries lost in a rotation."""
+    """The ranges of log numbers that neither log holds: signs of entries lost in a rotation.
+
+    A range includes both its ends and lies between two numbers that exist, so a loss before the
+    first entry or after the last can't be seen.
+    """
     log, history = (read_table(spark, source_dir, spec) for spec in (ETL_LOG, ETL_LOG_HISTORY))
     return missing_ranges(log.union(history), "log_id")
 
 
 def script_last_error(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each script's latest error, and how many batches have started since."""
+    """Each script's latest error, and how many batches have started since.
+
+    A low ``batches_since`` marks a script that may still be broken. Remarks don't count, entries
+    without a script name form a script of their own, and of two errors at one instant the greater
+    id is the later.
+    """
     batches, log, history = (
         read_table(spark, source_dir, spec) for spec in (ETL_BATCH, ETL_LOG, ETL_LOG_HISTORY)
     )
@@ -124,7 +148,12 @@ def script_last_error(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def script_failure_streaks(spark: SparkSession, source_dir: str, at_least: int = 2) -> DataFrame:
-    """The runs of neighbouring batches in each of which a script failed."""
+    """The runs of neighbouring batches in each of which a script failed.
+
+    A run of ``at_least`` batches tells a lasting fault from a passing one. Batches are neighbours
+    in order of start, and any batch in which the script logged no error ends the run. Entries that
+    lack a script name or a registered batch belong to none.
+    """
     failures = (
         read_log_entries(spark, source_dir)
         .filter(is_error() & F.isnotnull("script_name"))
@@ -147,7 +176,11 @@ def script_failure_streaks(spark: SparkSession, source_dir: str, at_least: int =
 
 
 def top_failing_scripts(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
-    """The scripts with the most errors in each fiscal quarter."""
+    """The scripts with the most errors in each fiscal quarter.
+
+    ``day_count`` tells one bad night from constant trouble. Only errors that name a script count,
+    each once, and of equal counts the first name ranks higher.
+    """
     day, quarter = "log_created_date", ("fiscal_year", "fiscal_quarter")
     scripts = (
         read_log_entries(spark, source_dir)

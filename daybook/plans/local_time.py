@@ -26,7 +26,12 @@ def _hourly_openings(records: DataFrame, *keys: str) -> DataFrame:
 
 
 def daylight_rules_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daylight rule of each year and zone in the data, with the openings inside and outside."""
+    """The daylight rule of each year and zone in the data, with the openings inside and outside.
+
+    Every opening counts in all four zones, whichever it names itself. ``start_utc`` is the first
+    instant of daylight time and ``end_utc`` the first after it. Years before 1966 have no rule, so
+    their switches are null and their counts 0.
+    """
     opened, year = F.col("opened_utc"), F.year("opened_utc")
     hours = _hourly_openings(read_table(spark, source_dir, STAGE_RECORD))
     in_daylight = (opened >= F.col("start_utc")) & (opened < F.col("end_utc"))
@@ -41,13 +46,21 @@ def daylight_rules_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def records_local_time_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each staged row's opening in all four zones, by the daylight rule, for any year from 1966."""
+    """Each staged row's opening in all four zones, by the daylight rule, for any year from 1966.
+
+    Offices in different zones can then read the same table. Each zone gets the offset in force and
+    the time on its clocks; both are null before 1966. Nothing is joined or shuffled.
+    """
     records = read_table(spark, source_dir, STAGE_RECORD).select("record_id", "opened_utc")
     return local_time.with_all_local_times(records, F.col("opened_utc"))
 
 
 def zone_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All openings by local day as each zone sees it, with the 23- and 25-hour days marked."""
+    """All openings by local day as each zone sees it, with the 23- and 25-hour days marked.
+
+    This explains why offices get different daily figures from the same rows. Every opening from
+    1966 on counts once in each zone, so all four add up to the same totals.
+    """
     hours = _hourly_openings(read_table(spark, source_dir, STAGE_RECORD))
     local = zones.local_time(F.col("opened_utc"), F.col("timezone_offset"))
     length = zones.hours_in_day(F.col("local_date")).alias("hours_in_day")
@@ -63,8 +76,9 @@ def zone_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def minute_table_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged row's entry of the minute table, with the local minute of the row's own zone.
 
-    The entry is computed by the expressions that fill the table. That gives what a join to its
-    9.5 million rows would, without shuffling the facts.
+    The entry is computed by the expressions that fill the table. That gives what a join to its 9.5
+    million rows would, without shuffling the facts. An opening outside the table's years has no
+    entry, and a row whose zone name is not exactly a known one has no local columns.
     """
     opened, minute, zone = F.col("opened_utc"), F.col("utc_datetime"), F.col("timezone_offset")
     cut = clock.from_epoch_units(clock.epoch_units(opened, clock.MINUTE), clock.MINUTE)
@@ -80,7 +94,12 @@ def minute_table_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Planned visits from wall-clock time back to UTC, marking skipped and repeated times."""
+    """Planned visits from wall-clock time back to UTC, marking skipped and repeated times.
+
+    A time is 'ambiguous' in the hour that autumn repeats, and then has two instants. It is
+    'skipped' in the hour that spring leaves out, and 'unknown' for another zone or outside the
+    covered years; both have no instant. Any other is 'unique'. Rows without a visit are not listed.
+    """
     visit, zone_name = F.col("visit_local"), F.col("timezone_name")
     zone, daylight, standard = F.col("zone"), F.col("daylight"), F.col("standard")
     known_zone = F.when(local_time.is_covered(visit), zones.daylight_offset(zone_name))
@@ -107,7 +126,12 @@ def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daylight_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per zone and year from 1970, the openings that the rule converts unlike real civil time."""
+    """Per zone and year from 1970, the openings that the rule converts unlike real civil time.
+
+    The rule is exact from 2007 on and an approximation before, so this shows how far old records
+    can be trusted. Civil time comes from the IANA database that Java ships with.
+    ``wrong_date_rows`` are those that even land on another day.
+    """
     opened, zone_name = F.col("opened_utc"), F.col("timezone_name")
     records = read_table(spark, source_dir, STAGE_RECORD).filter(
         (opened >= clock.instant(clock.EPOCH)) & zone_name.isin(*zones.DAYLIGHT_OFFSETS)
@@ -126,7 +150,11 @@ def daylight_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def local_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """When work comes in: openings by local hour, per zone, for business days and days off."""
+    """When work comes in: openings by local hour, per zone, for business days and days off.
+
+    Each row counts in its own zone, where its local date decides whether it is a business day. All
+    192 combinations are listed, and ``share`` is an hour's part of its zone and kind of day.
+    """
     local, cell = F.col("local_datetime"), ["timezone_name", "is_business_day", "local_hour"]
     hours = _hourly_openings(read_convertible_openings(spark, source_dir), "timezone_name")
     hours = hours.withColumn("local_datetime", local_opening())

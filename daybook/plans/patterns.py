@@ -44,7 +44,12 @@ def _daily_openings(spark: SparkSession, source_dir: str, first: date, last: dat
 def calendar_adjusted_volume(
     spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Daily openings against what year, month, weekday and holiday explain; outages stand out."""
+    """Daily openings against what year, month, weekday and holiday explain; outages stand out.
+
+    ``expected_rows`` is a product of one effect for each of the four, fitted so that it matches the
+    real total of every year, month, weekday and holiday state. A ``volume_ratio`` far from 1 marks
+    a day that the calendar doesn't account for. Days are UTC days, and empty ones are included.
+    """
     days, day = _daily_openings(spark, source_dir, first, last), F.col("full_date")
     factors = [F.year(day), F.month(day), F.dayofweek(day), F.col("is_holiday")]
     explained = days.withColumn("expected_rows", fit_multiplicative(days, "row_count", factors))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.operators.asof import as_of_join
 from daybook.operators.history import dated_versions
 from daybook.operators.keys import certainly_not_in
-from daybook.operators.merge import check_load, preview_merge
+from daybook.operators.merge import accepted_rows, preview_merge
 from daybook.operators.registry import NAME_ONLY, numbered_schemas, with_import_routine
 from daybook.sources.landing import read_table
 from daybook.sources.tables import (
@@ -20,14 +20,19 @@ from daybook.sources.tables import (
 
 
 def schema_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The schemas a warehouse needs, numbered: the standard four, then the registered systems'."""
+    """The schemas a warehouse needs, numbered: the standard four, then the registered systems'.
+
+    Names are compared exactly and numbered in code point order, so the same registry always gives
+    the same numbers. ``system_count`` says how many systems use a schema.
+    """
     return numbered_schemas(read_table(spark, source_dir, SOURCE_SYSTEM))
 
 
 def schemas_provably_new(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged schemas that are certainly new for their system name.
 
-    A registered null schema could be any schema, so it keeps all of that name from being new.
+    A registered null schema could be any schema, so it keeps all of that name from being new. For a
+    name that is not registered at all, even a null schema is new. Staged rows are not validated.
     """
     offered = (
         read_table(spark, source_dir, SOURCE_SYSTEM_STAGE)
@@ -63,15 +68,24 @@ def routine_name_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the staged load would insert or change, and what a name-only upsert would miss."""
-    load = check_load(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), SOURCE_SYSTEM)
+    """What the staged load would insert or change, and what a name-only upsert would miss.
+
+    Run it before a merge; it writes nothing. Each system that the merge would accept gets the
+    ``action`` 'insert', 'update' or 'unchanged', and an update lists its ``changed_columns``.
+    """
+    load = accepted_rows(read_table(spark, source_dir, SOURCE_SYSTEM_STAGE), SOURCE_SYSTEM)
     registry = read_table(spark, source_dir, SOURCE_SYSTEM)
-    preview = preview_merge(registry, load.accepted, SOURCE_SYSTEM, NAME_ONLY)
+    preview = preview_merge(registry, load, SOURCE_SYSTEM, NAME_ONLY)
     return preview.withColumnRenamed("missed", "missed_by_name_only")
 
 
 def registry_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dated versions of each source system, from the feed of its changes."""
+    """The dated versions of each source system, from the feed of its changes.
+
+    A merge keeps only the present state, and this keeps the past. A change that alters nothing
+    opens no version, and of several at one instant the greatest id counts. A version holds from
+    ``valid_from`` up to ``valid_to``, which is null for the present one.
+    """
     return dated_versions(
         read_table(spark, source_dir, SOURCE_SYSTEM_FEED),
         keys=SOURCE_SYSTEM.key,
@@ -82,7 +96,11 @@ def registry_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def registry_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each staged row with the state that its source system had when the row was loaded."""
+    """Each staged row with the state that its source system had when the row was loaded.
+
+    Old records are then reported under the name and version they were sent with. The state is that
+    of the last change at or before the loading, taken whole, and is null if there was none yet.
+    """
     state = ("change_id", "system_name", "system_version", "is_production")
     feed = read_table(spark, source_dir, SOURCE_SYSTEM_FEED)
     records = read_table(spark, source_dir, STAGE_RECORD)

@@ -23,7 +23,11 @@ from daybook.sources.tables import EVENTS, HOLIDAY, STAGE_RECORD
 def daily_volume_gap_filled(
     spark: SparkSession, source_dir: str, span: CalendarRange = REPORTING_RANGE
 ) -> DataFrame:
-    """Postings for every day of the calendar; the default member takes all other rows."""
+    """Postings for every day of the calendar; the default member takes all other rows.
+
+    Empty days show as 0, so that charts and averages don't skip them. Rows whose date is missing or
+    outside ``span`` are counted on 1900-01-01, which makes the counts add up to the table's size.
+    """
     day = F.col("full_date")
     by_date = totals(read_table(spark, source_dir, STAGE_RECORD), "posting_date")
     key = span.key_of(F.col("posting_date")).alias("full_date")
@@ -68,7 +72,11 @@ def _events_per_step(events: DataFrame, step: timedelta, *keys: str) -> DataFram
 
 
 def hourly_volume_gap_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Events per type for every UTC hour of the observed days."""
+    """Events per type for every UTC hour of the observed days.
+
+    Every type gets every hour from the first event's day through the last's, so a silent hour shows
+    as 0. Events without a type form a type of their own; those without a time are not counted.
+    """
     hours = _events_per_step(_timed_events(spark, source_dir), clock.HOUR, "event_type")
     year = F.year("utc_datetime").cast("smallint").alias("utc_year")
     return hours.select("utc_datetime", "event_type", year, "event_count")
@@ -81,7 +89,11 @@ def minute_volume_local_times(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def second_of_day_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Events and distinct users for each of the 86,400 seconds of the day, over all dates."""
+    """Events and distinct users for each of the 86,400 seconds of the day, over all dates.
+
+    Spikes give away scheduled jobs. Fractions of a second are cut off, and a second without events
+    shows as 0.
+    """
     second = clock.units_since_midnight(F.col("ts"), clock.SECOND).alias("second_of_day")
     counts = (
         _timed_events(spark, source_dir)
@@ -94,7 +106,12 @@ def second_of_day_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_totals_us_and_iso(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postings by week, once under US and once under ISO numbering."""
+    """Postings by week, once under US and once under ISO numbering.
+
+    US weeks start on Sunday and are cut at the year's end. ISO weeks start on Monday and belong to
+    the year of their Thursday. Each posting counts once per ``week_style``, so reports that use
+    different date tables can be reconciled.
+    """
     day = F.col("posting_date")
     week = ("week_style", "week_year", "week_of_year", "first_day")
     us = F.lit("us"), F.year(day), dates.us_week(day), dates.us_week_start(day)
@@ -108,7 +125,11 @@ def weekly_totals_us_and_iso(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_13_weeks(spark: SparkSession, source_dir: str, weeks: int = 13) -> DataFrame:
-    """Each source system's weekly postings with their trailing sum, across year ends."""
+    """Each source system's weekly postings with their trailing sum, across year ends.
+
+    Weeks run from Sunday and are numbered from the first of the reporting calendar. Only weeks with
+    postings get a row, but empty ones still take their place among the trailing ``weeks``.
+    """
     week_start = dates.sunday_of_week(F.col("posting_date")).alias("week_start")
     week = dates.sunday_weeks_since(F.col("week_start"), F.lit(REPORTING_RANGE.start))
     # A system's window holds one row per week, however many postings it has.
@@ -131,7 +152,12 @@ def rolling_13_weeks(spark: SparkSession, source_dir: str, weeks: int = 13) -> D
 
 
 def account_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many accounts of each first month are active in each later month."""
+    """How many accounts of each first month are active in each later month.
+
+    An account is active in the UTC months in which it has an opening. ``cohort_month`` is the
+    running number of its first, with January 2020 as 1, and ``retention`` the share of that cohort
+    which is active ``months_since`` months later.
+    """
     month = dates.sequential_month(F.to_date("opened_utc"), F.lit(REPORTING_RANGE.start))
     # Every account is active in its first month, so no month has more than the cohort.
     size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
@@ -155,8 +181,9 @@ def daily_open_backlog(
 ) -> DataFrame:
     """The records opened, closed and still open on every day of the calendar.
 
-    A record's latest version is one step up and one step down, and the backlog their running sum,
-    so no record is expanded by the days it stays open.
+    Records from before ``span`` are part of the backlog. Those that lack an opening, or close
+    before it, are not. A record's latest version is one step up and one step down, and the backlog
+    their running sum, so no record is expanded by the days it stays open.
     """
     opened, closed, amount, day = map(F.col, ("opened_utc", "closed_utc", "amount", "full_date"))
     steps = F.stack(

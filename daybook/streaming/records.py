@@ -60,7 +60,12 @@ def stream_record_enrich(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving records with their local opening, its fiscal period and business-day flag."""
+    """Append arriving records with their local opening, its fiscal period and business-day flag.
+
+    Every row goes to the folder ``stamped_record``, copies too. The period and the flag are those
+    of the local date. All are null if the zone name is not exactly a known one, or the opening lies
+    outside the covered years.
+    """
     warehouse, name = Warehouse(spark, warehouse_dir), "stamped_record"
     local = own_local_time(F.col("opened_utc"), F.col("timezone_name"))
     day = F.to_date("local_datetime")
@@ -82,7 +87,11 @@ def stream_fiscal_totals(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep fiscal-month totals per type of system, counting a row delivered again only once."""
+    """Keep fiscal-month totals per type of system, counting a row delivered again only once.
+
+    Different versions of a record all count, and rows without a posting date don't. A row keeps the
+    type that its system had when the row was counted, 'Unknown' if there was none.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(FISCAL_TOTALS)
     systems = read_table(spark, source_dir, SOURCE_SYSTEM)
@@ -110,8 +119,9 @@ def stream_local_hour_counts(
 ) -> DataFrame:
     """Keep counts of openings per zone and hour, with the two passes of a repeated hour apart.
 
-    The counts are streaming state. It needs no watermark, being bounded by four zones times the
-    hours of the covered years.
+    Hours are told apart by UTC and labelled with their local time. Every row with a known zone and
+    an opening in the covered years counts, copies too. The counts are streaming state, which needs
+    no watermark, being bounded by four zones times the hours of those years.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(HOUR_COUNTS)

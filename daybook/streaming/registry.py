@@ -28,7 +28,12 @@ def stream_source_system_merge(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer."""
+    """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer.
+
+    The table ``source_system_current`` starts from the registry. A system takes all attributes from
+    its change with the latest ``staged_at``, and of those the greatest id, which is kept as
+    ``last_change_id``. Changes are not validated, and no system is deleted.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     systems = warehouse.adopt(source_dir, SOURCE_SYSTEM).read()
     registry = warehouse.starting_from(CURRENT_SYSTEM, CURRENT_SYSTEM.project(systems))

@@ -30,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with clock changes shows up any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.local.dir": str(scratch / "executor"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },

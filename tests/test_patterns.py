@@ -8,7 +8,10 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from daybook.functions.messages import DAMAGED
+from daybook.operators.calendar_effects import fit_multiplicative
 from daybook.plans import patterns
 from daybook.sources.tables import ETL_LOG, ETL_LOG_HISTORY, HOLIDAY, STAGE_RECORD
 from tests.support import bag, land
@@ -60,6 +63,18 @@ def test_calendar_effects_keep_all_totals_however_sparse_the_days(spark, request
     assert list(result.volume_ratio.isna()) == list(result.expected_rows == 0)
 
 
+@pytest.mark.parametrize("busy_days", [3, 5, 30])
+def test_one_huge_day_does_not_drown_the_effects_of_a_few_small_ones(spark, busy_days):
+    random, volumes = np.random.default_rng(busy_days), np.zeros(len(DAYS), dtype=np.int64)
+    volumes[random.choice(len(DAYS), busy_days)] = 1
+    volumes[random.choice(len(DAYS))] = 10**11
+    days = pd.DataFrame({"full_date": DAYS.date, "is_holiday": IS_HOLIDAY, "row_count": volumes})
+    days, day = spark.createDataFrame(days), F.col("full_date")
+    factors = [F.year(day), F.month(day), F.dayofweek(day), F.col("is_holiday")]
+    expected = fit_multiplicative(days, "row_count", factors)
+    assert_margins_agree(days.withColumn("expected_rows", expected).toPandas())
+
+
 def test_the_forecast_on_a_year_it_has_not_seen(spark, tmp_path):
     def forecast(name, volumes):
         result = patterns.daily_volume_forecast(spark, land_volumes(tmp_path / name, volumes))
@@ -167,3 +182,11 @@ def test_templates_of_odd_and_of_no_messages(spark, odd_dir, empty_dir):
     found = patterns.error_template_mining(spark, odd_dir).collect()
     assert {"", "m", "Entered by hand"} <= {row.template for row in found}
     assert patterns.error_template_mining(spark, empty_dir).collect() == []
+
+
+def test_messages_that_break_off_at_different_places_are_one_cause(spark, tmp_path):
+    whole = "ErrorNumber - 5 ; ErrorState - 1 ; ErrorProcedure - p ; ErrorLine -2 ; ErrorMessage"
+    entries = [{"log_id": length, "message": whole[:length]} for length in range(20, 80)]
+    land(tmp_path, ETL_LOG, [])
+    found = patterns.error_template_mining(spark, land(tmp_path, ETL_LOG_HISTORY, entries))
+    assert bag(found.select("template", "entry_count")) == {(DAMAGED, 60): 1}

@@ -8,6 +8,8 @@ from daybook.catalog import entry_points
 from daybook.operators.calendars import MASTER_RANGE
 from daybook.operators.keys import latest_rows, within_range_of, without_copies
 from daybook.operators.local_time import minute_table
+from daybook.operators.sizes import fits_broadcast, looks_small
+from daybook.operators.skew import lookup
 from daybook.sources.landing import read_table
 from daybook.sources.tables import STAGE_RECORD
 from tests.support import plan_of
@@ -88,3 +90,14 @@ def test_a_table_that_can_grow_is_broadcast_only_while_it_is_small(plan, configu
     assert "BroadcastExchange" in plan(name)
     configure("spark.sql.autoBroadcastJoinThreshold", "100")
     assert "BroadcastExchange" not in plan(name)
+
+
+@pytest.mark.parametrize("value", ["text", "struct(text)", "array(text)", "map(1, text)"])
+def test_a_small_file_of_large_rows_is_not_broadcast(spark, tmp_path, configure, value):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    texts = spark.range(2000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text")
+    texts.selectExpr("id", f"{value} AS value").write.parquet(str(tmp_path / "dimension"))
+    dimension = spark.read.parquet(str(tmp_path / "dimension"))
+    assert looks_small(dimension)
+    assert fits_broadcast(dimension.select("id"))
+    assert "BroadcastExchange" not in plan_of(lookup(spark.range(10**6), dimension, ["id"]))
