@@ -39,7 +39,8 @@ def _add_options(parser: argparse.ArgumentParser, entry_point: EntryPoint) -> No
             default=None if required else parameter.default,
             help=None if required or parameter.default is None else "default: %(default)s",
         )
-    parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--output", help="write the result to this new folder")
+    parser.add_argument("--format", default="parquet", help="of --output: parquet, orc, csv, ...")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
 
@@ -62,11 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named entry point, and write or print its result."""
     options = vars(build_parser().parse_args(arguments))
-    name, output, show = (options.pop(own) for own in ("name", "output", "show"))
+    name, output, file_format, show = map(options.pop, ("name", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     result = entry_points()[name](build_session(), **options)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, file_format, header=True)
     else:
         result.show(show, truncate=60)

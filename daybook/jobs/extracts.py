@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,19 @@ class StoredLines(NamedTuple):
         return both.select(*DOCUMENT_LINE.columns, "failed_column")
 
 
+def _unseen(lines: DataFrame, *tables: Table) -> DataFrame:
+    """The lines that no table holds. A load whose ids overlap no stored one is not shuffled."""
+    stored = [table.read().select("line_id") for table in tables if table.exists()]
+    if not stored:
+        return lines
+    nearby = within_range_of(reduce(DataFrame.union, stored), lines, "line_id")
+    return lines if nearby.isEmpty() else absent_from(lines, nearby, ["line_id"])
+
+
 def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> StoredLines:
     """Append the lines that neither holds yet to ``document_line`` or ``document_line_failed``."""
     loaded, failed = warehouse.table(DOCUMENT_LINE), warehouse.table(FAILED_LINE)
-    unseen = lines
-    for table in filter(Table.exists, (loaded, failed)):
-        stored = within_range_of(table.read(), lines, "line_id")
-        unseen = absent_from(unseen, stored, table.spec.key)
+    unseen = _unseen(lines, loaded, failed)
     run_together(
         warehouse.spark,
         lambda: loaded.append(typed_lines(unseen), label),

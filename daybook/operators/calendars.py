@@ -48,9 +48,11 @@ class CalendarRange:
         return F.when(self.holds(day), day).otherwise(DEFAULT_DATE)
 
 
-# The calendars that jobs and reports use unless they are given others. They don't follow the clock,
-# so that a rerun gives the same rows.
+# Calendars and local times reach to the end of the year after this one. It doesn't follow the
+# clock, so that a rerun gives the same rows; raising it moves every default horizon.
 RUN_YEAR = 2026
+
+# The calendars that jobs and reports use unless they are given others.
 REPORTING_RANGE = CalendarRange.for_run_year(date(2020, 1, 1), RUN_YEAR, date(2019, 9, 1))
 MASTER_RANGE = CalendarRange.for_run_year(date(2011, 1, 1), RUN_YEAR, date(2010, 9, 1))
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from daybook.functions import zones
 from daybook.functions.clock import MINUTE, SECOND, add_hours, epoch_units
+from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.spines import time_spine
 from daybook.sources.spec import Field, TableSpec
 
 # The UTC years, both included, that the minute table covers and in which a record's own zone is
 # converted.
-COVERED_YEARS = (2010, 2027)
+COVERED_YEARS = (2010, RUN_YEAR + 1)
 
 _WEST_TO_EAST = dict(sorted(zones.DAYLIGHT_OFFSETS.items(), key=lambda zone: zone[1]))
 

@@ -6,15 +6,16 @@ WITH postings AS (
     SELECT unnest(generate_series(min(month_end), max(loaded_on), INTERVAL 1 DAY))::DATE AS d
     FROM postings
 ), counted AS (
-    SELECT d, count(*) FILTER (is_business) OVER (ORDER BY d) AS business_days
+    SELECT d, count(*) FILTER (is_open) OVER (ORDER BY d) AS business_days
     FROM (
-        SELECT d, isodow(d) < 6 AND d NOT IN (SELECT observed_date::DATE FROM holiday) AS is_business
+        SELECT d, isodow(d) < 6 AND d NOT IN (SELECT observed_date::DATE FROM holiday) AS is_open
         FROM days
     )
 ), closes AS (
     SELECT
         month_end,
-        if(loaded_on <= month_end, 0, eve.business_days - ending.business_days + 1) AS days_to_close,
+        if(loaded_on <= month_end, 0, eve.business_days - ending.business_days + 1)
+            AS days_to_close,
         count(*) AS row_count,
         coalesce(sum(amount), 0) AS total_amount
     FROM postings

@@ -210,6 +210,10 @@ class PartitionedTable(Table):
     the earlier folders of the partitions it holds.
     """
 
+    def partitions(self) -> set[int]:
+        """The partitions that are stored."""
+        return {_partition_in(path) for path in self._data_folders()} if self.exists() else set()
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in, whose number the declaration bounds."""
         return {row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()}

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.clock import interval
 from daybook.jobs.load_log import REFUSED_ERROR
 from daybook.jobs.loads import append_new, not_yet_stored
 from daybook.operators.load_log import as_entries, is_loggable, with_requested_batch
@@ -16,8 +16,8 @@ from daybook.session import run_together
 from daybook.sources.landing import read_stream, read_table
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import ETL_BATCH, ETL_ERROR, ETL_LOG
-from daybook.sources.warehouse import Warehouse
-from daybook.streaming.sinks import first_sightings, fold_into, for_each_batch
+from daybook.sources.warehouse import PartitionedTable, Warehouse
+from daybook.streaming.sinks import first_sightings, for_each_batch
 
 ERROR_LOG = TableSpec(
     "error_log",
@@ -39,6 +39,7 @@ COUNTED_ERROR = TableSpec(
     key=("error_id",),
 )
 
+# Bursts are partitioned by the quarter in which they end, written as 20263.
 ERROR_BURST = TableSpec(
     "error_burst",
     (
@@ -49,6 +50,7 @@ ERROR_BURST = TableSpec(
         Field("max_severity", "int"),
     ),
     key=("script_name", "burst_start"),
+    partition="year(burst_end) * 10 + quarter(burst_end)",
 )
 
 
@@ -84,6 +86,25 @@ def stream_error_log(
     return log.create_if_missing().read()
 
 
+def _add_to_bursts(
+    bursts: PartitionedTable, errors: DataFrame, max_gap: timedelta, label: str
+) -> None:
+    """Merge new errors into the bursts. Quarters that end before they can reach are left alone."""
+    singles = errors.select(
+        "script_name",
+        F.col("raised_at").alias("burst_start"),
+        F.col("raised_at").alias("burst_end"),
+        F.lit(1).alias("error_count"),
+        F.col("error_severity").alias("max_severity"),
+    )
+    just_before = singles.withColumn("burst_end", F.col("burst_end") - interval(max_gap))
+    reached = bursts.partitions_of(singles.union(just_before))
+    if reached:
+        reached |= {quarter for quarter in bursts.partitions() if quarter > min(reached)}
+        both = bursts.read_partitions(reached).unionByName(singles)
+        bursts.replace_partitions(reached, merge_bursts(both, ["script_name"], max_gap), label)
+
+
 def stream_error_bursts(
     spark: SparkSession,
     source_dir: str,
@@ -98,18 +119,10 @@ def stream_error_bursts(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     bursts = warehouse.table(ERROR_BURST)
-    unite = partial(merge_bursts, keys=["script_name"], max_gap=timedelta(minutes=gap_minutes))
 
     def update(errors: DataFrame, label: str) -> None:
         new = first_sightings(warehouse.table(COUNTED_ERROR), errors, "error_id", label)
-        singles = new.select(
-            "script_name",
-            F.col("raised_at").alias("burst_start"),
-            F.col("raised_at").alias("burst_end"),
-            F.lit(1).alias("error_count"),
-            F.col("error_severity").alias("max_severity"),
-        )
-        fold_into(bursts, singles, unite, label)
+        _add_to_bursts(bursts, new, timedelta(minutes=gap_minutes), label)
 
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
     real_errors = errors.filter(F.col("error_severity") > 0).select(*COUNTED_ERROR.columns)

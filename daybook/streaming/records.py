@@ -9,7 +9,6 @@ from daybook.functions import clock, zones
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import MONEY
 from daybook.operators.holidays import with_day_flags
-from daybook.operators.keys import latest_rows
 from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.operators.registry import with_system_type
 from daybook.operators.totals import combined_totals, totals
@@ -134,16 +133,7 @@ def stream_local_hour_counts(
         .withColumn("current_offset", zones.current_offset(hour, zones.daylight_offset(zone_name)))
         .withColumn("local_hour", clock.add_hours(hour, F.col("current_offset")))
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, HOUR_COUNTS.key, ["row_count"])
-
-    def update(changed_hours: DataFrame, label: str) -> None:
-        if table.has(label):
-            # Spark saves an epoch's state only if its rows are computed, needed or not.
-            changed_hours.count()
-        else:
-            fold_into(table, changed_hours, newest, label)
-
-    for_each_batch(counts, warehouse, HOUR_COUNTS.name, update)
+    # Each micro-batch brings all counts, so one that is handed over again does no harm.
+    writer = counts.writeStream.foreachBatch(lambda all_hours, _epoch: table.replace(all_hours))
+    run_available(writer.outputMode("complete"), warehouse, HOUR_COUNTS.name)
     return table.create_if_missing().read()

@@ -36,8 +36,7 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{stream_id}-{epoch}")
 
-    writer = rows.writeStream.foreachBatch(write_labelled).outputMode("update")
-    run_available(writer, warehouse, name)
+    run_available(rows.writeStream.foreachBatch(write_labelled), warehouse, name)
 
 
 def fold_into(

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from daybook.catalog import entry_points
 from daybook.cli import main
+from tests.support import bag
 
 
 def test_the_help_lists_every_entry_point(capsys):
@@ -29,3 +30,17 @@ def test_a_report_is_written_but_never_over_another(spark, odd_dir, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         main(arguments)
     assert {row.rank_no for row in spark.read.parquet(output).collect()} == {1}
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
+def test_a_report_reads_back_from_other_formats(spark, odd_dir, tmp_path, file_format):
+    output, name = str(tmp_path / "report"), "month_end_close"
+    main([name, "--source-dir", odd_dir, "--output", output, "--format", file_format])
+    report = entry_points()[name](spark, odd_dir)
+    assert bag(spark.read.load(output, file_format, report.schema, header=True)) == bag(report)
+
+
+def test_a_job_is_not_run_without_a_warehouse(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["calendar_build", "--source-dir", odd_dir])
+    assert "required: --warehouse-dir" in capsys.readouterr().err

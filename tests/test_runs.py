@@ -1,13 +1,15 @@
-"""Gaps between ids against comparing sorted neighbours."""
+"""Gaps between ids against comparing sorted neighbours, and bursts across quarters."""
 
+from datetime import datetime, timedelta
 from itertools import pairwise
 from random import Random
 
 import pytest
 
 from daybook.operators.runs import missing_ranges
-from daybook.sources.tables import ETL_LOG
-from tests.support import frame
+from daybook.sources.tables import ETL_ERROR, ETL_LOG
+from daybook.streaming.errors import stream_error_bursts
+from tests.support import bag, frame, land
 
 # Ids around zero, around the ends of blocks, and at both ends of the type.
 STARTS = [-200, 2**18 - 200, 2**41 - 200, -(2**63), 2**63 - 400]
@@ -20,3 +22,24 @@ def test_missing_ranges(spark, start, present):
     rows = frame(spark, ETL_LOG, [{"log_id": log_id} for log_id in [None, *ids, *ids[:9]]])
     expected = [(a + 1, b - 1, b - a - 1) for a, b in pairwise(sorted(set(ids))) if b - a > 1]
     assert sorted(missing_ranges(rows, "log_id").collect()) == expected
+
+
+def test_late_errors_unite_bursts_across_a_year_end_and_leave_older_quarters_alone(
+    spark, tmp_path, warehouse_dir
+):
+    def at(minute):
+        return datetime(2026, 1, 1) + timedelta(minutes=minute)
+
+    def bursts_after(*minutes):
+        rows = [{"error_id": own, "raised_at": at(own), "error_severity": 16} for own in minutes]
+        return stream_error_bursts(spark, land(tmp_path, ETL_ERROR, rows), warehouse_dir)
+
+    long_ago = -300_000
+    old_files = {path for path in bursts_after(long_ago, -25, -5).inputFiles() if "=20252" in path}
+    assert bursts_after(5).count() == 3
+    bursts = bursts_after(-15)
+    assert bag(bursts.select("burst_start", "burst_end", "error_count")) == {
+        (at(long_ago), at(long_ago), 1): 1,
+        (at(-25), at(5), 4): 1,
+    }
+    assert old_files and old_files < set(bursts.inputFiles())
