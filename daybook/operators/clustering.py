@@ -27,9 +27,11 @@ def with_cluster(points: DataFrame, key: str, vector: str, groups: int, name: st
     each pass one aggregation.
     """
     points = checkpoint(points)
-    sample = points.orderBy(F.xxhash64(key), key).select(vector).take(SEED_POINTS)
-    if not sample:
+    if not (point_count := points.count()):
         return points.withColumn(name, F.lit(0))
+    # Thinning the points first keeps each partition from sending a full sample of its own.
+    lot = F.pmod(F.xxhash64(key), F.lit(point_count))
+    sample = points.filter(lot < SEED_POINTS).orderBy(lot, key).select(vector).take(SEED_POINTS)
     centres = _seed_centres(np.array([row[0] for row in sample], dtype=float), groups)
     for _ in range(MAX_PASSES):
         earlier, centres = centres, _group_means(points, vector, centres)

@@ -42,6 +42,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first_rows(rows, keys, [F.desc(name) for name in order])
 
 
+def latest_values(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """:func:`latest_rows` by one non-null ``version``, as an aggregation.
+
+    This needs no sort, and is the faster way, while the columns that are used hold no text.
+    """
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others))
+
+
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows that share a key are copies.
 

@@ -6,7 +6,6 @@ result whatever the sample shows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from daybook.functions.clock import DAY, SECOND, epoch_units
+from daybook.functions.clock import DAY, MINUTE, SECOND, epoch_units
 from daybook.operators.sizes import fits_broadcast
 from daybook.session import shuffle_partitions
 
@@ -65,26 +64,30 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *groupings: Keys) -> list[HotKeys]:
-    """The hot keys under each way of grouping the rows. Runs one Spark job for all."""
-    hashes = F.array(*(F.xxhash64(*keys) for keys in groupings), F.lit(None))
-    busiest = (
+    """The hot keys under each way of grouping the rows, from one scan for all."""
+    hashes = F.array(*(F.xxhash64(*keys) for keys in groupings))
+    sizes = (
         rows.sample(SAMPLE_FRACTION, seed=1)
         .select(F.posexplode(hashes).alias("grouping", "key_hash"))
         .groupBy("grouping", "key_hash")
         .agg(F.count("*").alias("size"))
-        .orderBy(F.desc("size"), "grouping", "key_hash")
-        .take(MAX_HOT_KEYS * len(groupings) + 1)
     )
-    # Every row also counts under the null hash, so the largest group is the whole sample.
-    sampled = busiest[0].size if busiest else 0
+    sampled = sizes.select(F.sum("size") / len(groupings)).scalar()
     even_lane = sampled / (shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION)
-    lane_rows = max(even_lane, MIN_SAMPLED_LANE_ROWS)
-    schemas = (rows.select(*keys).schema for keys in groupings)
-    found = [HotKeys([field.dataType for field in schema], {}) for schema in schemas]
-    for grouping, key_hash, size in busiest:
-        if key_hash is not None and size > lane_rows:
-            found[grouping].lanes[key_hash] = math.ceil(size / lane_rows)
-    return found
+    lanes = F.ceil(F.col("size") / F.greatest(even_lane, F.lit(MIN_SAMPLED_LANE_ROWS)))
+    busiest = (
+        sizes.select("grouping", "key_hash", lanes.alias("lanes"))
+        .filter(F.col("lanes") > 1)
+        .orderBy(F.desc("lanes"), "grouping", "key_hash")
+        .take(MAX_HOT_KEYS * len(groupings))
+    )
+    return [
+        HotKeys(
+            types=[field.dataType for field in rows.select(*keys).schema],
+            lanes={key.key_hash: key.lanes for key in busiest if key.grouping == position},
+        )
+        for position, keys in enumerate(groupings)
+    ]
 
 
 def spread_join(
@@ -111,13 +114,19 @@ def lookup(
 
 
 def slice_hot_timelines(rows: DataFrame, keys: Sequence[str], at: str) -> tuple[Column, HotKeys]:
-    """Cut the timeline of each hot key into days, and each day that is still hot into seconds.
+    """Cut a hot key's timeline into days, a hot day into minutes, and a hot minute into seconds.
 
     Gives the epoch second at which a row's slice starts, null for keys that stay whole, and the
     pairs of key and slice that are hot even so. Those hold at most a million distinct instants.
     """
     second = epoch_units(F.col(at), SECOND)
-    day = F.unix_date(F.to_date(at)).cast("bigint") * (DAY // SECOND)
-    hot_keys, hot_days, hot_seconds = find_hot_keys(rows, keys, [*keys, day], [*keys, second])
-    finest = F.when(hot_days.include([*keys, day]), second).otherwise(day)
+    day, minute = (second - F.pmod(second, F.lit(unit // SECOND)) for unit in (DAY, MINUTE))
+    hot_keys, hot_days, hot_minutes, hot_seconds = find_hot_keys(
+        rows, keys, [*keys, day], [*keys, minute], [*keys, second]
+    )
+    finest = (
+        F.when(~hot_days.include([*keys, day]), day)
+        .when(~hot_minutes.include([*keys, minute]), minute)
+        .otherwise(second)
+    )
     return F.when(hot_keys.include(keys), finest), hot_seconds

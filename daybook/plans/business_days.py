@@ -11,6 +11,7 @@ from daybook.functions.numbers import money, money_total
 from daybook.operators.business_days import BusinessCalendar
 from daybook.operators.calendars import REPORTING_RANGE, CalendarRange
 from daybook.operators.holidays import with_day_flags
+from daybook.operators.keys import latest_values
 from daybook.operators.local_time import is_convertible, is_covered
 from daybook.operators.spines import day_spine
 from daybook.operators.totals import combined_totals, rows_where, totals
@@ -64,12 +65,16 @@ def business_hours_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
     instant outside the covered years, or a closing that comes before the opening.
     """
     opened, closed, zone_name = F.col("opened_utc"), F.col("closed_utc"), F.col("timezone_name")
-    elapsed = clock.boundaries_crossed(opened, closed, clock.SECOND)
-    is_measurable = is_convertible(opened, zone_name) & is_covered(closed) & (elapsed >= 0)
-    zone = F.col("zone")
+    zone, elapsed = F.col("zone"), F.col("elapsed_seconds")
+    is_known = is_convertible(opened, zone_name) & is_covered(closed)
+    staged = read_table(spark, source_dir, STAGE_RECORD).withColumn(
+        "zone", F.when(is_known, zones.daylight_offset(zone_name))
+    )
+    # Whatever can't be measured loses its zone, which makes every time below null.
     records = (
-        read_current_records(spark, source_dir)
-        .withColumn("zone", F.when(is_measurable, zones.daylight_offset(zone_name)))
+        latest_values(staged, ["record_id"], "loaded_at")
+        .withColumn("elapsed_seconds", clock.boundaries_crossed(opened, closed, clock.SECOND))
+        .withColumn("zone", F.when(elapsed >= 0, zone))
         .select(
             "record_id",
             F.when(zone.isNotNull(), elapsed).alias("elapsed_seconds"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import SECOND, whole_units_between
@@ -17,14 +17,21 @@ from daybook.sources.tables import ETL_ERROR, STAGE_RECORD
 # A theta sketch of 2**14 entries is exact up to that many values, then off by about 0.8%.
 THETA_LG_ENTRIES = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quantile within about 0.07% of its true rank.
+KLL_SIZE = 4000
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
+PARTITIONS_PER_MERGE = 1000
+
 # Partitions are dealt over this many frequent-items sketches, so that no task merges them all.
 SKETCHES = 64
 
 
+def _merge_group() -> Column:
+    """A grouping key that has a period's sketches merged in two steps, and not all in one task."""
+    return F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
+
+
 def approx_accounts_per_fiscal_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated distinct accounts of each fiscal month, quarter and year.
 
@@ -33,7 +40,7 @@ def approx_accounts_per_fiscal_period(spark: SparkSession, source_dir: str) -> D
     """
     months = (
         read_postings(spark, source_dir)
-        .groupBy(FISCAL.month_number("posting_date"))
+        .groupBy(FISCAL.month_number("posting_date"), _merge_group())
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("account_id", THETA_LG_ENTRIES).alias("accounts"),
@@ -53,22 +60,33 @@ def approx_load_delay_percentiles(spark: SparkSession, source_dir: str) -> DataF
     """Estimated quantiles of the seconds from closing to loading, by fiscal quarter of loading.
 
     They say how stale the warehouse is. Open rows, and those that close after they were loaded,
-    have no delay. The count and the maximum are exact; each quantile is a real delay whose rank is
-    off by at most one part in 2000. Only sketches are shuffled.
+    have no delay. The count and the maximum are exact. Each quantile is a real delay of nearly the
+    right rank, and in a large quarter may differ slightly from run to run.
     """
     closed, loaded = F.col("closed_utc"), F.col("loaded_at")
     delay = whole_units_between(closed, loaded, SECOND)
-    quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(rank)).alias(name)
+        for name, rank in DELAY_QUANTILES.items()
+    )
+    quarter = ("fiscal_year", "fiscal_quarter")
     return (
         read_table(spark, source_dir, STAGE_RECORD)
         .filter(closed <= loaded)
         .select(FISCAL.year(loaded), FISCAL.quarter(loaded), delay.alias("delay"))
-        .groupBy("fiscal_year", "fiscal_quarter")
+        .groupBy(*quarter, _merge_group())
         .agg(
             F.count("*").alias("row_count"),
-            *(quantiles[i].alias(name) for i, name in enumerate(DELAY_QUANTILES)),
+            F.kll_sketch_agg_bigint("delay", KLL_SIZE).alias("delays"),
             F.max("delay").alias("max_seconds"),
         )
+        .groupBy(*quarter)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.kll_merge_agg_bigint("delays", KLL_SIZE).alias("delays"),
+            F.max("max_seconds").alias("max_seconds"),
+        )
+        .select(*quarter, "row_count", *quantiles, "max_seconds")
     )
 
 

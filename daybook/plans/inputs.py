@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.business_days import BusinessCalendar
-from daybook.operators.keys import latest_rows
+from daybook.operators.keys import latest_values
 from daybook.operators.load_log import all_entries
 from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.sources.landing import read_table
@@ -20,7 +20,7 @@ def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_current_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last loaded version of each staged record."""
-    return latest_rows(read_table(spark, source_dir, STAGE_RECORD), ["record_id"], ["loaded_at"])
+    return latest_values(read_table(spark, source_dir, STAGE_RECORD), ["record_id"], "loaded_at")
 
 
 def read_convertible_openings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ from tests.odd_tables import odd_tables
 from tests.support import bag, land
 
 
+@pytest.fixture(params=[2, estimates.PARTITIONS_PER_MERGE], ids=["in_two_steps", "at_once"])
+def merging(request, monkeypatch):
+    monkeypatch.setattr(estimates, "PARTITIONS_PER_MERGE", request.param)
+
+
 def fiscal_period(day):
     months_in = (day.month - 9) % 12
     return day.year + (day.month >= 9), months_in // 3 + 1, months_in + 1
@@ -24,7 +29,7 @@ def land_in_files(folder, spec, rows):
     return str(folder)
 
 
-def test_distinct_accounts(spark, tmp_path):
+def test_distinct_accounts(spark, tmp_path, merging):
     random = Random(0)
     rows = [*odd_tables()[STAGE_RECORD], {"posting_date": date(1980, 5, 5), "account_id": None}]
     # More accounts than a sketch keeps, so that it has to estimate.
@@ -54,7 +59,7 @@ def test_distinct_accounts(spark, tmp_path):
     assert bag(repeated.drop("row_count")) == bag(result.drop("row_count"))
 
 
-def test_delay_quantiles(spark, tmp_path):
+def test_delay_quantiles(spark, tmp_path, merging):
     random, loaded = Random(0), datetime(2015, 9, 1)
     rows = odd_tables()[STAGE_RECORD] + [
         {"loaded_at": loaded, "closed_utc": loaded - timedelta(hours=random.lognormvariate(2, 2))}
