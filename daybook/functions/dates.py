@@ -33,7 +33,8 @@ _FIRST_MONDAY = 4
 
 def name_at(position: Column, names: Iterable[str]) -> Column:
     """The name at a position counted from 1; null for a null position."""
-    return F.elt(position, *map(F.lit, names))
+    # On a constant array, element_at would take a null position for the last one.
+    return F.get(F.lit(list(names)), position - 1)
 
 
 def is_weekday(day: Column) -> Column:

@@ -1,7 +1,7 @@
 """Period labels for reports. The examples are those of 5 September 2020.
 
-Labels are put together from numbers, because ``date_format`` goes through the session's time
-zone and is slower.
+Labels are put together from the year and ready-made pieces, because ``date_format`` goes through
+the session's time zone and is slower.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import name_at
+
 
 def zero_padded(number: Column, width: int) -> Column:
     """A non-negative number as text of at least ``width`` digits."""
@@ -20,20 +22,27 @@ def _year(day: Column) -> Column:
     return zero_padded(F.year(day), 4)
 
 
+def _two_digits(number: Column, greatest: int) -> Column:
+    return name_at(number, (f"{own:02d}" for own in range(1, greatest + 1)))
+
+
+def _month(day: Column) -> Column:
+    return _two_digits(F.month(day), 12)
+
+
 def year_month(day: Column) -> Column:
     """'202009'."""
-    return zero_padded(F.year(day) * 100 + F.month(day), 6)
+    return F.concat(_year(day), _month(day))
 
 
 def year_month_day(day: Column) -> Column:
     """'20200905'."""
-    month_and_day = F.month(day) * 100 + F.dayofmonth(day)
-    return zero_padded(F.year(day).cast("bigint") * 10_000 + month_and_day, 8)
+    return F.concat(_year(day), _month(day), _two_digits(F.dayofmonth(day), 31))
 
 
 def month_year(day: Column) -> Column:
     """'09-2020'."""
-    return F.concat(zero_padded(F.month(day), 2), F.lit("-"), _year(day))
+    return F.concat(_month(day), F.lit("-"), _year(day))
 
 
 def named_month_year(day: Column, month_name: Column) -> Column:
@@ -43,4 +52,4 @@ def named_month_year(day: Column, month_name: Column) -> Column:
 
 def year_quarter(day: Column, separator: str = "/Q") -> Column:
     """'2020/Q3', or '202003' with the separator '0'."""
-    return F.concat(_year(day), F.lit(separator), F.quarter(day).cast("string"))
+    return F.concat(_year(day), F.lit(separator), name_at(F.quarter(day), "1234"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import zones
-from daybook.functions.clock import MINUTE, SECOND, add_hours, epoch_units
+from daybook.functions.clock import HOUR, MINUTE, SECOND, add_hours, epoch_units, interval
 from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.spines import time_spine
 from daybook.sources.spec import Field, TableSpec
@@ -17,6 +17,7 @@ from daybook.sources.spec import Field, TableSpec
 # converted.
 COVERED_YEARS = (2010, RUN_YEAR + 1)
 
+_UTC_INT_UNIT = 10 * SECOND
 _WEST_TO_EAST = dict(sorted(zones.DAYLIGHT_OFFSETS.items(), key=lambda zone: zone[1]))
 
 MINUTE_TABLE = TableSpec(
@@ -53,7 +54,7 @@ def is_convertible(at: Column, zone_name: Column) -> Column:
 
 def utc_int(utc: Column) -> Column:
     """The minute table's integer key: epoch seconds divided by ten."""
-    return epoch_units(utc, 10 * SECOND)
+    return epoch_units(utc, _UTC_INT_UNIT)
 
 
 def own_local_time(utc: Column, zone_name: Column) -> Column:
@@ -105,7 +106,15 @@ def with_minute_attributes(minutes: DataFrame) -> DataFrame:
 def minute_table(spark: SparkSession, first: date, last: date) -> DataFrame:
     """Every UTC minute of the days ``first`` to ``last`` with its local time in each zone.
 
-    The rows are generated in key order, in one stage without a join, a sort or a shuffle.
+    The rows are generated in key order, in one stage without a join, a sort or a shuffle. Offsets
+    change only on whole hours, so each hour is converted once and its clocks then run on together.
     """
-    minutes = time_spine(spark, first, last, MINUTE)
-    return with_minute_attributes(minutes).select(*MINUTE_TABLE.columns)
+    hours = with_minute_attributes(time_spine(spark, first, last, HOUR))
+    clocks = [field.name for field in MINUTE_TABLE.fields if field.type == "timestamp_ntz"]
+    steps = {"utc_int": F.lit(MINUTE // _UTC_INT_UNIT), "minute": F.lit(1)}
+    steps |= dict.fromkeys(clocks, interval(MINUTE))
+    sixty = (F.sequence(name, hours[name] + step * 59, step) for name, step in steps.items())
+    constant = hours.drop(*steps).columns
+    return MINUTE_TABLE.project(
+        hours.select(*constant, F.inline(F.arrays_zip(*sixty)).alias(*steps))
+    )

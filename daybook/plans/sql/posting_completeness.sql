@@ -6,7 +6,7 @@ WITH postings AS (
     SELECT unnest(generate_series(min(month_end), max(loaded_on), INTERVAL 1 DAY))::DATE AS d
     FROM postings
 ), counted AS (
-    SELECT d, count(*) FILTER (is_open) OVER (ORDER BY d) AS business_days
+    SELECT d, sum(is_open::INT) OVER (ORDER BY d ROWS UNBOUNDED PRECEDING) AS business_days
     FROM (
         SELECT d, isodow(d) < 6 AND d NOT IN (SELECT observed_date::DATE FROM holiday) AS is_open
         FROM days

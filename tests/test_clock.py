@@ -54,7 +54,7 @@ def test_units_are_cut_down_even_before_the_epoch(spark, at, unit):
 
 
 def test_the_time_table_describes_every_second_in_order(spark, warehouse_dir):
-    rows = records(time_table_build(spark, None, warehouse_dir).orderBy("second_of_day"))
+    rows = records(time_table_build(spark, warehouse_dir).orderBy("second_of_day"))
     times = [clock.EPOCH + timedelta(seconds=second) for second in range(86_400)]
     assert [tuple(row.values()) for row in rows] == [
         (i, f"{at:%H:%M:%S}", f"{at:%H:%M}", at.hour, at.minute, at.second, f"{at:%p}")
