@@ -25,6 +25,7 @@ from daybook.operators.load_log import (
     unarchived,
     with_requested_batch,
 )
+from daybook.operators.sizes import looks_small
 from daybook.session import run_together
 from daybook.sources.landing import read_table
 from daybook.sources.spec import Field, TableSpec
@@ -114,7 +115,7 @@ class LoadLog:
             return
         version, moved = self.live.version(), self.live.read()
         self.history.append(in_key_order(unarchived(moved, self.history.read()), LOG_HISTORY.key))
-        self.live.replace(self.live.read_since(version), cleared)
+        self.live.replace(self.live.read_appended_since(version), cleared)
 
     def write(
         self,
@@ -190,8 +191,9 @@ class LoadLog:
         """Each error that neither log has an entry for, once."""
         entries = self.live.read().union(self.history.read())
         logged = entries.filter(F.col("origin") == origin).selectExpr("origin_id AS error_id")
-        nearby = within_range_of(logged, errors, "error_id")
-        return absent_from(without_copies(errors, ETL_ERROR.key), nearby, ETL_ERROR.key)
+        if not looks_small(logged):
+            logged = within_range_of(logged, errors, "error_id")
+        return absent_from(without_copies(errors, ETL_ERROR.key), logged, ETL_ERROR.key)
 
 
 def _error_fields(error: BaseException) -> dict[str, object]:

@@ -55,6 +55,8 @@ def warehouse_publish(spark: SparkSession, warehouse_dir: str, database: str = "
     The database is created if it is missing. A view shows its table as it stood when it was
     published, so readers never see a load half done; publish again when the load has finished.
     """
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("the session has no metastore, so these views will end with it")
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for name, table in Warehouse(spark, warehouse_dir).stored_tables().items():
         table.publish(f"{database}.{name}")

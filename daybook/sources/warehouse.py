@@ -100,9 +100,10 @@ class Table:
         """The rows of the one write that carries the label."""
         return self._scan([write.path for write in self._finished() if write.label == label])
 
-    def read_since(self, version: int) -> DataFrame:
-        """The rows that were written after the table had the given :meth:`version`."""
-        return self._scan([write.path for write in self._finished() if write.number > version])
+    def read_appended_since(self, version: int) -> DataFrame:
+        """The rows that were appended after the table had the given :meth:`version`."""
+        appends = (write for write in self._finished() if write.kind == "append")
+        return self._scan([write.path for write in appends if write.number > version])
 
     def files(self) -> DataFrame:
         """The ``path`` and ``length`` of each file of the stored table."""
@@ -152,8 +153,9 @@ class Table:
     def publish(self, view_name: str) -> None:
         """Point a catalog view at the stored table as it stands now, for readers that use SQL."""
         root = self._current()[0].path.rsplit("/", 1)[0]
-        folders = ",".join(path.removeprefix(f"{root}/") for path in self._data_folders())
-        location = f"{root}/{{{folders}}}".replace("`", "``")
+        folders = [path.removeprefix(f"{root}/") for path in self._data_folders()]
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        location = f"{root}/{pattern}".replace("`", "``")
         view = ".".join(f"`{part}`" for part in view_name.replace("`", "``").split("."))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
 

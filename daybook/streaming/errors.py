@@ -39,7 +39,6 @@ COUNTED_ERROR = TableSpec(
     key=("error_id",),
 )
 
-# Bursts are partitioned by the quarter in which they end, written as 20263.
 ERROR_BURST = TableSpec(
     "error_burst",
     (
@@ -50,7 +49,7 @@ ERROR_BURST = TableSpec(
         Field("max_severity", "int"),
     ),
     key=("script_name", "burst_start"),
-    partition="year(burst_end) * 10 + quarter(burst_end)",
+    partition="year(burst_end)",
 )
 
 
@@ -89,7 +88,7 @@ def stream_error_log(
 def _add_to_bursts(
     bursts: PartitionedTable, errors: DataFrame, max_gap: timedelta, label: str
 ) -> None:
-    """Merge new errors into the bursts. Quarters that end before they can reach are left alone."""
+    """Merge new errors into the bursts. Years that ended before their reach are left alone."""
     singles = errors.select(
         "script_name",
         F.col("raised_at").alias("burst_start"),
@@ -100,7 +99,7 @@ def _add_to_bursts(
     just_before = singles.withColumn("burst_end", F.col("burst_end") - interval(max_gap))
     reached = bursts.partitions_of(singles.union(just_before))
     if reached:
-        reached |= {quarter for quarter in bursts.partitions() if quarter > min(reached)}
+        reached |= {year for year in bursts.partitions() if year > min(reached)}
         both = bursts.read_partitions(reached).unionByName(singles)
         bursts.replace_partitions(reached, merge_bursts(both, ["script_name"], max_gap), label)
 

@@ -43,8 +43,7 @@ def test_a_remark_has_no_batch_level_or_message(log):
         log.log_error("x" * 257, "Just a note")
 
 
-def test_an_entry_logged_during_a_rotation_stays_and_numbers_go_on(log):
-    log.log_error("tidy", "before")
+def rotate_while_logging(log):
     copy = log.history.append
 
     def copy_and_log(rows):
@@ -53,11 +52,27 @@ def test_an_entry_logged_during_a_rotation_stays_and_numbers_go_on(log):
 
     with patch.object(log.history, "append", copy_and_log):
         log.rotate()
+
+
+def test_of_an_adopted_log_only_the_entry_logged_during_the_rotation_stays(spark, odd_dir):
+    log = LoadLog.adopt(Warehouse(spark), odd_dir)
+    rotate_while_logging(log)
+    assert [row.custom_message for row in entries(log.live)] == ["during"]
+
+
+def test_an_entry_logged_during_a_rotation_stays_and_numbers_go_on(log):
+    log.log_error("tidy", "before")
+    rotate_while_logging(log)
     assert [(row.log_id, row.custom_message) for row in entries(log.history)] == [(1, "before")]
     assert [(row.log_id, row.custom_message) for row in entries(log.live)] == [(2, "during")]
 
 
-def test_an_error_is_not_logged_again_after_its_entry_was_archived(spark, log):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small_log", "large_log"])
+def test_an_error_is_not_logged_again_after_its_entry_was_archived(
+    spark, log, configure, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+
     def errors(*names):
         rows = [
             {"error_id": i, "raised_at": datetime(2026, 1, 9 - i), "script_name": name}

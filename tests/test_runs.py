@@ -1,4 +1,4 @@
-"""Gaps between ids against comparing sorted neighbours, and bursts across quarters."""
+"""Gaps between ids against comparing sorted neighbours, and bursts across years."""
 
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -24,7 +24,7 @@ def test_missing_ranges(spark, start, present):
     assert sorted(missing_ranges(rows, "log_id").collect()) == expected
 
 
-def test_late_errors_unite_bursts_across_a_year_end_and_leave_older_quarters_alone(
+def test_late_errors_unite_bursts_across_a_year_end_and_leave_older_years_alone(
     spark, tmp_path, warehouse_dir
 ):
     def at(minute):
@@ -34,8 +34,8 @@ def test_late_errors_unite_bursts_across_a_year_end_and_leave_older_quarters_alo
         rows = [{"error_id": own, "raised_at": at(own), "error_severity": 16} for own in minutes]
         return stream_error_bursts(spark, land(tmp_path, ETL_ERROR, rows), warehouse_dir)
 
-    long_ago = -300_000
-    old_files = {path for path in bursts_after(long_ago, -25, -5).inputFiles() if "=20252" in path}
+    long_ago = -900_000
+    old_files = {path for path in bursts_after(long_ago, -25, -5).inputFiles() if "=2024" in path}
     assert bursts_after(5).count() == 3
     bursts = bursts_after(-15)
     assert bag(bursts.select("burst_start", "burst_end", "error_count")) == {
