@@ -38,6 +38,9 @@ _PARTITION = "part"
 # first shuffled by partition, or the files would be too many and too small.
 FEW_PARTITIONS = 8
 
+# Enough of a table's last appends that, as a rule, not all of them are empty.
+RECENT_WRITES = 30
+
 
 class _Write(NamedTuple):
     number: int
@@ -121,18 +124,20 @@ class Table:
     def greatest(self, column: str) -> int | None:
         """The greatest value of a whole-number column; None if it has none.
 
-        The newest write is searched first. The earlier ones are only asked for greater values, so
-        for a column that rises over time just their footers are read.
+        The recent writes are searched first. The others are only asked for greater values, so for
+        a column that rises over time just their footers are read.
         """
 
         def greatest_in(rows: DataFrame) -> int | None:
             return rows.select(F.max(column)).first()[0]
 
-        folders = self._data_folders() if self._finished() else []
-        newest = greatest_in(self._scan(folders[-1:])) if len(folders) > 1 else None
-        if newest is None:
-            return greatest_in(self.read()) if self.exists() else None
-        return greatest_in(self.read().filter(F.col(column) >= newest))
+        if not self.exists():
+            return None
+        rows = self.read()
+        recent = self._data_folders()[1:][-RECENT_WRITES:] if self._finished() else []
+        if recent and (found := greatest_in(self._scan(recent))) is not None:
+            rows = rows.filter(F.col(column) >= found)
+        return greatest_in(rows)
 
     def create_if_missing(self) -> Table:
         """Store the table, with its initial rows or empty, unless it is stored already."""
@@ -291,10 +296,11 @@ class Warehouse:
         """A table under the columns that its files have; None if it is stored without files."""
         path = self.path(name)
         kind = PartitionedTable if matching_paths(self.spark, f"{path}/*/{_PARTITION}=*") else Table
-        any_file = kind(self.spark, path, TableSpec(name, ())).files().first()
-        if any_file is None:
+        bare = kind(self.spark, path, TableSpec(name, ()))
+        if bare.files().isEmpty():
             return None
-        fields = (Field(*column) for column in self.spark.read.parquet(any_file.path).dtypes)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        fields = (Field(*column) for column in reader.parquet(*bare._data_folders()).dtypes)
         return kind(self.spark, path, TableSpec(name, tuple(fields)))
 
 

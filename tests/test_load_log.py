@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from daybook.jobs.load_log import LoadLog, batch_start_log_rotate
+from daybook.jobs.load_log import LoadLog, batch_start_log_rotate, log_history_repair
 from daybook.sources.tables import ETL_BATCH, ETL_ERROR
 from daybook.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -95,3 +95,13 @@ def test_each_rotation_opens_a_batch_and_the_second_moves_nothing(spark, odd_dir
     assert log.live.row_count() == 0
     batch_ids = log.batches.read().select("batch_id").distinct()
     assert batch_ids.count() == len(odd_tables()[ETL_BATCH]) + 2
+
+
+def test_a_repaired_history_is_stored_in_order_of_id(spark, odd_dir, warehouse_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log_history_repair(spark, odd_dir, warehouse_dir)
+    history = LoadLog.create(Warehouse(spark, warehouse_dir)).history.read()
+    stored = history.orderBy("_metadata.file_name", "_metadata.row_index").select("log_id")
+    ids = [row.log_id for row in stored.collect()]
+    assert len(history.inputFiles()) > 1
+    assert ids == sorted(set(ids))

@@ -47,6 +47,13 @@ def test_compacting_keeps_the_rows_and_frees_the_small_writes(spark, warehouse):
     assert [row.id for row in table.read().collect()] == list(range(12))
 
 
+def test_compacting_keeps_a_column_that_only_later_writes_have(spark, warehouse):
+    wider = warehouse.table(ITEM.derive(ITEM.name, Field("note", "string", default="new")))
+    before = bag(wider.append(spark.range(12, 13)).read())
+    table_compact(spark, warehouse.root, "item", order_by="id")
+    assert bag(wider.read()) == before
+
+
 def test_only_a_stored_unpartitioned_table_is_compacted(spark, warehouse):
     with pytest.raises(ValueError, match="is partitioned"):
         table_compact(spark, warehouse.root, "item_by_tens", order_by="id")
