@@ -12,7 +12,9 @@ from tests.support import bag
 def lose_executors(spark):
     """Delete this test session's shuffle files and drop its blocks; say how many files went."""
     context = spark.sparkContext._jsc
-    files = list(Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*"))
+    # The environment can override the setting, so the block manager is asked for its own folders.
+    folders = context.sc().env().blockManager().diskBlockManager().localDirsString()
+    files = [file for folder in folders for file in Path(folder).glob("*/shuffle_*")]
     for file in files:
         file.unlink(missing_ok=True)
     # Left to find out by a failed fetch, Spark would give up the session's only block manager.
