@@ -1,97 +1,86 @@
 """K-means whose groups don't depend on how the input is partitioned.
 
 MLlib's k-means draws its seeds per partition and adds floating-point numbers in arrival order, so
-the same rows can end in other groups on another cluster. Here the seeds come from a sample picked
-by hash, and coordinates are whole numbers, whose sums are exact in any order.
+the same rows can end in other groups on another cluster. Here the draws are hashes of the keys, and
+coordinates are whole numbers, whose sums are exact in any order.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import json
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.session import checkpoint
 
-SEED_POINTS = 4096
-SEED_ATTEMPTS = 48
-MAX_PASSES = 30
-# Passes end once the centres move by less than this share of their length.
+STARTS = 48
+# A start has settled once a pass lowers its sum of squared distances by less than this share.
 SETTLED = 1e-3
 
+Centres = list[list[float]]
+
 
 def with_cluster(points: DataFrame, key: str, vector: str, groups: int, name: str) -> DataFrame:
     """Add each point's group, from 0. ``vector`` is an array of whole numbers; ``key`` is unique.
 
-    Only the starting centres come from a sample. They are then refined by passes over all points,
-    each pass one aggregation.
+    Many starts are drawn from all points, refined on all points until they settle, and ranked on
+    all points. They share their passes, each of which is one aggregation to a row per centre.
     """
-    points = checkpoint(points)
-    if not (point_count := points.count()):
-        return points.withColumn(name, F.lit(0))
-    # Thinning the points first keeps each partition from sending a full sample of its own.
-    lot = F.pmod(F.xxhash64(key), F.lit(point_count))
-    sample = points.filter(lot < SEED_POINTS).orderBy(lot, key).select(vector).take(SEED_POINTS)
-    centres = _seed_centres(np.array([row[0] for row in sample], dtype=float), groups)
-    for _ in range(MAX_PASSES):
-        earlier, centres = centres, _group_means(points, vector, centres)
-        if np.linalg.norm(centres - earlier) <= SETTLED * np.linalg.norm(earlier):
-            break
-    return points.withColumn(name, _nearest(vector, centres))
-
-
-def _nearest(vector: str, centres: np.ndarray) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with(vector, centre, lambda own, other: F.pow(own - other, 2))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    all_centres = F.array(*(F.lit(centre) for centre in centres))
-    ranked = F.transform(
-        all_centres, lambda centre, i: F.struct(squared_distance(centre), i.alias("group"))
+    points = checkpoint(points.withColumns({"_key": F.col(key), "_point": F.col(vector)}))
+    if points.isEmpty():
+        return points.drop("_key", "_point").withColumn(name, F.lit(0))
+    best = _settle(points, _draw_starts(points, groups))
+    grouped = _with_nearest(points, {0: best}).select(*points.columns, F.col("_group").alias(name))
+    return grouped.drop("_key", "_point")
+
+
+def _with_nearest(points: DataFrame, starts: dict[int, Centres]) -> DataFrame:
+    """Each point once per ``_start``, with its nearest ``_group`` and the squared ``_distance``."""
+    listed = F.from_json(
+        F.lit(json.dumps([{"_start": start, "_centres": starts[start]} for start in starts])),
+        "array<struct<_start: int, _centres: array<array<double>>>>",
     )
-    return F.array_min(ranked)["group"]
-
-
-def _group_means(points: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
-    """One pass over all points. A centre that attracts none stays where it is."""
-    sums = (
-        points.select(_nearest(vector, centres).alias("group"), vector)
-        .select("group", F.posexplode(vector))
-        .groupBy("group", "pos")
-        .agg(F.sum("col") / F.count("*"))
+    dimensions = max((len(centre) for centres in starts.values() for centre in centres), default=1)
+    distance = " + ".join(f"pow(_point[{at}] - centre[{at}], 2)" for at in range(dimensions))
+    return (
+        points.select("*", F.inline(listed))
+        .withColumn("_distances", F.expr(f"transform(_centres, centre -> {distance})"))
+        .withColumn("_distance", F.array_min("_distances"))
+        .withColumn("_group", F.expr("int(array_position(_distances, _distance)) - 1"))
     )
-    means = centres.copy()
-    for group, position, mean in sums.collect():
-        means[group, position] = mean
-    return means
-
 
-def _seed_centres(sample: np.ndarray, groups: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007) on the sample."""
-    random = np.random.default_rng(0)
-    starts = (_spread_start(sample, groups, random) for _ in range(SEED_ATTEMPTS))
-    attempts = [_settle(sample, start) for start in starts]
-    return min(attempts, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
 
+def _draw_starts(points: DataFrame, groups: int) -> dict[int, Centres]:
+    """K-means++ (Arthur and Vassilvitskii, 2007): a point's chance follows its squared distance.
 
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = np.einsum("ij,ij->i", sample, sample)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(lengths - 2 * sample @ centres.T, 0)
-
-
-def _spread_start(sample: np.ndarray, groups: int, random: np.random.Generator) -> np.ndarray:
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < groups and (weights := _distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
-        members = np.eye(len(centres))[_distances(sample, centres).argmin(axis=1)]
-        sizes = members.sum(axis=0)[:, None]
-        means = np.where(sizes > 0, members.T @ sample / np.maximum(sizes, 1), centres)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+    The point with the shortest exponential wait, at that rate, is such a draw.
+    """
+    starts: dict[int, Centres] = {start: [] for start in range(STARTS)}
+    for group in range(groups):
+        lot = F.shiftrightunsigned(F.xxhash64("_key", "_start", F.lit(group)), 12) + 1
+        haste = F.coalesce("_distance", F.lit(1)) / -F.log(lot / (2**52 + 2))
+        drawn = F.max(F.struct(haste, "_point"))["_point"]
+        for start, point in _with_nearest(points, starts).groupBy("_start").agg(drawn).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _settle(points: DataFrame, starts: dict[int, Centres]) -> Centres:
+    """The centres of the start that ends best. One that attracts no point stays where it is."""
+    means = ", ".join(f"sum(_point[{at}]) / count(*)" for at in range(len(starts[0][0])))
+    spreads, moving = dict.fromkeys(starts, math.inf), starts
+    while moving:
+        found = dict.fromkeys(moving, 0)
+        centres = (
+            _with_nearest(points, moving)
+            .groupBy("_start", "_group")
+            .agg(F.expr(f"array({means})"), F.sum(F.col("_distance").cast("decimal(28,0)")))
+        )
+        for start, group, mean, spread in centres.collect():
+            starts[start][group] = mean
+            found[start] += int(spread)
+        moving = {one: starts[one] for one in moving if found[one] < (1 - SETTLED) * spreads[one]}
+        spreads |= found
+    return starts[min(spreads, key=spreads.get)]
