@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.keys import latest_rows
 from daybook.operators.sizes import fits_broadcast
-from daybook.operators.skew import LANE, slice_hot_timelines
+from daybook.operators.skew import LANE, TimeSlices
 
 # A timeline with a denser day than this is merged by sorting instead of being probed row by row.
 MAX_PROBED_CHANGES_PER_DAY = 64
@@ -82,15 +82,16 @@ def _merge_sorted(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: s
     """Sort rows and states together by time, and carry each state forward onto the rows.
 
     A hot key is cut into slices of time, each opened by the state carried over from those before;
-    the rows of a slice that is still hot are dealt over lanes.
+    the rows of a slice that is still hot are dealt over lanes. The slices are listed without
+    looking at the rows again, so these are scanned once for the sample and once for the join.
     """
     rows = rows.withColumn(_AT, F.col(at))
     moments = rows.select(*keys, _AT).union(states.select(*keys, _AT))
-    time_slice, hot_slices = slice_hot_timelines(moments, keys, _AT)
-    rows = rows.withColumn(_SLICE, time_slice)
-    states = latest_rows(states, [*keys, _AT], [_STATE]).withColumn(_SLICE, time_slice)
-    states = states.unionByName(_carried_over(rows, states, keys), allowMissingColumns=True)
-    rows, states = hot_slices.spread(rows, states, [*keys, _SLICE])
+    slices = TimeSlices(moments, keys, _AT)
+    rows = rows.withColumn(_SLICE, slices.start)
+    states = latest_rows(states, [*keys, _AT], [_STATE]).withColumn(_SLICE, slices.start)
+    states = states.unionByName(_carried_over(slices, states, keys), allowMissingColumns=True)
+    rows, states = slices.still_hot.spread(rows, states, [*keys, _SLICE])
     # Nulls sort first: a carried state opens its slice, and a state precedes rows of the same time.
     so_far = (
         Window.partitionBy(*keys, _SLICE, LANE)
@@ -105,12 +106,11 @@ def _merge_sorted(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: s
     )
 
 
-def _carried_over(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _carried_over(slices: TimeSlices, states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slice of each hot key, the state that the slices before it ended in."""
     before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.select(*keys, _SLICE)
-        .distinct()
+        slices.every_slice(states, _SLICE)
         .unionByName(states.drop(_AT), allowMissingColumns=True)
         .filter(F.isnotnull(_SLICE))
         .groupBy(*keys, _SLICE)

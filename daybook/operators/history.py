@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keys import latest_rows
-from daybook.operators.skew import slice_hot_timelines
+from daybook.operators.skew import TimeSlices
 
 
 def dated_versions(
@@ -23,7 +23,7 @@ def dated_versions(
     The changes of a hot key are worked on in slices of time, which are then stitched together
     from one summary row each.
     """
-    time_slice, _ = slice_hot_timelines(changes, keys, since)
+    time_slice = TimeSlices(changes, keys, since).start
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(since)
     is_first = F.row_number().over(in_slice) == 1
     differs = ~F.lag("_state").over(in_slice).eqNullSafe(F.col("_state"))

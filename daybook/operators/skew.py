@@ -6,8 +6,10 @@ result whatever the sample shows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import DataType
 
 from daybook.functions.clock import DAY, MINUTE, SECOND, epoch_units
 from daybook.operators.sizes import fits_broadcast
-from daybook.session import shuffle_partitions
+from daybook.session import checkpoint, shuffle_partitions
 
 Keys = Sequence[Column | str]
 
@@ -25,8 +27,9 @@ SAMPLE_FRACTION = 0.01
 # A lane is a quarter of an even shuffle partition, and no less than about 10,000 rows.
 LANES_PER_PARTITION = 4
 MIN_SAMPLED_LANE_ROWS = 100
-# A key beyond the busiest thousand holds under 0.1% of the rows and is left in one piece.
-MAX_HOT_KEYS = 1000
+# This share of the earliest and of the latest instants joins the first and the last slice of time,
+# so that a stray date doesn't stretch the slices over centuries.
+STRAY_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -56,35 +59,40 @@ class HotKeys:
         """
         if not self.lanes:
             return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
-        by_hash = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
-        lanes = F.when(self.include(keys), by_hash[self._hash(keys)]).otherwise(1)
+        # Lanes are rounded up to powers of two, so that a row tests only a few sets of keys.
+        alike = defaultdict(list)
+        for key_hash, needed in self.lanes.items():
+            alike[1 << (needed - 1).bit_length()].append(key_hash)
+        choices = (F.when(self._hash(keys).isin(hashes), count) for count, hashes in alike.items())
+        lanes = F.coalesce(*choices, F.lit(1))
         lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         return rows.withColumn(LANE, lane.cast("int")), partners.withColumn(LANE, every_lane)
 
 
 def find_hot_keys(rows: DataFrame, *groupings: Keys) -> list[HotKeys]:
-    """The hot keys under each way of grouping the rows, from one scan for all."""
+    """Every hot key under each way of grouping the rows, from one scan for all.
+
+    A hot key fills more than a lane, so a grouping has fewer of them than there are lanes.
+    """
+    return _hot_keys(rows.sample(SAMPLE_FRACTION, seed=1), groupings)
+
+
+def _hot_keys(sample: DataFrame, groupings: Sequence[Keys]) -> list[HotKeys]:
     hashes = F.array(*(F.xxhash64(*keys) for keys in groupings))
     sizes = (
-        rows.sample(SAMPLE_FRACTION, seed=1)
-        .select(F.posexplode(hashes).alias("grouping", "key_hash"))
+        sample.select(F.posexplode(hashes).alias("grouping", "key_hash"))
         .groupBy("grouping", "key_hash")
         .agg(F.count("*").alias("size"))
     )
     sampled = sizes.select(F.sum("size") / len(groupings)).scalar()
-    even_lane = sampled / (shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION)
+    even_lane = sampled / (shuffle_partitions(sample.sparkSession) * LANES_PER_PARTITION)
     lanes = F.ceil(F.col("size") / F.greatest(even_lane, F.lit(MIN_SAMPLED_LANE_ROWS)))
-    busiest = (
-        sizes.select("grouping", "key_hash", lanes.alias("lanes"))
-        .filter(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"), "grouping", "key_hash")
-        .take(MAX_HOT_KEYS * len(groupings))
-    )
+    hot = sizes.select("grouping", "key_hash", lanes.alias("lanes")).filter("lanes > 1").collect()
     return [
         HotKeys(
-            types=[field.dataType for field in rows.select(*keys).schema],
-            lanes={key.key_hash: key.lanes for key in busiest if key.grouping == position},
+            types=[field.dataType for field in sample.select(*keys).schema],
+            lanes={key.key_hash: key.lanes for key in hot if key.grouping == position},
         )
         for position, keys in enumerate(groupings)
     ]
@@ -113,20 +121,46 @@ def lookup(
     return spread_join(rows, dimension.hint("merge"), keys, how)
 
 
-def slice_hot_timelines(rows: DataFrame, keys: Sequence[str], at: str) -> tuple[Column, HotKeys]:
-    """Cut a hot key's timeline into days, a hot day into minutes, and a hot minute into seconds.
+class TimeSlices:
+    """Cuts a hot key's timeline into days, a hot day into minutes, and a hot minute into seconds.
 
-    Gives the epoch second at which a row's slice starts, null for keys that stay whole, and the
-    pairs of key and slice that are hot even so. Those hold at most a million distinct instants.
+    ``start`` is the epoch second at which a row's slice starts, null for keys that stay whole.
+    ``still_hot`` holds the pairs of key and slice that are hot even so. All is learned from one
+    sample of ``rows``.
     """
-    second = epoch_units(F.col(at), SECOND)
-    day, minute = (second - F.pmod(second, F.lit(unit // SECOND)) for unit in (DAY, MINUTE))
-    hot_keys, hot_days, hot_minutes, hot_seconds = find_hot_keys(
-        rows, keys, [*keys, day], [*keys, minute], [*keys, second]
-    )
-    finest = (
-        F.when(~hot_days.include([*keys, day]), day)
-        .when(~hot_minutes.include([*keys, minute]), minute)
-        .otherwise(second)
-    )
-    return F.when(hot_keys.include(keys), finest), hot_seconds
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at: str):
+        sample = checkpoint(rows.select(*keys, at).sample(SAMPLE_FRACTION, seed=1))
+        exact = epoch_units(F.col(at), SECOND)
+        usual_range = F.percentile_approx(exact, [STRAY_SHARE, 1 - STRAY_SHARE])
+        (bounds,) = sample.select(usual_range).first()
+        self._keys, self._bounds = keys, [F.lit(bound).cast("bigint") for bound in bounds or (0, 0)]
+        first, last = self._bounds
+        second = F.when(exact.isNotNull(), F.least(F.greatest(exact, first), last))
+        day, minute = (_start_of(second, unit) for unit in (DAY, MINUTE))
+        self._hot_keys, self._hot_days, self._hot_minutes, self.still_hot = _hot_keys(
+            sample, [keys, [*keys, day], [*keys, minute], [*keys, second]]
+        )
+        finest = (
+            F.when(~self._hot_days.include([*keys, day]), day)
+            .when(~self._hot_minutes.include([*keys, minute]), minute)
+            .otherwise(second)
+        )
+        self.start = F.when(self._hot_keys.include(keys), finest)
+
+    def every_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Each hot key of ``rows`` with the start of every slice that any row of it can fall in."""
+        days = F.sequence(*(_start_of(bound, DAY) for bound in self._bounds), F.lit(DAY // SECOND))
+        hot = rows.select(*self._keys).filter(self._hot_keys.include(self._keys)).distinct()
+        slices, start = hot.withColumn(name, F.explode(days)), F.col(name)
+        cuts = (self._hot_days, DAY, MINUTE), (self._hot_minutes, MINUTE, SECOND)
+        for wholes, whole, part in cuts:
+            is_cut = wholes.include([*self._keys, start])
+            last = start + F.when(is_cut, (whole - part) // SECOND).otherwise(0)
+            parts = F.sequence(start, last, F.lit(part // SECOND))
+            slices = slices.withColumn(name, F.explode(parts))
+        return slices
+
+
+def _start_of(second: Column, unit: timedelta) -> Column:
+    return second - F.pmod(second, F.lit(unit // SECOND))

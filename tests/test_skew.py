@@ -43,6 +43,13 @@ def test_a_lookup_gives_no_task_the_hot_key_whole(spark, many_tasks, hot_key):
     assert joined.filter("NOT value <=> key * 2").isEmpty()
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark, configure, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    configure("spark.sql.shuffle.partitions", "2000")
+    (hot,) = skew.find_hot_keys(spark.range(ROWS).selectExpr("id % 1500 AS key"), ["key"])
+    assert list(hot.lanes.values()) == [4] * 1500
+
+
 def test_a_sorted_write_lets_a_hot_key_span_files(spark, many_tasks):
     ordered = in_key_order(with_hot_third(spark, 0), ["key"])
     assert largest_share(ordered.select(F.spark_partition_id().alias("task")), "task") < 0.12
@@ -52,8 +59,7 @@ def test_a_sorted_write_lets_a_hot_key_span_files(spark, many_tasks):
 def test_a_hot_timeline_is_cut_even_if_it_lies_within_one_day(spark, many_tasks, pace):
     at = from_epoch_units(F.col("id"), pace).alias("at")
     changes = spark.range(ROWS).select(F.lit(3).alias("key"), at)
-    time_slice, _ = skew.slice_hot_timelines(changes, ["key"], "at")
-    assert largest_share(changes, time_slice) < 0.01
+    assert largest_share(changes, skew.TimeSlices(changes, ["key"], "at").start) < 0.01
 
 
 def test_an_as_of_join_spreads_the_rows_of_one_key_and_instant(spark, many_tasks):
