@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from daybook.operators.sizes import fits_broadcast, looks_small
 from daybook.operators.skew import lookup
+from daybook.session import checkpoint
+
+# So many 64-bit hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def top_rows(
@@ -107,9 +111,16 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 def find_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key value that is repeated or has a null part.
 
-    ``distinct_rows`` is 1 for plain copies and more for conflicting rows.
+    ``distinct_rows`` is 1 for plain copies and more for conflicting rows. The keys are counted
+    first, and whole rows are shuffled only for those that break the rule, unless these are too many
+    to broadcast.
     """
     has_null = reduce(or_, (F.isnull(key) for key in keys))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    broken = counts.filter(has_null | (F.col("row_count") > 1))
+    suspects = checkpoint(broken.select(F.xxhash64(*keys).alias("_suspect")))
+    if suspects.count() <= MAX_BROADCAST_HASHES:
+        rows = rows.join(F.broadcast(suspects), F.xxhash64(*keys) == F.col("_suspect"), "left_semi")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))

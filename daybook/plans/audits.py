@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import zones
@@ -15,10 +15,10 @@ from daybook.functions.numbers import money, money_total
 from daybook.operators.calendars import REPORTING_RANGE, CalendarRange, request_problem
 from daybook.operators.conform import constraint_counts
 from daybook.operators.holidays import with_day_flags
-from daybook.operators.keys import find_key_violations, without_copies
+from daybook.operators.keys import find_key_violations
 from daybook.operators.periods import uncovered_totals
 from daybook.operators.totals import combined_totals, totals
-from daybook.plans.inputs import read_current_records, read_postings
+from daybook.plans.inputs import read_postings
 from daybook.sources.landing import read_table
 from daybook.sources.tables import CALENDAR_REQUEST, HOLIDAY, LINEITEM, LOAD_TABLES, STAGE_RECORD
 
@@ -47,34 +47,22 @@ def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Control totals per source system: every staged row is a copy, superseded or current."""
-    records = read_table(spark, source_dir, STAGE_RECORD)
-    stages = {
-        "staged": records,
-        "versions": without_copies(records, STAGE_RECORD.key),
-        "current": read_current_records(spark, source_dir),
-    }
-    counted = (
-        totals(rows, "source_system_id").toDF("source_system_id", f"{name}_rows", f"{name}_amount")
-        for name, rows in stages.items()
-    )
-
-    def split(measure: str) -> dict[str, Column]:
-        staged, versions, current = (F.zeroifnull(F.sum(f"{name}_{measure}")) for name in stages)
-        return {
-            f"staged_{measure}": staged,
-            f"copied_{measure}": staged - versions,
-            f"superseded_{measure}": versions - current,
-            f"current_{measure}": current,
-        }
+    """Control totals per source system: every staged row is a copy, superseded or current.
 
-    return (
-        reduce(lambda both, more: both.unionByName(more, allowMissingColumns=True), counted)
-        .groupBy("source_system_id")
-        .agg(
-            *(rows.alias(name) for name, rows in split("rows").items()),
-            *(money(amount).alias(name) for name, amount in split("amount").items()),
-        )
+    The rows are scanned once and counted per version, and the latest version is marked from that.
+    """
+    is_latest = F.col("loaded_at") == F.max("loaded_at").over(Window.partitionBy("record_id"))
+    versions = (
+        read_table(spark, source_dir, STAGE_RECORD)
+        .groupBy(*STAGE_RECORD.key, "source_system_id", "amount")
+        .agg(F.count("*").alias("staged"))
+        .withColumn("current", is_latest.cast("int"))
+        .withColumns({"copied": F.col("staged") - 1, "superseded": 1 - F.col("current")})
+    )
+    kinds = "staged", "copied", "superseded", "current"
+    return versions.groupBy("source_system_id").agg(
+        *(F.sum(kind).alias(f"{kind}_rows") for kind in kinds),
+        *(money_total(F.col(kind) * F.col("amount")).alias(f"{kind}_amount") for kind in kinds),
     )
 
 
