@@ -11,6 +11,7 @@ from datetime import date
 from daybook.catalog import EntryPoint, entry_points
 from daybook.operators.calendars import CalendarRange
 from daybook.session import build_session
+from daybook.sources.warehouse import DATABASE_SETTING, FORMAT_SETTING
 
 
 def calendar_range(text: str) -> CalendarRange:
@@ -39,6 +40,8 @@ def _add_options(parser: argparse.ArgumentParser, entry_point: EntryPoint) -> No
             default=None if required else parameter.default,
             help=None if required or parameter.default is None else "default: %(default)s",
         )
+    parser.add_argument("--database", help="of the warehouse's tables in the catalog")
+    parser.add_argument("--table-format", help="of the warehouse's files: parquet, orc or json")
     parser.add_argument("--output", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", help="of --output: parquet, orc, csv, ...")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -66,7 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output, file_format, show = map(options.pop, ("name", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    result = entry_points()[name](build_session(), **options)
+    given = {DATABASE_SETTING: options.pop("database"), FORMAT_SETTING: options.pop("table_format")}
+    spark = build_session(settings={setting: value for setting, value in given.items() if value})
+    result = entry_points()[name](spark, **options)
     if output:
         result.write.save(output, file_format, header=True)
     else:

@@ -12,7 +12,7 @@ from daybook.operators import calendars
 from daybook.operators.calendars import CalendarRange, CalendarStyle, calendar_spec
 from daybook.operators.conform import check_constraints
 from daybook.operators.holidays import observed_days
-from daybook.operators.local_time import COVERED_YEARS, MINUTE_TABLE, minute_table
+from daybook.operators.local_time import FIRST_COVERED_YEAR, MINUTE_TABLE, minute_table
 from daybook.operators.spines import time_dimension
 from daybook.session import run_together
 from daybook.sources.landing import has_landed, read_table
@@ -81,11 +81,11 @@ def rebuild_date_table(
 def rebuild_master_date_table(
     warehouse: Warehouse, holidays: DataFrame, span: CalendarRange = calendars.MASTER_RANGE
 ) -> Table:
-    """Replace the table ``date`` by the keyed master calendar, once its constraints are checked.
+    """Replace the table ``master_date`` by the keyed calendar, once its constraints are checked.
 
     A day that several holiday rows match keeps one row, and is listed in ``holiday_clash``.
     """
-    spec = calendar_spec("date", calendars.MASTER)
+    spec = calendar_spec("master_date", calendars.MASTER)
     # One row per day fits one task, in which the key is checked without a shuffle.
     days = calendars.date_dimension(holidays, span, calendars.MASTER).coalesce(1)
     clashes = (
@@ -162,7 +162,8 @@ def calendar_build_default_member(
 
     Facts with a missing or unmatched date point at the row 1900-01-01, whose numbers are 0 and
     texts empty, so that no inner join loses them. A holiday matches only if it was entered at
-    midnight, and days with several such rows are listed in ``holiday_clash``.
+    midnight, and days with several such rows are listed in ``holiday_clash``. The table is stored
+    as ``master_date``, so that rebuilding ``date`` in another style takes no fact's member away.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     return rebuild_master_date_table(warehouse, read_holidays(warehouse, source_dir), span).read()
@@ -223,8 +224,8 @@ def time_table_build(spark: SparkSession, warehouse_dir: str | None = None) -> D
 def minute_table_build(
     spark: SparkSession,
     warehouse_dir: str | None = None,
-    first: date = date(COVERED_YEARS[0], 1, 1),
-    last: date = date(COVERED_YEARS[1], 12, 31),
+    first: date = date(FIRST_COVERED_YEAR, 1, 1),
+    last: date = date(calendars.RUN_YEAR + 1, 12, 31),
 ) -> DataFrame:
     """Rebuild the table of UTC minutes with their US local times, from the daylight rule alone."""
     table = Warehouse(spark, warehouse_dir).table(MINUTE_TABLE)

@@ -23,8 +23,8 @@ logger = logging.getLogger(__name__)
 SCRIPT_NAME = "stage.load_document_lines"
 
 
-class StoredLines(NamedTuple):
-    """The lines that a load converted, and those it had to set aside, as read back."""
+class SplitLines(NamedTuple):
+    """The lines that a load converted, and those it had to set aside."""
 
     loaded: DataFrame
     failed: DataFrame
@@ -44,7 +44,7 @@ def _unseen(lines: DataFrame, *tables: Table) -> DataFrame:
     return lines if nearby.isEmpty() else absent_from(lines, nearby, ["line_id"])
 
 
-def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> StoredLines:
+def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> SplitLines:
     """Append the lines that neither holds yet to ``document_line`` or ``document_line_failed``."""
     loaded, failed = warehouse.table(DOCUMENT_LINE), warehouse.table(FAILED_LINE)
     unseen = _unseen(lines, loaded, failed)
@@ -53,18 +53,21 @@ def store_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> StoredLin
         lambda: loaded.append(typed_lines(unseen), label),
         lambda: failed.append(failed_lines(unseen), label),
     )
-    return StoredLines(loaded.read_labelled(label), failed.read_labelled(label))
+    return SplitLines(loaded.read_labelled(label), failed.read_labelled(label))
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> StoredLines:
+def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> SplitLines:
     """:func:`store_lines`, with a log entry under the latest batch for each line that failed.
 
-    Failures are logged from the stored table, so those of a run that stopped before logging are
-    caught up on.
+    Each stored load of failures is logged under its own label. Those of a run that stopped before
+    logging are thus caught up on, and no other is read again.
     """
     added = store_lines(warehouse, lines, uuid.uuid4().hex)
-    failures = _as_errors(warehouse.table(FAILED_LINE).read())
-    log.write(failures, STAGE_EXTRACT.name, log.latest_batch())
+    failed = warehouse.table(FAILED_LINE)
+    for label in failed.loads():
+        if not log.live.has(label):
+            failures = _as_errors(failed.read_labelled(label))
+            log.write(failures, STAGE_EXTRACT.name, log.latest_batch(), label)
     return added
 
 
@@ -96,4 +99,4 @@ def extract_guarded_load(
     failed, total = added.together().agg(F.count("failed_column"), F.count("*")).first()
     logger.info("loaded %d lines; %d failed", total - failed, failed)
     stored = (warehouse.table(spec).read() for spec in (DOCUMENT_LINE, FAILED_LINE))
-    return StoredLines(*stored).together()
+    return SplitLines(*stored).together()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import money_total
-from daybook.jobs.loads import append_new, append_numbered, upsert
+from daybook.jobs.loads import ROWS_PER_FILE, append_new, append_numbered, upsert
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.keys import in_key_order
 from daybook.sources.landing import read_table
@@ -26,13 +26,7 @@ PERIOD_FIELDS = (
 )
 
 RECORD_ARCHIVE = STAGE_RECORD.derive("record_archive")
-
-# Records are partitioned by blocks of a billion ids, about 45 GB each. Ids rise over time, so a
-# merge leaves the older blocks alone. Blocks are dealt in turn over 4096 partitions, which bounds
-# the number of folders whatever the ids are.
-CURRENT_RECORD = STAGE_RECORD.derive(
-    "current_record", key=("record_id",), partition="pmod(record_id DIV 1000000000, 4096)"
-)
+CURRENT_RECORD = STAGE_RECORD.derive("current_record", key=("record_id",))
 FACT_RECORD = CURRENT_RECORD.derive("fact_record", *PERIOD_FIELDS)
 
 MEMBER = TableSpec(
@@ -69,10 +63,11 @@ def merge_records(
     records: DataFrame,
     spec: TableSpec = CURRENT_RECORD,
     label: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> Table:
     """Merge a load into a keyed table, so that the last loaded version of each record stands."""
     table = warehouse.table(spec)
-    upsert(table, records, F.desc("loaded_at"), label)
+    upsert(table, records, ["loaded_at"], label, rows_per_file)
     return table
 
 
@@ -115,11 +110,18 @@ def record_archive_load(
 
 
 def current_record_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Merge the landed records into the table of each record's last loaded version."""
+    """Merge the landed records into the table of each record's last loaded version.
+
+    A file holds a range of at most ``rows_per_file`` ids, and is rewritten only if one changes.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
     records = read_table(spark, source_dir, STAGE_RECORD)
-    return merge_records(Warehouse(spark, warehouse_dir), records).read()
+    return merge_records(warehouse, records, rows_per_file=rows_per_file).read()
 
 
 def member_load(

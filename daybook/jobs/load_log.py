@@ -30,7 +30,7 @@ from daybook.session import run_together
 from daybook.sources.landing import read_table
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import ETL_BATCH, ETL_ERROR, ETL_LOG, ETL_LOG_HISTORY
-from daybook.sources.warehouse import Table, Warehouse
+from daybook.sources.warehouse import INITIAL, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,11 @@ MAX_COPIES_PER_TASK = 1000
 
 # A stored entry also names the table and the row it was made from. Being part of the entry, that
 # is written in the same step, which is how a restart knows what is already logged.
-_ORIGIN = Field("origin", "string"), Field("origin_id", "bigint")
+_ORIGIN = (
+    Field("origin", "string"),
+    Field("origin_id", "bigint"),
+    Field("raised_at", "timestamp_ntz"),
+)
 LIVE_LOG = ETL_LOG.derive(ETL_LOG.name, *_ORIGIN)
 LOG_HISTORY = ETL_LOG_HISTORY.derive(ETL_LOG_HISTORY.name, *_ORIGIN)
 REFUSED_ERROR = ETL_ERROR.derive("etl_error_refused")
@@ -58,6 +62,7 @@ class LoadLog:
     """The batches, the live log and the log history of a warehouse, and the errors it refused.
 
     Methods that take a ``run_id`` do their work once per run, however often they are called.
+    Steps that run side by side may all log: numbering and appending take turns.
     """
 
     batches: Table
@@ -73,8 +78,13 @@ class LoadLog:
 
     @classmethod
     def adopt(cls, warehouse: Warehouse, source_dir: str) -> LoadLog:
-        """The warehouse's log; missing tables start from the landed ones, or are created empty."""
-        tables = (warehouse.adopt(source_dir, spec) for spec in _LOG_TABLES)
+        """The warehouse's log; missing tables start from the landed ones, or are created empty.
+
+        A warehouse that others can read gets all three at once, for the reports on it.
+        """
+        tables = [warehouse.adopt(source_dir, spec) for spec in _LOG_TABLES]
+        if warehouse.database:
+            run_together(warehouse.spark, *(table.create_if_missing for table in tables))
         return cls(*tables, warehouse.table(REFUSED_ERROR))
 
     @property
@@ -113,9 +123,12 @@ class LoadLog:
         cleared = run_id and f"{run_id}-cleared"
         if self.live.has(cleared):
             return
-        version, moved = self.live.version(), self.live.read()
+        with self.live.lock:
+            moved_loads, moved = {INITIAL, *self.live.loads()}, self.live.read()
         self.history.append(in_key_order(unarchived(moved, self.history.read()), LOG_HISTORY.key))
-        self.live.replace(self.live.read_appended_since(version), cleared)
+        with self.live.lock:
+            logged_since = self.live.read_labelled(*set(self.live.loads()) - moved_loads)
+            self.live.replace(logged_since, cleared)
 
     def write(
         self,
@@ -128,16 +141,17 @@ class LoadLog:
 
         Without ``batch_id``, an error records the batch that was running, if it asks for one.
         """
-        new, last_id = run_together(
-            self.spark, lambda: self._unlogged(errors, origin), self.last_log_id
-        )
-        entries = as_entries(new, after=last_id).withColumns(
-            {"origin": F.lit(origin), "origin_id": F.col("error_id")}
-        )
-        if batch_id is None:
-            self.live.append(with_requested_batch(entries, self.batches.read()), label)
-        else:
-            self.live.append(entries.withColumn("batch_id", F.lit(batch_id)), label)
+        with self.live.lock:
+            new, last_id = run_together(
+                self.spark, lambda: self._unlogged(errors, origin), self.last_log_id
+            )
+            entries = as_entries(new, after=last_id).withColumns(
+                {"origin": F.lit(origin), "origin_id": F.col("error_id")}
+            )
+            if batch_id is None:
+                self.live.append(with_requested_batch(entries, self.batches.read()), label)
+            else:
+                self.live.append(entries.withColumn("batch_id", F.lit(batch_id)), label)
 
     def write_errors(self, errors: DataFrame, run_id: str | None = None) -> None:
         """Log each caught error once, in the order raised; unloggable ones are kept apart."""
@@ -169,9 +183,10 @@ class LoadLog:
             "custom_message": custom_message,
             **(_error_fields(error) if error is not None else {}),
         }
-        log_id = self.last_log_id() + 1
-        columns = {"log_id": F.lit(log_id), "batch_id": F.lit(batch_id), **entry_columns()}
-        self.live.append(ETL_ERROR.inline_rows(self.spark, [caught]).withColumns(columns))
+        entry = ETL_ERROR.inline_rows(self.spark, [caught])
+        entry = entry.withColumns({"batch_id": F.lit(batch_id), **entry_columns()})
+        with self.live.lock:
+            self.live.append(entry.withColumn("log_id", F.lit(self.last_log_id() + 1)))
 
     @contextmanager
     def guard(

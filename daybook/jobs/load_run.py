@@ -68,6 +68,7 @@ def warehouse_load_run(
     with log.guard("load_run.log_errors", failure, batch_id):
         log.write_errors(read_table(spark, source_dir, ETL_ERROR), run_id)
 
-    counts = row_counts(log.batches, log.history, dates, facts, log.live)
+    tables = log.batches, log.history, dates, facts, log.live
+    counts = row_counts(**{table.spec.name: table for table in tables})
     runs.append(counts.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id)}), run_id)
     return runs.read_labelled(run_id).select(*counts.columns)

@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.keys import absent_from, first_rows, within_range_of, without_copies
+from daybook.operators.keys import (
+    absent_from,
+    latest_rows,
+    narrowed_to,
+    within_range_of,
+    without_copies,
+)
 from daybook.operators.numbering import number_rows
-from daybook.sources.warehouse import PartitionedTable, Table
+from daybook.session import checkpoint
+from daybook.sources.warehouse import Table, file_of_row
+
+# The most that a merge rewrites for the sake of one row: about 45 MB of records.
+ROWS_PER_FILE = 1_000_000
 
 
 def not_yet_stored(table: Table, load: DataFrame, rising: str) -> DataFrame:
@@ -30,21 +40,44 @@ def append_new(table: Table, load: DataFrame, rising: str, label: str | None = N
 
 
 def upsert(
-    table: PartitionedTable, load: DataFrame, order: Column, label: str | None = None
+    table: Table,
+    load: DataFrame,
+    version: Sequence[str],
+    label: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Merge a load so that, of a key's stored and offered rows, the first in ``order`` stands.
+    """Merge a load so that, of a key's stored and offered rows, the last by ``version`` stands.
 
-    An offered row wins a tie. The table is partitioned by an expression of its key, so a key never
-    changes partition, and the partitions that the load has no key for are not even read.
+    An offered row wins a tie. Each file holds a range of keys, at most ``rows_per_file`` of them.
+    Only the files in which a row is beaten by a different one are rewritten; new keys go to new
+    files. Of the other stored rows, just key, version and a hash are compared with the load.
     """
     if table.has(label):
         return
-    load = table.spec.project(load)
-    touched = table.partitions_of(load)
-    stored = table.read_partitions(touched).withColumn("_is_stored", F.lit(True))
-    candidates = load.withColumn("_is_stored", F.lit(False)).union(stored)
-    merged = first_rows(candidates, table.spec.key, [order, "_is_stored"])
-    table.replace_partitions(touched, merged, label)
+    key, beaten_files = list(table.spec.key), []
+    rows = latest_rows(table.spec.project(load), key, version)
+    if table.exists():
+        stored = within_range_of(table.create_if_missing().read(), load, key[0])
+        nulls = (F.isnull(name) for name in table.spec.columns)
+        rank, content = F.struct(*version), F.xxhash64(*table.spec.columns, *nulls)
+        rivals = stored.select(
+            *key, rank.alias("_rank"), content.alias("_content"), file_of_row().alias("_file")
+        )
+        wins = F.isnull("_file") | ((rank >= F.col("_rank")) & (content != F.col("_content")))
+        winners = checkpoint(
+            rows.join(narrowed_to(rivals, load, key), key, "left")
+            .filter(wins)
+            .select(*rows.columns, "_file")
+        )
+        beaten_files = files_among(winners.select("_file"))
+        spared = table.read_files(beaten_files).join(winners, key, "left_anti")
+        rows = winners.drop("_file").unionByName(spared)
+    table.rewrite(beaten_files, rows.orderBy(*key), label, rows_per_file)
+
+
+def files_among(names: DataFrame) -> list[str]:
+    """The distinct names in a column of a table's files; no more than its listing already holds."""
+    return [name for (name,) in names.dropna().distinct().collect()]
 
 
 def append_numbered(

@@ -14,6 +14,7 @@ from daybook.jobs.calendars import (
     refill_calendar,
 )
 from daybook.jobs.registry import update_registry
+from daybook.operators.calendars import RUN_YEAR, master_range
 from daybook.operators.merge import UpdateRule, take_all
 from daybook.operators.registry import NAME_ONLY, import_routines, namesake_routines, schema_names
 from daybook.session import run_together
@@ -42,27 +43,29 @@ def _register_systems(
     return registry
 
 
-def _inventory(warehouse: Warehouse, *tables: Table) -> DataFrame:
-    counted = row_counts(*tables).select(
+def _inventory(warehouse: Warehouse, **tables: Table) -> DataFrame:
+    counted = row_counts(**tables).select(
         F.lit("table").alias("object_kind"), F.col("table_name").alias("object_name"), "row_count"
     )
     return warehouse.table(WAREHOUSE_OBJECT).read().unionByName(counted, allowMissingColumns=True)
 
 
 def warehouse_setup(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_year: int = RUN_YEAR
 ) -> DataFrame:
     """Merge the registry, list schemas and import routines, and build the master date table.
 
-    Returns the listed objects, and the two tables with their row counts.
+    That table, ``master_date``, reaches through the year after ``run_year``. Returns the listed
+    objects, and the row counts of the registry and, as 'date', of that table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    holidays = read_holidays(warehouse, source_dir)
     registry, dates = run_together(
         spark,
         lambda: _register_systems(warehouse, source_dir, take_all, import_routines),
-        lambda: rebuild_master_date_table(warehouse, read_holidays(warehouse, source_dir)),
+        lambda: rebuild_master_date_table(warehouse, holidays, master_range(run_year)),
     )
-    return _inventory(warehouse, registry, dates)
+    return _inventory(warehouse, source_system=registry, date=dates)
 
 
 def warehouse_setup_name_only(
@@ -78,4 +81,5 @@ def warehouse_setup_name_only(
         lambda: _register_systems(warehouse, source_dir, NAME_ONLY, namesake_routines),
         lambda: refill_calendar(warehouse, read_holidays(warehouse, source_dir)),
     )
-    return _inventory(warehouse, registry, warehouse.table(DAY_SHIFTED_CALENDAR))
+    calendar = warehouse.table(DAY_SHIFTED_CALENDAR)
+    return _inventory(warehouse, source_system=registry, calendar=calendar)

@@ -48,13 +48,19 @@ class CalendarRange:
         return F.when(self.holds(day), day).otherwise(DEFAULT_DATE)
 
 
-# Calendars and local times reach to the end of the year after this one. It doesn't follow the
-# clock, so that a rerun gives the same rows; raising it moves every default horizon.
+# Calendars and local times reach to the end of the year after the run year. This is its default,
+# which doesn't follow the clock, so that a rerun gives the same rows.
 RUN_YEAR = 2026
 
+
+def master_range(run_year: int) -> CalendarRange:
+    """The days of the master calendar, which facts take their date keys from."""
+    return CalendarRange.for_run_year(date(2011, 1, 1), run_year, date(2010, 9, 1))
+
+
 # The calendars that jobs and reports use unless they are given others.
 REPORTING_RANGE = CalendarRange.for_run_year(date(2020, 1, 1), RUN_YEAR, date(2019, 9, 1))
-MASTER_RANGE = CalendarRange.for_run_year(date(2011, 1, 1), RUN_YEAR, date(2010, 9, 1))
+MASTER_RANGE = master_range(RUN_YEAR)
 
 
 @dataclass(frozen=True)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions import zones
 from daybook.functions.clock import HOUR, MINUTE, SECOND, add_hours, epoch_units, interval
-from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.spines import time_spine
 from daybook.sources.spec import Field, TableSpec
 
-# The UTC years, both included, that the minute table covers and in which a record's own zone is
-# converted.
-COVERED_YEARS = (2010, RUN_YEAR + 1)
+# The minute table covers the UTC years from this one through the one after the run year, and in
+# those a record's own zone is converted.
+FIRST_COVERED_YEAR = 2010
 
 _UTC_INT_UNIT = 10 * SECOND
 _WEST_TO_EAST = dict(sorted(zones.DAYLIGHT_OFFSETS.items(), key=lambda zone: zone[1]))
@@ -41,15 +40,15 @@ MINUTE_TABLE = TableSpec(
 )
 
 
-def is_covered(at: Column) -> Column:
+def is_covered(at: Column, run_year: int) -> Column:
     """Whether an instant lies in the covered years, as a range that reaches the scan."""
-    first, last = COVERED_YEARS
+    first, last = FIRST_COVERED_YEAR, run_year + 1
     return (at >= F.expr(f"TIMESTAMP_NTZ '{first}'")) & (at < F.expr(f"TIMESTAMP_NTZ '{last + 1}'"))
 
 
-def is_convertible(at: Column, zone_name: Column) -> Column:
+def is_convertible(at: Column, zone_name: Column, run_year: int) -> Column:
     """Whether the zone is exactly a known one and the instant lies in the covered years."""
-    return zone_name.isin(*zones.DAYLIGHT_OFFSETS) & is_covered(at)
+    return zone_name.isin(*zones.DAYLIGHT_OFFSETS) & is_covered(at, run_year)
 
 
 def utc_int(utc: Column) -> Column:
@@ -57,9 +56,10 @@ def utc_int(utc: Column) -> Column:
     return epoch_units(utc, _UTC_INT_UNIT)
 
 
-def own_local_time(utc: Column, zone_name: Column) -> Column:
+def own_local_time(utc: Column, zone_name: Column, run_year: int) -> Column:
     """An instant on the clocks of the named zone; null unless it :func:`is_convertible`."""
-    return zones.local_time(utc, F.when(is_covered(utc), zones.daylight_offset(zone_name)))
+    zone = F.when(is_covered(utc, run_year), zones.daylight_offset(zone_name))
+    return zones.local_time(utc, zone)
 
 
 def in_every_zone(rows: DataFrame) -> DataFrame:

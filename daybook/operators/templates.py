@@ -2,23 +2,26 @@
 
 1. Values that can be told by their form are masked, which turns a text into its shape.
 2. Column and table names look like any other word, so they are learned. A place in a shape is open
-   if several shapes agree in everything but the word at that place, and a word that mostly stands
-   in open places is a parameter. Both are masked as well, which gives the template.
-3. A rare template that only adds words before or after a common one, such as a call stack, is
-   counted under the common one.
-
-Texts are never compared in pairs. Each place gets a hash of the words around it, and equal hashes
-meet in an aggregation or a join, so the work is linear in the number of words.
+   if several shapes agree in everything but the word at that place, or if one of those has the mask
+   there. Open places are masked, which makes more shapes agree, until no place is left open. A word
+   is thus masked only where the words around it call for that.
+3. A rare template that fits a common one, or only adds words before or after it, such as a call
+   stack, is counted under the common one.
+
+Each place gets a hash of the words around it, and equal hashes meet in an aggregation, so a round
+is linear in the number of words. In the last step a template meets only the texts that have its
+rarest word in the same place.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import lookup
+from daybook.operators.skew import lookup, spread_join
 from daybook.session import checkpoint
 
 WILDCARD = "<*>"
@@ -30,8 +33,8 @@ _VALUE_PATTERN = rf"(?U)(?<!\w)(?:{_QUOTED}|{_CODED})"
 
 # A place is open once this many different words were seen in it.
 MIN_WORDS_IN_PLACE = 4
-# Shorter texts say too little to be compared.
-MIN_WORDS = 3
+# The forms of "to be". The word after one says what happened, so variety alone doesn't open it.
+_COPULAS = ("is", "are", "was", "were", "be", "been", "being")
 # A template takes in its extensions only if it is this many times as frequent.
 MIN_STEM_RATIO = 10
 
@@ -48,55 +51,84 @@ def _without_repeated_wildcards(text: Column) -> Column:
     return F.regexp_replace(text, f"{wildcard},? (?={wildcard})", "")
 
 
-def mask_parameters(shapes: DataFrame, text: str, weight: str) -> DataFrame:
-    """Mask the open places and parameter words of ``text``, which is distinct and not null.
+def learn_templates(
+    shapes: DataFrame, text: str, weight: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce shapes, whose ``text`` is distinct and not null, to one row per template.
 
-    ``weight`` says how many messages a row stands for.
+    ``weight`` says how many messages a row stands for, and ``combine`` makes one row of those that
+    have the same text. Every round masks a word or is the last.
     """
     shapes = _with_ids(shapes)
-    split = shapes.select("_id", weight, F.split(text, " ").alias("words"))
-    all_words = F.bit_xor(_place_hash()).over(Window.partitionBy("_id"))
-    places = checkpoint(_places(split).withColumn("context", all_words.bitwiseXOR(_place_hash())))
+    while not (masked := checkpoint(_mask_open_places(shapes, text))).isEmpty():
+        shapes = _with_ids(combine(_rewritten(shapes, text, masked)))
+    templates = _rewritten(shapes, text, _common_stems(shapes, text, weight))
+    return combine(templates.withColumn(text, _without_repeated_wildcards(F.col(text))))
+
+
+def _mask_open_places(shapes: DataFrame, text: str) -> DataFrame:
+    """The ``_new`` text of each shape that has a word in an open place."""
+    word, in_text = F.col("word"), Window.partitionBy("_id")
+    is_plain, word_before = word != WILDCARD, F.lag(word, 1, "").over(in_text.orderBy("position"))
+    places = checkpoint(
+        _places(shapes.select("_id", F.split(text, " ").alias("words")))
+        .withColumns(
+            {
+                "context": F.bit_xor(_place_hash()).over(in_text).bitwiseXOR(_place_hash()),
+                "has_context": F.count_if(is_plain).over(in_text) > is_plain.cast("int"),
+                "tells": F.lower(word_before).isin(*_COPULAS),
+            }
+        )
+        .filter("has_context")
+    )
+    is_varied = (F.count("*") >= MIN_WORDS_IN_PLACE) & ~F.bool_or("tells")
     open_places = (
-        places.filter(F.col("length") >= MIN_WORDS)
-        .groupBy("context")
-        .agg((F.count("*") >= MIN_WORDS_IN_PLACE).alias("is_open"))
+        places.groupBy("context")
+        .agg(((is_varied | F.bool_or(~is_plain)) & F.bool_or(is_plain)).alias("is_open"))
         .filter("is_open")
     )
-    places = checkpoint(lookup(places, checkpoint(open_places), ["context"]))
-    in_open_places = F.sum(F.when(F.col("is_open"), F.col(weight)))
-    parameters = checkpoint(
-        places.groupBy("word")
-        .agg((in_open_places * 2 >= F.sum(weight)).alias("is_parameter"))
-        .filter("is_parameter")
+    # A list holds places of one text.
+    to_mask = (
+        lookup(places.filter(is_plain), open_places, ["context"], "inner")
+        .groupBy("_id")
+        .agg(F.collect_list("position").alias("open"))
     )
-    word = F.when(F.col("is_open") | F.col("is_parameter"), WILDCARD).otherwise(F.col("word"))
-    # A list holds the words of one text.
-    in_order = F.sort_array(F.collect_list(F.struct("position", word.alias("word"))))["word"]
-    masked = _without_repeated_wildcards(F.array_join(in_order, " ")).alias("_new")
-    return _rewritten(shapes, text, lookup(places, parameters, ["word"]).groupBy("_id").agg(masked))
+    masked = F.transform(
+        F.split(text, " "),
+        lambda own, position: F.when(F.array_contains("open", position), WILDCARD).otherwise(own),
+    )
+    return shapes.join(to_mask, "_id").select("_id", F.array_join(masked, " ").alias("_new"))
 
 
-def cut_extensions(templates: DataFrame, text: str, weight: str) -> DataFrame:
-    """Cut each distinct ``text`` that begins or ends with a far more common one down to that."""
-    templates, words = _with_ids(templates), F.split(text, " ")
+def _common_stems(templates: DataFrame, text: str, weight: str) -> DataFrame:
+    """As ``_new``, the most common of the far more common templates that begin or end each one."""
+    words = F.split(text, " ")
     both_ways = F.posexplode(F.array(words, F.reverse(words))).alias("direction", "words")
-    is_last_word = F.col("position") + 1 == F.col("length")
-    so_far = Window.partitionBy("_id", "direction").orderBy("position")
-    parts = checkpoint(
-        _places(templates.select("_id", text, weight, both_ways))
-        .withColumn(text, F.when(is_last_word, F.col(text)))
-        .withColumn("part", F.xxhash64("direction", F.bit_xor(_place_hash()).over(so_far)))
-        .filter(F.col("position") + 1 >= MIN_WORDS)
+    places = (
+        _places(templates.select("_id", weight, both_ways))
+        .filter(F.col("word") != WILDCARD)
+        .select("_id", weight, "direction", F.xxhash64("direction", _place_hash()).alias("place"))
+    )
+    holders = places.groupBy("place").count()
+    anchors = (
+        lookup(places.filter(F.col(weight) >= MIN_STEM_RATIO), holders, ["place"])
+        .groupBy("_id", "direction")
+        .agg(F.min(F.struct("count", "place"))["place"].alias("place"))
+        .join(templates, "_id")
+        .select("place", F.struct(weight, text).alias("stem"))
     )
-    wholes = parts.dropna(subset=text).select("part", F.struct(weight, text).alias("stem"))
-    stems = (
-        lookup(parts.select("_id", weight, "part"), wholes, ["part"], "inner")
+    stem_words = F.split(F.col("stem")[text], " ")
+    length = F.size(stem_words)
+    own_words = F.slice(words, F.when(F.col("direction") == 0, 1).otherwise(-length), length)
+    agrees = F.zip_with(own_words, stem_words, lambda own, its: (own == its) | (its == WILDCARD))
+    return (
+        spread_join(places, anchors, ["place"])
         .filter(F.col("stem")[weight] >= F.col(weight) * MIN_STEM_RATIO)
+        .join(templates.select("_id", text), "_id")
+        .filter((F.size(words) >= length) & F.array_min(agrees))
         .groupBy("_id")
         .agg(F.max("stem")[text].alias("_new"))
     )
-    return _rewritten(templates, text, stems)
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:

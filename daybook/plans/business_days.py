@@ -9,7 +9,7 @@ from daybook.functions import clock, zones
 from daybook.functions.fiscal import FISCAL, FiscalCalendar
 from daybook.functions.numbers import money, money_total
 from daybook.operators.business_days import BusinessCalendar
-from daybook.operators.calendars import REPORTING_RANGE, CalendarRange
+from daybook.operators.calendars import REPORTING_RANGE, RUN_YEAR, CalendarRange
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.keys import latest_values
 from daybook.operators.local_time import is_convertible, is_covered
@@ -57,7 +57,9 @@ def business_day_due_dates(spark: SparkSession, source_dir: str, days: int = 5)
     )
 
 
-def business_hours_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
+def business_hours_to_close(
+    spark: SparkSession, source_dir: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Each record's time to close: all of it, and the part in local working hours.
 
     This is the measure for service levels whose clock stops at night and on days off. It takes the
@@ -66,7 +68,7 @@ def business_hours_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     opened, closed, zone_name = F.col("opened_utc"), F.col("closed_utc"), F.col("timezone_name")
     zone, elapsed = F.col("zone"), F.col("elapsed_seconds")
-    is_known = is_convertible(opened, zone_name) & is_covered(closed)
+    is_known = is_convertible(opened, zone_name, run_year) & is_covered(closed, run_year)
     staged = read_table(spark, source_dir, STAGE_RECORD).withColumn(
         "zone", F.when(is_known, zones.daylight_offset(zone_name))
     )
@@ -105,9 +107,12 @@ def business_day_postings(
     """
     holidays = read_table(spark, source_dir, HOLIDAY)
     day, posted = F.col("full_date"), F.col("posting_date")
+    # Even if all holidays came in a row, no earlier posting could roll into the span.
+    earliest = F.date_sub(F.lit(span.start), 7 * (holidays.count() // 5 + 1))
+    postings = read_postings(spark, source_dir).filter(posted.between(earliest, span.end))
     booked = (
         BusinessCalendar(holidays)
-        .with_rolled_forward(totals(read_postings(spark, source_dir), posted), posted, "full_date")
+        .with_rolled_forward(totals(postings, posted), posted, "full_date")
         .groupBy(day)
         .agg(*combined_totals(), rows_where(posted < day).alias("rolled_rows"))
     )

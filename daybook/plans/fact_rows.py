@@ -9,8 +9,9 @@ from daybook.functions import clock, dates
 from daybook.functions.fiscal import FISCAL
 from daybook.operators.calendars import (
     MASTER,
-    MASTER_RANGE,
+    RUN_YEAR,
     calendar_spec,
+    master_range,
     with_calendar_attributes,
 )
 from daybook.operators.registry import with_system_member
@@ -75,23 +76,25 @@ def sequential_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def fact_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_dimension_keys(
+    spark: SparkSession, source_dir: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """The date, time and source-system members of each staged row.
 
     A date outside the master calendar or an unregistered system goes to the default member, so no
-    fact is lost in a later inner join.
+    fact is lost in a later inner join. ``run_year`` is the one that ``warehouse_setup`` was given.
     """
     records = read_table(spark, source_dir, STAGE_RECORD).select(
         "record_id", "loaded_at", "posting_date", "opened_utc", "source_system_id"
     )
-    posted, opened = F.col("posting_date"), F.col("opened_utc")
+    posted, opened, span = F.col("posting_date"), F.col("opened_utc"), master_range(run_year)
     return with_system_member(records, read_table(spark, source_dir, SOURCE_SYSTEM)).select(
         "record_id",
         "loaded_at",
-        MASTER_RANGE.key_of(posted).alias("posting_date_key"),
-        MASTER_RANGE.key_of(F.to_date(opened)).alias("opened_date_key"),
+        span.key_of(posted).alias("posting_date_key"),
+        span.key_of(F.to_date(opened)).alias("opened_date_key"),
         clock.units_since_midnight(opened, clock.SECOND).alias("opened_time_key"),
-        F.when(MASTER_RANGE.holds(posted), FISCAL.year(posted)).otherwise(0).alias("fiscal_year"),
+        F.when(span.holds(posted), FISCAL.year(posted)).otherwise(0).alias("fiscal_year"),
         "source_system_key",
         "system_name",
     )

@@ -11,6 +11,7 @@ from daybook.operators.load_log import all_entries
 from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.sources.landing import read_table
 from daybook.sources.tables import ETL_LOG, ETL_LOG_HISTORY, HOLIDAY, STAGE_RECORD
+from daybook.sources.warehouse import read_input
 
 
 def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,15 +24,15 @@ def read_current_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_values(read_table(spark, source_dir, STAGE_RECORD), ["record_id"], "loaded_at")
 
 
-def read_convertible_openings(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_convertible_openings(spark: SparkSession, source_dir: str, run_year: int) -> DataFrame:
     """The staged rows that have a :func:`local_opening`."""
     records = read_table(spark, source_dir, STAGE_RECORD)
-    return records.filter(is_convertible(F.col("opened_utc"), F.col("timezone_name")))
+    return records.filter(is_convertible(F.col("opened_utc"), F.col("timezone_name"), run_year))
 
 
-def local_opening() -> Column:
+def local_opening(run_year: int) -> Column:
     """A staged row's opening on the clocks of its own zone."""
-    return own_local_time(F.col("opened_utc"), F.col("timezone_name"))
+    return own_local_time(F.col("opened_utc"), F.col("timezone_name"), run_year)
 
 
 def read_business_calendar(spark: SparkSession, source_dir: str) -> BusinessCalendar:
@@ -41,5 +42,5 @@ def read_business_calendar(spark: SparkSession, source_dir: str) -> BusinessCale
 
 def read_log_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live and the archived log together, each entry once."""
-    log, history = (read_table(spark, source_dir, spec) for spec in (ETL_LOG, ETL_LOG_HISTORY))
+    log, history = (read_input(spark, source_dir, spec) for spec in (ETL_LOG, ETL_LOG_HISTORY))
     return all_entries(log, history)

@@ -1,4 +1,7 @@
-"""What the batches loaded and logged, and which scripts keep failing."""
+"""What the batches loaded and logged, and which scripts keep failing.
+
+The source folder may be a warehouse, whose own log is then reported on.
+"""
 
 from __future__ import annotations
 
@@ -21,8 +24,8 @@ from daybook.operators.load_log import (
 from daybook.operators.runs import missing_ranges, with_run_id
 from daybook.operators.skew import lookup
 from daybook.plans.inputs import read_log_entries
-from daybook.sources.landing import read_table
 from daybook.sources.tables import ETL_BATCH, ETL_LOG, ETL_LOG_HISTORY, STAGE_RECORD
+from daybook.sources.warehouse import read_input
 
 
 def log_batch_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,8 +35,8 @@ def log_batch_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     'unknown' if it records one that was never registered, and else 'agrees' or 'differs'. An entry
     that was archived twice is listed once.
     """
-    batches = read_table(spark, source_dir, ETL_BATCH)
-    history = read_table(spark, source_dir, ETL_LOG_HISTORY)
+    batches = read_input(spark, source_dir, ETL_BATCH)
+    history = read_input(spark, source_dir, ETL_LOG_HISTORY)
     entries = history.select("log_id", logged_at(), "batch_id").distinct()
     running = with_running_batch(entries, "logged_at", batches, "running_batch_id")
     known = batches.select("batch_id", F.lit(True).alias("is_known"))
@@ -53,17 +56,23 @@ def batch_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     that had started last when it was loaded. Rows that were loaded before every batch, if there are
     any, form one row without a batch.
     """
-    batches = read_table(spark, source_dir, ETL_BATCH)
-    records = read_table(spark, source_dir, STAGE_RECORD).select(
+    batches = read_input(spark, source_dir, ETL_BATCH)
+    records = read_input(spark, source_dir, STAGE_RECORD).select(
         "record_id", "source_system_id", "loaded_at"
     )
+    # Two distinct counts in one aggregation would triple the rows. Instead a record's rows are
+    # reduced first, and booked on the first of the systems that sent it.
+    is_first = F.zeroifnull("position") == 0
     counts = (
         with_running_batch(records, "loaded_at", batches, "batch_id")
+        .groupBy("batch_id", "record_id")
+        .agg(F.count("*").alias("rows"), F.collect_set("source_system_id").alias("systems"))
+        .select("batch_id", "rows", F.posexplode_outer("systems").alias("position", "system"))
         .groupBy("batch_id")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("record_count"),
-            F.count_distinct("source_system_id").alias("system_count"),
+            F.sum(F.when(is_first, F.col("rows"))).alias("row_count"),
+            F.count_if(is_first).alias("record_count"),
+            F.count_distinct("system").alias("system_count"),
         )
     )
     return batch_starts(batches).join(counts, "batch_id", "full").fillna(0)
@@ -90,7 +99,7 @@ def batch_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max(logged_at()).alias("last_entry_at"),
         )
     )
-    batches = batch_starts(read_table(spark, source_dir, ETL_BATCH))
+    batches = batch_starts(read_input(spark, source_dir, ETL_BATCH))
     return batches.join(logged, "batch_id", "left").fillna(0, list(counts))
 
 
@@ -102,7 +111,7 @@ def log_message_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     empty part is null as well.
     """
     message, head = F.col("message"), F.col("head")
-    history = read_table(spark, source_dir, ETL_LOG_HISTORY)
+    history = read_input(spark, source_dir, ETL_LOG_HISTORY)
     return (
         without_copies(history, ETL_LOG_HISTORY.key)
         .withColumn("head", message_head(message))
@@ -117,7 +126,7 @@ def log_id_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     A range includes both its ends and lies between two numbers that exist, so a loss before the
     first entry or after the last can't be seen.
     """
-    log, history = (read_table(spark, source_dir, spec) for spec in (ETL_LOG, ETL_LOG_HISTORY))
+    log, history = (read_input(spark, source_dir, spec) for spec in (ETL_LOG, ETL_LOG_HISTORY))
     return missing_ranges(log.union(history), "log_id")
 
 
@@ -129,7 +138,7 @@ def script_last_error(spark: SparkSession, source_dir: str) -> DataFrame:
     id is the later.
     """
     batches, log, history = (
-        read_table(spark, source_dir, spec) for spec in (ETL_BATCH, ETL_LOG, ETL_LOG_HISTORY)
+        read_input(spark, source_dir, spec) for spec in (ETL_BATCH, ETL_LOG, ETL_LOG_HISTORY)
     )
     # Copies can't change which entry is the latest, so the history needs no shuffle by id.
     errors = (
@@ -159,7 +168,7 @@ def script_failure_streaks(spark: SparkSession, source_dir: str, at_least: int =
         .filter(is_error() & F.isnotnull("script_name"))
         .groupBy("script_name", "batch_id")
         .count()
-        .join(numbered_batches(read_table(spark, source_dir, ETL_BATCH)), "batch_id")
+        .join(numbered_batches(read_input(spark, source_dir, ETL_BATCH)), "batch_id")
     )
     return (
         with_run_id(failures, ["script_name"], "batch_no", "streak")

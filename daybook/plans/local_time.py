@@ -1,4 +1,7 @@
-"""Records in US local time, and checks of the daylight-saving rule."""
+"""Records in US local time, and checks of the daylight-saving rule.
+
+The covered years run from 2010 through the year after ``run_year``.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import clock, zones
 from daybook.operators import local_time
+from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.totals import combined_totals, rows_where, totals
 from daybook.plans.inputs import local_opening, read_convertible_openings
@@ -73,7 +77,9 @@ def zone_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def minute_table_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+def minute_table_lookup(
+    spark: SparkSession, source_dir: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Each staged row's entry of the minute table, with the local minute of the row's own zone.
 
     The entry is computed by the expressions that fill the table. That gives what a join to its 9.5
@@ -85,7 +91,7 @@ def minute_table_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     own_zone = F.when(minute.isNotNull(), zones.daylight_offset(F.col("timezone_name")))
     return (
         read_table(spark, source_dir, STAGE_RECORD)
-        .withColumn("utc_datetime", F.when(local_time.is_covered(opened), cut))
+        .withColumn("utc_datetime", F.when(local_time.is_covered(opened, run_year), cut))
         .select("record_id", "timezone_name", minute)
         .withColumns({"utc_int": local_time.utc_int(minute), "timezone_offset": own_zone})
         .withColumn("current_offset", zones.current_offset(minute, zone))
@@ -93,7 +99,7 @@ def minute_table_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
+def local_time_to_utc(spark: SparkSession, source_dir: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Planned visits from wall-clock time back to UTC, marking skipped and repeated times.
 
     A time is 'ambiguous' in the hour that autumn repeats, and then has two instants. It is
@@ -102,7 +108,7 @@ def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     visit, zone_name = F.col("visit_local"), F.col("timezone_name")
     zone, daylight, standard = F.col("zone"), F.col("daylight"), F.col("standard")
-    known_zone = F.when(local_time.is_covered(visit), zones.daylight_offset(zone_name))
+    known_zone = F.when(local_time.is_covered(visit, run_year), zones.daylight_offset(zone_name))
     status = (
         F.when(zone.isNull(), "unknown")
         .when(daylight.isNull() & standard.isNull(), "skipped")
@@ -149,15 +155,16 @@ def daylight_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def local_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def local_hour_profile(spark: SparkSession, source_dir: str, run_year: int = RUN_YEAR) -> DataFrame:
     """When work comes in: openings by local hour, per zone, for business days and days off.
 
     Each row counts in its own zone, where its local date decides whether it is a business day. All
     192 combinations are listed, and ``share`` is an hour's part of its zone and kind of day.
     """
     local, cell = F.col("local_datetime"), ["timezone_name", "is_business_day", "local_hour"]
-    hours = _hourly_openings(read_convertible_openings(spark, source_dir), "timezone_name")
-    hours = hours.withColumn("local_datetime", local_opening())
+    openings = read_convertible_openings(spark, source_dir, run_year)
+    hours = _hourly_openings(openings, "timezone_name")
+    hours = hours.withColumn("local_datetime", local_opening(run_year))
     counts = (
         with_day_flags(hours, F.to_date(local), read_table(spark, source_dir, HOLIDAY))
         .withColumn("local_hour", F.hour(local))

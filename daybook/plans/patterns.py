@@ -11,11 +11,12 @@ from daybook.functions import zones
 from daybook.functions.dates import sequential_day
 from daybook.functions.messages import error_text, message_head
 from daybook.operators.calendar_effects import fit_linear, fit_multiplicative
+from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.clustering import with_cluster
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.load_log import logged_at
 from daybook.operators.spines import day_spine
-from daybook.operators.templates import cut_extensions, mask_parameters, shape_of
+from daybook.operators.templates import learn_templates, shape_of
 from daybook.plans.inputs import read_convertible_openings, read_log_entries
 from daybook.session import checkpoint
 from daybook.sources.landing import read_table
@@ -29,10 +30,17 @@ LAST_DAY = date(2026, 6, 30)
 SHARE_PARTS = 10**7
 
 
+def openings_per_day(records: DataFrame, first: date, last: date) -> DataFrame:
+    """The ``count`` of each ``full_date`` that has openings, by a range that reaches the scan."""
+    opened = F.col("opened_utc")
+    start, end = (day.cast("timestamp_ntz") for day in (F.lit(first), F.date_add(F.lit(last), 1)))
+    wanted = records.filter((opened >= start) & (opened < end))
+    return wanted.groupBy(F.to_date(opened).alias("full_date")).count()
+
+
 def _daily_openings(spark: SparkSession, source_dir: str, first: date, last: date) -> DataFrame:
     """Each day's ``is_holiday`` and ``row_count``, saved so that the facts are scanned once."""
-    records = read_table(spark, source_dir, STAGE_RECORD)
-    counts = records.groupBy(F.to_date("opened_utc").alias("full_date")).count()
+    counts = openings_per_day(read_table(spark, source_dir, STAGE_RECORD), first, last)
     holidays = read_table(spark, source_dir, HOLIDAY)
     return checkpoint(
         with_day_flags(day_spine(spark, first, last), F.col("full_date"), holidays)
@@ -81,7 +89,11 @@ def daily_volume_forecast(
 
 
 def source_load_profiles(
-    spark: SparkSession, source_dir: str, groups: int = 3, min_rows: int = 30
+    spark: SparkSession,
+    source_dir: str,
+    groups: int = 3,
+    min_rows: int = 30,
+    run_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Source systems grouped by their rhythm over the local day, to plan loads in quiet hours.
 
@@ -91,7 +103,7 @@ def source_load_profiles(
     hour, hourly, row_count = F.col("hour"), F.col("hourly"), F.col("row_count")
     shares = F.transform(hourly, lambda rows: F.rint(rows / row_count * SHARE_PARTS).cast("bigint"))
     profiles = (
-        read_convertible_openings(spark, source_dir)
+        read_convertible_openings(spark, source_dir, run_year)
         .filter(F.isnotnull("source_system_id"))
         .withColumn("zone", zones.daylight_offset(F.col("timezone_name")))
         .withColumn("hour", zones.local_hour(F.col("opened_utc"), F.col("zone")))
@@ -144,5 +156,4 @@ def error_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     # Entries without a text are dropped by their count; a filter on the shape would mask twice.
     shapes = _per_template(entries).filter(F.col("entry_count") > 0)
-    templates = _per_template(mask_parameters(shapes, "template", "entry_count"))
-    return _per_template(cut_extensions(templates, "template", "entry_count"))
+    return learn_templates(shapes, "template", "entry_count", _per_template)

@@ -1,22 +1,51 @@
-"""Folders on whatever file system the session reads from."""
+"""Files and folders on whatever file system the session reads from."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a Hadoop glob pattern, as full paths in sorted order."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
+class Files:
+    """The file system that holds ``location``. Nothing here removes or overwrites anything."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or a folder."""
+        return self._system.exists(self._path(location))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries, the oldest first."""
+        entries = self._system.listStatus(self._path(folder))
+        dated = ((entry.getModificationTime(), entry.getPath().getName()) for entry in entries)
+        return [name for _, name in sorted(dated)]
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or a folder to a place that is free."""
+        path = self._path(target)
+        self._system.mkdirs(path.getParent())
+        if self._system.exists(path) or not self._system.rename(self._path(source), path):
+            raise OSError(f"could not move {source} to {target}")
+
+    def write(self, file: str, content: bytes) -> None:
+        """Create a small file."""
+        stream = self._system.create(self._path(file), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read(self, file: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._path(file))
+        try:
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.files import matching_paths
+from daybook.sources.files import Files
 from daybook.sources.spec import TableSpec
 
 
@@ -18,7 +18,7 @@ def table_path(source_dir: str, spec: TableSpec) -> str:
 
 def has_landed(spark: SparkSession, source_dir: str, spec: TableSpec) -> bool:
     """Whether the source folder holds the table."""
-    return bool(matching_paths(spark, table_path(source_dir, spec)))
+    return Files(spark, source_dir).exists(table_path(source_dir, spec))
 
 
 def read_table(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:

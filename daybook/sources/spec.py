@@ -27,15 +27,11 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: its name, its columns in order and its key.
-
-    A large table may have a ``partition``: a SQL expression that gives each row a whole number.
-    """
+    """A declared table: its name, its columns in order and its key."""
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    partition: str | None = None
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]

@@ -1,131 +1,132 @@
-"""Warehouse tables on plain Parquet, written so that a stopped job damages nothing.
+"""Warehouse tables: plain Spark tables, written so that a stopped job damages nothing.
 
-Spark's overwrite deletes the old files before the new ones exist, and its append can stop half
-way. So every write here goes to a new numbered folder beside the earlier ones, and counts only
-once Spark has left its ``_SUCCESS`` marker there::
+Spark's overwrite deletes the old files before the new ones exist, and its append can stop half way.
+So rows are written beside the table, and a rename then switches them in::
 
-    etl_log/00000001-replace/
-    etl_log/00000002-replace-night-41/     a table is its last finished replace ...
-    etl_log/00000003-append/               ... plus the finished appends after it
+    etl_log/00000001/load=initial/      the table before it was last replaced
+    etl_log/00000002/load=cleared/      the table now: a folder that any reader can open,
+    etl_log/00000002/load=night-41/     with one partition for each load
 
-A write may carry a label, such as a run id or a stream's epoch, and is skipped if a write with
-that label has finished. Nothing is deleted, so a table can be rebuilt from its own rows and
-readers keep the version they started on. A table has one writer at a time.
+A write may carry a label, such as a run id or a stream's epoch, and is skipped if a write with that
+label has finished. Nothing is deleted, so a table can be rebuilt from its own rows. The threads of
+one application may write a table at once; two applications may not.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from functools import reduce
-from typing import NamedTuple
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import shared_folder
-from daybook.sources.files import make_folder, matching_paths
+from daybook.sources.files import Files
 from daybook.sources.landing import has_landed, read_table
-from daybook.sources.spec import Field, TableSpec
+from daybook.sources.spec import TableSpec
 
-_LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_FOLDER_NAME = re.compile(rf"(\d+)-(replace|append|patch)(?:-({_LABEL.pattern}))?", re.ASCII)
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_PARTITION = "part"
+DATABASE_SETTING = "spark.daybook.database"
+FORMAT_SETTING = "spark.daybook.format"
 
-# Up to this many partitions, every task writes its own file into each. For more, the rows are
-# first shuffled by partition, or the files would be too many and too small.
-FEW_PARTITIONS = 8
+# The label under which a table's starting rows are stored.
+INITIAL = "initial"
 
-# Enough of a table's last appends that, as a rule, not all of them are empty.
-RECENT_WRITES = 30
+# Enough of a table's last loads that, as a rule, not all of them are empty.
+RECENT_LOADS = 30
 
+_LABEL = re.compile(r"\w[\w.-]*", re.ASCII)
+_LOAD = "load="
+_SUPERSEDED = "_supersedes"
+_OWNER = "Daybook table in"
+_LOCKS: dict[str, RLock] = {}
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    path: str
 
-
-def _writes(folders: Sequence[str]) -> list[_Write]:
-    names = ((path, _FOLDER_NAME.fullmatch(path.rsplit("/", 1)[1])) for path in folders)
-    return [_Write(int(name[1]), name[2], name[3], path) for path, name in names if name]
-
-
-def _last_replace(writes: Sequence[_Write]) -> int:
-    return max((write.number for write in writes if write.kind == "replace"), default=0)
+def file_of_row() -> Column:
+    """The file that a stored row is in, by the name that :meth:`Table.rewrite` takes."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("file")
 
 
 class Table:
     """One table of a warehouse, written and read under its declaration.
 
     A table with ``initial`` rows reads as those until it is first written. They are copied only if
-    that write is an append.
+    that write is an append. Hold ``lock`` across a read and a write that depends on it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
-    ):
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._initial = initial
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, initial: DataFrame | None = None):
+        self.spark, self.path, self.spec = warehouse.spark, warehouse.path(spec.name), spec
+        self.lock = _LOCKS.setdefault(self.path, RLock())
+        self._warehouse, self._files, self._initial = warehouse, warehouse.files, initial
 
     def exists(self) -> bool:
         """Whether the table can be read."""
-        return self._initial is not None or bool(self._finished())
+        return self._initial is not None or self.generation() > 0
+
+    def generation(self) -> int:
+        """How often the table was stored anew; found by bisection, without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._folder(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def location(self) -> str | None:
+        """The folder that holds the table now; None until it is stored."""
+        if not (generation := self.generation()):
+            return None
+        self._finish_rewrite(self._folder(generation))
+        return self._folder(generation)
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(write.label == label for write in self._finished())
+        if label is None:
+            return False
+        if self._files.exists(f"{self.path}/_labels/{label}"):
+            return True
+        return bool(folder := self.location()) and self._files.exists(f"{folder}/{_LOAD}{label}")
 
-    def version(self) -> int:
-        """A number that rises with each finished write; 0 before the first."""
-        return max((write.number for write in self._finished()), default=0)
-
-    def generation(self) -> int:
-        """A number that rises each time the table is replaced; 0 if it never was."""
-        return _last_replace(self._finished())
+    def loads(self) -> list[str]:
+        """The labels of the loads that make up the stored table, the oldest first."""
+        folder = self.location()
+        return [name.removeprefix(_LOAD) for name in self._files.names_in(folder)] if folder else []
 
     def read(self) -> DataFrame:
-        """The table as it stands now; later writes don't change the returned rows."""
-        if self._initial is not None and not self._finished():
-            return self._initial
-        return self._scan(self._data_folders())
+        """The table as it stands now; appending to it or replacing it leaves these rows alone."""
+        if folder := self.location():
+            return self._scan([folder])
+        if self._initial is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._initial
 
     def read_or_empty(self) -> DataFrame:
         """:meth:`read`, with no rows for a table that doesn't exist yet."""
         return self.read() if self.exists() else self.spec.empty(self.spark)
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows of the one write that carries the label."""
-        return self._scan([write.path for write in self._finished() if write.label == label])
+    def read_labelled(self, *labels: str) -> DataFrame:
+        """The rows of some of the table's :meth:`loads`."""
+        return self.read_files([f"{_LOAD}{label}" for label in labels])
 
-    def read_appended_since(self, version: int) -> DataFrame:
-        """The rows that were appended after the table had the given :meth:`version`."""
-        appends = (write for write in self._finished() if write.kind == "append")
-        return self._scan([write.path for write in appends if write.number > version])
-
-    def files(self) -> DataFrame:
-        """The ``path`` and ``length`` of each file of the stored table."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self._data_folders()).select("path", "length")
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files; the others are not opened."""
+        folder = self.location()
+        return self._scan([f"{folder}/{name}" for name in files])
 
     def row_count(self) -> int:
         """The number of stored rows, read back from the files."""
         return self.read().count()
 
-    def write_count(self) -> int:
-        """The number of writes that make up the stored table."""
-        return len(self._current())
-
     def greatest(self, column: str) -> int | None:
         """The greatest value of a whole-number column; None if it has none.
 
-        The recent writes are searched first. The others are only asked for greater values, so for
-        a column that rises over time just their footers are read.
+        The recent loads are searched first. The others are only asked for greater values, so for a
+        column that rises over time just their footers are read.
         """
 
         def greatest_in(rows: DataFrame) -> int | None:
@@ -133,138 +134,114 @@ class Table:
 
         if not self.exists():
             return None
-        rows = self.read()
-        recent = self._data_folders()[1:][-RECENT_WRITES:] if self._finished() else []
-        if recent and (found := greatest_in(self._scan(recent))) is not None:
+        rows, recent = self.read(), self.loads()[1:][-RECENT_LOADS:]
+        if recent and (found := greatest_in(self.read_labelled(*recent))) is not None:
             rows = rows.filter(F.col(column) >= found)
         return greatest_in(rows)
 
     def create_if_missing(self) -> Table:
         """Store the table, with its initial rows or empty, unless it is stored already."""
-        if not self._finished():
-            self.replace(self.spec.empty(self.spark) if self._initial is None else self._initial)
-        return self
+        with self.lock:
+            return self if self.generation() else self.replace(self.read_or_empty(), INITIAL)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Make ``rows`` the whole table. Columns are matched by name."""
-        return self._write("replace", rows, label)
+        """Make ``rows`` the whole table, under the declared schema. Columns are matched by name."""
+        return self._write(rows, label, None, None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add ``rows`` to the table, creating it if need be. Columns are matched by name."""
+        return self.rewrite((), rows, label)
+
+    def rewrite(
+        self,
+        files: Collection[str],
+        rows: DataFrame,
+        label: str | None = None,
+        rows_per_file: int | None = None,
+    ) -> Table:
+        """Put ``rows`` in the place of some of the table's files, which go to ``_retired``.
+
+        This switch takes a rename per file. If it is cut short, the next use of the table ends it.
+        """
         if self._initial is not None:
             self.create_if_missing()
-        return self._write("append", rows, label)
-
-    def publish(self, view_name: str) -> None:
-        """Point a catalog view at the stored table as it stands now, for readers that use SQL."""
-        root = self._current()[0].path.rsplit("/", 1)[0]
-        folders = [path.removeprefix(f"{root}/") for path in self._data_folders()]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = f"{root}/{pattern}".replace("`", "``")
-        view = ".".join(f"`{part}`" for part in view_name.replace("`", "``").split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which may be deleted once every run has finished."""
-        used = [f"{path}/" for path in (*self._data_folders(), self._current()[-1].path)]
-        return [
-            write.path
-            for write in self._started()
-            if not any(path.startswith(f"{write.path}/") for path in used)
-        ]
+        return self._write(rows, label, files, rows_per_file)
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str | None, partitions: Collection[int] = ()
+        self,
+        rows: DataFrame,
+        label: str | None,
+        superseded: Collection[str] | None,
+        rows_per_file: int | None,
     ) -> Table:
+        """Write beside the table and switch; ``superseded`` is None for all of its files."""
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '.', '_' and '-': {label!r}")
         if not self.has(label):
-            number = max((write.number for write in self._started()), default=0) + 1
-            folder = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            self._save(self.spec.project(rows), folder, partitions)
+            attempt = uuid.uuid4().hex
+            beside, load = f"{self.path}/_staged/{attempt}", f"{_LOAD}{label or attempt}"
+            writer = self.spec.project(rows).write.option("maxRecordsPerFile", rows_per_file or 0)
+            writer.save(f"{beside}/{load}", self._warehouse.file_format)
+            with self.lock:
+                folder = self.location()
+                if superseded is None or folder is None:
+                    self._files.move(beside, self._folder(self.generation() + 1))
+                elif not superseded:
+                    self._files.move(f"{beside}/{load}", f"{folder}/{load}")
+                else:
+                    names = "\n".join([load, *superseded])
+                    self._files.write(f"{beside}/{_SUPERSEDED}", names.encode())
+                    self._files.move(beside, f"{self.path}/_switching")
+                if label:
+                    self._files.make_folder(f"{self.path}/_labels/{label}")
+        with self.lock:
+            self._warehouse.register(self.spec, self.location())
         return self
 
-    def _save(self, rows: DataFrame, folder: str, partitions: Collection[int]) -> None:
-        rows.write.option(_MARK_SUCCESS, True).parquet(folder)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _finish_rewrite(self, folder: str) -> None:
+        switching = f"{self.path}/_switching"
+        if not self._files.exists(switching):
+            return
+        with self.lock:
+            if self._files.exists(switching):
+                load, *superseded = self._files.read(f"{switching}/{_SUPERSEDED}").decode().split()
+                moves = [(f"{folder}/{name}", f"{switching}/{name}") for name in superseded]
+                for source, target in *moves, (f"{switching}/{load}", f"{folder}/{load}"):
+                    if self._files.exists(source):
+                        self._files.move(source, target)
+                self._files.move(switching, f"{self.path}/_retired/{uuid.uuid4().hex}")
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{generation:08d}"
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders, recursiveFileLookup=True)
-
-    def _data_folders(self) -> list[str]:
-        return [write.path for write in self._current()]
-
-    def _current(self) -> list[_Write]:
-        writes = self._finished()
-        if not writes:
-            raise FileNotFoundError(f"no table at {self.path}")
-        start = _last_replace(writes)
-        return [write for write in writes if write.number >= start]
-
-    def _started(self) -> list[_Write]:
-        return _writes(matching_paths(self.spark, f"{self.path}/*"))
-
-    def _finished(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        return _writes([marker.removesuffix("/_SUCCESS") for marker in markers])
+        reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        return reader.load(list(paths), self._warehouse.file_format)
 
 
-class PartitionedTable(Table):
-    """A large table of which a change rewrites only the partitions it touches.
+class Warehouse:
+    """A folder of tables, which are also tables of a database in the session's catalog.
 
-    This is Spark's dynamic partition overwrite, but all or nothing: a finished patch supersedes
-    the earlier folders of the partitions it holds.
+    ``database`` and ``file_format`` default to the settings ``spark.daybook.database`` and
+    ``spark.daybook.format``, and those to the current database and Parquet. Without ``root`` the
+    warehouse is a new scratch one in the cluster's shared folder, which needs no names.
     """
 
-    def partitions(self) -> set[int]:
-        """The partitions that are stored."""
-        return {_partition_in(path) for path in self._data_folders()} if self.exists() else set()
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` belong in, whose number the declaration bounds."""
-        return {row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()}
-
-    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        """The stored rows of the given partitions; the files of the others are not opened."""
-        folders = self._data_folders() if self.exists() else []
-        return self._scan([path for path in folders if _partition_in(path) in partitions])
-
-    def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, label: str | None = None
-    ) -> Table:
-        """Make ``rows`` the whole content of the partitions; one that gets no rows is emptied."""
-        return self._write("patch", rows, label, partitions)
-
-    def _save(self, rows: DataFrame, folder: str, partitions: Collection[int]) -> None:
-        for partition in partitions:
-            make_folder(self.spark, f"{folder}/{_PARTITION}={partition}")
-        placed = rows.withColumn(_PARTITION, F.expr(self.spec.partition))
-        if not 0 < len(partitions) <= FEW_PARTITIONS:
-            # Rebalancing gives files of even size: it splits large partitions and joins small ones.
-            placed = placed.hint("rebalance", _PARTITION)
-        placed.write.option(_MARK_SUCCESS, True).parquet(folder, "append", partitionBy=_PARTITION)
-
-    def _data_folders(self) -> list[str]:
-        folders: dict[int, list[str]] = {}
-        for write in self._current():
-            for path in matching_paths(self.spark, f"{write.path}/{_PARTITION}=*"):
-                partition = _partition_in(path)
-                earlier = [] if write.kind == "patch" else folders.get(partition, [])
-                folders[partition] = [*earlier, path]
-        return [path for paths in folders.values() for path in paths]
-
-
-def _partition_in(folder: str) -> int:
-    return int(folder.rsplit("=", 1)[1])
-
-
-class Warehouse:
-    """A folder of tables. Without ``root`` it is a new one in the cluster's shared folder."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        database: str | None = None,
+        file_format: str | None = None,
+    ):
         self.spark = spark
         self.root = root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+        self.files = Files(spark, self.root)
+        self.file_format = file_format or spark.conf.get(FORMAT_SETTING, "parquet")
+        database = database or spark.conf.get(DATABASE_SETTING, None)
+        self.database = database or (root and spark.catalog.currentDatabase())
 
     def path(self, name: str) -> str:
         """The folder of the table, or other content, with this name."""
@@ -272,44 +249,47 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The declared table, whether it exists yet or not."""
-        kind = PartitionedTable if spec.partition else Table
-        return kind(self.spark, self.path(spec.name), spec)
-
-    def starting_from(self, spec: TableSpec, rows: DataFrame) -> Table:
-        """The declared table, which reads as ``rows`` until it is first written."""
-        return Table(self.spark, self.path(spec.name), spec, initial=rows)
+        return Table(self, spec)
 
     def adopt(self, source_dir: str, spec: TableSpec) -> Table:
         """The declared table. If missing it starts from its landed namesake, or else empty."""
         if not has_landed(self.spark, source_dir, spec):
             return self.table(spec).create_if_missing()
-        return self.starting_from(spec, read_table(self.spark, source_dir, spec))
-
-    def stored_tables(self) -> dict[str, Table]:
-        """Every table that has files, by name, for work that needs no declaration."""
-        markers = matching_paths(self.spark, f"{self.root}/*/*/_SUCCESS")
-        writes = _writes([marker.removesuffix("/_SUCCESS") for marker in markers])
-        names = sorted({write.path.split("/")[-2] for write in writes})
-        return {name: table for name in names if (table := self.stored_table(name))}
-
-    def stored_table(self, name: str) -> Table | None:
-        """A table under the columns that its files have; None if it is stored without files."""
-        path = self.path(name)
-        kind = PartitionedTable if matching_paths(self.spark, f"{path}/*/{_PARTITION}=*") else Table
-        bare = kind(self.spark, path, TableSpec(name, ()))
-        if bare.files().isEmpty():
-            return None
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        fields = (Field(*column) for column in reader.parquet(*bare._data_folders()).dtypes)
-        return kind(self.spark, path, TableSpec(name, tuple(fields)))
+        return Table(self, spec, initial=read_table(self.spark, source_dir, spec))
+
+    def register(self, spec: TableSpec, folder: str) -> None:
+        """Have the catalog's external table of this name show the folder as it is now."""
+        if not self.database:
+            return
+        catalog, database = self.spark.catalog, f"`{self.database.replace('`', '``')}`"
+        name, about = f"{database}.`{spec.name}`", f"{_OWNER} {self.file_format}: {spec.ddl}"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        if catalog.tableExists(name):
+            known = catalog.getTable(name)
+            if known.tableType != "EXTERNAL" or not (known.description or "").startswith(_OWNER):
+                raise ValueError(f"{name} is not a warehouse table; set {DATABASE_SETTING}")
+            if known.description == about:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({spec.ddl}) USING {self.file_format} "
+            f"OPTIONS (recursiveFileLookup true) COMMENT '{about}' LOCATION '{location}'"
+        )
 
 
-def row_counts(*tables: Table) -> DataFrame:
-    """Each table's ``table_name`` and ``row_count``, read back from its files."""
+def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A table from a source folder, or else from the warehouse that lies in the folder."""
+    if has_landed(spark, folder, spec):
+        return read_table(spark, folder, spec)
+    return Warehouse(spark, folder).table(spec).read()
+
+
+def row_counts(**tables: Table) -> DataFrame:
+    """Each keyword as a ``table_name``, with its table's ``row_count`` read back from the files."""
     counts = (
-        table.read().select(
-            F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for table in tables
+        table.read().select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, table in tables.items()
     )
     return reduce(DataFrame.union, counts)

@@ -8,31 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import interval
-from daybook.jobs.load_log import REFUSED_ERROR
-from daybook.jobs.loads import append_new, not_yet_stored
-from daybook.operators.load_log import as_entries, is_loggable, with_requested_batch
+from daybook.jobs.load_log import LoadLog
+from daybook.jobs.loads import ROWS_PER_FILE, files_among
+from daybook.operators.keys import without_copies
 from daybook.operators.runs import merge_bursts
-from daybook.session import run_together
-from daybook.sources.landing import read_stream, read_table
+from daybook.sources.landing import read_stream
 from daybook.sources.spec import Field, TableSpec
-from daybook.sources.tables import ETL_BATCH, ETL_ERROR, ETL_LOG
-from daybook.sources.warehouse import PartitionedTable, Warehouse
+from daybook.sources.tables import ETL_ERROR
+from daybook.sources.warehouse import Table, Warehouse, file_of_row
 from daybook.streaming.sinks import first_sightings, for_each_batch
 
-ERROR_LOG = TableSpec(
-    "error_log",
-    (
-        ETL_ERROR["error_id"],
-        ETL_LOG["log_id"],
-        ETL_ERROR["raised_at"],
-        *(
-            ETL_LOG[name]
-            for name in ("batch_id", "error_level", "script_name", "custom_message", "message")
-        ),
-    ),
-    key=("error_id",),
-)
-
 COUNTED_ERROR = TableSpec(
     "error_burst_counted",
     tuple(ETL_ERROR[name] for name in ("error_id", "script_name", "raised_at", "error_severity")),
@@ -49,7 +34,6 @@ ERROR_BURST = TableSpec(
         Field("max_severity", "int"),
     ),
     key=("script_name", "burst_start"),
-    partition="year(burst_end)",
 )
 
 
@@ -61,34 +45,24 @@ def stream_error_log(
 ) -> DataFrame:
     """Log errors as they arrive, once each, with the running batch and the standard message.
 
-    Errors whose script name doesn't fit the log go to ``etl_error_refused``.
+    The entries go to the warehouse's own log, where reports and rotations find them, and an error
+    that a batch job has logged is not logged again. Errors whose script name doesn't fit the log go
+    to ``etl_error_refused``. Returns the live and archived entries of caught errors.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    log = warehouse.table(ERROR_LOG)
-    batches = read_table(spark, source_dir, ETL_BATCH)
-
-    def append_entries(errors: DataFrame, label: str) -> None:
-        new = not_yet_stored(log, errors, "error_id")
-        entries = as_entries(new, after=log.greatest("log_id") or 0)
-        log.append(with_requested_batch(entries, batches), label)
-
-    def write(errors: DataFrame, label: str) -> None:
-        refused = warehouse.table(REFUSED_ERROR)
-        run_together(
-            spark,
-            lambda: append_entries(errors.filter(is_loggable()), label),
-            lambda: append_new(refused, errors.filter(~is_loggable()), "error_id", label),
-        )
-
+    log = LoadLog.adopt(warehouse, source_dir)
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
-    for_each_batch(errors, warehouse, ERROR_LOG.name, write)
-    return log.create_if_missing().read()
+    for_each_batch(errors, warehouse, "error_log", log.write_errors)
+    entries = log.live.read().union(log.history.read()).filter(F.col("origin") == ETL_ERROR.name)
+    return without_copies(entries, ["log_id"]).select(
+        F.col("origin_id").alias("error_id"),
+        *("log_id", "raised_at", "batch_id", "error_level", "script_name"),
+        *("custom_message", "message"),
+    )
 
 
-def _add_to_bursts(
-    bursts: PartitionedTable, errors: DataFrame, max_gap: timedelta, label: str
-) -> None:
-    """Merge new errors into the bursts. Years that ended before their reach are left alone."""
+def _add_to_bursts(bursts: Table, errors: DataFrame, max_gap: timedelta, label: str) -> None:
+    """Merge new errors into the bursts. Files that end before their reach are left alone."""
     singles = errors.select(
         "script_name",
         F.col("raised_at").alias("burst_start"),
@@ -96,12 +70,16 @@ def _add_to_bursts(
         F.lit(1).alias("error_count"),
         F.col("error_severity").alias("max_severity"),
     )
-    just_before = singles.withColumn("burst_end", F.col("burst_end") - interval(max_gap))
-    reached = bursts.partitions_of(singles.union(just_before))
-    if reached:
-        reached |= {year for year in bursts.partitions() if year > min(reached)}
-        both = bursts.read_partitions(reached).unionByName(singles)
-        bursts.replace_partitions(reached, merge_bursts(both, ["script_name"], max_gap), label)
+    # As text, the instant passes through Python without being read in any time zone.
+    (reach,) = errors.select((F.min("raised_at") - interval(max_gap)).cast("string")).first()
+    if reach is None:
+        return
+    reached = []
+    if bursts.exists():
+        recent = bursts.read().filter(F.col("burst_end") >= F.lit(reach).cast("timestamp_ntz"))
+        reached = files_among(recent.select(file_of_row()))
+    merged = merge_bursts(bursts.read_files(reached).unionByName(singles), ["script_name"], max_gap)
+    bursts.rewrite(reached, merged.orderBy("burst_end", "script_name"), label, ROWS_PER_FILE)
 
 
 def stream_error_bursts(

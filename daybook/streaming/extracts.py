@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import MONEY
-from daybook.jobs.extracts import store_lines
+from daybook.jobs.extracts import SplitLines, store_lines
+from daybook.operators.extracts import DOCUMENT_LINE, FAILED_LINE, failed_lines, typed_lines
 from daybook.sources.landing import read_stream
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import STAGE_EXTRACT
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.sinks import fold_into, for_each_batch
+from daybook.streaming.sinks import first_sightings, fold_into, for_each_batch
 
 LOADED = "loaded"
 
+COUNTED_LINE = TableSpec(
+    "document_line_counted",
+    (
+        *(DOCUMENT_LINE[name] for name in ("line_id", "source_system_id", "amount")),
+        Field("failed_column", "string"),
+    ),
+    key=("line_id",),
+)
+
 LINE_OUTCOME = TableSpec(
     "document_line_outcome",
     (
@@ -40,14 +50,17 @@ def stream_guarded_load(
 ) -> DataFrame:
     """Store each arriving line as typed or as failed, and keep counts per system and outcome.
 
-    The outcome is 'loaded' or the first column that failed; only loaded lines have an amount.
+    The outcome is 'loaded' or the first column that failed; only loaded lines have an amount. Every
+    line counts once, even if a batch load has stored it before.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     counts = warehouse.table(LINE_OUTCOME)
 
     def write(batch: DataFrame, label: str) -> None:
-        stored = store_lines(warehouse, batch, label).together()
-        outcomes = stored.select(
+        store_lines(warehouse, batch, label)
+        judged = SplitLines(typed_lines(batch), failed_lines(batch).select(*FAILED_LINE.columns))
+        new = first_sightings(warehouse.table(COUNTED_LINE), judged.together(), "line_id", label)
+        outcomes = new.select(
             "source_system_id",
             F.coalesce("failed_column", F.lit(LOADED)).alias("outcome"),
             F.lit(1).alias("line_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions import clock, zones
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import MONEY
+from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.operators.registry import with_system_type
@@ -58,15 +59,16 @@ def stream_record_enrich(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    run_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Append arriving records with their local opening, its fiscal period and business-day flag.
 
     Every row goes to the folder ``stamped_record``, copies too. The period and the flag are those
     of the local date. All are null if the zone name is not exactly a known one, or the opening lies
-    outside the covered years.
+    outside the covered years, which end with the one after ``run_year``.
     """
     warehouse, name = Warehouse(spark, warehouse_dir), "stamped_record"
-    local = own_local_time(F.col("opened_utc"), F.col("timezone_name"))
+    local = own_local_time(F.col("opened_utc"), F.col("timezone_name"), run_year)
     day = F.to_date("local_datetime")
     records = read_stream(spark, source_dir, STAGE_RECORD, files_per_batch).select(
         "record_id", "loaded_at", local.alias("local_datetime")
@@ -115,12 +117,14 @@ def stream_local_hour_counts(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    run_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Keep counts of openings per zone and hour, with the two passes of a repeated hour apart.
 
     Hours are told apart by UTC and labelled with their local time. Every row with a known zone and
     an opening in the covered years counts, copies too. The counts are streaming state, which needs
-    no watermark, being bounded by four zones times the hours of those years.
+    no watermark, being bounded by four zones times the hours of those years. They end with the one
+    after ``run_year``, which a later run may raise.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(HOUR_COUNTS)
@@ -128,7 +132,7 @@ def stream_local_hour_counts(
     records = read_stream(spark, source_dir, STAGE_RECORD, files_per_batch)
     hour_number = clock.epoch_units(opened, clock.HOUR).alias("hour")
     counts = (
-        totals(records.filter(is_convertible(opened, zone_name)), zone_name, hour_number)
+        totals(records.filter(is_convertible(opened, zone_name, run_year)), zone_name, hour_number)
         .withColumn("utc_hour", clock.from_epoch_units(F.col("hour"), clock.HOUR))
         .withColumn("current_offset", zones.current_offset(hour, zones.daylight_offset(zone_name)))
         .withColumn("local_hour", clock.add_hours(hour, F.col("current_offset")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators.keys import latest_rows
+from daybook.jobs.loads import ROWS_PER_FILE, upsert
 from daybook.sources.landing import read_stream
 from daybook.sources.spec import Field
 from daybook.sources.tables import SOURCE_SYSTEM, SOURCE_SYSTEM_FEED
-from daybook.sources.warehouse import Warehouse
-from daybook.streaming.sinks import fold_into, for_each_batch
+from daybook.sources.warehouse import INITIAL, Warehouse
+from daybook.streaming.sinks import for_each_batch
 
 # Each system remembers the change it last took, so that an older one can't overwrite it.
 CURRENT_SYSTEM = SOURCE_SYSTEM.derive(
@@ -17,31 +17,29 @@ CURRENT_SYSTEM = SOURCE_SYSTEM.derive(
 )
 
 
-def _winning_changes(rows: DataFrame) -> DataFrame:
-    # A starting row has nulls in both order columns, which rank below any change.
-    return latest_rows(rows, CURRENT_SYSTEM.key, ["staged_at", "last_change_id"])
-
-
 def stream_source_system_merge(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer.
 
     The table ``source_system_current`` starts from the registry. A system takes all attributes from
     its change with the latest ``staged_at``, and of those the greatest id, which is kept as
-    ``last_change_id``. Changes are not validated, and no system is deleted.
+    ``last_change_id``. Changes are not validated, and no system is deleted. A file holds a range of
+    at most ``rows_per_file`` systems, and is rewritten only if one of them changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    systems = warehouse.adopt(source_dir, SOURCE_SYSTEM).read()
-    registry = warehouse.starting_from(CURRENT_SYSTEM, CURRENT_SYSTEM.project(systems))
+    registry = warehouse.table(CURRENT_SYSTEM)
+
+    def merge(changes: DataFrame, label: str) -> None:
+        # A starting row has nulls in both columns, which rank below any change.
+        upsert(registry, changes, ["staged_at", "last_change_id"], label, rows_per_file)
+
+    merge(warehouse.adopt(source_dir, SOURCE_SYSTEM).read(), INITIAL)
     feed = read_stream(spark, source_dir, SOURCE_SYSTEM_FEED, files_per_batch)
-    for_each_batch(
-        feed.withColumnRenamed("change_id", "last_change_id"),
-        warehouse,
-        CURRENT_SYSTEM.name,
-        lambda changes, label: fold_into(registry, changes, _winning_changes, label),
-    )
-    return registry.create_if_missing().read().drop("staged_at")
+    changes = feed.withColumnRenamed("change_id", "last_change_id")
+    for_each_batch(changes, warehouse, CURRENT_SYSTEM.name, merge)
+    return registry.read().drop("staged_at")

@@ -1,11 +1,13 @@
 """Batches, rotation, and logging from a load script."""
 
 from datetime import datetime
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
 from daybook.jobs.load_log import LoadLog, batch_start_log_rotate, log_history_repair
+from daybook.session import run_together
 from daybook.sources.tables import ETL_BATCH, ETL_ERROR
 from daybook.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -36,6 +38,19 @@ def test_a_guarded_block_logs_its_exception_and_raises_it_again(log):
     assert entry.message.endswith("ErrorMessage - OSError: [Errno 28] No space")
 
 
+def test_steps_that_fail_side_by_side_are_all_logged(spark, log, warehouse_dir):
+    def failing_step(number):
+        own_log = LoadLog.create(Warehouse(spark, warehouse_dir))
+        with own_log.guard(f"step {number}", "Failed"):
+            raise ValueError(number)
+
+    with pytest.raises(ValueError):
+        run_together(spark, log.rotate, *(partial(failing_step, number) for number in range(5)))
+    logged = entries(log.history) + entries(log.live)
+    assert [entry.log_id for entry in logged] == [1, 2, 3, 4, 5]
+    assert {entry.script_name for entry in logged} == {f"step {number}" for number in range(5)}
+
+
 def test_a_remark_has_no_batch_level_or_message(log):
     log.log_error("tidy", "Just a note")
     assert entries(log.live)[0][:6] == (1, None, None, "tidy", "Just a note", None)

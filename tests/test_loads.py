@@ -2,18 +2,20 @@
 
 from datetime import datetime
 from itertools import pairwise
-from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybook.jobs import facts
+from daybook.sources.files import Files
 from daybook.sources.landing import read_table
-from daybook.sources.tables import HOLIDAY, STAGE_RECORD
+from daybook.sources.tables import HOLIDAY, SOURCE_SYSTEM, SOURCE_SYSTEM_FEED, STAGE_RECORD
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming.registry import stream_source_system_merge
 from tests.odd_tables import odd_tables
-from tests.support import bag, frame, land, records, stopped_at_write
+from tests.support import Stopped, bag, frame, land, records, stopped_at_write
 
 RECORDS = odd_tables()[STAGE_RECORD]
 
@@ -36,30 +38,46 @@ def test_the_last_loaded_version_stands_whatever_comes_first(spark, warehouse_di
     assert bag(table.read()) == bag(frame(spark, STAGE_RECORD, latest.values()))
 
 
-def test_a_merge_opens_only_the_blocks_of_ids_it_touches(spark, warehouse_dir):
-    def load(*versions):
-        rows = [{"record_id": i, "loaded_at": datetime(2025, month, 1)} for i, month in versions]
-        warehouse = Warehouse(spark, warehouse_dir)
-        return facts.merge_records(warehouse, frame(spark, STAGE_RECORD, rows))
-
-    second, third = 10**9, -(2**63)
-    (untouched,) = load((1, 1), (second, 4), (third, 7)).read_partitions({0}).inputFiles()
-    file = Path(urlparse(untouched).path)
-    content = file.read_bytes()
-    # The file is made unreadable for the test, so a merge that opened it would fail.
-    file.write_bytes(bytes(len(content)))
-    table = load((second, 10), (third, 5))
-    file.write_bytes(content)
-    assert table.read_partitions({0}).inputFiles() == [untouched]
-    months = table.read().select("record_id", F.month("loaded_at"))
-    assert sorted(months.collect()) == [(third, 7), (1, 1), (second, 10)]
-
-
-def test_a_merge_over_many_blocks_writes_one_file_for_each(spark, warehouse_dir, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    load = spark.range(200).selectExpr("id * 100000000 AS record_id", "'2025-01-01' AS loaded_at")
-    table = facts.merge_records(Warehouse(spark, warehouse_dir), load)
-    assert (table.row_count(), table.files().count()) == (200, 20)
+def versions(spark, ids, month):
+    loaded_at = f"TIMESTAMP_NTZ '2025-{month}-01' AS loaded_at"
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr("id AS record_id", loaded_at)
+
+
+def test_a_merge_into_dense_ids_rewrites_only_the_files_that_change(spark, warehouse_dir):
+    def merge(ids, month):
+        load = versions(spark, ids, month)
+        table = facts.merge_records(Warehouse(spark, warehouse_dir), load, rows_per_file=100)
+        return set(table.read().inputFiles())
+
+    first = merge(range(2000), 5)
+    one_changed = merge(range(777, 778), 6)
+    assert len(first) == len(one_changed) >= 20 and len(first - one_changed) == 1
+    assert one_changed < merge(range(2000, 2050), 6)
+    assert one_changed < merge(range(0, 2000, 7), 4), "older versions change nothing"
+    assert one_changed < merge(range(2000), 5), "nor do the stored ones"
+    months = spark.table("current_record").groupBy(F.month("loaded_at")).count()
+    assert dict(months.collect()) == {5: 1999, 6: 51}
+
+
+def test_a_stopped_merge_leaves_the_table_whole(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = facts.merge_records(warehouse, versions(spark, range(300), 5), rows_per_file=100)
+    before = bag(table.read())
+    with patch.object(Files, "move", side_effect=Stopped), pytest.raises(Stopped):
+        facts.merge_records(warehouse, versions(spark, range(250, 350), 6))
+    assert bag(table.read()) == bag(spark.table("current_record")) == before
+
+
+def test_a_stream_of_changes_rewrites_only_the_files_of_their_systems(spark, tmp_path):
+    land(tmp_path, SOURCE_SYSTEM, [{"source_system_id": system} for system in range(1000)])
+    files = []
+    for change, system in enumerate([5, 950]):
+        row = {"change_id": change, "source_system_id": system, "staged_at": datetime(2025, 1, 1)}
+        source_dir, warehouse = land(tmp_path, SOURCE_SYSTEM_FEED, [row]), str(tmp_path / "tables")
+        registry = stream_source_system_merge(spark, source_dir, warehouse, rows_per_file=100)
+        files.append(set(registry.inputFiles()))
+    assert (len(files[1]), len(files[0] & files[1])) == (10, 9)
+    assert (registry.count(), registry.dropna(subset="last_change_id").count()) == (1000, 2)
 
 
 def test_a_version_offered_again_takes_on_holidays_entered_since(spark, warehouse_dir):

@@ -3,15 +3,18 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions.messages import DAMAGED
 from daybook.operators.calendar_effects import fit_multiplicative
+from daybook.operators.clustering import with_cluster
 from daybook.plans import patterns
 from daybook.sources.tables import ETL_LOG, ETL_LOG_HISTORY, HOLIDAY, STAGE_RECORD
 from tests.support import bag, land
@@ -136,6 +139,21 @@ def test_load_profiles_against_trying_every_grouping(spark, tmp_path, configure)
     assert bag(patterns.source_load_profiles(spark, source_dir)) == bag(result)
 
 
+def test_a_rare_rhythm_among_many_systems_is_found_under_any_partitioning(spark, configure):
+    random = np.random.default_rng(0)
+    peaks = np.repeat([3, 5, 0], [4000, 2000, 4])
+    shares = np.eye(6)[peaks] + random.normal(0, 0.004, (len(peaks), 6))
+    whole = np.rint(shares * patterns.SHARE_PARTS).astype(np.int64)
+    points = spark.createDataFrame(pa.table({"id": range(len(peaks)), "shares": list(whole)}))
+    found = []
+    for partitions in 2, 7:
+        configure("spark.sql.shuffle.partitions", str(partitions))
+        grouped = with_cluster(points.repartition(partitions), "id", "shares", 3, "group")
+        found.append([row.group for row in grouped.orderBy("id").select("group").collect()])
+    assert found[0] == found[1]
+    assert len(set(zip(peaks, found[0]))) == len(set(found[0])) == 3
+
+
 def test_fewer_rhythms_than_groups(spark, tmp_path, empty_dir):
     opening = {"timezone_name": "Eastern", "opened_utc": datetime(2024, 1, 1, 12)}
     rows = [{"source_system_id": system, **opening} for system in (1, 2)] * 30
@@ -178,6 +196,45 @@ def test_templates_are_recovered_from_their_messages(spark, tmp_path):
     assert all(templates[row.example_log_id] == row.template for row in found)
 
 
+def templates_of(spark, folder, counts):
+    land(folder, ETL_LOG, [])
+    entries = [{"log_id": i, "message": text} for i, text in enumerate(Counter(counts).elements())]
+    found = patterns.error_template_mining(spark, land(folder, ETL_LOG_HISTORY, entries))
+    return dict(found.select("template", "entry_count").collect())
+
+
+def test_a_column_that_dominates_a_cause_does_not_split_it(spark, tmp_path):
+    counts = {f"Column {name} of orders is full": 1 for name in ("price", "owner", "size", "note")}
+    counts |= {f"Column size of {name} is full": 1 for name in ("parts", "leads", "routes")}
+    counts["Column size of sites is full"] = 500
+    assert templates_of(spark, tmp_path, counts) == {"Column <*> of <*> is full": 507}
+
+
+def test_short_texts_teach_templates_and_take_in_their_extensions(spark, tmp_path):
+    counts = {f"Missing {name}": 5 for name in ("orders", "sites", "parts", "leads")}
+    single_words = {"Timeout": 10, "Aborted": 1, "Deadlock": 1, "Overflow": 1}
+    extended = {"Missing routes since Monday": 1, "Again: Timeout": 1}
+    assert templates_of(spark, tmp_path, counts | single_words | extended) == {
+        **single_words,
+        "Timeout": 11,
+        "Missing <*>": 21,
+    }
+
+
+def test_a_word_is_masked_only_where_its_context_calls_for_it(spark, tmp_path):
+    tables = {f"Cannot read table {name}": 20 for name in ("reset", "sites", "parts", "leads")}
+    endings = "refused", "reset", "throttled", "unauthorized"
+    others = {f"The connection was {ending}": 9 for ending in endings}
+    others["Password reset is required"] = 1
+    assert templates_of(spark, tmp_path, tables | others) == {"Cannot read table <*>": 80, **others}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_has_the_same_causes_at_any_scale(spark, sample_dir, scale):
+    source_dir = str(Path(sample_dir).with_name(scale))
+    assert patterns.error_template_mining(spark, source_dir).count() == 16
+
+
 def test_templates_of_odd_and_of_no_messages(spark, odd_dir, empty_dir):
     found = patterns.error_template_mining(spark, odd_dir).collect()
     assert {"", "m", "Entered by hand"} <= {row.template for row in found}

@@ -1,15 +1,18 @@
 """The properties of plans that decide whether they hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
 from daybook.catalog import entry_points
+from daybook.operators import skew
 from daybook.operators.calendars import MASTER_RANGE
 from daybook.operators.keys import latest_rows, within_range_of, without_copies
 from daybook.operators.local_time import minute_table
 from daybook.operators.sizes import fits_broadcast, looks_small
 from daybook.operators.skew import lookup
+from daybook.plans.patterns import openings_per_day
 from daybook.sources.landing import read_table
 from daybook.sources.tables import STAGE_RECORD
 from tests.support import plan_of
@@ -69,6 +72,30 @@ def test_zone_and_year_filters_reach_the_scan(plan):
     assert re.search(pushed, plan("local_hour_profile"))
 
 
+def test_date_ranges_reach_the_scan(spark, sample_dir, plan):
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(posting_date,.*LessThanOrEqual\(posting_date,"
+    assert re.search(pushed, plan("business_day_postings"))
+    records = read_table(spark, sample_dir, STAGE_RECORD)
+    text = plan_of(openings_per_day(records, date(2020, 1, 1), date(2020, 12, 31)))
+    assert "GreaterThanOrEqual(opened_utc,2020-01-01T00:00)" in text
+    assert "LessThan(opened_utc,2021-01-01T00:00)" in text
+
+
+@pytest.mark.parametrize("name", ["load_reconciliation", "registry_point_in_time"])
+def test_the_facts_are_scanned_once_even_with_a_hot_key(plan, monkeypatch, name):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    assert len(re.findall(r"FileScan.*stage_record\.parquet", plan(name))) == 1
+
+
+def test_distinct_counts_do_not_multiply_the_facts(plan):
+    assert "Expand" not in plan("batch_load_counts")
+
+
+def test_whole_rows_are_shuffled_only_for_broken_keys(plan):
+    below_the_shuffles = plan("key_violations").rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffles)
+
+
 def test_the_range_of_a_load_reaches_the_scan_of_the_stored_table(spark, sample_dir, plan):
     stored = read_table(spark, sample_dir, STAGE_RECORD)
     load = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS loaded_at")

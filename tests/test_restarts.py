@@ -22,19 +22,19 @@ TABLES = odd_tables()
 
 # Each job with the tables at whose writes it is stopped, one attempt after the other.
 JOB_STOPS = {
-    "calendar_build_default_member": ["holiday_clash", "date"],
+    "calendar_build_default_member": ["holiday_clash", "master_date"],
     "calendar_build_per_request": ["request_calendar", "request_calendar_count"],
     "source_system_merge": ["source_system", "source_system_refused"],
     "source_system_upsert_name_only": ["source_system", "source_system_refused"],
     "staged_rows_conform": ["source_system_rejected"],
-    "warehouse_setup": ["warehouse_object", "date"],
+    "warehouse_setup": ["warehouse_object", "master_date"],
     "warehouse_setup_name_only": ["warehouse_object", "calendar"],
     "error_log_write": ["etl_log", "etl_error_refused"],
 }
 
 # Each stream with its table and its stops: (table written, after the write, writes let through).
 STREAM_STOPS = {
-    "stream_error_log": (tables.ETL_ERROR, [("error_log", False, 0), ("error_log", True, 0)]),
+    "stream_error_log": (tables.ETL_ERROR, [("etl_log", False, 1), ("etl_log", True, 0)]),
     "stream_error_bursts": (
         tables.ETL_ERROR,
         [("error_burst", False, 0), ("error_burst", True, 0)],
@@ -51,16 +51,23 @@ STREAM_STOPS = {
         tables.STAGE_EXTRACT,
         [("document_line_failed", False, 0), ("document_line_outcome", True, 1)],
     ),
-    "stream_source_system_merge": (tables.SOURCE_SYSTEM_FEED, [("source_system_current", True, 1)]),
+    "stream_source_system_merge": (tables.SOURCE_SYSTEM_FEED, [("source_system_current", True, 2)]),
 }
 
 
 def land_static_tables(folder):
     for spec in tables.HOLIDAY, tables.ETL_BATCH, tables.SOURCE_SYSTEM:
         land(folder, spec, TABLES[spec])
+    for spec in tables.ETL_LOG, tables.ETL_LOG_HISTORY:
+        land(folder, spec, [])
     return str(folder)
 
 
+def adopt_log(spark, source_dir, warehouse_dir):
+    """Copy the landed log first, so that a stop hits the job's own write and not that copy."""
+    LoadLog.adopt(Warehouse(spark, warehouse_dir), source_dir)
+
+
 def shuffled_thirds(spec):
     rows = Random(2).sample(TABLES[spec], len(TABLES[spec]))
     return [rows[start::3] for start in range(3)]
@@ -78,6 +85,8 @@ def assert_stream_matches_sql(result, stream, source_dir):
 @pytest.mark.parametrize("name", JOB_STOPS)
 def test_a_job_gives_its_result_after_stops(spark, odd_dir, warehouse_dir, name):
     job = entry_points()[name]
+    if "etl_log" in JOB_STOPS[name]:
+        adopt_log(spark, odd_dir, warehouse_dir)
     for table_name in JOB_STOPS[name]:
         with stopped_at_write(table_name):
             job(spark, odd_dir, warehouse_dir)
@@ -85,6 +94,7 @@ def test_a_job_gives_its_result_after_stops(spark, odd_dir, warehouse_dir, name)
 
 
 def test_a_rotation_that_stops_before_clearing(spark, odd_dir, warehouse_dir):
+    adopt_log(spark, odd_dir, warehouse_dir)
     with stopped_at_write("etl_log"):
         batch_start_log_rotate(spark, odd_dir, warehouse_dir)
     history = batch_start_log_rotate(spark, odd_dir, warehouse_dir)
@@ -105,11 +115,13 @@ def test_a_stopped_repair_leaves_the_history_and_a_second_removes_nothing(
 
 
 def test_each_line_is_loaded_or_logged_once(spark, odd_dir, warehouse_dir):
+    adopt_log(spark, odd_dir, warehouse_dir)
     for table_name in "document_line_failed", "etl_log":
         with stopped_at_write(table_name):
             extract_guarded_load(spark, odd_dir, warehouse_dir)
     extract_guarded_load(spark, odd_dir, warehouse_dir)
-    stream_guarded_load(spark, odd_dir, warehouse_dir)
+    counts = stream_guarded_load(spark, odd_dir, warehouse_dir)
+    assert_matches_sql(counts, expected_sql(stream_guarded_load), odd_dir)
     lines = extract_guarded_load(spark, odd_dir, warehouse_dir)
     assert_matches_sql(lines, expected_sql(extract_guarded_load), odd_dir)
 
@@ -124,6 +136,7 @@ def test_each_line_is_loaded_or_logged_once(spark, odd_dir, warehouse_dir):
 def test_a_load_run_that_is_killed_after_each_stage(spark, odd_dir, warehouse_dir, monkeypatch):
     # A killed run has no chance to log its own end.
     monkeypatch.setattr(LoadLog, "guard", lambda *_: nullcontext())
+    adopt_log(spark, odd_dir, warehouse_dir)
     for table_name in "etl_log_history", "etl_log", "date", "fact_record", "etl_log", "load_run":
         with stopped_at_write(table_name):
             warehouse_load_run(spark, odd_dir, warehouse_dir)
