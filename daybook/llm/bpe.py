@@ -10,6 +10,7 @@ Token ids are kept as trainers read them: little-endian unsigned 32-bit integers
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from functools import lru_cache
 from pathlib import Path
 
@@ -113,6 +114,10 @@ class MergeTable:
         keys = self._pair_keys(left, right)
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
+        spans = defaultdict(lambda: 1)
+        for first, second, made in merges.tolist():
+            spans[made] = spans[first] + spans[second]
+        self._reach = max(spans.values()) + 1
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words of these lengths, none empty, to the end: their tokens and their lengths."""
@@ -130,7 +135,10 @@ class MergeTable:
             finished = np.flatnonzero(~stays)
             tokens[places[finished]] = symbols[finished]
 
-            pairs = self._without_overlaps(np.flatnonzero((ranks == wanted) & stays))
+            if lengths.max() > 3 * self._reach:
+                wanted = np.maximum(wanted, self._lowest_nearby(ranks))
+            pairs = np.flatnonzero((ranks == wanted) & (ranks != _NO_MERGE))
+            pairs = self._without_overlaps(pairs, ranks)
             symbols[pairs] = self._results[ranks[pairs]]
             stays[pairs + 1] = False
             ranks[pairs] = ranks[pairs - 1] = -1
@@ -154,11 +162,21 @@ class MergeTable:
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.int64) << 32 | right
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """At most the lowest rank within the length of the longest token.
+
+        No earlier merge can reach a pair of that rank, so it need not wait for the rest of its
+        word. A very long word then takes no more rounds than one of a few hundred symbols.
+        """
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._reach))
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(blocks, 1, "edge"), 3)
+        return np.repeat(around.min(axis=1), self._reach)[: len(ranks)]
+
     @staticmethod
-    def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-        """In a run of one symbol, every other pair from the left."""
+    def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """In a run of one symbol, every other pair from the left, once its first pair is due."""
         run_start = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-        return pairs[(pairs - run_start) & 1 == 0]
+        return pairs[((pairs - run_start) & 1 == 0) & (ranks[run_start - 1] != ranks[run_start])]
 
 
 class Codec:

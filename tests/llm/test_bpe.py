@@ -59,7 +59,10 @@ def test_every_latin_character_and_a_spread_of_the_others(assert_agrees):
 
 def test_runs_and_very_long_words(assert_agrees):
     runs = [unit * count for unit in ("a", "!", "ha", "😂") for count in (*range(1, 40), 50_001)]
-    assert_agrees([*runs, "".join(random.Random(0).choices("etaoinshr", k=20_000))])
+    chance = random.Random(0)
+    letters = "".join(chance.choices("etaoinshr", k=200_000))
+    stutters = "".join(letter * chance.choice([1, 1, 2, 3, 71, 200]) for letter in letters[:3000])
+    assert_agrees([*runs, letters, stutters])
 
 
 def test_merges_by_hand():
