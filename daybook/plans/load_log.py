@@ -63,10 +63,11 @@ def batch_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     # Two distinct counts in one aggregation would triple the rows. Instead a record's rows are
     # reduced first, and booked on the first of the systems that sent it.
     is_first = F.zeroifnull("position") == 0
+    systems = F.sort_array(F.collect_set("source_system_id"))
     counts = (
         with_running_batch(records, "loaded_at", batches, "batch_id")
         .groupBy("batch_id", "record_id")
-        .agg(F.count("*").alias("rows"), F.collect_set("source_system_id").alias("systems"))
+        .agg(F.count("*").alias("rows"), systems.alias("systems"))
         .select("batch_id", "rows", F.posexplode_outer("systems").alias("position", "system"))
         .groupBy("batch_id")
         .agg(
