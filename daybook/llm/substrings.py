@@ -9,6 +9,9 @@ Three things keep buckets small. A phrase that a smaller id in the same slab of
 settled on the spot, so a shared passage travels once per slab. Buckets do the same while their
 input arrives. And a minimiser that would crowd its bucket, as a sample tells, sends each window to
 the bucket of the window's own hash.
+
+A task sorts its documents before it cuts them into slabs. After the loss of an executor it then
+settles the same phrases again, and buckets that read different attempts still add up.
 """
 
 from __future__ import annotations
@@ -86,7 +89,8 @@ def remove_repeated_passages(
         return router.count(bucket)
 
     spans = (
-        texts.mapInArrow(pack, "bucket bigint, places binary, phrases binary")
+        texts.sortWithinPartitions(*identity)
+        .mapInArrow(pack, "bucket bigint, places binary, phrases binary")
         .groupBy("bucket")
         .applyInArrow(count, ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS))
         .groupBy(*identity)
