@@ -36,7 +36,7 @@ TERM_LENGTHS = range(3, 9)
 # A term is telling if its G statistic against the label is at least this (p < 0.0001), and it is
 # this many times as common among toxic examples as among clean ones.
 MIN_G_STATISTIC = 15.1
-MIN_LIFT = 5
+MIN_LIFT = 20
 
 # The term for all other words is in nearly every text; this stands for its inverse frequency.
 OTHER_WORDS_WEIGHT = 0.25
