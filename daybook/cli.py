@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from daybook.catalog import EntryPoint, entry_points
@@ -47,11 +47,11 @@ def _add_options(parser: argparse.ArgumentParser, entry_point: EntryPoint) -> No
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(known: Mapping[str, EntryPoint]) -> argparse.ArgumentParser:
     """A subcommand for each entry point, described by its docstring."""
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, entry_point in entry_points().items():
+    for name, entry_point in known.items():
         about = inspect.getdoc(entry_point)
         command = commands.add_parser(
             name,
@@ -63,15 +63,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named entry point, and write or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, known: Mapping[str, EntryPoint] | None = None
+) -> None:
+    """Run the named entry point, of the library's or the ``known`` ones, and put out its result."""
+    known = known or entry_points()
+    options = vars(build_parser(known).parse_args(arguments))
     name, output, file_format, show = map(options.pop, ("name", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     given = {DATABASE_SETTING: options.pop("database"), FORMAT_SETTING: options.pop("table_format")}
     spark = build_session(settings={setting: value for setting, value in given.items() if value})
-    result = entry_points()[name](spark, **options)
+    result = known[name](spark, **options)
     if output:
         result.write.save(output, file_format, header=True)
     else:
