@@ -7,6 +7,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +16,28 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import shared_folder
+from daybook.sources.files import Files
 
 # The text that a task works on at once. Working arrays take some twenty times as much.
 SLAB_BYTES = 4 << 20
 
 _ARCHIVE = "daybook-workers.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, by way of the shared folder, if they lack it."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{shared_folder(spark)}/library-{uuid.uuid4()}/{_ARCHIVE}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(packed.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(location)
+    """Let the executors import this library, which need not be installed on them."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = f"{shared_folder(spark)}/library-{uuid.uuid4()}/{_ARCHIVE}"
+        Files(spark, location).write(location, packed.getvalue())
+        context.addPyFile(location)
 
 
 def map_slabs(

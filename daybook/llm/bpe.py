@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from daybook.llm.batches import binary_array, bytes_of, map_slabs, offsets_of, ranges_of
 from daybook.llm.spread import spare_name
-from daybook.llm.text import or_empty
+from daybook.llm.text import decodable
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -64,7 +64,7 @@ def encode(documents: DataFrame, tokenizer_file: str, with_decoded: bool = False
 
     result = spare_name(documents, "result")
     result_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    encoded = map_slabs(documents.sparkSession, or_empty("text"), of_slab, result_type)
+    encoded = map_slabs(documents.sparkSession, decodable("text"), of_slab, result_type)
     n_tokens = F.octet_length("token_ids") / TOKEN_ID.itemsize
     return (
         documents.withColumn(result, encoded)

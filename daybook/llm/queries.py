@@ -1,6 +1,6 @@
 """Each operator with its production settings, over a whole table of a source folder.
 
-The results are reports: they carry sizes and digests in place of the texts and token ids that the
+Most results are reports: they carry sizes and digests in place of the texts and token ids that the
 operators return, so that two runs can be compared without reading either's output.
 """
 
@@ -163,6 +163,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The conversations as marked-up training texts, with their loss masks."""
+    turns = read_corpus(spark, source_dir, "conversations")
+    return chat.format_conversations(chat.with_text_parts(turns))
+
+
 def training_mix(documents: DataFrame) -> mixing.Mix:
     """As many words as the documents have, with the sources weighed 1, 2, 3 in turn."""
     return mixing.mix_sources(documents, mixing.cycling_weights(documents, SOURCE_WEIGHTS))

@@ -17,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """:func:`or_empty`, with U+FFFD for bytes that are not UTF-8, which Parquet lets through."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text; null has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

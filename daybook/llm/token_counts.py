@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.batches import map_slabs, offsets_of
-from daybook.llm.text import or_empty
+from daybook.llm.text import decodable
 
 # A symbol beyond Unicode. It ends a text: the tokens still open are counted, and all starts anew.
 _END = 0x110000
@@ -61,7 +61,7 @@ def count_tokens(documents: DataFrame, model_file: str, chunk_chars: int = 256)
         normal = [processor.normalize(text) for text in texts.to_pylist()]
         return pa.array(transducer.count(normal, chunk_chars))
 
-    return documents.withColumn("n_tokens", map_slabs(spark, or_empty("text"), of_slab, "bigint"))
+    return documents.withColumn("n_tokens", map_slabs(spark, decodable("text"), of_slab, "bigint"))
 
 
 @lru_cache(maxsize=1)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from daybook.llm.batches import map_slabs, offsets_of, ranges_of, ship_library, slabs
 from daybook.llm.block_max import BlockMaxIndex, SparseVector
 from daybook.llm.spread import spare_name
-from daybook.llm.text import or_empty
+from daybook.llm.text import decodable
 from daybook.session import checkpoint
 
 # A word's terms are its beginnings of these lengths, a blank after it counting as a character.
@@ -138,7 +138,7 @@ class ToxicityModel:
         examples, result = self.examples, spare_name(documents, "result")
         judged = map_slabs(
             documents.sparkSession,
-            or_empty("text"),
+            decodable("text"),
             lambda texts: examples.value.judge(texts),
             _VOTE_TYPE,
         )
@@ -167,7 +167,7 @@ def fit_toxicity(
     sample = _sample_examples(documents, labels, max_examples)
     vocabulary = _telling_terms(sample, max_terms)
     counted = map_slabs(
-        spark, or_empty("text"), lambda texts: count_terms(texts, vocabulary), _COUNTS_TYPE
+        spark, decodable("text"), lambda texts: count_terms(texts, vocabulary), _COUNTS_TYPE
     )
 
     # Every text has the term for other words, so its frequency is the number of documents.
@@ -263,7 +263,7 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
         .limit(max_examples)
     )
     examples = texts.join(F.broadcast(checkpoint(chosen)), ["doc_id", "content"])
-    return checkpoint(examples.select("doc_id", "toxic", or_empty("text").alias("text")).distinct())
+    return checkpoint(examples.select("doc_id", "toxic", decodable("text").alias("text")).distinct())
 
 
 def _label_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
