@@ -112,8 +112,9 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("doc_id"), "document")).document
     chosen = grouped.groupBy("root").agg(first.alias(key)).select(key)
     once = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    kept = documents.withColumn(key, _document()).join(chosen, key, "left_semi")
-    return kept.withColumn(rank, once).where(F.col(rank) == 1).drop(rank, key)
+    # Spark applies this limit before the shuffle too, so repeated rows don't meet in one task.
+    unique = documents.withColumn(key, _document()).withColumn(rank, once).where(F.col(rank) == 1)
+    return unique.join(chosen, key, "left_semi").drop(rank, key)
 
 
 def group_fingerprints(

@@ -37,8 +37,10 @@ from daybook.session import checkpoint, shuffle_partitions
 _SPAN_COLUMNS = ("doc_id", "content", "start", "stop")
 _BUCKETS_PER_TASK = 4
 
-# A minimiser is crowding if it draws more than this part of an average bucket.
-_CROWDING_SHARE = 0.25
+# A minimiser is crowding if it draws more than one part of all phrases. They are cut into so many
+# parts per bucket, and at most so many in all: 32 MB of minimisers, and 70 MB a part at 100 TB.
+_PARTS_PER_BUCKET = 4
+_MAX_PARTS = 1 << 22
 
 # An odd 64-bit multiplier, the golden ratio's, that folds hashes in order.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -254,11 +256,12 @@ class _Router:
 
 
 def _crowding_minimisers(sample: DataFrame, router: _Router) -> np.ndarray:
-    """In order. Their loads add up to at most the whole, so there are at most four per bucket."""
+    """In order. Their loads add up to at most the whole, so they are fewer than its parts."""
+    parts = min(_PARTS_PER_BUCKET * router.buckets, _MAX_PARTS)
     loads = sample.mapInArrow(router.weigh, "minimiser bigint, load bigint")
     loads = checkpoint(loads.groupBy("minimiser").agg(F.sum("load").alias("load")))
     (whole,) = loads.select(F.zeroifnull(F.sum("load"))).first()
-    crowding = loads.where(F.col("load") > _CROWDING_SHARE * whole / router.buckets)
+    crowding = loads.where(F.col("load") > whole / parts)
     return np.sort(crowding.toArrow()["minimiser"].to_numpy())
 
 
