@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.conform import conform
@@ -19,6 +19,12 @@ from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import SOURCE_SYSTEM, SOURCE_SYSTEM_STAGE, STAGE_EXTRACT, STAGE_RECORD
 from daybook.sources.warehouse import Table, Warehouse
 
+# A stored system remembers the change it last took from the feed, so that an older one can't
+# overwrite it.
+REGISTRY = SOURCE_SYSTEM.derive(
+    SOURCE_SYSTEM.name, Field("last_change_id", "bigint"), Field("staged_at", "timestamp_ntz")
+)
+
 REFUSED_SYSTEM = SOURCE_SYSTEM.derive("source_system_refused", Field("reason", "string"), key=())
 
 # The registry's columns for readers that take no null texts and a schema name of fixed width.
@@ -36,16 +42,21 @@ REJECTED_SYSTEM = CONFORMED_SYSTEM.derive("source_system_rejected", Field("viola
 
 def update_registry(warehouse: Warehouse, source_dir: str, rule: UpdateRule) -> Table:
     """Apply the staged load to the registry; refused rows go to ``source_system_refused``."""
+
+    def update(name: str, stored: Column, staged: Column) -> Column:
+        return rule(name, stored, staged) if name in SOURCE_SYSTEM.columns else stored
+
     spark = warehouse.spark
     load = read_table(spark, source_dir, SOURCE_SYSTEM_STAGE)
-    registry = warehouse.adopt(source_dir, SOURCE_SYSTEM)
-    merged = merge(registry.read(), accepted_rows(load, SOURCE_SYSTEM), SOURCE_SYSTEM, rule)
+    registry = warehouse.adopt(source_dir, REGISTRY)
+    accepted = REGISTRY.project(accepted_rows(load, SOURCE_SYSTEM))
+    merged = merge(registry.read(), accepted, REGISTRY, update)
     run_together(
         spark,
         lambda: registry.replace(merged),
         lambda: warehouse.table(REFUSED_SYSTEM).replace(refused_rows(load, SOURCE_SYSTEM)),
     )
-    return registry
+    return warehouse.table(SOURCE_SYSTEM)
 
 
 def source_system_merge(
@@ -100,7 +111,7 @@ def insert_missing_systems(
     records and text lines are searched; the result also says when each system was first seen and
     how many rows it sent.
     """
-    registry = Warehouse(spark, warehouse_dir).adopt(source_dir, SOURCE_SYSTEM)
+    registry = Warehouse(spark, warehouse_dir).adopt(source_dir, REGISTRY)
     records = read_table(spark, source_dir, STAGE_RECORD).select("source_system_id", "loaded_at")
     lines = read_table(spark, source_dir, STAGE_EXTRACT).select("source_system_id", "received_at")
     sightings = records.union(lines).toDF("source_system_id", "seen_at")

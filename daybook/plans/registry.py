@@ -17,6 +17,7 @@ from daybook.sources.tables import (
     SOURCE_SYSTEM_STAGE,
     STAGE_RECORD,
 )
+from daybook.sources.warehouse import read_input
 
 
 def schema_list(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def schema_list(spark: SparkSession, source_dir: str) -> DataFrame:
     Names are compared exactly and numbered in code point order, so the same registry always gives
     the same numbers. ``system_count`` says how many systems use a schema.
     """
-    return numbered_schemas(read_table(spark, source_dir, SOURCE_SYSTEM))
+    return numbered_schemas(read_input(spark, source_dir, SOURCE_SYSTEM))
 
 
 def schemas_provably_new(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def routine_name_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
     fetch. One row per such routine, where a ``name_count`` above 1 means that the names differ.
     """
     return (
-        with_import_routine(read_table(spark, source_dir, SOURCE_SYSTEM))
+        with_import_routine(read_input(spark, source_dir, SOURCE_SYSTEM))
         .groupBy("routine_name")
         .agg(
             F.count("*").alias("system_count"),

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs.loads import ROWS_PER_FILE, upsert
+from daybook.jobs.registry import REGISTRY
 from daybook.sources.landing import read_stream
-from daybook.sources.spec import Field
-from daybook.sources.tables import SOURCE_SYSTEM, SOURCE_SYSTEM_FEED
+from daybook.sources.tables import SOURCE_SYSTEM_FEED
 from daybook.sources.warehouse import INITIAL, Warehouse
 from daybook.streaming.sinks import for_each_batch
 
-# Each system remembers the change it last took, so that an older one can't overwrite it.
-CURRENT_SYSTEM = SOURCE_SYSTEM.derive(
-    "source_system_current", Field("last_change_id", "bigint"), Field("staged_at", "timestamp_ntz")
-)
-
 
 def stream_source_system_merge(
     spark: SparkSession,
@@ -26,20 +21,21 @@ def stream_source_system_merge(
 ) -> DataFrame:
     """Merge arriving changes into the registry; late and repeated ones overwrite nothing newer.
 
-    The table ``source_system_current`` starts from the registry. A system takes all attributes from
-    its change with the latest ``staged_at``, and of those the greatest id, which is kept as
-    ``last_change_id``. Changes are not validated, and no system is deleted. A file holds a range of
-    at most ``rows_per_file`` systems, and is rewritten only if one of them changes.
+    It is the registry that the jobs keep, and starts from the landed one. A system takes all
+    attributes from its change with the latest ``staged_at``, and of those the greatest id, which is
+    kept as ``last_change_id``. Changes are not validated, and no system is deleted. A file holds a
+    range of at most ``rows_per_file`` systems, and is rewritten only if one of them changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = warehouse.table(CURRENT_SYSTEM)
+    registry = warehouse.table(REGISTRY)
 
     def merge(changes: DataFrame, label: str) -> None:
         # A starting row has nulls in both columns, which rank below any change.
         upsert(registry, changes, ["staged_at", "last_change_id"], label, rows_per_file)
 
-    merge(warehouse.adopt(source_dir, SOURCE_SYSTEM).read(), INITIAL)
+    if not registry.exists():
+        merge(warehouse.adopt(source_dir, REGISTRY).read(), INITIAL)
     feed = read_stream(spark, source_dir, SOURCE_SYSTEM_FEED, files_per_batch)
     changes = feed.withColumnRenamed("change_id", "last_change_id")
-    for_each_batch(changes, warehouse, CURRENT_SYSTEM.name, merge)
+    for_each_batch(changes, warehouse, SOURCE_SYSTEM_FEED.name, merge)
     return registry.read().drop("staged_at")

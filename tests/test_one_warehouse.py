@@ -7,12 +7,14 @@ import pytest
 from daybook.catalog import entry_points
 from daybook.jobs.load_log import LoadLog, error_log_write
 from daybook.jobs.load_run import warehouse_load_run
+from daybook.jobs.registry import source_system_merge
 from daybook.jobs.setup import warehouse_setup
-from daybook.plans import load_log, patterns
+from daybook.plans import load_log, patterns, registry
 from daybook.plans.fact_rows import fact_dimension_keys
 from daybook.sources import tables
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.errors import stream_error_log
+from daybook.streaming.registry import stream_source_system_merge
 from tests.support import bag, land, records
 
 
@@ -49,6 +51,22 @@ def test_the_stream_and_the_job_write_one_log(spark, odd_dir, warehouse_dir):
     assert streamed and bag(written.select("error_id", "log_id")) == streamed
 
 
+def test_the_stream_and_the_job_keep_one_registry(spark, tmp_path, warehouse_dir):
+    def system(schema):
+        return {"source_system_id": 1, "external_schema": schema, "is_production": True}
+
+    def feed(change_id, schema):
+        change = {"change_id": change_id, "staged_at": datetime(2025, 1, change_id)}
+        source_dir = land(tmp_path, tables.SOURCE_SYSTEM_FEED, [system(schema) | change])
+        return stream_source_system_merge(spark, source_dir, warehouse_dir).first().external_schema
+
+    assert feed(5, "fed") == "fed"
+    source_dir = land(tmp_path, tables.SOURCE_SYSTEM_STAGE, [system("staged")])
+    source_system_merge(spark, source_dir, warehouse_dir)
+    assert [feed(4, "late"), feed(6, "newer")] == ["staged", "newer"]
+    assert any("newer" in row for row in bag(registry.schema_list(spark, warehouse_dir)))
+
+
 @pytest.mark.parametrize(
     ("name", "column", "converted"),
     [

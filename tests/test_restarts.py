@@ -51,7 +51,7 @@ STREAM_STOPS = {
         tables.STAGE_EXTRACT,
         [("document_line_failed", False, 0), ("document_line_outcome", True, 1)],
     ),
-    "stream_source_system_merge": (tables.SOURCE_SYSTEM_FEED, [("source_system_current", True, 2)]),
+    "stream_source_system_merge": (tables.SOURCE_SYSTEM_FEED, [("source_system", True, 2)]),
 }
 
 
