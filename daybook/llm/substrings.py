@@ -17,6 +17,7 @@ settles the same phrases again, and buckets that read different attempts still a
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from daybook.llm.batches import bytes_of, offsets_of, ranges_of, ship_library, slabs
+from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, ranges_of, ship_library, slabs
 from daybook.llm.spread import attach, spare_name
-from daybook.llm.text import utf8_size
+from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
 
 _SPAN_COLUMNS = ("doc_id", "content", "start", "stop")
@@ -45,7 +46,8 @@ _MAX_PARTS = 1 << 22
 # An odd 64-bit multiplier, the golden ratio's, that folds hashes in order.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
-_IS_BLANK = np.array([bytes([value]).isspace() for value in range(256)])
+_BLANK = re.compile(BLANK.encode())
+_IS_BLANK = bytes(bytes([value]).isspace() for value in range(256))
 
 
 def remove_repeated_passages(
@@ -139,6 +141,7 @@ class _Router:
     window_words: int
     minimiser_words: int
     buckets: int
+    slab_bytes: int = SLAB_BYTES
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``load`` in bytes that each ``minimiser`` would send."""
@@ -193,27 +196,51 @@ class _Router:
     ) -> Iterator[tuple[_Phrases, np.ndarray]]:
         """The phrases of each slab that has any, and their minimisers."""
         width = self.window_words
+        for slab in self._slabs(batches):
+            origins, spaced = zip(*slab)
+            ids, contents, skipped, n_words = np.array(origins).T
+            text, first_word = b"".join(spaced), offsets_of(n_words)[:-1]
+            word_offsets = _word_offsets(text)
+            windows = ranges_of(first_word, n_words - width + 1)
+            minimisers = self._minimisers(_word_hashes(text, word_offsets), windows, crowding)
+            row = np.repeat(np.arange(len(slab)), n_words - width + 1)
+            changes = (minimisers[1:] != minimisers[:-1]) | (row[1:] != row[:-1])
+            opens, closes = np.r_[True, changes], np.r_[changes, True]
+            start, stop, row = windows[opens], windows[closes] + width, row[opens]
+            stretches = map(slice, word_offsets[start].tolist(), word_offsets[stop].tolist())
+            strings = pa.array(list(map(text.__getitem__, stretches)), pa.large_binary())
+            shift = (skipped - first_word)[row]
+            places = np.column_stack([ids[row], contents[row], start + shift, stop + shift])
+            yield _Phrases(strings, places), minimisers[opens]
+
+    def _slabs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[tuple, bytes]]]:
+        """Texts that hold a window, with a blank after each word; a very long one comes in parts.
+
+        Each has its id and content hash, and the number of words before it and in it.
+        """
+        slab, size = [], 0
         for batch in batches:
-            for rows in slabs(batch["text"]):
-                slab = batch[rows]
-                spaced = [b" ".join([*text.split(), b""]) for text in slab["text"].to_pylist()]
-                n_words = np.array([text.count(b" ") for text in spaced])
-                n_windows = np.maximum(n_words - width + 1, 0)
-                if not n_windows.any():
-                    continue
-                text, first_word = b"".join(spaced), offsets_of(n_words)[:-1]
-                word_offsets = _word_offsets(text)
-                windows = ranges_of(first_word, n_windows)
-                minimisers = self._minimisers(_word_hashes(text, word_offsets), windows, crowding)
-                row = np.repeat(np.arange(len(slab)), n_windows)
-                changes = (minimisers[1:] != minimisers[:-1]) | (row[1:] != row[:-1])
-                opens, closes = np.r_[True, changes], np.r_[changes, True]
-                start, stop, row = windows[opens], windows[closes] + width, row[opens]
-                stretches = map(slice, word_offsets[start].tolist(), word_offsets[stop].tolist())
-                strings = pa.array(list(map(text.__getitem__, stretches)), pa.large_binary())
-                identity = [slab[name].to_numpy()[row] for name in _SPAN_COLUMNS[:2]]
-                span = [word - first_word[row] for word in (start, stop)]
-                yield _Phrases(strings, np.column_stack(identity + span)), minimisers[opens]
+            identities = zip(batch["doc_id"].to_pylist(), batch["content"].to_pylist())
+            for identity, text in zip(identities, batch["text"]):
+                for skipped, words in self._parts(text.as_py()):
+                    spaced = b" ".join([*words, b""])
+                    slab.append(((*identity, skipped, len(words)), spaced))
+                    if (size := size + len(spaced)) >= self.slab_bytes:
+                        yield slab
+                        slab, size = [], 0
+        if slab:
+            yield slab
+
+    def _parts(self, text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+        """Runs of words that hold each window of a text once, and the words before each run."""
+        words, skipped, start = [], 0, 0
+        while start < len(text):
+            blank = _BLANK.search(text, start + self.slab_bytes)
+            stop = blank.end() if blank else len(text)
+            words, start = words + text[start:stop].split(), stop
+            if (n_windows := len(words) - self.window_words + 1) > 0:
+                yield skipped, words
+                words, skipped = words[n_windows:], skipped + n_windows
 
     def _minimisers(
         self, words: np.ndarray, windows: np.ndarray, crowding: np.ndarray
@@ -354,7 +381,7 @@ def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 
 
 def _without_spans(text: bytes | None, spans: list[dict] | None) -> tuple:
-    blank = _IS_BLANK.take(np.frombuffer(b" " + (text or b""), np.uint8))
+    blank = np.frombuffer((b" " + (text or b"")).translate(_IS_BLANK), bool)
     word_starts = np.flatnonzero(blank[:-1] & ~blank[1:])
     if not spans:
         return text, len(word_starts), 0, []

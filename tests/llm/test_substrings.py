@@ -1,7 +1,8 @@
 """Removal of repeated passages against a dictionary of all windows."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -114,10 +115,23 @@ def test_a_crowding_minimiser_is_spread_over_the_buckets(spark):
     assert fullest_bucket(substrings._crowding_minimisers(sample, router)) < 100
 
 
+@pytest.mark.parametrize("slab_bytes", [1, 100, 3000])
+def test_texts_longer_than_a_slab_lose_no_window(slab_bytes):
+    texts = [text for _, text, _ in sharing_documents()[150:263]]
+    router = substrings._Router(13, 3, buckets=1, slab_bytes=slab_bytes)
+    removed = defaultdict(set)
+    for batch in router.count(router.pack([slab_of(texts, 0)], NO_CROWDING)):
+        for span in batch.to_pylist():
+            removed[span["doc_id"]].update(range(span["start"], span["stop"]))
+    for doc_id, _, _, kept in brute_force(list(enumerate(texts)), 13):
+        numbered = enumerate(words_of(texts[doc_id]))
+        assert " ".join(word for at, word in numbered if at not in removed[doc_id]) == kept
+
+
 def test_a_bucket_settles_copies_while_they_arrive():
     router, text = substrings._Router(2, 2, buckets=1), " ".join(map(str, range(20_000)))
-    packs = router.pack((slab_of([text], doc_id) for doc_id in range(30, 0, -1)), NO_CROWDING)
-    spans = pa.Table.from_batches(list(router.count(packs)))
+    tasks = (router.pack([slab_of([text], doc_id)], NO_CROWDING) for doc_id in range(30, 0, -1))
+    spans = pa.Table.from_batches(list(router.count(chain(*tasks))))
     assert len(spans.to_batches()) > 1
     assert sorted((row["doc_id"], row["start"], row["stop"]) for row in spans.to_pylist()) == [
         (doc_id, 0, 20_000) for doc_id in range(2, 31)
