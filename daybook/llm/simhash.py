@@ -127,8 +127,8 @@ def group_fingerprints(
 
     Equal fingerprints are searched for once. The last two parameters change the work and never the
     result. Fewer ``segments`` mean more lookups and fewer chance matches; unless given, the count
-    is the cheapest for the number of fingerprints. A table value with more than ``slice_entries``
-    is shared among tasks.
+    is the cheapest for the number of fingerprints, up to what balls of radius 1 call for.
+    A table value with more than ``slice_entries`` is shared among tasks.
     """
     grouped = _with_roots(prints, max_distance, segments, slice_entries, "component_id")
     return grouped.withColumn("component_id", id_of(F.col("component_id")))
@@ -155,7 +155,7 @@ def _with_roots(
         )
     )
     n_nodes = nodes.count()
-    counts = [segments] if segments else range(1, max_distance + 2)
+    counts = [segments] if segments else range(1, max_distance // 2 + 2)
     layout = min(
         (cut_segments(count, max_distance) for count in counts),
         key=lambda cut: sum(segment.cost(n_nodes) for segment in cut),

@@ -56,8 +56,9 @@ def test_the_radii_leave_no_way_past_all_segments(max_distance):
 def test_components_equal_those_of_all_pairs(spark, max_distance, segments, slice_entries):
     chance, prints = random.Random(segments), []
     for at in range(900):
-        flips = chance.sample(range(64), chance.choice([0, 1, *[max_distance] * 6, max_distance + 1]))
-        prints.append(prints[-1] ^ sum(1 << bit for bit in flips) if at % 30 else chance.getrandbits(64))
+        distance = chance.choice([0, 1, *[max_distance] * 6, max_distance + 1])
+        flips = sum(1 << bit for bit in chance.sample(range(64), distance))
+        prints.append(prints[-1] ^ flips if at % 30 else chance.getrandbits(64))
     ids = chance.sample(range(900), 900)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame(list(zip(ids, signed)), "doc_id bigint, fingerprint bigint")
