@@ -263,7 +263,8 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
         .limit(max_examples)
     )
     examples = texts.join(F.broadcast(checkpoint(chosen)), ["doc_id", "content"])
-    return checkpoint(examples.select("doc_id", "toxic", decodable("text").alias("text")).distinct())
+    examples = examples.select("doc_id", "toxic", decodable("text").alias("text"))
+    return checkpoint(examples.distinct())
 
 
 def _label_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

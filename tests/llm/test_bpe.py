@@ -16,7 +16,7 @@ from daybook.llm import bpe, queries
 from tests.llm.support import beside_clashing_columns, corpus, digest, odd_documents
 from tests.support import bag
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'s", "'LL", "aaa", "!!", " ", "\n", "Σ", "é"]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'s", "'LL", "aaa", "!!", *" \nΣé"]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,8 @@ def assert_agrees(path, by_library):
 
     def check(texts: list[str]) -> None:
         ids = codec.encode(pa.array(texts))
-        assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [*map(by_library, texts)]
+        found = zip(ids.to_pylist(), codec.decode(ids).to_pylist())
+        assert list(found) == list(map(by_library, texts))
 
     return check
 
@@ -102,5 +103,6 @@ def test_the_report_agrees_with_the_library(spark, sample_dir, by_library):
     rows = queries.read_corpus(spark, sample_dir).select("doc_id", "text").collect()
     trips = [(doc_id, *by_library(text)) for doc_id, text in rows]
     assert bag(queries.bpe_round_trip(spark, sample_dir)) == Counter(
-        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), digest(text)) for doc_id, ids, text in trips
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), digest(text))
+        for doc_id, ids, text in trips
     )

@@ -1,4 +1,7 @@
-"""The command line, texts that are not UTF-8, and the loss of executors."""
+"""The command line and the README, texts that are not UTF-8, and the loss of executors."""
+
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +40,11 @@ def test_a_result_is_the_same_after_losing_all_shuffle_files(spark, sample_dir,
     before = bag(result)
     assert lose_executors(spark) > 0
     assert bag(result) == before
+
+
+def test_the_readme_example_runs(spark, sample_dir, tmp_path):
+    readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    folders = {"source_dir": sample_dir, "tokenizer_dir": queries.tokenizer_path("")}
+    exec(example, {"spark": spark, "work_dir": tmp_path, **folders})
+    assert spark.read.parquet(f"{tmp_path}/shards").select("shard").distinct().count() == 24

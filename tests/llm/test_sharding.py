@@ -25,7 +25,8 @@ def test_the_expression_equals_the_published_algorithm(spark):
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *(chance.getrandbits(64) - 2**63 for _ in range(200))]
     counts = [1, 2, 24, 25, 1000, 1_000_003]
     rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
-    for key, *shards in rows.select("key", *(sharding.jump_hash(rows.key, n) for n in counts)).collect():
+    hashed = rows.select("key", *(sharding.jump_hash(rows.key, count) for count in counts))
+    for key, *shards in hashed.collect():
         assert shards == [published_jump_hash(key, count) for count in counts]
 
 

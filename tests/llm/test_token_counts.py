@@ -78,7 +78,7 @@ def test_vocabularies_with_ties_and_scores_out_of_order(seed, monkeypatch):
 def test_odd_rows_in_spark(spark, path, model):
     rows = odd_documents()
     found = beside_clashing_columns(
-        lambda documents: token_counts.count_tokens(documents, path), corpus(spark, rows), "n_tokens"
+        lambda some: token_counts.count_tokens(some, path), corpus(spark, rows), "n_tokens"
     )
     assert Counter((row["doc_id"], row["n_tokens"]) for row in found) == Counter(
         (doc_id, len(model[0].encode(text or ""))) for doc_id, text, _ in rows

@@ -21,7 +21,8 @@ def labelled_corpus(count: int) -> tuple[list[tuple], list[tuple]]:
     chance, rows, labels = random.Random(3), [], []
     for doc_id in range(count):
         toxic = doc_id % 7 == 0
-        words = prose(chance, chance.randint(30, 200)).split() + chance.choices(INSULTS, k=4 * toxic)
+        words = prose(chance, chance.randint(30, 200)).split()
+        words += chance.choices(INSULTS, k=4 * toxic)
         chance.shuffle(words)
         rows.append((doc_id, " ".join(words), "a"))
         labels.append((doc_id, int(toxic)))
@@ -78,7 +79,8 @@ def test_unseen_texts_are_told_apart_and_the_evidence_is_exact(spark):
     known = [*labels[:280], labels[0], (None, 1), (1, None), (2, 7)]
     everything = [*rows, *odd_documents()]
     documents = corpus(spark, everything)
-    model = toxicity.fit_toxicity(documents.withColumn("toxic", F.lit(1)), label_table(spark, known))
+    misleading = documents.withColumn("toxic", F.lit(1))
+    model = toxicity.fit_toxicity(misleading, label_table(spark, known))
     found = beside_clashing_columns(model.score, documents, "score", "telling_terms", "evidence")
     assert len(found) == len(everything)
     truth = dict(labels)
