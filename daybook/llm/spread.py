@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from daybook.session import checkpoint, shuffle_partitions
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have Spark free their shuffle files at once."""
+    settings = rows.sparkSession.conf
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = settings.get(cleanup)
+    settings.set(cleanup, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(cleanup, before)
+    return checkpoint(releasing)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, ranges_of, ship_library, slabs
-from daybook.llm.spread import attach, spare_name
+from daybook.llm.spread import attach, checkpoint_and_release, spare_name
 from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
 
@@ -92,7 +92,8 @@ def remove_repeated_passages(
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return router.count(bucket)
 
-    spans = (
+    # The phrases leave the disks before the texts are shuffled to meet their spans.
+    spans = checkpoint_and_release(
         texts.sortWithinPartitions(*identity)
         .mapInArrow(pack, "bucket bigint, places binary, phrases binary")
         .groupBy("bucket")
