@@ -25,7 +25,7 @@ _ARCHIVE = "daybook-workers.zip"
 _SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, which need not be installed on them."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
@@ -48,7 +48,7 @@ def map_slabs(
     slab_bytes: int = SLAB_BYTES,
 ) -> Column:
     """The column that ``work`` makes of a text or binary column, one slab of rows at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

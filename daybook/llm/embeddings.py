@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import offsets_of, ship_library
+from daybook.llm.batches import offsets_of, prepare_workers
 from daybook.llm.links import NODE, Tile, find_roots, id_of, map_tiles, node_of
 from daybook.llm.spread import attach
 from daybook.session import checkpoint
@@ -60,7 +60,7 @@ def group_similar_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     distinct = checkpoint(
         vectors.where(finite & F.exists("embedding", lambda number: number != 0))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import ship_library
+from daybook.llm.batches import prepare_workers
 from daybook.llm.spread import attach
 from daybook.session import checkpoint
 
@@ -101,7 +101,7 @@ def map_tiles(
     size, and each slice and each pair of slices is a tile, so a hot cell is shared among tasks and
     no task holds more than two slices.
     """
-    ship_library(entries.sparkSession)
+    prepare_workers(entries.sparkSession)
     hot = checkpoint(
         entries.groupBy("cell")
         .agg(F.ceil(F.count("*") / slice_entries).alias("slices"))

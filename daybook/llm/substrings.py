@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, ranges_of, ship_library, slabs
+from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, prepare_workers, ranges_of, slabs
 from daybook.llm.spread import attach, checkpoint_and_release, spare_name
 from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("a minimiser must have between one word and a whole window")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     identity = {"doc_id": F.col("doc_id").cast("bigint"), "content": F.xxhash64("text")}
     texts = documents.where(F.isnotnull("doc_id") & F.isnotnull("text")).select(
         *(value.alias(name) for name, value in identity.items()), F.col("text").cast("binary")

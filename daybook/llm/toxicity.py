@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import map_slabs, offsets_of, ranges_of, ship_library, slabs
+from daybook.llm.batches import map_slabs, offsets_of, prepare_workers, ranges_of, slabs
 from daybook.llm.block_max import BlockMaxIndex, SparseVector
 from daybook.llm.spread import spare_name
 from daybook.llm.text import decodable
@@ -163,7 +163,7 @@ def fit_toxicity(
     Without examples of both kinds, all texts score the same: below one half unless all are toxic.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     sample = _sample_examples(documents, labels, max_examples)
     vocabulary = _telling_terms(sample, max_terms)
     counted = map_slabs(
