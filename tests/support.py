@@ -72,6 +72,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """This session's shuffle files. The environment can override the setting for their folders."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {file for folder in disk.localDirsString() for file in Path(folder).glob("*/shuffle_*")}
+
+
+def lose_executors(spark: SparkSession) -> int:
+    """Delete this test session's shuffle files and drop its blocks; say how many files went."""
+    context, files = spark.sparkContext._jsc, shuffle_files(spark)
+    for file in files:
+        file.unlink(missing_ok=True)
+    # Left to find out by a failed fetch, Spark would give up the session's only block manager.
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    return len(files)
+
+
 class Stopped(Exception):
     """Stands for a lost machine or a killed job."""
 

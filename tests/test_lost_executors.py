@@ -1,27 +1,10 @@
 """Results survive the loss of everything that executors hold: shuffle files and cached blocks."""
 
-from pathlib import Path
-
 import pytest
 
 from daybook.catalog import entry_points
 from daybook.operators.numbering import number_rows
-from tests.support import bag
-
-
-def lose_executors(spark):
-    """Delete this test session's shuffle files and drop its blocks; say how many files went."""
-    context = spark.sparkContext._jsc
-    # The environment can override the setting, so the block manager is asked for its own folders.
-    folders = context.sc().env().blockManager().diskBlockManager().localDirsString()
-    files = [file for folder in folders for file in Path(folder).glob("*/shuffle_*")]
-    for file in files:
-        file.unlink(missing_ok=True)
-    # Left to find out by a failed fetch, Spark would give up the session's only block manager.
-    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-    return len(files)
+from tests.support import bag, lose_executors
 
 
 @pytest.fixture(autouse=True)
