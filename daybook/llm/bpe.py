@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.batches import binary_array, bytes_of, map_slabs, offsets_of, ranges_of
-from daybook.llm.spread import spare_name
+from daybook.llm.spread import with_fields
 from daybook.llm.text import decodable
 
 TOKEN_ID = np.dtype("<u4")
@@ -62,16 +62,10 @@ def encode(documents: DataFrame, tokenizer_file: str, with_decoded: bool = False
         columns = [ids, codec.decode(ids)] if with_decoded else [ids]
         return pa.StructArray.from_arrays(columns, list(fields))
 
-    result = spare_name(documents, "result")
     result_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     encoded = map_slabs(documents.sparkSession, decodable("text"), of_slab, result_type)
     n_tokens = F.octet_length("token_ids") / TOKEN_ID.itemsize
-    return (
-        documents.withColumn(result, encoded)
-        .withColumns({name: F.col(result)[name] for name in fields})
-        .withColumn("n_tokens", n_tokens.cast("bigint"))
-        .drop(result)
-    )
+    return with_fields(documents, encoded, fields).withColumn("n_tokens", n_tokens.cast("bigint"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

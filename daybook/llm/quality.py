@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.spread import attach, spare_name
+from daybook.llm.spread import attach, with_fields
 from daybook.llm.text import WORD, let, or_empty, words
 from daybook.session import checkpoint
 
@@ -73,10 +73,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         words(text),
         lambda found: F.struct(*(count(found).cast("bigint") for count in measures.values())),
     )
-    # A generator runs once per row, where a projection would be copied into every later filter.
-    spare = {name: spare_name(documents, name) for name in measures}
-    measured = documents.select("*", F.inline(F.array(counts)).alias(*spare.values()))
-    return measured.withColumns({name: F.col(spare[name]) for name in spare}).drop(*spare.values())
+    return with_fields(documents, counts, measures)
 
 
 def remove_frequent_lines(

@@ -1,8 +1,8 @@
-"""Lookups and running totals that stay spread over the cluster when one key holds most rows."""
+"""Ways to add columns: once for each row, and spread over tasks when one key holds most rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,16 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, costly: Column, names: Collection[str]) -> DataFrame:
+    """Add the fields of a struct under these names, computing it once for each row.
+
+    It passes through a generator, since Spark would copy a projection into every later filter.
+    """
+    spare = {name: spare_name(rows, name) for name in names}
+    spread = rows.select("*", F.inline(F.array(costly)).alias(*spare.values()))
+    return spread.withColumns({name: F.col(spare[name]) for name in names}).drop(*spare.values())
+
+
 def attach(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column], salt: Column | None = None
 ) -> DataFrame:

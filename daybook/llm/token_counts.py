@@ -21,9 +21,11 @@ from sys import intern
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.batches import map_slabs, offsets_of
+from daybook.llm.spread import with_fields
 from daybook.llm.text import decodable
 
 # A symbol beyond Unicode. It ends a text: the tokens still open are counted, and all starts anew.
@@ -61,7 +63,8 @@ def count_tokens(documents: DataFrame, model_file: str, chunk_chars: int = 256)
         normal = [processor.normalize(text) for text in texts.to_pylist()]
         return pa.array(transducer.count(normal, chunk_chars))
 
-    return documents.withColumn("n_tokens", map_slabs(spark, decodable("text"), of_slab, "bigint"))
+    counted = map_slabs(spark, decodable("text"), of_slab, "bigint")
+    return with_fields(documents, F.struct(counted), ["n_tokens"])
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import map_slabs, offsets_of, prepare_workers, ranges_of, slabs
 from daybook.llm.block_max import BlockMaxIndex, SparseVector
-from daybook.llm.spread import spare_name
+from daybook.llm.spread import with_fields
 from daybook.llm.text import decodable
 from daybook.session import checkpoint
 
@@ -135,17 +135,16 @@ class ToxicityModel:
         ``toxic_share``. Null and empty texts score like any text without a telling term. Equal
         cosines are ordered by the examples' vectors, so equal texts always get equal scores.
         """
-        examples, result = self.examples, spare_name(documents, "result")
+        examples = self.examples
         judged = map_slabs(
             documents.sparkSession,
             decodable("text"),
             lambda texts: examples.value.judge(texts),
             _VOTE_TYPE,
         )
-        log_odds = self.intercept + self.slope * F.col(result).vote
-        added = {name: F.col(result)[name] for name in ("telling_terms", "evidence")}
-        scored = documents.withColumn(result, judged)
-        return scored.withColumns({"score": 1 / (1 + F.exp(-log_odds)), **added}).drop(result)
+        voted = with_fields(documents, judged, ("score", "telling_terms", "evidence"))
+        log_odds = self.intercept + self.slope * F.col("score")
+        return voted.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def fit_toxicity(
