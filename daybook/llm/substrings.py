@@ -10,6 +10,9 @@ settled on the spot, so a shared passage travels once per slab. Buckets do the s
 input arrives. And a minimiser that would crowd its bucket, as a sample tells, sends each window to
 the bucket of the window's own hash.
 
+Phrases travel in compressed packs, one per slab and bucket. With very many buckets a pack would be
+nearly empty, so phrases then reach theirs in several hops, each fixing one digit of its number.
+
 A task sorts its documents before it cuts them into slabs. After the loss of an executor it then
 settles the same phrases again, and buckets that read different attempts still add up.
 """
@@ -31,11 +34,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, prepare_workers, ranges_of, slabs
-from daybook.llm.spread import attach, checkpoint_and_release, spare_name
+from daybook.llm.spread import attach, checkpoint_and_release, with_fields
 from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
 
 _SPAN_COLUMNS = ("doc_id", "content", "start", "stop")
+_PACK = "bucket bigint, places binary, phrases binary"
 _BUCKETS_PER_TASK = 4
 
 # A minimiser is crowding if it draws more than one part of all phrases. They are cut into so many
@@ -46,6 +50,10 @@ _MAX_PARTS = 1 << 22
 # An odd 64-bit multiplier, the golden ratio's, that folds hashes in order.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
+# Texts with one blank after each word. Each comes with its document's id and content hash, and with
+# the number of words before it and in it.
+_Slab = list[tuple[tuple[int, int, int, int], bytes]]
+
 _BLANK = re.compile(BLANK.encode())
 _IS_BLANK = bytes(bytes([value]).isspace() for value in range(256))
 
@@ -56,6 +64,7 @@ def remove_repeated_passages(
     minimiser_words: int = 3,
     bucket_bytes: int = 4 << 20,
     sample_share: float = 1 / 64,
+    max_fan_out: int = 16384,
 ) -> DataFrame:
     """Remove every word in a window whose words also follow each other under a smaller ``doc_id``.
 
@@ -67,9 +76,9 @@ def remove_repeated_passages(
     document, or between rows with the same id, are left alone. A null id is neither smaller nor
     larger than another, so such a row takes no part.
 
-    The last three parameters change the work and never the result: a bucket gets the windows of
-    about ``bucket_bytes`` of text, and ``sample_share`` of the documents tell which minimisers to
-    spread out.
+    The last four parameters change the work and never the result: a bucket gets the windows of
+    about ``bucket_bytes`` of text, ``sample_share`` of the documents tell which minimisers to
+    spread out, and one hop deals a slab into at most ``max_fan_out`` packs.
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("a minimiser must have between one word and a whole window")
@@ -82,7 +91,8 @@ def remove_repeated_passages(
     (all_bytes,) = documents.select(F.zeroifnull(F.sum(utf8_size("text")))).first()
     fewest_buckets = _BUCKETS_PER_TASK * shuffle_partitions(spark)
     buckets = max(math.ceil(all_bytes / bucket_bytes), fewest_buckets)
-    router = _Router(window_words, minimiser_words, buckets)
+    hops = math.ceil(math.log(buckets, max_fan_out))
+    router = _Router(window_words, minimiser_words, math.ceil(buckets ** (1 / hops)), hops)
     sample = texts.sample(float(sample_share), seed=0)
     crowding = spark.sparkContext.broadcast(_crowding_minimisers(sample, router))
 
@@ -92,30 +102,26 @@ def remove_repeated_passages(
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return router.count(bucket)
 
+    packs = texts.sortWithinPartitions(*identity).mapInArrow(pack, _PACK)
+    for hop in range(2, hops + 1):
+        packs = _relayed(packs, router, hop)
     # The phrases leave the disks before the texts are shuffled to meet their spans.
     spans = checkpoint_and_release(
-        texts.sortWithinPartitions(*identity)
-        .mapInArrow(pack, "bucket bigint, places binary, phrases binary")
-        .groupBy("bucket")
+        packs.groupBy("bucket")
         .applyInArrow(count, ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS))
         .groupBy(*identity)
         .agg(F.collect_set(F.struct("start", "stop")).alias("removed_spans"))
     )
-    result = spare_name(documents, "result")
-    cut = F.arrow_udf(_cut_spans, _CUT_TYPE)
-    return (
-        attach(documents, spans, identity)
-        .withColumn(result, cut(F.col("text").cast("binary"), "removed_spans"))
-        .withColumns({field.name: F.col(result)[field.name] for field in _CUT_ARROW_TYPE})
-        .withColumn("clean_text", F.col("clean_text").cast("string"))
-        .drop(result)
-    )
+    cut = F.arrow_udf(_cut_spans, _CUT_TYPE)(F.col("text").cast("binary"), "removed_spans")
+    cleaned = with_fields(attach(documents, spans, identity), cut, _CUT_ARROW_TYPE.names)
+    return cleaned.withColumn("clean_text", F.col("clean_text").cast("string"))
 
 
 class _Phrases(NamedTuple):
     """Phrases, each word followed by one blank, and a row of ``places`` for each.
 
-    A place is a document's id and content hash, and the phrase's start and stop in its words.
+    A place is a document's id and content hash, the phrase's start and stop in its words, and the
+    bucket that the phrase is bound for.
     """
 
     strings: pa.Array
@@ -141,12 +147,19 @@ class _Router:
 
     window_words: int
     minimiser_words: int
-    buckets: int
+    fan_out: int
+    hops: int = 1
     slab_bytes: int = SLAB_BYTES
 
+    @property
+    def buckets(self) -> int:
+        """How many buckets there are, after each of the hops."""
+        return self.fan_out**self.hops
+
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``load`` in bytes that each ``minimiser`` would send."""
-        for phrases, minimisers in self._phrases(batches, np.empty(0, np.int64)):
+        for slab in self._slabs(batches):
+            phrases, minimisers = self._phrases(slab, np.empty(0, np.int64))
             travelling, _ = phrases.settle()
             loads = pc.binary_length(phrases.strings).take(travelling)
             yield pa.record_batch({"minimiser": minimisers[travelling], "load": loads})
@@ -155,21 +168,19 @@ class _Router:
         self, batches: Iterator[pa.RecordBatch], crowding: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """One compressed row per slab and bucket, and one without phrases for the settled spans."""
-        compress = zstandard.ZstdCompressor().compress
-        for phrases, minimisers in self._phrases(batches, crowding):
-            travelling, settled = phrases.settle()
-            targets = minimisers[travelling] % self.buckets
-            order = np.argsort(targets, kind="stable")
-            strings, places = phrases.take(travelling[order])
-            data, offsets = bytes_of(strings)
-            buckets, starts = np.unique(targets[order], return_index=True)
-            rows = [
-                (bucket, _squeeze(places[low:high]), compress(data[offsets[low] : offsets[high]]))
-                for bucket, low, high in zip(buckets, starts, [*starts[1:], len(order)])
-            ]
-            if len(settled):
-                rows.append((xxh3_64_intdigest(settled) % self.buckets, _squeeze(settled), None))
-            yield pa.record_batch(dict(zip(("bucket", "places", "phrases"), map(list, zip(*rows)))))
+        for slab in self._slabs(batches):
+            origin = xxh3_64_intdigest(np.array(slab[0][0])) % self.buckets
+            yield self._packs(self._phrases(slab, crowding)[0], origin, hop=1)
+
+    def relay(self, packs: pa.Table, hop: int) -> pa.Table:
+        """Deal out anew what one bucket got in the hop before. Settled spans stay in it."""
+        settled, travelling = packs.filter(packs["phrases"].is_null()), packs.drop_null()
+        if not len(travelling):
+            return settled
+        texts = map(zstandard.decompress, travelling["phrases"].to_pylist())
+        phrases = _unpack(list(zip(texts, map(_unsqueeze, travelling["places"].to_pylist()))))
+        onward = self._packs(phrases, packs["bucket"][0].as_py(), hop)
+        return pa.concat_tables([settled, pa.table(onward)])
 
     def count(self, packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans to remove that one bucket knows of."""
@@ -192,33 +203,44 @@ class _Router:
         if held:
             yield _span_batch(self._repeated_windows(_unpack(held)))
 
-    def _phrases(
-        self, batches: Iterator[pa.RecordBatch], crowding: np.ndarray
-    ) -> Iterator[tuple[_Phrases, np.ndarray]]:
-        """The phrases of each slab that has any, and their minimisers."""
-        width = self.window_words
-        for slab in self._slabs(batches):
-            origins, spaced = zip(*slab)
-            ids, contents, skipped, n_words = np.array(origins).T
-            text, first_word = b"".join(spaced), offsets_of(n_words)[:-1]
-            word_offsets = _word_offsets(text)
-            windows = ranges_of(first_word, n_words - width + 1)
-            minimisers = self._minimisers(_word_hashes(text, word_offsets), windows, crowding)
-            row = np.repeat(np.arange(len(slab)), n_words - width + 1)
-            changes = (minimisers[1:] != minimisers[:-1]) | (row[1:] != row[:-1])
-            opens, closes = np.r_[True, changes], np.r_[changes, True]
-            start, stop, row = windows[opens], windows[closes] + width, row[opens]
-            stretches = map(slice, word_offsets[start].tolist(), word_offsets[stop].tolist())
-            strings = pa.array(list(map(text.__getitem__, stretches)), pa.large_binary())
-            shift = (skipped - first_word)[row]
-            places = np.column_stack([ids[row], contents[row], start + shift, stop + shift])
-            yield _Phrases(strings, places), minimisers[opens]
-
-    def _slabs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[tuple, bytes]]]:
-        """Texts that hold a window, with a blank after each word; a very long one comes in parts.
-
-        Each has its id and content hash, and the number of words before it and in it.
-        """
+    def _packs(self, phrases: _Phrases, origin: int, hop: int) -> pa.RecordBatch:
+        """Send phrases to the first ``hop`` digits of their bucket and the rest of ``origin``."""
+        travelling, settled = phrases.settle()
+        unfixed = self.fan_out ** (self.hops - hop)
+        targets = phrases.places[travelling, 4] // unfixed * unfixed + origin % unfixed
+        order = np.argsort(targets, kind="stable")
+        strings, places = phrases.take(travelling[order])
+        data, offsets = bytes_of(strings)
+        buckets, starts = np.unique(targets[order], return_index=True)
+        compress = zstandard.ZstdCompressor().compress
+        rows = [
+            (bucket, _squeeze(places[low:high]), compress(data[offsets[low] : offsets[high]]))
+            for bucket, low, high in zip(buckets, starts, [*starts[1:], len(order)])
+        ]
+        if len(settled):
+            rows.append((origin, _squeeze(settled), None))
+        return pa.record_batch(dict(zip(("bucket", "places", "phrases"), map(list, zip(*rows)))))
+
+    def _phrases(self, slab: _Slab, crowding: np.ndarray) -> tuple[_Phrases, np.ndarray]:
+        """The phrases of a slab, and their minimisers."""
+        width, (origins, spaced) = self.window_words, zip(*slab)
+        ids, contents, skipped, n_words = np.array(origins).T
+        text, first_word = b"".join(spaced), offsets_of(n_words)[:-1]
+        word_offsets = _word_offsets(text)
+        windows = ranges_of(first_word, n_words - width + 1)
+        minimisers = self._minimisers(_word_hashes(text, word_offsets), windows, crowding)
+        row = np.repeat(np.arange(len(slab)), n_words - width + 1)
+        changes = (minimisers[1:] != minimisers[:-1]) | (row[1:] != row[:-1])
+        opens, closes = np.r_[True, changes], np.r_[changes, True]
+        start, stop, row = windows[opens], windows[closes] + width, row[opens]
+        stretches = map(slice, word_offsets[start].tolist(), word_offsets[stop].tolist())
+        strings = pa.array(list(map(text.__getitem__, stretches)), pa.large_binary())
+        shift, bucket = (skipped - first_word)[row], minimisers[opens] % self.buckets
+        places = np.column_stack([ids[row], contents[row], start + shift, stop + shift, bucket])
+        return _Phrases(strings, places), minimisers[opens]
+
+    def _slabs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Slab]:
+        """The texts that hold a window; a very long one comes in parts."""
         slab, size = [], 0
         for batch in batches:
             identities = zip(batch["doc_id"].to_pylist(), batch["content"].to_pylist())
@@ -283,6 +305,10 @@ class _Router:
         return _united(spans)
 
 
+def _relayed(packs: DataFrame, router: _Router, hop: int) -> DataFrame:
+    return packs.groupBy("bucket").applyInArrow(lambda table: router.relay(table, hop), _PACK)
+
+
 def _crowding_minimisers(sample: DataFrame, router: _Router) -> np.ndarray:
     """In order. Their loads add up to at most the whole, so they are fewer than its parts."""
     parts = min(_PARTS_PER_BUCKET * router.buckets, _MAX_PARTS)
@@ -329,7 +355,7 @@ def _united(spans: np.ndarray) -> np.ndarray:
         return spans
     before, after = spans[:-1], spans[1:]
     carries_on = (before[:, :2] == after[:, :2]).all(axis=1) & (after[:, 2] <= before[:, 3])
-    carries_on &= (before[:, 2:] <= after[:, 2:]).all(axis=1)
+    carries_on &= (before[:, 2:4] <= after[:, 2:4]).all(axis=1)
     united = spans[np.r_[True, ~carries_on]]
     united[:, 3] = spans[np.r_[~carries_on, True], 3]
     return united
@@ -344,7 +370,7 @@ def _squeeze(places: np.ndarray) -> bytes:
 
 def _unsqueeze(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    places = planes.reshape(8 * len(_SPAN_COLUMNS), -1).T.copy().view("<i8")
+    places = planes.reshape(8 * (len(_SPAN_COLUMNS) + 1), -1).T.copy().view("<i8")
     places[:, 3] += places[:, 2]
     return places
 

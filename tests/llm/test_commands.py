@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.cli import main
-from daybook.llm import queries
+from daybook.llm import bpe, queries, substrings, token_counts
 from daybook.llm.__main__ import COMMANDS
-from tests.support import bag
-from tests.test_lost_executors import lose_executors
+from tests.llm.support import corpus
+from tests.support import bag, lose_executors, plan_of
 
 
 def test_a_command_writes_its_result(spark, sample_dir, tmp_path):
@@ -42,6 +42,18 @@ def test_a_result_is_the_same_after_losing_all_shuffle_files(spark, sample_dir,
     assert bag(result) == before
 
 
+def test_a_filter_on_a_result_does_not_compute_it_again(spark):
+    documents = corpus(spark, [(1, "two words", None)])
+    model, tokenizer = map(queries.tokenizer_path, (queries.PIECE_MODEL, queries.WORD_TOKENIZER))
+    for filtered in (
+        token_counts.count_tokens(documents, model).where("n_tokens > 0"),
+        bpe.encode(documents, tokenizer).where("n_tokens > 0"),
+        substrings.remove_repeated_passages(documents).where("n_removed < n_words"),
+    ):
+        assert plan_of(filtered).count("ArrowEvalPython") == 1
+        assert filtered.count() == 1
+
+
 def test_the_readme_example_runs(spark, sample_dir, tmp_path):
     readme = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)

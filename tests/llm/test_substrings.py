@@ -66,6 +66,7 @@ def slab_of(texts: list[str], first_id: int) -> pa.RecordBatch:
     [
         {},
         {"minimiser_words": 1, "bucket_bytes": 5000, "sample_share": 1},
+        {"max_fan_out": 4},
         {"window_words": 4, "minimiser_words": 4, "sample_share": 0},
     ],
 )
@@ -92,7 +93,7 @@ def test_white_space_and_spans(spark):
 
 
 def test_a_shared_passage_travels_once_per_slab():
-    router, text = substrings._Router(13, 3, buckets=4), prose(random.Random(0), 300)
+    router, text = substrings._Router(13, 3, fan_out=4), prose(random.Random(0), 300)
 
     def travelling(copies: int) -> int:
         (packs,) = router.pack([slab_of([text] * copies, 0)], NO_CROWDING)
@@ -102,7 +103,7 @@ def test_a_shared_passage_travels_once_per_slab():
 
 
 def test_a_crowding_minimiser_is_spread_over_the_buckets(spark):
-    router = substrings._Router(13, 1, buckets=64)
+    router = substrings._Router(13, 1, fan_out=64)
     common = " ".join(f"common{at}" for at in range(12))
     slab = slab_of([f"{common} own{at}" for at in range(3000)], 0)
 
@@ -118,7 +119,7 @@ def test_a_crowding_minimiser_is_spread_over_the_buckets(spark):
 @pytest.mark.parametrize("slab_bytes", [1, 100, 3000])
 def test_texts_longer_than_a_slab_lose_no_window(slab_bytes):
     texts = [text for _, text, _ in sharing_documents()[150:263]]
-    router = substrings._Router(13, 3, buckets=1, slab_bytes=slab_bytes)
+    router = substrings._Router(13, 3, fan_out=1, slab_bytes=slab_bytes)
     removed = defaultdict(set)
     for batch in router.count(router.pack([slab_of(texts, 0)], NO_CROWDING)):
         for span in batch.to_pylist():
@@ -129,7 +130,7 @@ def test_texts_longer_than_a_slab_lose_no_window(slab_bytes):
 
 
 def test_a_bucket_settles_copies_while_they_arrive():
-    router, text = substrings._Router(2, 2, buckets=1), " ".join(map(str, range(20_000)))
+    router, text = substrings._Router(2, 2, fan_out=1), " ".join(map(str, range(20_000)))
     tasks = (router.pack([slab_of([text], doc_id)], NO_CROWDING) for doc_id in range(30, 0, -1))
     spans = pa.Table.from_batches(list(router.count(chain(*tasks))))
     assert len(spans.to_batches()) > 1
