@@ -41,7 +41,7 @@ def group_similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
     block_dimensions: int = 8,
-    box_vectors: int = 4096,
+    box_vectors: int = 8192,
     slice_entries: int = 32768,
     seed: int = 0,
 ) -> DataFrame:

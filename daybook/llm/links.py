@@ -22,7 +22,7 @@ from daybook.session import checkpoint
 
 NODE = "struct<id: bigint, key: bigint>"
 
-# Rows of two numbers that may be broadcast: some tens of megabytes.
+# Rows of a few numbers that may be broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 # Stands for a null id, and sorts after the others.
@@ -97,24 +97,28 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``compare`` on tiles that hold every candidate pair of ``entries`` exactly once.
 
-    A cell of up to ``slice_entries`` is one tile. A larger one is dealt into slices of about that
-    size, and each slice and each pair of slices is a tile, so a hot cell is shared among tasks and
-    no task holds more than two slices.
+    A cell of up to ``slice_entries`` is one tile. In a larger one, the residents and the visitors
+    are each dealt into slices of about that size. A slice of residents forms a tile with every
+    slice, itself included, so a hot cell is shared among tasks and none holds more than two slices.
     """
     prepare_workers(entries.sparkSession)
+    resident = F.col("resident")
     hot = checkpoint(
         entries.groupBy("cell")
-        .agg(F.ceil(F.count("*") / slice_entries).alias("slices"))
-        .where(F.col("slices") > 1)
+        .agg(F.count_if(resident).alias("residents"), F.count_if(~resident).alias("visitors"))
+        .where(F.col("residents") + F.col("visitors") > slice_entries)
     )
     if hot.count() <= MAX_BROADCAST_ROWS:
         sized = attach(entries, F.broadcast(hot), {"cell": F.col("cell")})
     else:
         sized = attach(entries, hot, {"cell": F.col("cell")}, salt=F.col("node"))
-    slices = F.coalesce("slices", F.lit(1))
+    homes = F.greatest(F.ceil(F.col("residents") / slice_entries), F.lit(1))
+    lodgings, lot = F.ceil(F.col("visitors") / slice_entries), F.xxhash64("node")
+    own = F.when(resident, F.pmod(lot, homes)).otherwise(homes + F.pmod(lot, lodgings))
+    to_meet = homes + F.zeroifnull(F.when(resident, lodgings))
     tiles = (
-        sized.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        sized.withColumn("slice", F.zeroifnull(own))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .select(
             *entries.columns,
             "slice",

@@ -6,13 +6,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import runs_within
 from daybook.llm.links import find_roots, map_tiles, node_of
-from daybook.llm.spread import attach, running_totals
+from daybook.llm.spread import attach, checkpoint_and_release, running_totals
 from tests.llm.support import smallest_reachable
-from tests.support import bag
+from tests.support import bag, shuffle_files
 
 
 def test_a_salted_lookup_spreads_a_hot_null_key(spark, configure, no_broadcast):
@@ -24,6 +25,13 @@ def test_a_salted_lookup_spreads_a_hot_null_key(spark, configure, no_broadcast):
     assert max(bag(found.select("name", F.spark_partition_id())).values()) < 3000
 
 
+def test_a_released_checkpoint_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    saved = checkpoint_and_release(spark.range(1000).repartition(3))
+    assert len(saved.collect()) == 1000
+    assert shuffle_files(spark) <= before
+
+
 def test_running_totals_cross_the_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     totals = running_totals(spark.range(1000).repartition(4), [F.desc("id")], before="id")
@@ -31,11 +39,12 @@ def test_running_totals_cross_the_ranges(spark, configure):
     assert dict(totals.select("id", "before").collect()) == dict(zip(ids, [0, *accumulate(ids)]))
 
 
-def test_tiles_of_a_hot_cell_are_small_and_hold_each_pair_once(spark):
+@pytest.mark.parametrize(("residents", "tiles"), [(1000, 55), (300, 27), (50, 11)])
+def test_tiles_of_a_hot_cell_are_small_and_hold_each_pair_once(spark, residents, tiles):
     entries = spark.range(1000).select(
         F.lit(0).alias("cell"),
         node_of(F.col("id"), F.col("id")).alias("node"),
-        (F.col("id") < 300).alias("resident"),
+        (F.col("id") < residents).alias("resident"),
     )
 
     def describe(tile):
@@ -43,7 +52,7 @@ def test_tiles_of_a_hot_cell_are_small_and_hold_each_pair_once(spark):
         return pa.table({"entries": [len(tile.entries)], "pairs": [pairs]})
 
     sizes, pairs = zip(*map_tiles(entries, describe, "entries long, pairs long", 100).collect())
-    assert len(sizes) == 55 and max(sizes) < 260 and sum(pairs) == 1000 * 300
+    assert len(sizes) == tiles and max(sizes) < 260 and sum(pairs) == 1000 * residents
 
 
 def test_roots_of_chains_stars_and_tangles(spark):
