@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import divide_down
+from daybook.llm.spread import attach
 from daybook.llm.text import or_empty
+from daybook.operators.numbering import number_rows
+from daybook.session import checkpoint
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
@@ -30,6 +33,9 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+_SEGMENT = ("conv_id", "segment")
+_TURN_ORDER = ("turn", "no_role", "role", "parts")
+
 
 def content_part(kind: str, **fields: Column) -> Column:
     """A content part of a type; the fields that are left out are null."""
@@ -129,7 +135,9 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``; other columns are ignored.
 
     The result has a row for each ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers, so
-    a huge conversation is spread over tasks. Its text is that of its segments in order.
+    a huge conversation is spread over tasks. Where repeated or null numbers crowd more rows into a
+    segment, it is cut further, by ``overflow``, which is 0 otherwise. A conversation's text is that
+    of its rows in order of these two.
 
     - ``n_turns`` and ``formatted``
     - ``loss_spans``: ``start`` and ``length`` of each text part of the trained role
@@ -140,12 +148,10 @@ def format_conversations(
     are empty. Rows with a null ``conv_id`` are one conversation. A null ``turn`` comes last, and
     rows with the same one, repeated rows included, all appear, ordered by role and then by parts.
     """
-    last_segment = F.lit(2**63 - 1)
-    segment = F.coalesce(divide_down(F.col("turn"), segment_turns), last_segment).alias("segment")
-    in_segment = Window.partitionBy("conv_id", "segment")
-    turn_order = in_segment.orderBy("turn", F.asc_nulls_last("role"), "parts")
+    in_segment = Window.partitionBy(*_SEGMENT, "overflow")
+    turn_order = in_segment.orderBy(*_TURN_ORDER)
     parts = (
-        turns.select("conv_id", segment, "turn", "role", "parts")
+        _in_segments(turns, segment_turns)
         .withColumns({"number": F.row_number().over(turn_order), "n_parts": F.array_size("parts")})
         .select("*", F.posexplode_outer("parts").alias("index", "part"))
     )
@@ -170,7 +176,7 @@ def format_conversations(
     pieces = in_order(F.lit(True), "number", "index", "piece").piece
     return (
         flat.withColumn("start", start.cast("int"))
-        .groupBy("conv_id", "segment")
+        .groupBy(*_SEGMENT, "overflow")
         .agg(
             F.max("number").cast("bigint").alias("n_turns"),
             F.array_join(pieces, "").alias("formatted"),
@@ -185,6 +191,22 @@ def format_conversations(
     )
 
 
+def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    segment = F.coalesce(divide_down(F.col("turn"), segment_turns), F.lit(2**63 - 1))
+    placed = turns.select("conv_id", "turn", "role", "parts").withColumns(
+        {"segment": segment, "no_role": F.isnull("role"), "overflow": F.lit(0).cast("bigint")}
+    )
+    crowded = checkpoint(placed.groupBy(*_SEGMENT).count().where(F.col("count") > segment_turns))
+    if crowded.isEmpty():
+        return placed
+    marked = attach(placed, crowded, {name: F.col(name) for name in _SEGMENT}, salt=F.col("parts"))
+    # The partition a row came from lets even equal rows be sorted by several tasks.
+    many = marked.where(F.isnotnull("count")).withColumn("origin", F.spark_partition_id())
+    ranked = number_rows(many, [*_SEGMENT, *_TURN_ORDER, "origin"], "rank", after=-1)
+    cut = ranked.withColumn("overflow", divide_down(F.col("rank"), segment_turns))
+    return marked.where(F.isnull("count")).unionByName(cut.select(marked.columns))
+
+
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted text, with placeholders left in."""
 

@@ -144,6 +144,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     read_back = segments.withColumn("lines", lines).select(
         "conv_id",
         "segment",
+        "overflow",
         F.size("lines").alias("n_turns"),
         F.array_join("lines", "").alias("transcript"),
         chat.read_loss_text(segments.formatted, segments.loss_spans).alias("loss"),
@@ -151,7 +152,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
     def digest(text: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("segment", text)))
+        in_order = F.sort_array(F.collect_list(F.struct("segment", "overflow", text)))
         return F.sha2(F.array_join(in_order[text], ""), 256)
 
     return read_back.groupBy("conv_id").agg(

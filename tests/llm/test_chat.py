@@ -83,6 +83,16 @@ def test_a_long_conversation_is_cut_into_segments(spark):
     assert "".join(segment["formatted"] for segment in segments) == whole["formatted"]
 
 
+def test_rows_that_share_a_null_id_and_a_few_turn_numbers_are_cut_too(spark):
+    roles = "user", "assistant", None
+    rows = [(None, [0, 1, None][at % 3], roles[at % 7 % 3], str(at % 50)) for at in range(1500)]
+    turns = spark.createDataFrame([*rows, (1, 0, "user", "alone")], TURNS)
+    sizes = bag(chat.format_conversations(chat.with_text_parts(turns)).select("n_turns"))
+    assert max(sizes) == (256,)
+    digests = queries.conversation_digests(turns).drop("formatted_chars")
+    assert bag(digests) == expected_digests(turns.collect())
+
+
 def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     chance = random.Random(7)
     bits = ["<", "|", "\\", ">", "\n", "x", "<\\", chat.TURN_START, chat.ROLE_END, chat.TURN_END]
