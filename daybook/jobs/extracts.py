@@ -64,10 +64,9 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, log: LoadLog) -> SplitLin
     """
     added = store_lines(warehouse, lines, uuid.uuid4().hex)
     failed = warehouse.table(FAILED_LINE)
-    for label in failed.loads():
-        if not log.live.has(label):
-            failures = _as_errors(failed.read_labelled(label))
-            log.write(failures, STAGE_EXTRACT.name, log.latest_batch(), label)
+    for label in sorted(failed.loads() - log.live.labels()):
+        failures = _as_errors(failed.read_labelled(label))
+        log.write(failures, STAGE_EXTRACT.name, log.latest_batch(), label)
     return added
 
 

@@ -17,11 +17,15 @@ class Files:
         """Whether there is a file or a folder."""
         return self._system.exists(self._path(location))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries, the oldest first."""
+    def names_in(self, folder: str) -> set[str]:
+        """The names of a folder's entries, from one listing; none if there is no such folder."""
+        if not self.exists(folder):
+            return set()
         entries = self._system.listStatus(self._path(folder))
-        dated = ((entry.getModificationTime(), entry.getPath().getName()) for entry in entries)
-        return [name for _, name in sorted(dated)]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, the paths cost one call and not one each.
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return {path.rpartition("/")[2] for path in listed.splitlines()}
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -35,8 +35,8 @@ FORMAT_SETTING = "spark.daybook.format"
 # The label under which a table's starting rows are stored.
 INITIAL = "initial"
 
-# Enough of a table's last loads that, as a rule, not all of them are empty.
-RECENT_LOADS = 30
+# Long enough that, as a rule, a table has been given some rows since.
+RECENTLY = "INTERVAL 7 DAYS"
 
 _LABEL = re.compile(r"\w[\w.-]*", re.ASCII)
 _LOAD = "load="
@@ -92,10 +92,14 @@ class Table:
             return True
         return bool(folder := self.location()) and self._files.exists(f"{folder}/{_LOAD}{label}")
 
-    def loads(self) -> list[str]:
-        """The labels of the loads that make up the stored table, the oldest first."""
-        folder = self.location()
-        return [name.removeprefix(_LOAD) for name in self._files.names_in(folder)] if folder else []
+    def labels(self) -> set[str]:
+        """Labels that the table :meth:`has`: all but that of a write which stopped at its end."""
+        return self._files.names_in(f"{self.path}/_labels")
+
+    def loads(self) -> set[str]:
+        """The labels of the loads that make up the stored table."""
+        names = self._files.names_in(folder) if (folder := self.location()) else ()
+        return {name.removeprefix(_LOAD) for name in names}
 
     def read(self) -> DataFrame:
         """The table as it stands now; appending to it or replacing it leaves these rows alone."""
@@ -125,8 +129,8 @@ class Table:
     def greatest(self, column: str) -> int | None:
         """The greatest value of a whole-number column; None if it has none.
 
-        The recent loads are searched first. The others are only asked for greater values, so for a
-        column that rises over time just their footers are read.
+        In a table of many loads, the recent files are searched first. The others are only asked for
+        greater values, so for a column that rises over time just their footers are read.
         """
 
         def greatest_in(rows: DataFrame) -> int | None:
@@ -134,9 +138,11 @@ class Table:
 
         if not self.exists():
             return None
-        rows, recent = self.read(), self.loads()[1:][-RECENT_LOADS:]
-        if recent and (found := greatest_in(self.read_labelled(*recent))) is not None:
-            rows = rows.filter(F.col(column) >= found)
+        rows = self.read()
+        if len(self.loads()) > 2:
+            recent = rows.filter(f"_metadata.file_modification_time > now() - {RECENTLY}")
+            if (found := greatest_in(recent)) is not None:
+                rows = rows.filter(F.col(column) >= found)
         return greatest_in(rows)
 
     def create_if_missing(self) -> Table:

@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 
+from daybook.jobs.extracts import extract_guarded_load
 from daybook.jobs.load_log import LoadLog, batch_start_log_rotate, log_history_repair
 from daybook.session import run_together
-from daybook.sources.tables import ETL_BATCH, ETL_ERROR
+from daybook.sources.tables import ETL_BATCH, ETL_ERROR, STAGE_EXTRACT
 from daybook.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import frame
+from tests.support import frame, land
 
 
 @pytest.fixture
@@ -51,6 +52,19 @@ def test_steps_that_fail_side_by_side_are_all_logged(spark, log, warehouse_dir):
     assert {entry.script_name for entry in logged} == {f"step {number}" for number in range(5)}
 
 
+def test_a_load_of_lines_offers_the_log_only_its_own_failures(spark, tmp_path, warehouse_dir):
+    def load(line_id):
+        line = {"line_id": line_id, "received_at": datetime(2026, 1, 1)}
+        extract_guarded_load(spark, land(tmp_path, STAGE_EXTRACT, [line]), warehouse_dir)
+
+    load(1)
+    LoadLog.create(Warehouse(spark, warehouse_dir)).rotate()
+    with patch.object(LoadLog, "write", autospec=True, side_effect=LoadLog.write) as write:
+        load(2)
+    offered = [row.error_id for call in write.call_args_list for row in call.args[1].collect()]
+    assert offered == [2]
+
+
 def test_a_remark_has_no_batch_level_or_message(log):
     log.log_error("tidy", "Just a note")
     assert entries(log.live)[0][:6] == (1, None, None, "tidy", "Just a note", None)
