@@ -21,12 +21,18 @@ from daybook.sources.files import Files
 # The text that a task works on at once. Working arrays take some twenty times as much.
 SLAB_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "daybook-workers.zip"
 _SHIPPING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let the executors import this library, which need not be installed on them."""
+    """Let the executors import this library, which need not be installed on them.
+
+    Unless the session has a size of its own, Arrow batches are also held to a slab.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLAB_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
         if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
