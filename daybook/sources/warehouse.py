@@ -61,6 +61,7 @@ class Table:
         self.spark, self.path, self.spec = warehouse.spark, warehouse.path(spec.name), spec
         self.lock = _LOCKS.setdefault(self.path, RLock())
         self._warehouse, self._files, self._initial = warehouse, warehouse.files, initial
+        self._generation = 0
 
     def exists(self) -> bool:
         """Whether the table can be read."""
@@ -70,12 +71,15 @@ class Table:
         """How often the table was stored anew; found by bisection, without listing them."""
 
         def is_missing(number: int) -> bool:
-            return not self._files.exists(self._folder(number))
+            traces = self._mark(f"@{number}"), self._folder(number)
+            return not any(map(self._files.exists, traces))
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        known, step = self._generation, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        found = bisect_left(range(known + step), True, known + 1, key=is_missing) - 1
+        self._generation = found
+        return found
 
     def location(self) -> str | None:
         """The folder that holds the table now; None until it is stored."""
@@ -88,13 +92,13 @@ class Table:
         """Whether a write with this label has finished."""
         if label is None:
             return False
-        if self._files.exists(f"{self.path}/_labels/{label}"):
+        if self._files.exists(self._mark(label)):
             return True
         return bool(folder := self.location()) and self._files.exists(f"{folder}/{_LOAD}{label}")
 
     def labels(self) -> set[str]:
         """Labels that the table :meth:`has`: all but that of a write which stopped at its end."""
-        return self._files.names_in(f"{self.path}/_labels")
+        return self._files.names_in(self._mark(""))
 
     def loads(self) -> set[str]:
         """The labels of the loads that make up the stored table."""
@@ -191,7 +195,9 @@ class Table:
             with self.lock:
                 folder = self.location()
                 if superseded is None or folder is None:
-                    self._files.move(beside, self._folder(self.generation() + 1))
+                    earlier = self.generation()
+                    self._files.make_folder(self._mark(f"@{earlier}"))
+                    self._files.move(beside, self._folder(earlier + 1))
                 elif not superseded:
                     self._files.move(f"{beside}/{load}", f"{folder}/{load}")
                 else:
@@ -199,7 +205,7 @@ class Table:
                     self._files.write(f"{beside}/{_SUPERSEDED}", names.encode())
                     self._files.move(beside, f"{self.path}/_switching")
                 if label:
-                    self._files.make_folder(f"{self.path}/_labels/{label}")
+                    self._files.make_folder(self._mark(label))
         with self.lock:
             self._warehouse.register(self.spec, self.location())
         return self
@@ -220,6 +226,10 @@ class Table:
     def _folder(self, generation: int) -> str:
         return f"{self.path}/{generation:08d}"
 
+    def _mark(self, name: str) -> str:
+        """Where a label or a generation is remembered, even once its rows are cleared away."""
+        return f"{self.path}/_labels/{name}"
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spec.empty(self.spark)
