@@ -61,7 +61,9 @@ def stream_error_log(
     )
 
 
-def _add_to_bursts(bursts: Table, errors: DataFrame, max_gap: timedelta, label: str) -> None:
+def _add_to_bursts(
+    bursts: Table, errors: DataFrame, max_gap: timedelta, label: str, rows_per_file: int
+) -> None:
     """Merge new errors into the bursts. Files that end before their reach are left alone."""
     singles = errors.select(
         "script_name",
@@ -79,7 +81,7 @@ def _add_to_bursts(bursts: Table, errors: DataFrame, max_gap: timedelta, label:
         recent = bursts.read().filter(F.col("burst_end") >= F.lit(reach).cast("timestamp_ntz"))
         reached = files_among(recent.select(file_of_row()))
     merged = merge_bursts(bursts.read_files(reached).unionByName(singles), ["script_name"], max_gap)
-    bursts.rewrite(reached, merged.orderBy("burst_end", "script_name"), label, ROWS_PER_FILE)
+    bursts.rewrite(reached, merged.orderBy("burst_end", "script_name"), label, rows_per_file)
 
 
 def stream_error_bursts(
@@ -88,18 +90,20 @@ def stream_error_bursts(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     gap_minutes: int = 10,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Keep each script's errors grouped into bursts, so that one incident raises one alert.
 
     A burst lasts until the gap to the next error exceeds ``gap_minutes``. A late error may unite
-    two bursts of any age, which a session window behind a watermark could not.
+    two bursts of any age, which a session window behind a watermark could not. A file holds at most
+    ``rows_per_file`` bursts in order of time, and is rewritten only if a new error can reach it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     bursts = warehouse.table(ERROR_BURST)
 
     def update(errors: DataFrame, label: str) -> None:
         new = first_sightings(warehouse.table(COUNTED_ERROR), errors, "error_id", label)
-        _add_to_bursts(bursts, new, timedelta(minutes=gap_minutes), label)
+        _add_to_bursts(bursts, new, timedelta(minutes=gap_minutes), label, rows_per_file)
 
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
     real_errors = errors.filter(F.col("error_severity") > 0).select(*COUNTED_ERROR.columns)

@@ -32,10 +32,12 @@ def test_late_errors_unite_bursts_across_a_year_end_and_leave_older_years_alone(
 
     def bursts_after(*minutes):
         rows = [{"error_id": own, "raised_at": at(own), "error_severity": 16} for own in minutes]
-        return stream_error_bursts(spark, land(tmp_path, ETL_ERROR, rows), warehouse_dir)
+        source_dir = land(tmp_path, ETL_ERROR, rows)
+        return stream_error_bursts(spark, source_dir, warehouse_dir, rows_per_file=1)
 
     long_ago = -900_000
-    old_files = {path for path in bursts_after(long_ago, -25, -5).inputFiles() if "=2024" in path}
+    old_bursts = bursts_after(long_ago, -25, -5).filter("year(burst_end) = 2024")
+    old_files = {path for (path,) in old_bursts.selectExpr("input_file_name()").collect()}
     assert bursts_after(5).count() == 3
     bursts = bursts_after(-15)
     assert bag(bursts.select("burst_start", "burst_end", "error_count")) == {
