@@ -205,7 +205,8 @@ def _with_taken(documents: DataFrame, tape: DataFrame, pieces: DataFrame) -> Dat
     key, copy, facts = (spare_name(documents, stem) for stem in ("key", "copy", "facts"))
     taken = pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
     table = tape.join(taken, "document", "left").select(
-        "document", F.struct("size", "length", "source_size", "target", "taken").alias(facts)
+        F.col("document").alias(key),
+        F.struct("size", "length", "source_size", "target", "taken").alias(facts),
     )
     copies = documents.withColumn(key, _document()).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
@@ -216,4 +217,5 @@ def _with_taken(documents: DataFrame, tape: DataFrame, pieces: DataFrame) -> Dat
     own += F.least(F.greatest(rest, F.lit(0)), entry.size)
     added = {name: entry[name] for name in ("size", "source_size", "target")}
     added["taken"] = F.when(entry.taken > 0, own).otherwise(0)
-    return attach(copies, table, {"document": F.col(key)}).withColumns(added).drop(key, copy, facts)
+    # A plain join on the window's own key lets the texts stay where the window's shuffle put them.
+    return copies.join(table, key, "left").withColumns(added).drop(key, copy, facts)

@@ -7,7 +7,7 @@ import pytest
 
 from daybook.llm import mixing, queries
 from tests.llm.support import beside_clashing_columns, corpus, odd_documents, prose, words_of
-from tests.support import bag, records
+from tests.support import bag, plan_of, records
 
 
 def weight_table(spark, weights: dict):
@@ -123,6 +123,11 @@ def test_odd_rows(spark):
     assert_near_targets(rows, found, slack=200)
 
 
+def test_the_texts_are_shuffled_once(spark, no_broadcast):
+    plan = plan_of(queries.training_mix(corpus(spark, uneven_sources())).texts())
+    assert "Exchange" not in plan.partition("Window")[0]
+
+
 def test_an_empty_table(spark):
     mix = queries.training_mix(corpus(spark, []))
     assert mix.documents.isEmpty() and mix.quotas.isEmpty()
