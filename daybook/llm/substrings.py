@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -39,7 +39,8 @@ from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
 
 _SPAN_COLUMNS = ("doc_id", "content", "start", "stop")
-_PACK = "bucket bigint, places binary, phrases binary"
+_PACK = "bucket int, places binary, phrases binary"
+_PACK_ARROW = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "phrases": pa.binary()})
 _BUCKETS_PER_TASK = 4
 
 # A minimiser is crowding if it draws more than one part of all phrases. They are cut into so many
@@ -107,7 +108,7 @@ def remove_repeated_passages(
         packs = _relayed(packs, router, hop)
     # The phrases leave the disks before the texts are shuffled to meet their spans.
     spans = checkpoint_and_release(
-        packs.groupBy("bucket")
+        _by_bucket(packs)
         .applyInArrow(count, ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS))
         .groupBy(*identity)
         .agg(F.collect_set(F.struct("start", "stop")).alias("removed_spans"))
@@ -219,7 +220,7 @@ class _Router:
         ]
         if len(settled):
             rows.append((origin, _squeeze(settled), None))
-        return pa.record_batch(dict(zip(("bucket", "places", "phrases"), map(list, zip(*rows)))))
+        return pa.record_batch(list(map(list, zip(*rows))), schema=_PACK_ARROW)
 
     def _phrases(self, slab: _Slab, crowding: np.ndarray) -> tuple[_Phrases, np.ndarray]:
         """The phrases of a slab, and their minimisers."""
@@ -305,8 +306,14 @@ class _Router:
         return _united(spans)
 
 
+def _by_bucket(packs: DataFrame) -> GroupedData:
+    """Buckets are dealt to tasks in turn; by hash, some would get several times their share."""
+    tasks = shuffle_partitions(packs.sparkSession)
+    return packs.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _relayed(packs: DataFrame, router: _Router, hop: int) -> DataFrame:
-    return packs.groupBy("bucket").applyInArrow(lambda table: router.relay(table, hop), _PACK)
+    return _by_bucket(packs).applyInArrow(lambda table: router.relay(table, hop), _PACK)
 
 
 def _crowding_minimisers(sample: DataFrame, router: _Router) -> np.ndarray:

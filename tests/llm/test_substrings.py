@@ -18,7 +18,7 @@ from tests.llm.support import (
     prose,
     words_of,
 )
-from tests.support import bag, records
+from tests.support import bag, plan_of, records
 
 NO_CROWDING = np.empty(0, np.int64)
 
@@ -129,6 +129,13 @@ def test_texts_longer_than_a_slab_lose_no_window(slab_bytes):
         assert " ".join(word for at, word in numbered if at not in removed[doc_id]) == kept
 
 
+def test_every_task_gets_as_many_buckets_from_one_shuffle(spark):
+    packs = spark.range(320).selectExpr("int(id % 32) AS bucket")
+    grouped = substrings._by_bucket(packs).applyInArrow(lambda table: table[:1], "bucket int")
+    assert plan_of(grouped).count("Exchange") == 1
+    assert set(bag(grouped.selectExpr("spark_partition_id()")).values()) == {4}
+
+
 def test_a_bucket_settles_copies_while_they_arrive():
     router, text = substrings._Router(2, 2, fan_out=1), " ".join(map(str, range(20_000)))
     tasks = (router.pack([slab_of([text], doc_id)], NO_CROWDING) for doc_id in range(30, 0, -1))
