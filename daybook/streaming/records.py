@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from daybook.functions import clock, zones
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.numbers import MONEY
+from daybook.jobs.loads import upsert
 from daybook.operators.calendars import RUN_YEAR
 from daybook.operators.holidays import with_day_flags
 from daybook.operators.local_time import is_convertible, own_local_time
 from daybook.operators.registry import with_system_type
 from daybook.operators.totals import combined_totals, totals
+from daybook.session import checkpoint
 from daybook.sources.landing import read_stream, read_table
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import HOLIDAY, SOURCE_SYSTEM, STAGE_RECORD
@@ -50,9 +52,12 @@ HOUR_COUNTS = TableSpec(
         Field("current_offset", "smallint"),
         *_TOTALS,
     ),
-    key=("timezone_name", "utc_hour"),
+    key=("utc_hour", "timezone_name"),
 )
 
+# A year of the four zones.
+HOUR_COUNTS_PER_FILE = 4 * 24 * 366
+
 
 def stream_record_enrich(
     spark: SparkSession,
@@ -118,13 +123,15 @@ def stream_local_hour_counts(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     run_year: int = RUN_YEAR,
+    rows_per_file: int = HOUR_COUNTS_PER_FILE,
 ) -> DataFrame:
     """Keep counts of openings per zone and hour, with the two passes of a repeated hour apart.
 
     Hours are told apart by UTC and labelled with their local time. Every row with a known zone and
     an opening in the covered years counts, copies too. The counts are streaming state, which needs
     no watermark, being bounded by four zones times the hours of those years. They end with the one
-    after ``run_year``, which a later run may raise.
+    after ``run_year``, which a later run may raise. A file holds a range of hours, at most
+    ``rows_per_file`` counts, and is rewritten only if one of them changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(HOUR_COUNTS)
@@ -137,7 +144,14 @@ def stream_local_hour_counts(
         .withColumn("current_offset", zones.current_offset(hour, zones.daylight_offset(zone_name)))
         .withColumn("local_hour", clock.add_hours(hour, F.col("current_offset")))
     )
-    # Each micro-batch brings all counts, so one that is handed over again does no harm.
-    writer = counts.writeStream.foreachBatch(lambda all_hours, _epoch: table.replace(all_hours))
-    run_available(writer.outputMode("complete"), warehouse, HOUR_COUNTS.name)
+
+    def merge(changed: DataFrame, _epoch: int) -> None:
+        # The union takes the rows to the caller's session. The stream's own has adaptive execution
+        # off, and would write a small file for every shuffle partition.
+        rows = HOUR_COUNTS.empty(spark).union(checkpoint(HOUR_COUNTS.project(changed)))
+        # Counts only grow, so a micro-batch that is handed over again does no harm.
+        upsert(table, rows, ["row_count"], rows_per_file=rows_per_file)
+
+    writer = counts.writeStream.foreachBatch(merge).outputMode("update")
+    run_available(writer, warehouse, HOUR_COUNTS.name)
     return table.create_if_missing().read()

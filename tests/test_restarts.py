@@ -2,6 +2,7 @@
 
 import shutil
 from contextlib import nullcontext
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from daybook.operators.extracts import DOCUMENT_LINE, FAILED_LINE
 from daybook.sources import tables
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.extracts import stream_guarded_load
-from daybook.streaming.records import stream_record_enrich
+from daybook.streaming.records import stream_local_hour_counts, stream_record_enrich
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, bag, land, stopped_at_write
 
@@ -186,6 +187,19 @@ def test_a_stream_that_lost_its_checkpoint_still_takes_in_new_files(spark, tmp_p
     assert_stream_matches_sql(stream(spark, source_dir, str(warehouse)), stream, source_dir)
 
 
+def test_a_late_record_rewrites_only_the_file_of_its_hour(spark, tmp_path, warehouse_dir):
+    def count(*hours):
+        openings = (datetime(2024, 1, 1) + timedelta(hours=hour) for hour in hours)
+        rows = [{"opened_utc": opened, "timezone_name": "Eastern"} for opened in openings]
+        source_dir = land(tmp_path, tables.STAGE_RECORD, rows)
+        return stream_local_hour_counts(spark, source_dir, warehouse_dir, rows_per_file=10)
+
+    before = set(count(*range(100)).inputFiles())
+    counts = count(42, 100)
+    assert (len(before), len(before - set(counts.inputFiles()))) == (10, 1)
+    assert bag(counts.select("row_count")) == {(1,): 100, (2,): 1}
+
+
 def test_the_appending_stream_replays_an_unconfirmed_batch_harmlessly(spark, tmp_path):
     source_dir, warehouse = land_static_tables(tmp_path), tmp_path / "warehouse"
     for rows in shuffled_thirds(tables.STAGE_RECORD):
