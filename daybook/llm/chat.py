@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import divide_down
-from daybook.llm.spread import attach
+from daybook.llm.spread import attach_counts
 from daybook.llm.text import or_empty
 from daybook.operators.numbering import number_rows
 from daybook.session import checkpoint
@@ -34,6 +34,8 @@ PART_FIELDS = {
 }
 
 _SEGMENT = ("conv_id", "segment")
+# As a key, ``whole`` lets a filter on it act before the texts are shuffled.
+_OUTPUT_KEY = (*_SEGMENT, "overflow", "whole")
 _TURN_ORDER = ("turn", "no_role", "role", "parts")
 
 
@@ -139,6 +141,7 @@ def format_conversations(
     segment, it is cut further, by ``overflow``, which is 0 otherwise. A conversation's text is that
     of its rows in order of these two.
 
+    - ``whole``: the row is its conversation's only one
     - ``n_turns`` and ``formatted``
     - ``loss_spans``: ``start`` and ``length`` of each text part of the trained role
     - ``attachments``: ``start``, ``type``, ``uri`` and ``tokens`` of each placeholder, in order
@@ -148,7 +151,7 @@ def format_conversations(
     are empty. Rows with a null ``conv_id`` are one conversation. A null ``turn`` comes last, and
     rows with the same one, repeated rows included, all appear, ordered by role and then by parts.
     """
-    in_segment = Window.partitionBy(*_SEGMENT, "overflow")
+    in_segment = Window.partitionBy(*_OUTPUT_KEY)
     turn_order = in_segment.orderBy(*_TURN_ORDER)
     parts = (
         _in_segments(turns, segment_turns)
@@ -176,7 +179,7 @@ def format_conversations(
     pieces = in_order(F.lit(True), "number", "index", "piece").piece
     return (
         flat.withColumn("start", start.cast("int"))
-        .groupBy(*_SEGMENT, "overflow")
+        .groupBy(*_OUTPUT_KEY)
         .agg(
             F.max("number").cast("bigint").alias("n_turns"),
             F.array_join(pieces, "").alias("formatted"),
@@ -196,10 +199,20 @@ def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     placed = turns.select("conv_id", "turn", "role", "parts").withColumns(
         {"segment": segment, "no_role": F.isnull("role"), "overflow": F.lit(0).cast("bigint")}
     )
-    crowded = checkpoint(placed.groupBy(*_SEGMENT).count().where(F.col("count") > segment_turns))
-    if crowded.isEmpty():
+    sizes, too_many = placed.groupBy(*_SEGMENT).count(), F.col("count") > segment_turns
+    divided = checkpoint(
+        sizes.groupBy("conv_id")
+        .agg(F.count("*").alias("segments"), F.bool_or(too_many).alias("crowded"))
+        .where((F.col("segments") > 1) | F.col("crowded"))
+        .drop("segments")
+    )
+    salt = F.struct("turn", "parts")
+    placed = attach_counts(placed, divided, {"conv_id": F.col("conv_id")}, salt)
+    placed = placed.withColumn("whole", F.isnull("crowded")).drop("crowded")
+    if divided.where("crowded").isEmpty():
         return placed
-    marked = attach(placed, crowded, {name: F.col(name) for name in _SEGMENT}, salt=F.col("parts"))
+    crowded = checkpoint(sizes.where(too_many))
+    marked = attach_counts(placed, crowded, {name: F.col(name) for name in _SEGMENT}, salt)
     # The partition a row came from lets even equal rows be sorted by several tasks.
     many = marked.where(F.isnotnull("count")).withColumn("origin", F.spark_partition_id())
     ranked = number_rows(many, [*_SEGMENT, *_TURN_ORDER, "origin"], "rank", after=-1)

@@ -17,14 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import prepare_workers
-from daybook.llm.spread import attach
+from daybook.llm.spread import attach_counts
 from daybook.session import checkpoint
 
 NODE = "struct<id: bigint, key: bigint>"
 
-# Rows of a few numbers that may be broadcast: some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # Stands for a null id, and sorts after the others.
 _NO_ID = 2**63 - 1
 
@@ -108,10 +105,7 @@ def map_tiles(
         .agg(F.count_if(resident).alias("residents"), F.count_if(~resident).alias("visitors"))
         .where(F.col("residents") + F.col("visitors") > slice_entries)
     )
-    if hot.count() <= MAX_BROADCAST_ROWS:
-        sized = attach(entries, F.broadcast(hot), {"cell": F.col("cell")})
-    else:
-        sized = attach(entries, hot, {"cell": F.col("cell")}, salt=F.col("node"))
+    sized = attach_counts(entries, hot, {"cell": F.col("cell")}, salt=F.col("node"))
     homes = F.greatest(F.ceil(F.col("residents") / slice_entries), F.lit(1))
     lodgings, lot = F.ceil(F.col("visitors") / slice_entries), F.xxhash64("node")
     own = F.when(resident, F.pmod(lot, homes)).otherwise(homes + F.pmod(lot, lodgings))

@@ -134,7 +134,8 @@ def token_digests() -> list[Column]:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain text, and digest the turns and the loss text read back from the output.
 
-    A digest takes its input in one piece, so only this last step gathers a whole conversation.
+    A conversation that fits one row is digested where it was formatted. A digest takes its input in
+    one piece, so the rows of a longer one are gathered, in this last step alone.
     """
     segments = chat.format_conversations(chat.with_text_parts(turns))
     lines = F.transform(
@@ -145,22 +146,27 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id",
         "segment",
         "overflow",
+        "whole",
         F.size("lines").alias("n_turns"),
         F.array_join("lines", "").alias("transcript"),
         chat.read_loss_text(segments.formatted, segments.loss_spans).alias("loss"),
         F.length("formatted").alias("formatted_chars"),
     )
 
-    def digest(text: str) -> Column:
+    def joined(text: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("segment", "overflow", text)))
-        return F.sha2(F.array_join(in_order[text], ""), 256)
-
-    return read_back.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        digest("transcript").alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest("loss").alias("loss_sha256"),
-        F.sum("formatted_chars").alias("formatted_chars"),
+        return F.array_join(in_order[text], "").alias(text)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    divided = read_back.where(~F.col("whole")).groupBy("conv_id")
+    gathered = divided.agg(joined("transcript"), joined("loss"), *sums)
+    return gathered.union(read_back.where("whole").select(gathered.columns)).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.session import checkpoint, shuffle_partitions
 
+# Rows of a few numbers that may be broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and have Spark free their shuffle files at once."""
@@ -63,6 +66,15 @@ def attach(
     return _join(rows, table, on, "left")
 
 
+def attach_counts(
+    rows: DataFrame, counts: DataFrame, on: Mapping[str, Column], salt: Column
+) -> DataFrame:
+    """:func:`attach` a saved table of a few numbers a row: broadcast if short, or else salted."""
+    if counts.count() <= MAX_BROADCAST_ROWS:
+        return attach(rows, F.broadcast(counts), on)
+    return attach(rows, counts, on, salt)
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
     ours = {name: spare_name(rows, f"our_{name}") for name in on}
     theirs = {name: spare_name(rows, f"their_{name}") for name in table.columns}

@@ -3,11 +3,12 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import chat, queries
+from daybook.llm import chat, queries, spread
 from tests.llm.support import ODD_TEXTS, digest, runs_python
-from tests.support import bag, plan_of, records
+from tests.support import bag, plan_of, records, shuffle_files
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PART = ", ".join(f"{name}: {kind}" for name, kind in chat.PART_FIELDS.items())
@@ -93,6 +94,31 @@ def test_rows_that_share_a_null_id_and_a_few_turn_numbers_are_cut_too(spark):
     assert bag(digests) == expected_digests(turns.collect())
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_row_is_whole_if_its_conversation_has_no_other(
+    spark, monkeypatch, no_broadcast, broadcast_rows
+):
+    monkeypatch.setattr(spread, "MAX_BROADCAST_ROWS", broadcast_rows)
+    numbers = {1: [0, 255], 2: [255, 256], 3: [300], 4: [7] * 256, 5: [7] * 257, None: [0, None]}
+    rows = [(key, turn, "assistant", f"{turn}") for key, some in numbers.items() for turn in some]
+    turns = spark.createDataFrame(rows, TURNS)
+    marks = bag(chat.format_conversations(chat.with_text_parts(turns)).select("conv_id", "whole"))
+    whole, divided = [(key, True) for key in (1, 3, 4)], [(key, False) for key in (2, 5, None)]
+    assert marks == Counter(whole + 2 * divided)
+    digests = queries.conversation_digests(turns)
+    assert bag(digests.drop("formatted_chars")) == expected_digests(rows)
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    chance = random.Random(3)
+    rows = [(at // 4, at % 4, "assistant", chance.randbytes(20_000).hex()) for at in range(80)]
+    before = shuffle_files(spark)
+    digests = queries.conversation_digests(spark.createDataFrame(rows, TURNS))
+    assert len(digests.collect()) == 20
+    written = sum(file.stat().st_size for file in shuffle_files(spark) - before)
+    assert 0.9 < written / sum(len(said) for *_, said in rows) < 1.2
+
+
 def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     chance = random.Random(7)
     bits = ["<", "|", "\\", ">", "\n", "x", "<\\", chat.TURN_START, chat.ROLE_END, chat.TURN_END]
