@@ -6,6 +6,7 @@ is asked for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,22 +98,34 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sorting brings equal windows together, which keeps a very long text at n log n."""
+    """Windows are sorted as numbers, hash above start; only those that share a hash, as text."""
 
-    def window(word: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", word, found[at + 1], found[at + 2]).cast("binary")
+    def number(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, found[at + 1], found[at + 2]), 32) + at
+
+    def window(numbered: Column) -> Column:
+        at = numbered.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", found[at], found[at + 1], found[at + 2]).cast("binary")
         return F.struct(text.alias("text"), at.alias("start"))
 
-    def covered(windows: Column) -> Column:
+    numbers = F.transform(F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))), number)
+    suspects = _twins(numbers, lambda numbered: F.shiftright(numbered, 32))
+    repeated = _twins(F.transform(suspects, window), lambda one: one.text)
+    covered = F.transform(repeated, lambda one: F.sequence(one.start, one.start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their leading ``key``. Sorting keeps a very long text at n log n."""
+
+    def beside_a_twin(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (one.text == before.text) | (one.text == after.text)
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(one) == key(before)) | (key(one) == key(after))
 
-        twins = F.filter(windows, has_twin)
-        return F.flatten(F.transform(twins, lambda one: F.sequence(one.start, one.start + 2)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.slice(found, 1, F.greatest(F.size(found) - 2, F.lit(0))), window)
-    return F.size(F.array_distinct(let(F.sort_array(windows), covered)))
+    return let(F.sort_array(values), beside_a_twin)
 
 
 def _document(host: str) -> Column:

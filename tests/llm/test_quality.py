@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from daybook.llm import quality, queries
 from daybook.llm.quality import QualityLimits
 from tests.llm.support import (
@@ -53,6 +55,16 @@ def brute_force(rows: list[tuple], limits: QualityLimits) -> list[tuple]:
     return result
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    n_words = 400_000
+    window = ((F.col("id") + step).cast("string") for step in range(3))
+    hashes = spark.range(n_words - 2).select(F.shiftleft(F.xxhash64(*window), 32))
+    assert hashes.distinct().count() < n_words - 2
+    rows = [(1, " ".join(map(str, range(n_words))), None), (2, "to and fro " * 100_000, None)]
+    found = quality.measure_texts(corpus(spark, rows)).select("doc_id", "n_repeat_words")
+    assert dict(found.collect()) == {1: 0, 2: 300_000}
+
+
 def test_the_rules_equal_brute_force_on_odd_rows(spark):
     chance = random.Random(2)
     menu = prose(chance, 60)
