@@ -103,6 +103,12 @@ class LoadLog:
         self.batches.append(ETL_BATCH.inline_rows(self.spark, [batch]), run_id)
         return self.batches.read_labelled(run_id).first().batch_id
 
+    def open_batch(self, run_id: str) -> str:
+        """:meth:`start_batch`, and :meth:`rotate` so that it begins with an empty live log."""
+        batch_id = self.start_batch(run_id)
+        self.rotate(run_id)
+        return batch_id
+
     def latest_batch(self) -> Column:
         """The id of the batch that started last, as a scalar."""
         return latest_batch_id(self.batches.read())
@@ -170,10 +176,12 @@ class LoadLog:
         custom_message: str,
         error: BaseException | None = None,
         batch_id: str | Column | None = None,
+        label: str | None = None,
     ) -> None:
         """Write one entry now: an exception, or without one a remark.
 
         ``batch_id`` may be an id, :meth:`latest_batch`, or nothing for work outside any batch.
+        Of the entries with one ``label``, only the first is written.
         """
         if len(script_name) > ETL_LOG["script_name"].max_length:
             raise ValueError(f"the script name does not fit the log: {script_name}")
@@ -186,18 +194,22 @@ class LoadLog:
         entry = ETL_ERROR.inline_rows(self.spark, [caught])
         entry = entry.withColumns({"batch_id": F.lit(batch_id), **entry_columns()})
         with self.live.lock:
-            self.live.append(entry.withColumn("log_id", F.lit(self.last_log_id() + 1)))
+            self.live.append(entry.withColumn("log_id", F.lit(self.last_log_id() + 1)), label)
 
     @contextmanager
     def guard(
-        self, script_name: str, custom_message: str, batch_id: str | Column | None = None
+        self,
+        script_name: str,
+        custom_message: str,
+        batch_id: str | Column | None = None,
+        label: str | None = None,
     ) -> Iterator[None]:
         """Log any exception that leaves the block, and raise it again."""
         try:
             yield
         except Exception as error:
             try:
-                self.log_error(script_name, custom_message, error, batch_id)
+                self.log_error(script_name, custom_message, error, batch_id, label)
             except Exception:
                 logger.exception("could not write the failure of %s to the load log", script_name)
             raise
@@ -235,8 +247,7 @@ def batch_start_log_rotate(
     """
     log = LoadLog.adopt(Warehouse(spark, warehouse_dir), source_dir)
     run_id = run_id or f"rotation-{log.live.generation()}"
-    log.start_batch(run_id)
-    log.rotate(run_id)
+    log.open_batch(run_id)
     return log.history.read().select(*ETL_LOG_HISTORY.columns)
 
 
