@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.fiscal import FISCAL
 from daybook.functions.messages import MESSAGE_LABELS, message_head, message_parts
+from daybook.jobs.load_log import LIVE_LOG, LOG_HISTORY
 from daybook.operators.asof import as_of_join
 from daybook.operators.keys import latest_rows, top_rows, without_copies
 from daybook.operators.load_log import (
@@ -131,6 +132,27 @@ def log_id_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing_ranges(log.union(history), "log_id")
 
 
+def script_log_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each script's live and archived entries, its errors, its worst level and its last entry.
+
+    Every ``log_id`` counts once, as archived if both logs hold it. ``new_entries`` are those that
+    the warehouse made from caught errors. Entries without a script name form a script of their own.
+    """
+    log, history = (read_input(spark, source_dir, spec) for spec in (LIVE_LOG, LOG_HISTORY))
+    is_new = F.isnotnull("origin").alias("is_new")
+    columns = "log_id", "script_name", "error_level", logged_at(), is_new
+    archived = history.select(*columns).distinct().withColumn("is_live", F.lit(False))
+    entries = archived.union(unarchived(log, history).select(*columns, F.lit(True)))
+    return entries.groupBy("script_name").agg(
+        F.count_if("is_live").alias("live_entries"),
+        F.count_if(~F.col("is_live")).alias("archived_entries"),
+        F.count_if("is_new").alias("new_entries"),
+        F.count_if(is_error()).alias("error_count"),
+        F.max("error_level").alias("max_error_level"),
+        F.max("logged_at").alias("last_logged_at"),
+    )
+
+
 def script_last_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each script's latest error, and how many batches have started since.
 

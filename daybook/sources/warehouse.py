@@ -154,6 +154,11 @@ class Table:
         with self.lock:
             return self if self.generation() else self.replace(self.read_or_empty(), INITIAL)
 
+    def publish(self) -> str:
+        """Have the catalog show the stored table, as every write does, and return its name."""
+        with self.lock:
+            return self._warehouse.register(self.spec, self.location())
+
     def replace(self, rows: DataFrame, label: str | None = None) -> Table:
         """Make ``rows`` the whole table, under the declared schema. Columns are matched by name."""
         return self._write(rows, label, None, None)
@@ -206,8 +211,8 @@ class Table:
                     self._files.move(beside, f"{self.path}/_switching")
                 if label:
                     self._files.make_folder(self._mark(label))
-        with self.lock:
-            self._warehouse.register(self.spec, self.location())
+        if self._warehouse.database:
+            self.publish()
         return self
 
     def _finish_rewrite(self, folder: str) -> None:
@@ -259,6 +264,20 @@ class Warehouse:
         database = database or spark.conf.get(DATABASE_SETTING, None)
         self.database = database or (root and spark.catalog.currentDatabase())
 
+    @classmethod
+    def scratch_in_catalog(cls, spark: SparkSession, file_format: str | None = None) -> Warehouse:
+        """A new scratch warehouse whose tables do have names, in a new database of its own."""
+        database = f"daybook_{uuid.uuid4().hex}"
+        warehouse = cls(spark, database=database, file_format=file_format)
+        spark.sql(f"CREATE DATABASE {database} LOCATION {_sql_text(warehouse.path('_database'))}")
+        return warehouse
+
+    def catalog_name(self, *name: str) -> str:
+        """How SQL calls a table or view of the warehouse, or without a name its database."""
+        if not self.database:
+            raise ValueError(f"this warehouse is not in the catalog; set {DATABASE_SETTING}")
+        return ".".join(f"`{part.replace('`', '``')}`" for part in (self.database, *name))
+
     def path(self, name: str) -> str:
         """The folder of the table, or other content, with this name."""
         return f"{self.root}/{name}"
@@ -273,26 +292,29 @@ class Warehouse:
             return self.table(spec).create_if_missing()
         return Table(self, spec, initial=read_table(self.spark, source_dir, spec))
 
-    def register(self, spec: TableSpec, folder: str) -> None:
-        """Have the catalog's external table of this name show the folder as it is now."""
-        if not self.database:
-            return
-        catalog, database = self.spark.catalog, f"`{self.database.replace('`', '``')}`"
-        name, about = f"{database}.`{spec.name}`", f"{_OWNER} {self.file_format}: {spec.ddl}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    def register(self, spec: TableSpec, folder: str) -> str:
+        """Have the catalog's external table show the folder as it is now, and return its name."""
+        catalog, location = self.spark.catalog, _sql_text(folder)
+        name, about = self.catalog_name(spec.name), f"{_OWNER} {self.file_format}: {spec.ddl}"
         if catalog.tableExists(name):
             known = catalog.getTable(name)
             if known.tableType != "EXTERNAL" or not (known.description or "").startswith(_OWNER):
                 raise ValueError(f"{name} is not a warehouse table; set {DATABASE_SETTING}")
             if known.description == about:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-                return
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                return name
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name()}")
         self.spark.sql(
             f"CREATE TABLE {name} ({spec.ddl}) USING {self.file_format} "
-            f"OPTIONS (recursiveFileLookup true) COMMENT '{about}' LOCATION '{location}'"
+            f"OPTIONS (recursiveFileLookup true) COMMENT '{about}' LOCATION {location}"
         )
+        return name
+
+
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

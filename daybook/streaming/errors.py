@@ -18,6 +18,8 @@ from daybook.sources.tables import ETL_ERROR
 from daybook.sources.warehouse import Table, Warehouse, file_of_row
 from daybook.streaming.sinks import first_sightings, for_each_batch
 
+_LOG_STREAM = "error_log"
+
 COUNTED_ERROR = TableSpec(
     "error_burst_counted",
     tuple(ETL_ERROR[name] for name in ("error_id", "script_name", "raised_at", "error_severity")),
@@ -37,6 +39,20 @@ ERROR_BURST = TableSpec(
 )
 
 
+def log_in_new_batch(warehouse: Warehouse, source_dir: str, errors: DataFrame, run_id: str) -> None:
+    """Open the run's batch, rotate the log, and log caught errors from a table or a stream.
+
+    Missing log tables start from the landed ones. Called again with the same ``run_id``, this
+    repeats no finished rotation and logs no error twice.
+    """
+    log = LoadLog.adopt(warehouse, source_dir)
+    log.open_batch(run_id)
+    if errors.isStreaming:
+        for_each_batch(errors, warehouse, _LOG_STREAM, log.write_errors)
+    else:
+        log.write_errors(errors, run_id)
+
+
 def stream_error_log(
     spark: SparkSession,
     source_dir: str,
@@ -52,7 +68,7 @@ def stream_error_log(
     warehouse = Warehouse(spark, warehouse_dir)
     log = LoadLog.adopt(warehouse, source_dir)
     errors = read_stream(spark, source_dir, ETL_ERROR, files_per_batch)
-    for_each_batch(errors, warehouse, "error_log", log.write_errors)
+    for_each_batch(errors, warehouse, _LOG_STREAM, log.write_errors)
     entries = log.live.read().union(log.history.read()).filter(F.col("origin") == ETL_ERROR.name)
     return without_copies(entries, ["log_id"]).select(
         F.col("origin_id").alias("error_id"),

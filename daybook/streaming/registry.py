@@ -8,9 +8,24 @@ from daybook.jobs.loads import ROWS_PER_FILE, upsert
 from daybook.jobs.registry import REGISTRY
 from daybook.sources.landing import read_stream
 from daybook.sources.tables import SOURCE_SYSTEM_FEED
-from daybook.sources.warehouse import INITIAL, Warehouse
+from daybook.sources.warehouse import INITIAL, Table, Warehouse
 from daybook.streaming.sinks import for_each_batch
 
+# A starting row has nulls in both columns, which rank below any change.
+_VERSION = ("staged_at", "last_change_id")
+
+
+def merge_feed(warehouse: Warehouse, feed: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Table:
+    """Merge what a stream of changes has brought since its last run into the registry."""
+    registry = warehouse.table(REGISTRY)
+
+    def merge(changes: DataFrame, label: str) -> None:
+        upsert(registry, changes, _VERSION, label, rows_per_file)
+
+    changes = feed.withColumnRenamed("change_id", "last_change_id")
+    for_each_batch(changes, warehouse, SOURCE_SYSTEM_FEED.name, merge)
+    return registry
+
 
 def stream_source_system_merge(
     spark: SparkSession,
@@ -28,14 +43,8 @@ def stream_source_system_merge(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     registry = warehouse.table(REGISTRY)
-
-    def merge(changes: DataFrame, label: str) -> None:
-        # A starting row has nulls in both columns, which rank below any change.
-        upsert(registry, changes, ["staged_at", "last_change_id"], label, rows_per_file)
-
     if not registry.exists():
-        merge(warehouse.adopt(source_dir, REGISTRY).read(), INITIAL)
+        landed = warehouse.adopt(source_dir, REGISTRY).read()
+        upsert(registry, landed, _VERSION, INITIAL, rows_per_file)
     feed = read_stream(spark, source_dir, SOURCE_SYSTEM_FEED, files_per_batch)
-    changes = feed.withColumnRenamed("change_id", "last_change_id")
-    for_each_batch(changes, warehouse, SOURCE_SYSTEM_FEED.name, merge)
-    return registry.read().drop("staged_at")
+    return merge_feed(warehouse, feed, rows_per_file).read().drop("staged_at")
