@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import prepare_workers
-from daybook.llm.spread import attach_counts
+from daybook.llm.spread import attach, attach_counts
 from daybook.session import checkpoint
 
 NODE = "struct<id: bigint, key: bigint>"
@@ -131,8 +131,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     The smallest node of a component gets no row. In each round a node keeps the link to its
     smallest neighbour and hands the others to that neighbour, and every link then skips one step
     ahead, which halves the depth of the trees. Links only move down, so the rounds end, and each
-    starts from a checkpoint. Many links may point at one root; they meet it in a plain join of two
-    saved tables, whose large partitions adaptive execution splits.
+    starts from a checkpoint. Many links may point at one root, so that lookup is salted.
     """
     links = links.where(F.col("node") != F.col("root")).withColumn("moved", F.lit(True))
     while True:
@@ -145,7 +144,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         if links.where(F.col("moved") | ~stays).isEmpty():
             return links.select("node", "root")
         steps = links.where(stays).select(F.col("node").alias("least"), F.col("root").alias("next"))
-        links = links.join(steps, "least", "left").select(
+        links = attach(links, steps, {"least": F.col("least")}, salt=F.col("node")).select(
             F.when(stays, F.col("node")).otherwise(F.col("root")).alias("node"),
             F.coalesce("next", "least").alias("root"),
             (~stays | F.isnotnull("next")).alias("moved"),
