@@ -14,14 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import divide_toward_zero
-from daybook.llm.spread import attach, running_totals, spare_name
+from daybook.llm.spread import attach, find_crowds, number_within, running_totals, spare_name
 from daybook.llm.text import first_words, words
 from daybook.operators.numbering import number_rows
-from daybook.session import checkpoint
+from daybook.session import checkpoint, shuffle_partitions
 
 # Unless a block size is given, it is the largest up to this that leaves a source so many blocks.
 MAX_BLOCK_WORDS = 2048
@@ -30,6 +30,8 @@ BLOCKS_PER_SOURCE = 256
 # A prime above any count of blocks: its multiples, modulo the count, meet every block once.
 _STRIDE = 2**61 - 1
 
+_BLOCKS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -100,7 +102,8 @@ def mix_sources(
 
     sources = _with_targets(sources, budget, max_epochs)
     tape = checkpoint(attach(tape, sources, same_source, salt=F.col("document")))
-    offered = _cut_into_blocks(tape, max_epochs, block_words)
+    crowds = find_crowds(tape.select("document", "count"))
+    offered = _cut_into_blocks(tape, max_epochs, block_words, crowded=crowds is not None)
     quotas = checkpoint(_apportion(offered, round(budget / block_words), shard_blocks))
     pieces = offered.join(_select_blocks(quotas, seed), ["source_start", "block"]).select(
         "shard", "place", "offset", "source", "document", "first_word", "n_words"
@@ -109,7 +112,7 @@ def mix_sources(
         block_words,
         quotas.select("shard", "source", F.size("places").alias("blocks")),
         pieces,
-        _with_taken(documents, tape, pieces),
+        _with_taken(documents, tape, pieces, crowds),
     )
 
 
@@ -123,7 +126,8 @@ def _tape(documents: DataFrame, seed: int) -> DataFrame:
     entries = (
         documents.select("source", _document().alias("document"), size.alias("size"))
         .groupBy("source", "document")
-        .agg(F.max("size").alias("size"), F.sum("size").alias("length"))
+        .agg(F.max("size").alias("size"), F.count("*").alias("count"))
+        .withColumn("length", F.col("size") * F.col("count"))
     )
     order = ["source", F.xxhash64(F.lit(seed), "document"), "document"]
     return checkpoint(running_totals(entries, order, start="length"))
@@ -147,27 +151,33 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     return sources.select("source", "source_size", "source_start", target.alias("target"))
 
 
-def _cut_into_blocks(tape: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
+def _cut_into_blocks(
+    tape: DataFrame, max_epochs: int, block_words: int, crowded: bool
+) -> DataFrame:
     """Every piece of a document that lies in one ``block`` of its source's repeated tape.
 
-    Sources that have words differ in ``source_start``, which stands for them from here on.
+    Sources that have words differ in ``source_start``, which stands for them from here on. Where
+    equal rows have ``crowded`` into one huge document, runs of blocks are dealt out to the tasks.
     """
     begin = F.col("epoch") * F.col("source_size") + F.col("start") - F.col("source_start")
     end = begin + F.col("length")
-    blocks = F.sequence(*(divide_toward_zero(word, block_words) for word in (begin, end - 1)))
-    block_begin = F.col("block") * block_words
-    first = F.greatest(begin, block_begin)
-    return (
+    first_block, last_block = (divide_toward_zero(word, block_words) for word in (begin, end - 1))
+    runs = (
         tape.where((F.col("length") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("block", F.explode(blocks))
-        .withColumns(
-            {
-                "offset": first - block_begin,
-                "first_word": first - begin,
-                "n_words": F.least(end, block_begin + block_words) - first,
-            }
-        )
+        .withColumn("run", F.explode(F.sequence(first_block, last_block, F.lit(_BLOCKS_AT_ONCE))))
+    )
+    if crowded:
+        runs = runs.repartition(shuffle_partitions(tape.sparkSession), "source_start", "run")
+    blocks = F.sequence("run", F.least(F.col("run") + (_BLOCKS_AT_ONCE - 1), last_block))
+    block_begin = F.col("block") * block_words
+    first = F.greatest(begin, block_begin)
+    return runs.withColumn("block", F.explode(blocks)).withColumns(
+        {
+            "offset": first - block_begin,
+            "first_word": first - begin,
+            "n_words": F.least(end, block_begin + block_words) - first,
+        }
     )
 
 
@@ -200,7 +210,9 @@ def _select_blocks(quotas: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _with_taken(documents: DataFrame, tape: DataFrame, pieces: DataFrame) -> DataFrame:
+def _with_taken(
+    documents: DataFrame, tape: DataFrame, pieces: DataFrame, crowds: DataFrame | None
+) -> DataFrame:
     """Add the words that the pieces take of each row. Equal rows fill up one after the other."""
     key, copy, facts = (spare_name(documents, stem) for stem in ("key", "copy", "facts"))
     taken = pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
@@ -208,14 +220,17 @@ def _with_taken(documents: DataFrame, tape: DataFrame, pieces: DataFrame) -> Dat
         F.col("document").alias(key),
         F.struct("size", "length", "source_size", "target", "taken").alias(facts),
     )
-    copies = documents.withColumn(key, _document()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    )
+    keyed = documents.withColumn(key, _document())
+    if crowds is None:
+        # A plain join on the same key lets the texts stay where the numbering's shuffle put them.
+        copies = number_within(keyed, [key], [key], copy, None).join(table, key, "left")
+    else:
+        copies = number_within(keyed, [key], [key], copy, crowds.withColumnRenamed("document", key))
+        copies = attach(copies, table, {key: F.col(key)}, salt=F.col(copy))
     entry = F.col(facts)
     rest = entry.taken % entry.length - F.col(copy) * entry.size
     own = divide_toward_zero(entry.taken, entry.length) * entry.size
     own += F.least(F.greatest(rest, F.lit(0)), entry.size)
     added = {name: entry[name] for name in ("size", "source_size", "target")}
     added["taken"] = F.when(entry.taken > 0, own).otherwise(0)
-    # A plain join on the window's own key lets the texts stay where the window's shuffle put them.
-    return copies.join(table, key, "left").withColumns(added).drop(key, copy, facts)
+    return copies.withColumns(added).drop(key, copy, facts)

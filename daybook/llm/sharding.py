@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.spread import attach, spare_name
-from daybook.session import shuffle_partitions
+from daybook.llm.spread import attach, find_crowds, number_within, spare_name
+from daybook.session import checkpoint, shuffle_partitions
 
 # The multiplier of the published 64-bit generator.
 _MULTIPLIER = 2862933555777941757
@@ -70,26 +70,26 @@ def assign_shards(
     equal in ``ties`` take consecutive slots in any order.
 
     No task numbers a whole shard: stretches of the hash range are numbered apart, and moved up by
-    the sizes of the stretches before.
+    the sizes of the stretches before. A stretch that equal rows crowd is shared among tasks.
     """
-    place, stretch, first = (spare_name(rows, stem) for stem in ("place", "stretch", "first"))
+    place, stretch, first, number = (
+        spare_name(rows, stem) for stem in ("place", "stretch", "first", "number")
+    )
     stretches = math.ceil(_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession) / shards)
     placed = rows.withColumns(
         {"shard": shard_of(key, shards), place: F.xxhash64(F.lit("slot"), key, *ties)}
     ).withColumn(stretch, F.shiftright(F.shiftright(place, 32) * stretches, 32))
 
     # One row per stretch of a shard: the two counts bound this broadcast, and the rows do not.
-    earlier = Window.partitionBy("shard").orderBy(stretch)
-    firsts = (
-        placed.groupBy("shard", stretch)
-        .count()
-        .select("shard", stretch, (F.sum("count").over(earlier) - F.col("count")).alias(first))
-    )
-    within = Window.partitionBy("shard", stretch).orderBy(place, key, *ties)
+    sizes = checkpoint(placed.groupBy("shard", stretch).count())
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch)) - F.col("count")
+    firsts = F.broadcast(sizes.select("shard", stretch, earlier.alias(first)))
+    order = [place, key, *ties]
+    numbered = number_within(placed, ["shard", stretch], order, number, find_crowds(sizes))
     return (
-        attach(placed, F.broadcast(firsts), {"shard": F.col("shard"), stretch: F.col(stretch)})
-        .withColumn("slot", F.col(first) + F.row_number().over(within) - 1)
-        .drop(place, stretch, first)
+        attach(numbered, firsts, {"shard": F.col("shard"), stretch: F.col(stretch)})
+        .withColumn("slot", F.col(first) + F.col(number))
+        .drop(place, stretch, first, number)
     )
 
 

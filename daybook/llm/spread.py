@@ -12,6 +12,9 @@ from daybook.session import checkpoint, shuffle_partitions
 # Rows of a few numbers that may be broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A group of up to this many rows is left to one task, whatever its share of all rows.
+MIN_CROWD = 100_000
+
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and have Spark free their shuffle files at once."""
@@ -93,18 +96,53 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: st
     The rows are sorted into ranges, summed within each, and moved up by the totals of the ranges
     before. The ranges are checkpointed, so that both sums see the same ones after a retry.
     """
-    ranges = checkpoint(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    part = spare_name(rows, "range")
+    ranges = checkpoint(rows.orderBy(*order).withColumn(part, F.spark_partition_id()))
     # One row per shuffle partition, which bounds both this window and the broadcast.
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
-        ranges.groupBy("_range")
+        ranges.groupBy(part)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("_range", *(F.sum(name).over(earlier_ranges).alias(name) for name in amounts))
+        .select(part, *(F.sum(name).over(earlier_ranges).alias(name) for name in amounts))
     )
-    earlier = Window.partitionBy("_range").orderBy(*order)
+    earlier = Window.partitionBy(part).orderBy(*order)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     totals = {
         name: F.zeroifnull(name) + F.zeroifnull(F.sum(amount).over(earlier))
         for name, amount in amounts.items()
     }
-    return ranges.join(F.broadcast(shifts), "_range").withColumns(totals).drop("_range")
+    # Left to the window's own shuffle by hash, several ranges would meet in one task.
+    apart = ranges.repartitionById(shuffle_partitions(rows.sparkSession), part)
+    return apart.join(F.broadcast(shifts), part).withColumns(totals).drop(part)
+
+
+def find_crowds(sizes: DataFrame) -> DataFrame | None:
+    """Of a saved table of groups, those whose ``count`` is too much for one task; None if none is.
+
+    Each holds more than a task's share of all rows, so there are fewer than shuffle partitions.
+    """
+    total, largest = (found or 0 for found in sizes.select(F.sum("count"), F.max("count")).first())
+    limit = max(total // shuffle_partitions(sizes.sparkSession), MIN_CROWD)
+    return sizes.where(F.col("count") > limit) if largest > limit else None
+
+
+def number_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, crowds: DataFrame | None
+) -> DataFrame:
+    """Add each row's number in its group, from 0, as the new column ``name``. Ties take any order.
+
+    A group is numbered by one task, unless it is one of the ``crowds`` that :func:`find_crowds`
+    gave. Those are sorted into ranges, with the partition that a row came from parting equal rows.
+    """
+    in_one_task = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint") - 1
+    if crowds is None:
+        return rows.withColumn(name, in_one_task)
+    before, origin, one = (spare_name(rows, stem) for stem in ("before", "origin", "one"))
+    in_earlier_crowds = F.sum("count").over(Window.orderBy(*group)) - F.col("count")
+    starts = F.broadcast(crowds.select(*group, in_earlier_crowds.alias(before)))
+    marked = attach(rows, starts, {column: F.col(column) for column in group})
+    crowded = marked.where(F.isnotnull(before))
+    crowded = crowded.withColumns({origin: F.spark_partition_id(), one: F.lit(1)})
+    ranked = running_totals(crowded, [*group, *order, origin], **{name: one}).drop(origin, one)
+    calm = marked.where(F.isnull(before)).withColumn(name, in_one_task)
+    return calm.union(ranked.withColumn(name, F.col(name) - F.col(before))).drop(before)

@@ -4,8 +4,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm import mixing, queries
+from daybook.llm import mixing, queries, spread
 from tests.llm.support import beside_clashing_columns, corpus, odd_documents, prose, words_of
 from tests.support import bag, plan_of, records
 
@@ -123,6 +124,17 @@ def test_odd_rows(spark):
     assert_near_targets(rows, found, slack=200)
 
 
+def test_a_crowd_of_equal_rows_is_shared_among_tasks(spark, configure, no_broadcast, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    documents = corpus(spark, [*uneven_sources(), *[(None, "all the same", "hot")] * 2000], 8)
+    expected = bag(queries.training_mix(documents).documents)
+    monkeypatch.setattr(spread, "MIN_CROWD", 10)
+    monkeypatch.setattr(mixing, "_BLOCKS_AT_ONCE", 7)
+    found = queries.training_mix(documents).documents.select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == expected
+    assert max(Counter(row[-1] for row in found).values()) < 1200
+
+
 def test_the_texts_are_shuffled_once(spark, no_broadcast):
     plan = plan_of(queries.training_mix(corpus(spark, uneven_sources())).texts())
     assert "Exchange" not in plan.partition("Window")[0]

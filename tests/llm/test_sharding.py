@@ -7,10 +7,12 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import queries, sharding
+from daybook.llm import queries, sharding, spread
 from tests.llm.support import beside_clashing_columns, corpus, odd_documents, runs_python
 from tests.support import bag, plan_of, records
 
+RESULT = ("shard", "slot")
+
 
 def published_jump_hash(key: int, shards: int) -> int:
     key, shard, landing = key % 2**64, -1, 0
@@ -43,7 +45,7 @@ def test_slots_are_gapless_with_odd_rows_and_a_hot_key(spark):
     found = beside_clashing_columns(
         lambda some: sharding.assign_shards(some, 5, ties=["text"]),
         corpus(spark, rows),
-        *("shard", "slot"),
+        *RESULT,
     )
     assert Counter((row["doc_id"], row["text"], row["source"]) for row in found) == Counter(rows)
     assert len({(row["doc_id"], row["shard"]) for row in found}) == len({row[0] for row in rows})
@@ -61,6 +63,18 @@ def test_slots_do_not_depend_on_the_partitioning(spark, configure):
     assert bag(sharding.assign_shards(rows.repartition(5), 3, key="name")) == first
 
 
+def test_crowds_of_equal_rows_get_the_same_slots_from_several_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, -1)
+    rows = spark.range(6000, numPartitions=8).select(key.alias("doc_id"))
+    expected = bag(sharding.assign_shards(rows, 5))
+    monkeypatch.setattr(spread, "MIN_CROWD", 10)
+    found = beside_clashing_columns(lambda some: sharding.assign_shards(some, 5), rows, *RESULT)
+    assert Counter(tuple(row.values()) for row in found) == expected
+    placed = sharding.assign_shards(rows, 5).select("*", F.spark_partition_id().alias("task"))
+    assert max(Counter(row["task"] for row in records(placed)).values()) < 1200
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     sharded = sharding.assign_shards(spark.range(500), 4, key="id")
     sharding.write_shards(sharded, str(tmp_path / "shards"))
