@@ -46,6 +46,11 @@ def prepare_workers(spark: SparkSession) -> None:
         context.addPyFile(location)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has pooled. A worker outlives its task, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_slabs(
     spark: SparkSession,
     values: Column,
@@ -60,6 +65,7 @@ def map_slabs(
         for batch in batches:
             for rows in slabs(batch, slab_bytes):
                 yield work(batch[rows])
+        release_memory()
 
     return F.arrow_udf(in_slabs, result_type)(values)
 

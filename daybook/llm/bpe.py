@@ -31,6 +31,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _NO_MERGE = np.iinfo(np.int32).max
 
+# Ids and decoded text are several times as large as a text, and both worker and JVM hold them.
+_SLAB_BYTES = 1 << 20
+
 # The kind of tokenizer file that is supported: lower case, white space dropped, word ends marked.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -63,7 +66,8 @@ def encode(documents: DataFrame, tokenizer_file: str, with_decoded: bool = False
         return pa.StructArray.from_arrays(columns, list(fields))
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    encoded = map_slabs(documents.sparkSession, decodable("text"), of_slab, result_type)
+    texts = decodable("text")
+    encoded = map_slabs(documents.sparkSession, texts, of_slab, result_type, _SLAB_BYTES)
     n_tokens = F.octet_length("token_ids") / TOKEN_ID.itemsize
     return with_fields(documents, encoded, fields).withColumn("n_tokens", n_tokens.cast("bigint"))
 

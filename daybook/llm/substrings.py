@@ -33,7 +33,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from daybook.llm.batches import SLAB_BYTES, bytes_of, offsets_of, prepare_workers, ranges_of, slabs
+from daybook.llm.batches import (
+    SLAB_BYTES,
+    bytes_of,
+    offsets_of,
+    prepare_workers,
+    ranges_of,
+    release_memory,
+    slabs,
+)
 from daybook.llm.spread import attach, checkpoint_and_release, with_fields
 from daybook.llm.text import BLANK, utf8_size
 from daybook.session import checkpoint, shuffle_partitions
@@ -98,10 +106,12 @@ def remove_repeated_passages(
     crowding = spark.sparkContext.broadcast(_crowding_minimisers(sample, router))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return router.pack(batches, crowding.value)
+        yield from router.pack(batches, crowding.value)
+        release_memory()
 
     def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return router.count(bucket)
+        yield from router.count(bucket)
+        release_memory()
 
     packs = texts.sortWithinPartitions(*identity).mapInArrow(pack, _PACK)
     for hop in range(2, hops + 1):
