quality_verdicts: shuffle only common lines with their documents

Symptom: quality_verdicts wrote 321 MB of shuffle and read 356 MB for 0.51 GB of documents.
Evidence: 294 MB came from five shuffles of 2.3 to 2.5 million lines each, for the exact count per host and the salted lookup, though only 0.16 million occurrences were boilerplate.
Fix: Count plain occurrences first, which needs no document id, and send only lines that pass both limits on to the exact count and the lookup. They are picked by a broadcast of at most a million bucket numbers at any data size; with millions of boilerplate lines it stops filtering and the first count is extra.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 582 -> 500 s, shuffle 0.45 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3255 -> 3245 s, shuffle 4.39 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 44 -> 48 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 0.6 GB of input CPU 316 -> 355 s, shuffle 0.18 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 101 -> 73 MB.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.spread import attach, with_fields
+from daybook.llm.spread import attach, possible_matches, with_fields
 from daybook.llm.text import WORD, let, or_empty, words
 from daybook.session import checkpoint
 
@@ -154,19 +154,16 @@ def _lines_to_remove(documents: DataFrame, limits: QualityLimits, host: str) ->
     )
 
     distinct_documents = F.count_distinct("document.content")
-    hosts = hashed.groupBy("host").agg(distinct_documents.alias("host_documents"))
-    recurring = (
-        occurrences.groupBy("host", "line")
-        .agg(distinct_documents.alias("line_documents"))
-        .where(F.col("line_documents") > limits.max_line_documents)
-    )
-    frequent = attach(recurring, hosts, {"host": F.col("host")}, salt=F.col("line")).where(
-        F.col("line_documents") > limits.max_line_share * F.col("host_documents")
-    )
+    hosts = checkpoint(hashed.groupBy("host").agg(distinct_documents.alias("host_documents")))
+    # A line is in no more documents than it has occurrences, and those can be counted without
+    # shuffling the documents' ids. Only lines that occur often enough go on to the exact count.
+    common = _above_limits(occurrences, F.count("*"), hosts, limits)
+    suspects = possible_matches(occurrences, common, ["host", "line"])
+    frequent = _above_limits(suspects, distinct_documents, hosts, limits)
     same_line = {"host": F.col("host"), "line": F.col("line")}
     return (
-        attach(occurrences, frequent, same_line, salt=F.col("document"))
-        .where(F.col("line_documents").isNotNull())
+        attach(suspects, frequent, same_line, salt=F.col("document"))
+        .where(F.col("line_count").isNotNull())
         .select("document", "number", "chars", "all_chars")
         .distinct()
         .groupBy("document")
@@ -177,6 +174,21 @@ def _lines_to_remove(documents: DataFrame, limits: QualityLimits, host: str) ->
     )
 
 
+def _above_limits(
+    occurrences: DataFrame, count: Column, hosts: DataFrame, limits: QualityLimits
+) -> DataFrame:
+    """Each host's lines whose ``count`` exceeds both limits, with it as ``line_count``."""
+    # The salted lookup reads these twice, and would each time count all lines again.
+    recurring = checkpoint(
+        occurrences.groupBy("host", "line")
+        .agg(count.alias("line_count"))
+        .where(F.col("line_count") > limits.max_line_documents)
+    )
+    return attach(recurring, hosts, {"host": F.col("host")}, salt=F.col("line")).where(
+        F.col("line_count") > limits.max_line_share * F.col("host_documents")
+    )
+
+
 def _without_lines(
     documents: DataFrame, removals: DataFrame, limits: QualityLimits, host: str
 ) -> DataFrame:

@@ -78,6 +78,18 @@ def attach_counts(
     return attach(rows, counts, on, salt)
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``table``, and some others, without a shuffle; null matches null.
+
+    Keys, of the same types on both sides, are hashed into ``MAX_BROADCAST_ROWS`` buckets. Only the
+    numbers of the table's buckets are broadcast, which bounds the broadcast for a table of any
+    length. A longer one just lets more of the other rows through.
+    """
+    name, bucket = spare_name(rows, "bucket"), F.pmod(F.xxhash64(*keys), F.lit(MAX_BROADCAST_ROWS))
+    filled = checkpoint(table.select(bucket.alias(name)).distinct())
+    return rows.join(F.broadcast(filled), bucket == F.col(name), "left_semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
     ours = {name: spare_name(rows, f"our_{name}") for name in on}
     theirs = {name: spare_name(rows, f"their_{name}") for name in table.columns}

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import quality, queries
+from daybook.llm import quality, queries, spread
 from daybook.llm.quality import QualityLimits
+from daybook.session import checkpoint
 from tests.llm.support import (
     beside_clashing_columns,
     corpus,
@@ -16,7 +18,7 @@ from tests.llm.support import (
     runs_python,
     words_of,
 )
-from tests.support import bag, plan_of, records
+from tests.support import bag, plan_of, records, shuffle_files
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ADDED = (*MEASURES, "base_failed", "kept", "depleted", "clean_text")
@@ -105,6 +107,33 @@ def test_a_line_must_exceed_both_limits_and_copies_count_once(spark):
     assert Counter(row["source"] for row in cleaned if row["removed_lines"]) == {"above both": 3}
 
 
+@pytest.mark.parametrize("buckets", [1, spread.MAX_BROADCAST_ROWS])
+def test_a_line_that_occurs_often_in_few_texts_stays(spark, monkeypatch, buckets):
+    monkeypatch.setattr(spread, "MAX_BROADCAST_ROWS", buckets)
+    chance = random.Random(3)
+    rows = [
+        *((n % 2 or None, f"{prose(chance, 20)}\nfooter", None) for n in range(6)),
+        *((n, f"{prose(chance, 20)}\nfooter\nfooter", "") for n in range(5)),
+        *((n, "copied\nfooter", "copies") for n in range(9)),
+        *((n, text, None) for n in range(9) for text in (None, "", "\n \n")),
+    ]
+    rows += rows[:2]
+    judged = quality.apply_quality_rules(corpus(spark, rows)).select("doc_id", *ADDED)
+    assert bag(judged) == Counter(brute_force(rows, QualityLimits()))
+
+
+def test_a_rare_line_is_shuffled_once_and_without_its_document(spark, configure):
+    configure("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    chance, n_documents, n_lines = random.Random(4), 200, 100
+    rows = [(n, f"{prose(chance, 4 * n_lines, 4)}\nfooter", "a") for n in range(n_documents)]
+    documents = checkpoint(corpus(spark, rows))
+    earlier = shuffle_files(spark)
+    removed = quality.remove_frequent_lines(documents).select("removed_lines")
+    assert records(removed) == [{"removed_lines": [n_lines]}] * n_documents
+    shuffled_bytes = sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+    assert 0 < shuffled_bytes < 30 * n_documents * n_lines
+
+
 def test_the_base_rules_turn_at_their_boundaries(spark):
     def text(unique: int, repeated: int) -> str:
         return " ".join([*(f"w{number}" for number in range(unique)), *["r"] * repeated])
