@@ -15,7 +15,8 @@ from daybook.operators.keys import (
     without_copies,
 )
 from daybook.operators.numbering import number_rows
-from daybook.session import checkpoint
+from daybook.operators.sizes import is_plain_scan
+from daybook.session import checkpoint, held_on_disk
 from daybook.sources.warehouse import Table, file_of_row
 
 # The most that a merge rewrites for the sake of one row: about 45 MB of records.
@@ -50,31 +51,46 @@ def upsert(
 
     An offered row wins a tie. Each file holds a range of keys, at most ``rows_per_file`` of them.
     Only the files in which a row is beaten by a different one are rewritten; new keys go to new
-    files. Of the other stored rows, just key, version and a hash are compared with the load.
+    files. Of the other stored rows, just key, version and a hash are compared with the load. A load
+    that is filtered, joined or grouped is computed once.
     """
     if table.has(label):
         return
     key, beaten_files = list(table.spec.key), []
     rows = latest_rows(table.spec.project(load), key, version)
     if table.exists():
-        stored = within_range_of(table.create_if_missing().read(), load, key[0])
-        nulls = (F.isnull(name) for name in table.spec.columns)
-        rank, content = F.struct(*version), F.xxhash64(*table.spec.columns, *nulls)
-        rivals = stored.select(
-            *key, rank.alias("_rank"), content.alias("_content"), file_of_row().alias("_file")
-        )
-        wins = F.isnull("_file") | ((rank >= F.col("_rank")) & (content != F.col("_content")))
-        winners = checkpoint(
-            rows.join(narrowed_to(rivals, load, key), key, "left")
-            .filter(wins)
-            .select(*rows.columns, "_file")
-        )
+        # A whole table's keys cost less to read again than its rows to hold.
+        if is_plain_scan(load.select(*key)):
+            winners = _winners(table, rows, load, version)
+        else:
+            with held_on_disk(rows) as held:
+                winners = _winners(table, held, held, version)
         beaten_files = files_among(winners.select("_file"))
         spared = table.read_files(beaten_files).join(winners, key, "left_anti")
         rows = winners.drop("_file").unionByName(spared)
     table.rewrite(beaten_files, rows.orderBy(*key), label, rows_per_file)
 
 
+def _winners(table: Table, rows: DataFrame, keys: DataFrame, version: Sequence[str]) -> DataFrame:
+    """The rows that change the table, saved, each with the ``_file`` of the row it beats, if any.
+
+    ``keys`` holds the same keys as ``rows``. It is read first, to narrow the stored rows.
+    """
+    key = list(table.spec.key)
+    stored = within_range_of(table.create_if_missing().read(), keys, key[0])
+    nulls = (F.isnull(name) for name in table.spec.columns)
+    rank, content = F.struct(*version), F.xxhash64(*table.spec.columns, *nulls)
+    rivals = stored.select(
+        *key, rank.alias("_rank"), content.alias("_content"), file_of_row().alias("_file")
+    )
+    wins = F.isnull("_file") | ((rank >= F.col("_rank")) & (content != F.col("_content")))
+    return checkpoint(
+        rows.join(narrowed_to(rivals, keys, key), key, "left")
+        .filter(wins)
+        .select(*rows.columns, "_file")
+    )
+
+
 def files_among(names: DataFrame) -> list[str]:
     """The distinct names in a column of a table's files; no more than its listing already holds."""
     return [name for (name,) in names.dropna().distinct().collect()]

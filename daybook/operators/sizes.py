@@ -1,4 +1,4 @@
-"""Whether a table that can grow is still small enough to be broadcast."""
+"""Whether a table that can grow is still small enough to be broadcast, or cheap to read again."""
 
 from __future__ import annotations
 
@@ -32,6 +32,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= _threshold(rows) * MAX_EXPANSION
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just columns of one whole table, with no filter, join or grouping."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return source.children().isEmpty()
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.spec import TableSpec
@@ -72,6 +73,18 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up each time one of them is read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
 def shuffle_files(spark: SparkSession) -> set[Path]:
     """This session's shuffle files. The environment can override the setting for their folders."""
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()

@@ -1,5 +1,6 @@
 """Appending, merging and numbering give the same table however the loads are cut or repeated."""
 
+from collections import Counter
 from datetime import datetime
 from itertools import pairwise
 from random import Random
@@ -8,14 +9,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.jobs import facts
+from daybook.jobs import facts, loads
 from daybook.sources.files import Files
 from daybook.sources.landing import read_table
 from daybook.sources.tables import HOLIDAY, SOURCE_SYSTEM, SOURCE_SYSTEM_FEED, STAGE_RECORD
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.registry import stream_source_system_merge
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, bag, frame, land, records, stopped_at_write
+from tests.support import Stopped, bag, frame, land, metered, records, stopped_at_write
 
 RECORDS = odd_tables()[STAGE_RECORD]
 
@@ -59,6 +60,46 @@ def test_a_merge_into_dense_ids_rewrites_only_the_files_that_change(spark, wareh
     assert dict(months.collect()) == {5: 1999, 6: 51}
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_merge_reads_its_load_once_and_lets_go_of_it(spark, warehouse_dir, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    warehouse, held = Warehouse(spark, warehouse_dir), spark.sparkContext._jsc.getPersistentRDDs
+    facts.merge_records(warehouse, versions(spark, range(300), 5))
+    held_before = set(held())
+    load, read = metered(versions(spark, range(250, 350), 6))
+    assert facts.merge_records(warehouse, load).row_count() == 350
+    assert read.value == 100
+    assert set(held()) <= held_before
+
+
+def test_a_merge_holds_an_increment_but_not_a_whole_table(spark, odd_dir, warehouse_dir):
+    warehouse, landed = Warehouse(spark, warehouse_dir), read_table(spark, odd_dir, STAGE_RECORD)
+    stamped = facts.with_posting_period(landed, read_table(spark, odd_dir, HOLIDAY))
+    warehouse.table(facts.FACT_RECORD).create_if_missing()
+    for load, is_held in (landed, False), (stamped, False), (landed.filter("amount > 0"), True):
+        with patch.object(loads, "held_on_disk", wraps=loads.held_on_disk) as hold:
+            facts.merge_records(warehouse, load, facts.FACT_RECORD)
+        assert hold.called == is_held
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_merge_with_null_and_repeated_keys(spark, warehouse_dir, configure, threshold):
+    def rows(*pairs):
+        made = [{"record_id": key, "loaded_at": at and datetime(2025, 1, at)} for key, at in pairs]
+        return frame(spark, STAGE_RECORD, made)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    warehouse = Warehouse(spark, warehouse_dir)
+    spared = [(None, 1), (1, 1), (1, 1), (3, 5)]
+    stored = rows(*spared, (2, 1), (2, 1), (4, None)).coalesce(1)
+    table = warehouse.table(facts.CURRENT_RECORD).replace(stored)
+    for load in rows((None, 2), (None, 3), (2, 2), (2, 2), (3, None), (4, 1), (5, None)), rows():
+        facts.merge_records(warehouse, load.repartition(2))
+        assert bag(table.read().select("record_id", F.day("loaded_at"))) == Counter(
+            [*spared, (None, 3), (2, 2), (2, 2), (4, 1), (5, None)]
+        )
+
+
 def test_a_stopped_merge_leaves_the_table_whole(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     table = facts.merge_records(warehouse, versions(spark, range(300), 5), rows_per_file=100)
