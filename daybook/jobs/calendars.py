@@ -14,7 +14,7 @@ from daybook.operators.conform import check_constraints
 from daybook.operators.holidays import observed_days
 from daybook.operators.local_time import FIRST_COVERED_YEAR, MINUTE_TABLE, minute_table
 from daybook.operators.spines import time_dimension
-from daybook.session import run_together
+from daybook.session import checkpoint, run_together
 from daybook.sources.landing import has_landed, read_table
 from daybook.sources.spec import Field, TableSpec
 from daybook.sources.tables import CALENDAR_REQUEST, HOLIDAY
@@ -87,7 +87,7 @@ def rebuild_master_date_table(
     """
     spec = calendar_spec("master_date", calendars.MASTER)
     # One row per day fits one task, in which the key is checked without a shuffle.
-    days = calendars.date_dimension(holidays, span, calendars.MASTER).coalesce(1)
+    days = checkpoint(calendars.date_dimension(holidays, span, calendars.MASTER)).coalesce(1)
     clashes = (
         observed_days(holidays, midnight_only=True)
         .groupBy(F.col("observed_day").alias("full_date"))

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -13,7 +14,7 @@ from daybook.sources.landing import read_stream
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.errors import log_in_new_batch
 from daybook.streaming.registry import merge_feed
-from tests.support import bag, frame, land
+from tests.support import bag, frame, land, metered
 
 SYSTEM = {"source_system_id": 1, "system_type": "erp", "is_production": True}
 
@@ -49,6 +50,23 @@ def test_the_view_follows_the_stream_and_the_loads(spark, tmp_path, file_format)
     )
 
 
+def test_a_load_reads_its_records_once_and_builds_the_calendar_once(spark, tmp_path):
+    source_dir = land(tmp_path, tables.SOURCE_SYSTEM, [SYSTEM])
+    warehouse = Warehouse.scratch_in_catalog(spark)
+    publish_load(warehouse, source_dir, frame(spark, tables.STAGE_RECORD, []))
+    day_off = datetime(2025, 9, 1)
+    entries = [{"observed_date": day} for day in (day_off, day_off, None)]
+    holidays, holidays_read = metered(frame(spark, tables.HOLIDAY, entries))
+    records, records_read = metered(frame(spark, tables.STAGE_RECORD, [record(1, 1, 10)]))
+    with patch("daybook.jobs.reporting.read_holidays", return_value=holidays):
+        reported = publish_load(warehouse, source_dir, records)
+    assert bag(reported.read()) == Counter([(2, 2026, "erp", True, 1, 10)])
+    dates = spark.table(warehouse.catalog_name("master_date"))
+    assert bag(dates.filter("is_holiday").select("full_date")) == Counter([(day_off.date(),)])
+    assert holidays_read.value == 2 * len(entries), "once for the calendar, once for its clashes"
+    assert records_read.value == 1
+
+
 def test_a_load_publishes_again_what_the_catalog_has_lost(spark, tmp_path, warehouse_dir):
     land(tmp_path, tables.SOURCE_SYSTEM, [SYSTEM])
     source_dir = land(tmp_path, tables.STAGE_RECORD, [record(1, 1, 10)])
